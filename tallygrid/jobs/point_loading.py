@@ -11,6 +11,7 @@ from tallygrid.sources.point_files import (
     load_point_lines,
     parse_point_lines,
     rejected_lines,
+    scan_text_lines,
     write_point_files,
 )
 from tallygrid.sources.stores import AppendTable, Output
@@ -102,8 +103,10 @@ def export_clean_points(
         write_point_files(judged.where("reason IS NULL"), f"{folder}/points", by=["set_id"])
         judged.where("reason IS NOT NULL").write.parquet(f"{folder}/left_out")
 
-    files = spark.read.schema("line_text string, set_id long").text(published.path("points"))
-    written = parse_point_lines(files).select("set_id", "x", "y")
+    set_folder = F.regexp_extract("file_name", "set_id=([^/]*)/[^/]*$", 1)
+    written = parse_point_lines(scan_text_lines(spark, published.path("points"))).select(
+        set_folder.try_cast("long").alias("set_id"), "x", "y"
+    )
     left_out = published.read("left_out").select("set_id", "reason")
     return (
         written.unionByName(left_out, allowMissingColumns=True)

@@ -47,39 +47,47 @@ def fit_outlier_parameters(
     ``is_best`` marks the highest training score; ties go to the smallest distance, then threshold.
     One nearest-neighbor search per example serves all combinations.
     """
-    settings = parameter_grid(distances, thresholds).to_pylist()
+    settings = points.sparkSession.createDataFrame(parameter_grid(distances, thresholds))
     examples = materialize(
         labeled_examples(points.select("point_id", *LOCATION), verdicts)
         .groupBy(*LOCATION, "is_anomaly", "is_held_out")
         .agg(F.count("*").alias("n_examples"))
     )
-    nearest = PointTree(locations(points)).nearest(examples, max(thresholds) + 1, max(distances))
-    within = {distance: f"within_{number}" for number, distance in enumerate(distances)}
-    counted = nearest.groupBy(*examples.columns).agg(
-        *(F.max(F.when(F.col("d2") <= d * d, F.col("covered"))).alias(within[d]) for d in within)
-    )
-    rules = ", ".join(
-        f"struct({d!r}D AS param_d, {m} AS param_m, {within[d]} <= {m} AS is_outlier)"
-        for d, m in (setting.values() for setting in settings)
+    enough = max(thresholds) + 1
+    counts_by_distance = [
+        F.struct(
+            F.lit(float(d)).alias("param_d"),
+            F.max(F.when(F.col("d2") <= d * d, F.least("covered", F.lit(enough)))).alias("count"),
+        )
+        for d in set(distances)
+    ]
+    histogram = (
+        PointTree(locations(points))
+        .nearest(examples, enough, max(distances))
+        .groupBy(*examples.columns)
+        .agg(F.array(*counts_by_distance).alias("counts"))
+        .select(*examples.columns, F.inline("counts"))
+        .groupBy("param_d", "count", "is_anomaly", "is_held_out")
+        .agg(F.sum("n_examples").alias("n_examples"))
     )
-
-    def f1(side: Column) -> Column:
-        def n_examples(condition: Column) -> Column:
-            return F.sum(F.when(side & condition, F.col("n_examples")).otherwise(0))
-
-        outlier, anomaly = F.col("is_outlier"), F.col("is_anomaly")
-        score = F.try_divide(2 * n_examples(outlier & anomaly), n_examples(outlier) + n_examples(anomaly))
-        return F.coalesce(score, F.lit(0.0))
-
     preference = Window.orderBy(F.desc("train_f1"), "param_d", "param_m")
     return (
-        counted.selectExpr("*", f"inline(array({rules}))")
+        settings.join(histogram, "param_d", "left")
+        .withColumn("is_outlier", F.col("count") <= F.col("param_m"))
         .groupBy("param_d", "param_m")
-        .agg(f1(~F.col("is_held_out")).alias("train_f1"), f1(F.col("is_held_out")).alias("test_f1"))
+        .agg(_f1(held_out=False).alias("train_f1"), _f1(held_out=True).alias("test_f1"))
         .withColumn("is_best", F.row_number().over(preference) == 1)
     )
 
 
+def _f1(held_out: bool) -> Column:
+    def n_examples(condition: str) -> Column:
+        return F.expr(f"sum(if(is_held_out = {held_out} AND {condition}, n_examples, 0))")
+
+    claims = n_examples("is_outlier") + n_examples("is_anomaly")
+    return F.coalesce(F.try_divide(2 * n_examples("is_outlier AND is_anomaly"), claims), F.lit(0.0))
+
+
 def density_features(points: DataFrame, distance: float) -> DataFrame:
     """``point_id`` and :data:`FEATURES`: how crowded it is on, near and around each point."""
     points = points.select("point_id", *LOCATION)

@@ -16,23 +16,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.arrays import coordinates, squared_lengths
-from tallygrid.functions.geometry import padded, with_bins_in_reach
+from tallygrid.functions.geometry import bin_key, padded, with_bins_in_reach
 from tallygrid.operators.outliers import count_neighbors, possible_outliers
-from tallygrid.operators.proximity import BIN, LOCATION, locations
+from tallygrid.operators.proximity import LOCATION, locations
 from tallygrid.parameters import check_outlier_rule
-from tallygrid.plans.scratch import materialize, materialize_measured
+from tallygrid.plans.scratch import materialize_counted, materialize_measured
 from tallygrid.settings import TASK_ROWS, shuffle_partitions
 
 _STATE = "point_id long, x double, y double, n_neighbors long, wave int"
 
+# Most tiles are tiny, so they are handed to Python in bundles of about this many points.
+_BUNDLE_POINTS = 20_000
 
-def _neighbor_finder(
-    x: np.ndarray, y: np.ndarray, distance: float, width: float
-) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from some row numbers to the row numbers of all their neighbors, with repeats."""
-    column, row = ((axis - axis.min()) // width for axis in (x, y))
-    stride = row.max() + 2
-    keys = column * stride + row
+
+def _neighbor_finder(tiles: pa.Table, distance: float) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from row numbers to those of all their neighbors in the same tile, with repeats."""
+    x, y = coordinates(tiles)
+    tile = np.unique(tiles["tile"].to_numpy(), return_inverse=True)[1]
+    column, row = tiles["column"].to_numpy(), tiles["row"].to_numpy()
+    stride = max(np.ptp(column), np.ptp(row)) + 2
+    keys = (tile * stride + column) * stride + row
     order = np.argsort(keys)
     ordered = keys[order]
 
@@ -48,40 +51,36 @@ def _neighbor_finder(
     return neighbors
 
 
-def _play_waves(points: DataFrame, distance: float, max_neighbors: int, n_waves: int) -> DataFrame:
-    """Update ``n_neighbors``, and set ``wave`` to the wave that removes each point, or to 0."""
+def _in_tiles(points: DataFrame, distance: float, n_waves: int) -> DataFrame:
+    """Copy points to their ``tile`` and to those in whose margin they lie, with their bin in it."""
     step = padded(distance)
-    tile_width = 6 * n_waves * step
-
-    def play(tile: pa.Table) -> pa.Table:
-        counts = tile["n_neighbors"].to_numpy().copy()
-        waves = np.where(counts <= max_neighbors, 1, 0).astype(np.int32)
-        if 0 < waves.sum() < len(waves):
-            neighbors = _neighbor_finder(*coordinates(tile), distance, step)
-            leaving = np.flatnonzero(waves)
-            for wave in range(1, n_waves + 1):
-                waves[leaving] = wave
-                touched = neighbors(leaving)
-                touched = touched[waves[touched] == 0]
-                np.subtract.at(counts, touched, 1)
-                leaving = np.unique(touched[counts[touched] <= max_neighbors])
-                if not leaving.size:
-                    break
-        played = tile.select(["point_id", "x", "y"]).append_column("n_neighbors", [counts])
-        return played.append_column("wave", [waves]).filter(tile["is_home"])
-
-    is_home = (F.floor(F.col("x") / tile_width) == F.col("bin_i")) & (
-        F.floor(F.col("y") / tile_width) == F.col("bin_j")
-    )
-    return (
-        with_bins_in_reach(points, tile_width, n_waves * step)
-        .withColumn("is_home", is_home)
-        .repartition(shuffle_partitions(points.sparkSession), *BIN)
-        .groupBy(*BIN)
-        .applyInArrow(play, _STATE)
+    width = 6 * n_waves * step
+    across, up = F.col("x") / width, F.col("y") / width
+    return with_bins_in_reach(points, width, n_waves * step).select(
+        *points.columns,
+        bin_key().alias("tile"),
+        ((F.floor(across) == F.col("bin_i")) & (F.floor(up) == F.col("bin_j"))).alias("is_home"),
+        F.floor((F.col("x") - F.col("bin_i") * width) / step).alias("column"),
+        F.floor((F.col("y") - F.col("bin_j") * width) / step).alias("row"),
     )
 
 
+def _play_waves(tiles: pa.Table, distance: float, max_neighbors: int, n_waves: int) -> pa.Table:
+    """Update ``n_neighbors``, and set ``wave`` to the wave that removes each point, or to 0."""
+    counts = tiles["n_neighbors"].to_numpy().copy()
+    waves = np.zeros(len(counts), dtype=np.int32)
+    neighbors = _neighbor_finder(tiles, distance)
+    leaving = np.flatnonzero(counts <= max_neighbors)
+    for wave in range(1, n_waves + 1):
+        waves[leaving] = wave
+        touched = neighbors(leaving)
+        touched = touched[waves[touched] == 0]
+        np.subtract.at(counts, touched, 1)
+        leaving = np.unique(touched[counts[touched] <= max_neighbors])
+    played = tiles.select(["point_id", "x", "y"]).append_column("n_neighbors", [counts])
+    return played.append_column("wave", [waves]).filter(tiles["is_home"])
+
+
 def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """Every removed point: ``point_id``, its ``removal_round`` from 1, and ``n_neighbors`` by then.
 
@@ -91,19 +90,30 @@ def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> Dat
     check_outlier_rule(distance, max_neighbors)
     points = points.select("point_id", *LOCATION)
     candidates = possible_outliers(points, distance, max_neighbors)
-    remaining = count_neighbors(candidates, materialize(locations(points)), distance)
+    weighted, n_locations = materialize_counted(locations(points))
+    remaining = count_neighbors(candidates, weighted, distance)
 
     # A tile and its margins span 8 * n_waves distances, with two clique cells per square distance.
-    tile_cells = TASK_ROWS.get(points.sparkSession) / max(max_neighbors, 1)
-    n_waves = max(1, int(math.sqrt(tile_cells / 2) / 8))
+    spark = points.sparkSession
+    n_waves = max(1, int(math.sqrt(TASK_ROWS.get(spark) / max(max_neighbors, 1) / 2) / 8))
+    n_bundles = max(n_locations // _BUNDLE_POINTS, 4 * shuffle_partitions(spark))
+
+    def play(tiles: pa.Table) -> pa.Table:
+        return _play_waves(tiles, distance, max_neighbors, n_waves)
 
     is_due = (F.col("wave") == 0) & (F.col("n_neighbors") <= max_neighbors)
     removed = []
-    for played in count(0, n_waves):
+    for n_played in count(0, n_waves):
+        bundles = (
+            _in_tiles(remaining, distance, n_waves)
+            .withColumn("bundle", F.pmod(F.xxhash64("tile"), F.lit(n_bundles)))
+            .repartition(shuffle_partitions(spark), "bundle")
+            .groupBy("bundle")
+        )
         state, measured = materialize_measured(
-            _play_waves(remaining, distance, max_neighbors, n_waves), F.count_if(is_due).alias("due")
+            bundles.applyInArrow(play, _STATE), F.count_if(is_due).alias("due")
         )
-        number = (F.col("wave") + played).alias("removal_round")
+        number = (F.col("wave") + n_played).alias("removal_round")
         removed.append(state.where("wave > 0").select("point_id", number, "n_neighbors"))
         remaining = state.where("wave = 0").drop("wave")
         if not measured["due"]:

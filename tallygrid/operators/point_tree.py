@@ -25,13 +25,13 @@ from tallygrid.functions.geometry import (
 )
 from tallygrid.operators.proximity import BIN, LOCATION
 from tallygrid.plans.joins import broadcast_if_small
-from tallygrid.plans.ordering import up_to_current
+from tallygrid.plans.ordering import top_rows, up_to_current
 from tallygrid.plans.scratch import materialize, materialize_measured
 from tallygrid.settings import shuffle_partitions
 
 _LEVEL_BITS = 2
 _DEEPEST_LEVEL = 30
-_LEAF_LOCATIONS = 128
+_LEAF_LOCATIONS = 512
 
 _BOX = ("min_x", "max_x", "min_y", "max_y")
 _FROM_CORNER = ("from_left", "from_bottom")
@@ -104,12 +104,12 @@ class PointTree:
         Adds ``other_point_id``, ``d2`` and ``covered``, the weight up to and including that
         target. Ties go to the smallest id. Targets beyond ``radius`` are left out.
         """
-        order = up_to_current(["d2", "other_point_id"], probes.columns)
+        order = ["d2", "other_point_id"]
         return (
-            self._search(probes, k, radius)
-            .withColumn("covered", F.sum("weight").over(order))
+            top_rows(self._search(probes, k, radius), order, k, probes.columns)
+            .withColumn("covered", F.sum("weight").over(up_to_current(order, probes.columns)))
             .where(F.col("covered") - F.col("weight") < k)
-            .drop("weight")
+            .drop("weight", "rank")
         )
 
     def kth_nearest(self, probes: DataFrame, k: int, likely_radius: float) -> DataFrame:

@@ -47,7 +47,10 @@ _RUN_ITEMS = f"""(
 )"""
 
 FREQUENT_ITEMS_RUNS = f"""
-WITH runs AS (SELECT * FROM item_runs WHERE phi > 0 AND phi <= 1 AND coalesce(param_n, 1) >= 1)
+WITH runs AS (
+    SELECT * FROM item_runs
+    WHERE NOT isnan(phi) AND phi > 0 AND phi <= 1 AND coalesce(param_n, 1) >= 1
+)
 SELECT run_id, item, count(*) AS freq, n FROM {_RUN_ITEMS}
 GROUP BY run_id, item, n, phi HAVING freq >= phi * n
 """
@@ -56,6 +59,7 @@ STICKY_ACCURACY_RUNS = f"""
 WITH runs AS (
     SELECT * FROM item_runs WHERE 0 < epsilon AND epsilon < phi AND phi <= 1
     AND 0 < delta AND delta < 1 AND coalesce(param_n, 1) >= 1
+    AND NOT isnan(phi) AND NOT isnan(epsilon) AND NOT isnan(delta)
 ),
 counted AS (
     SELECT run_id, item, count(*) FILTER (is_tracked) AS estimate,

@@ -1,7 +1,7 @@
 """DuckDB SQL for the notions that many queries share. Each piece is a parenthesized subquery."""
 
 # NaN is tested for by name: Parquet statistics omit it, and DuckDB trusts them for range checks.
-USABLE = "coalesce(NOT isnan(x + y) AND abs(x) <= 1e7 AND abs(y) <= 1e7, false)"
+USABLE = "coalesce(NOT isnan(x) AND NOT isnan(y) AND abs(x) <= 1e7 AND abs(y) <= 1e7, false)"
 D2 = "((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))"
 
 _WHITE_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"

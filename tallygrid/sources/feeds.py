@@ -2,10 +2,8 @@
 
 import math
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -76,7 +74,12 @@ def replay(rows: DataFrame, order: Sequence[str], n_batches: int) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, order: Sequence[str] = (), min_batches: int = 1
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    order: Sequence[str] = (),
+    min_batches: int = 1,
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Stream a standard table in micro-batches of bounded size.
 
@@ -86,22 +89,5 @@ def stream_table(
     path = table_path(folder, name)
     n_batches = max(min_batches, math.ceil(Location(spark, path).size() / _batch_bytes(spark)))
     if min_batches > 1 or (order and n_batches > 1):
-        return replay(read_table(spark, folder, name), order, n_batches)
-    return open_feed(spark, path, SCHEMAS[name])
-
-
-def once_per(stream: DataFrame, key: str) -> DataFrame:
-    """Drop repeated deliveries, however late they come. ``key`` is a long that is never null.
-
-    The keys seen are kept in Spark's state store, without a watermark, since that would also drop
-    late first deliveries. Copies that arrive together are thinned before the shuffle, so a storm
-    of retries cannot pile up in one task. A stream without the key column is left as it is.
-    """
-    if key not in stream.columns:
-        return stream
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+        return replay(read_table(spark, folder, name).select(*columns), order, n_batches)
+    return open_feed(spark, path, SCHEMAS[name]).select(*columns)

@@ -56,19 +56,23 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("status != 'ok'").select("line_id", "file_name", "line_text", "status")
 
 
-def read_point_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
-    """Parse a file, or all files under a folder, and add a ``line_id`` in order of file and line.
-
-    The ids do not depend on how Spark splits the files, so the same files always give the same ids.
-    """
+def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_text`` of a file or all files under a folder, with their split's offset."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"no such file or folder: {path}")
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS file_offset",
         "value AS line_text",
     )
-    parsed = materialize(parse_point_lines(with_scan_order(lines), strict))
+
+
+def read_point_files(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Parse the files under ``path``, and add a ``line_id`` in order of file and line.
+
+    The ids do not depend on how Spark splits the files, so the same files always give the same ids.
+    """
+    parsed = materialize(parse_point_lines(with_scan_order(scan_text_lines(spark, path)), strict))
     return number_rows(parsed, ["file_name", "file_offset"], "line_id").drop("file_offset")
 
 

@@ -15,15 +15,13 @@ from tallygrid.operators.temporal import GRID_TOTALS, hourly_grid_changes
 from tallygrid.parameters import check_distance, check_error_bound, check_outlier_rule
 from tallygrid.plans.ordering import up_to_current
 from tallygrid.plans.scratch import materialize, materialize_measured
-from tallygrid.sources.feeds import once_per
 from tallygrid.sources.stores import AppendTable, MergeTable, Progress, SnapshotTable
 from tallygrid.streaming.job import StreamJob
 
 
-def new_points(stream: DataFrame, *columns: str) -> DataFrame:
-    """``point_id, x, y, *columns`` of each usable arrival, once; its id is the ``arrival_id``."""
-    usable = stream.where(is_usable()).selectExpr("arrival_id AS point_id", *LOCATION, *columns)
-    return once_per(usable, "point_id")
+def usable_points(stream: DataFrame, *columns: str) -> DataFrame:
+    """``point_id, x, y, *columns`` of the usable arrivals; a point's id is its ``arrival_id``."""
+    return stream.where(is_usable()).selectExpr("arrival_id AS point_id", *LOCATION, *columns)
 
 
 class CellCounts(StreamJob):
@@ -33,6 +31,8 @@ class CellCounts(StreamJob):
     once, at the first start. Arrivals with unusable coordinates go to :attr:`set_aside`.
     """
 
+    delivery_key = "arrival_id"
+
     def __init__(
         self, spark: SparkSession, folder: str, points: DataFrame, distance: float
     ) -> None:
@@ -62,12 +62,11 @@ class CellCounts(StreamJob):
             self._cells.write(stored.withColumn("n_arrivals", F.lit(0)), number=-1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return once_per(stream.select("arrival_id", *LOCATION, "batch_time"), "arrival_id")
+        return stream.select("arrival_id", *LOCATION, "batch_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(batch, self.spark)
-        self.set_aside.write(arrivals.where(~is_usable()), batch_id)
-        added = grid.with_cells(arrivals.where(is_usable()), self._distance).selectExpr(
+        self.set_aside.write(batch.where(~is_usable()), batch_id)
+        added = grid.with_cells(batch.where(is_usable()), self._distance).selectExpr(
             *grid.CELL, "1 AS size", "1 AS n_arrivals", "batch_time AS last_batch_time"
         )
         self._cells.write(self._cells.combine(added), batch_id)
@@ -83,6 +82,8 @@ class HotCells(StreamJob):
     ``phi - epsilon`` is reported.
     """
 
+    delivery_key = "point_id"
+
     def __init__(
         self, spark: SparkSession, folder: str, distance: float, phi: float, epsilon: float
     ) -> None:
@@ -96,11 +97,11 @@ class HotCells(StreamJob):
         self._progress = Progress(spark, f"{folder}/progress", n_points=0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_points(stream)
+        return usable_points(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added, measured = materialize_measured(
-            grid.cell_counts(batch, self._distance), F.sum("size").alias("size"), spark=self.spark
+            grid.cell_counts(batch, self._distance), F.sum("size").alias("size")
         )
         counters = (
             self.counters.read(before=batch_id)
@@ -124,6 +125,8 @@ class HourlyGridOutliers(StreamJob):
     farther away, and the cut-off blocks at the rim, cancel out of that difference.
     """
 
+    delivery_key = "point_id"
+
     def __init__(
         self, spark: SparkSession, folder: str, distance: float, max_neighbors: int
     ) -> None:
@@ -147,7 +150,7 @@ class HourlyGridOutliers(StreamJob):
         self._hours = SnapshotTable(spark, f"{folder}/hours", f"hour_start timestamp, {totals}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_points(stream.withColumn("hour", hour_number("batch_time")), "hour")
+        return usable_points(stream.withColumn("hour", hour_number("batch_time")), "hour")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._cells.write(grid.cell_counts(batch, self._distance, ["hour"]), batch_id)

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.arrays import coordinates
-from tallygrid.functions.geometry import is_usable
 from tallygrid.operators.centers import Centers
 from tallygrid.operators.kcenter import coreset_centers
 from tallygrid.operators.proximity import LOCATION
 from tallygrid.operators.traversal import farthest_first_per_group
 from tallygrid.parameters import check_count
 from tallygrid.plans.joins import Lookup
-from tallygrid.plans.scratch import materialize, materialize_counted
+from tallygrid.plans.scratch import materialize_counted
 from tallygrid.sources.stores import MergeTable, Progress, SnapshotTable
-from tallygrid.streaming.cells import new_points
+from tallygrid.streaming.cells import usable_points
 from tallygrid.streaming.job import StreamJob
 
 _CELLS_PER_CENTER = 256
@@ -67,7 +66,7 @@ class StreamingKCenter(StreamJob):
         self._progress = Progress(spark, f"{folder}/progress", level=None)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_usable()).selectExpr("arrival_id AS point_id", *LOCATION)
+        return usable_points(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         level = self._progress.read(before=batch_id)["level"]
@@ -95,6 +94,8 @@ class CenterDrift(StreamJob):
     counts the arrivals that are farther from their center than all of its stored points.
     """
 
+    delivery_key = "point_id"
+
     _centers: Centers
     _radii: Lookup
 
@@ -124,10 +125,10 @@ class CenterDrift(StreamJob):
         self._radii = Lookup(self.model.read().select("center_rank", "max_d2"), ["center_rank"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_points(stream)
+        return usable_points(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        assigned = self._centers.assign(materialize(batch, self.spark))
+        assigned = self._centers.assign(batch)
         counts = self._radii.join(assigned).selectExpr(
             "center_rank", "1 AS n_arrivals", "int(d2 > max_d2) AS n_beyond"
         )

@@ -21,9 +21,9 @@ from tallygrid.operators.frequent import (
 from tallygrid.parameters import check_count, check_share
 from tallygrid.plans.joins import Lookup
 from tallygrid.plans.ordering import top_rows
-from tallygrid.plans.scratch import materialize
 from tallygrid.sources.stores import AppendTable, MergeTable, SnapshotTable, UpsertTable
-from tallygrid.streaming.ingest import new_items
+from tallygrid.streaming.deliveries import drop_repeats
+from tallygrid.streaming.ingest import lines_with_items
 from tallygrid.streaming.job import StreamJob
 
 
@@ -42,7 +42,7 @@ class ItemCounts(StreamJob):
         self._counts = UpsertTable(spark, f"{folder}/counts", "item string, freq long", ["item"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return item_counts(new_items(stream))
+        return item_counts(drop_repeats(lines_with_items(stream), "seq"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.write(batch, batch_id)
@@ -68,9 +68,10 @@ class TopItems(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        items = drop_repeats(lines_with_items(stream, "port"), "seq")
         # A port's total is counted, and stored at rank 0, as if it were an item named null.
         with_total = F.explode(F.array("item", F.lit(None)))
-        return item_counts(new_items(stream, "port").withColumn("item", with_total), ["port"])
+        return item_counts(items.withColumn("item", with_total), ["port"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         known = self._top.read(before=batch_id).drop("rank").unionByName(batch)
@@ -90,6 +91,8 @@ class HourlyFrequentItems(StreamJob):
     Late and undated lines go to :attr:`set_aside`. A micro-batch redoes only the hours it adds to.
     """
 
+    delivery_key = "seq"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -115,11 +118,10 @@ class HourlyFrequentItems(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        items = new_items(stream, "sent_at", "batch_time")
-        return items.withColumn("reason", timing_fault("sent_at", self._lateness_minutes))
+        return lines_with_items(stream, "sent_at", "batch_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        items = materialize(batch, self.spark)
+        items = batch.withColumn("reason", timing_fault("sent_at", self._lateness_minutes))
         self.set_aside.write(items.where("reason IS NOT NULL"), batch_id)
         timely = items.where("reason IS NULL")
         self._counts.write(item_counts(timely, [hour_number("sent_at").alias("hour")]), batch_id)
@@ -147,6 +149,8 @@ class SlidingFrequentItems(StreamJob):
     counts. A micro-batch redoes only the windows it adds to.
     """
 
+    delivery_key = "seq"
+
     def __init__(self, spark: SparkSession, folder: str, phi: float, hours: int) -> None:
         check_share("phi", phi)
         check_count("hours", hours)
@@ -162,7 +166,7 @@ class SlidingFrequentItems(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_items(stream.withColumn("hour", hour_number("batch_time")), "hour", "port")
+        return lines_with_items(stream.withColumn("hour", hour_number("batch_time")), "hour", "port")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.write(item_counts(batch, ["hour", "port"]), batch_id)
@@ -190,6 +194,8 @@ class FrequentSetLog(StreamJob):
     order, that is just the new stretch.
     """
 
+    delivery_key = "seq"
+
     def __init__(self, spark: SparkSession, folder: str, phi: float) -> None:
         check_share("phi", phi)
         super().__init__(spark, folder, phi=phi)
@@ -203,7 +209,7 @@ class FrequentSetLog(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_items(stream, "batch_time")
+        return lines_with_items(stream, "batch_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.write(item_counts(batch, ["batch_time"]), batch_id)

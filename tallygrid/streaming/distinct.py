@@ -12,7 +12,6 @@ from tallygrid.operators.lines import integer_lines, with_item_values
 from tallygrid.parameters import check_count
 from tallygrid.plans.ordering import key_reaching, running_total
 from tallygrid.plans.scratch import materialize, materialize_measured
-from tallygrid.sources.feeds import once_per
 from tallygrid.sources.stores import AppendTable, MergeTable, Progress, UpsertTable
 from tallygrid.streaming.job import StreamJob
 
@@ -27,6 +26,8 @@ class BatchLedger(StreamJob):
     A micro-batch rewrites the ledger from its earliest batch on, so any order of arrival is right.
     """
 
+    delivery_key = "seq"
+
     def __init__(self, spark: SparkSession, folder: str, threshold: int) -> None:
         check_count("threshold", threshold)
         super().__init__(spark, folder, threshold=threshold)
@@ -39,11 +40,11 @@ class BatchLedger(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return once_per(stream.select("seq", "batch_time"), "seq")
+        return stream.select("seq", "batch_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added, measured = materialize_measured(
-            _batch_sizes(batch), F.min(F.unix_micros("batch_time")).alias("since"), spark=self.spark
+            _batch_sizes(batch), F.min(F.unix_micros("batch_time")).alias("since")
         )
         if measured["since"] is None:
             return
@@ -128,6 +129,8 @@ class DistinctStatistics(StreamJob):
     every accepted batch to :attr:`batches`.
     """
 
+    delivery_key = "seq"
+
     def __init__(self, spark: SparkSession, folder: str, threshold: int | None) -> None:
         if threshold is not None:
             check_count("threshold", threshold)
@@ -153,13 +156,14 @@ class DistinctStatistics(StreamJob):
         self._progress = Progress(spark, f"{folder}/progress", n_items=0, cutoff=None, closed=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        columns = [name for name in ("seq", "batch_time", "item") if name in stream.columns]
-        lines = with_item_values(once_per(stream.select(*columns), "seq"))
-        return lines.withColumn("micros", F.unix_micros("batch_time"))
+        return stream.select(*(n for n in ("seq", "batch_time", "item") if n in stream.columns))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        size, last = F.count("item_value").alias("size"), F.max("micros").alias("last")
-        lines, measured = materialize_measured(batch, size, last, spark=self.spark)
+        lines, measured = materialize_measured(
+            with_item_values(batch).withColumn("micros", F.unix_micros("batch_time")),
+            F.count("item_value").alias("size"),
+            F.max("micros").alias("last"),
+        )
         is_integer = F.col("item_value").isNotNull()
         done = self._progress.read(before=batch_id)
         n_items, cutoff = done["n_items"] + measured["size"], done["cutoff"]

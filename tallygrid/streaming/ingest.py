@@ -10,15 +10,15 @@ from tallygrid.operators.lines import with_item_values
 from tallygrid.parameters import check_count
 from tallygrid.plans.ordering import key_reaching, number_rows, running_total, with_scan_order
 from tallygrid.plans.scratch import materialize_counted
-from tallygrid.sources.feeds import FILE_POSITION, once_per
+from tallygrid.sources.feeds import FILE_POSITION
 from tallygrid.sources.stores import AppendTable, Progress
 from tallygrid.streaming.job import StreamJob
 
 
-def new_items(stream: DataFrame, *columns: str) -> DataFrame:
-    """``item, *columns`` of each line that has an item, once, with whatever gives its order."""
+def lines_with_items(stream: DataFrame, *columns: str) -> DataFrame:
+    """``item, *columns`` of the lines that have an item, with whatever gives their order."""
     order = ["seq"] if "seq" in stream.columns else _file_position(stream)
-    return once_per(stream.where("item IS NOT NULL").select(*order, "item", *columns), "seq")
+    return stream.where("item IS NOT NULL").select(*order, "item", *columns)
 
 
 def _file_position(lines: DataFrame) -> list[str]:
@@ -36,6 +36,8 @@ def _number_batch(
 class LineIngest(StreamJob):
     """Store every line of an at-least-once feed once, with its item as text and as an integer."""
 
+    delivery_key = "seq"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._lines = AppendTable(
@@ -46,10 +48,10 @@ class LineIngest(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_item_values(once_per(stream.select("seq", "port", "batch_time", "item"), "seq"))
+        return stream.select("seq", "port", "batch_time", "item")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._lines.write(batch, batch_id)
+        self._lines.write(with_item_values(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self._lines.read()
@@ -90,6 +92,8 @@ class FirstItemsJob(StreamJob):
     ``seq`` get their position as one.
     """
 
+    delivery_key = "seq"
+
     def __init__(self, spark: SparkSession, folder: str, n: int, **parameters: Any) -> None:
         check_count("n", n, minimum=0)
         super().__init__(spark, folder, n=n, **parameters)
@@ -101,12 +105,12 @@ class FirstItemsJob(StreamJob):
         """Fold in the next stored ``seq, item`` rows, which follow ``n_earlier`` others."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_items(stream)
+        return lines_with_items(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         n_earlier = self._progress.read(before=batch_id)["n_items"]
         if "seq" in batch.columns:
-            items, size = materialize_counted(batch, self.spark)
+            items, size = batch, batch.count()
         else:
             items, size = _number_batch(self.spark, batch, "seq", n_earlier)
         room = self.n - n_earlier

@@ -13,6 +13,7 @@ from tallygrid.parameters import ParameterError
 from tallygrid.plans.scratch import scratch_scope
 from tallygrid.settings import shuffle_partitions
 from tallygrid.sources.stores import Progress, drain
+from tallygrid.streaming.deliveries import DeliveryLedger
 
 # Exact state grows with the stream, so by default it lives in RocksDB rather than on the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -55,6 +56,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # If the prepared stream has this column, each of its values reaches ``process`` only once.
+    delivery_key: str | None = None
+
     def __init__(self, spark: SparkSession, folder: str, **parameters: Any) -> None:
         """``parameters`` are those that the stored state depends on; a resume must repeat them."""
         self.spark = spark
@@ -64,6 +68,8 @@ class StreamJob(ABC):
         if (recorded := self._recorded.read()) != self._parameters:
             raise ParameterError(f"{folder} was started with {recorded}, not {self._parameters}")
         self._completed = Event()
+        if self.delivery_key is not None:
+            self._deliveries = DeliveryLedger(spark, f"{folder}/deliveries", self.delivery_key)
 
     def set_up(self) -> None:
         """Work to do before the stream starts, such as summarizing stored data. Most have none."""
@@ -74,11 +80,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of the prepared stream into the job's tables.
-
-        The batch must be consumed exactly once. A job that needs it more often materializes it
-        into ``self.spark``, which unlike the stream's own session has adaptive execution.
-        """
+        """Fold one micro-batch of the prepared stream into the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -119,6 +121,8 @@ class StreamJob(ABC):
             drain(batch)
             return
         with scratch_scope(self.spark):
+            if self.delivery_key in batch.columns:
+                batch = self._deliveries.first_deliveries(batch, batch_id)
             self.process(batch, batch_id)
         if self.is_complete():
             self._completed.set()

@@ -13,7 +13,7 @@ from tallygrid.operators.temporal import outlier_alerts, window_outliers
 from tallygrid.parameters import check_count, check_outlier_rule
 from tallygrid.plans.scratch import materialize
 from tallygrid.sources.stores import AppendTable, SnapshotTable, UpsertTable
-from tallygrid.streaming.cells import new_points
+from tallygrid.streaming.cells import usable_points
 from tallygrid.streaming.job import StreamJob
 
 
@@ -24,6 +24,8 @@ class PointScoring(StreamJob):
     the first start, and a micro-batch shuffles only the locations around its own points.
     """
 
+    delivery_key = "point_id"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -49,15 +51,14 @@ class PointScoring(StreamJob):
             self._stored.write(locations(self._points), 0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_points(stream)
+        return usable_points(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(batch, self.spark)
-        around = materialize(Vicinity(arrivals, padded(self._distance)).filter(self._stored.read()))
-        support = NeighborIndex(around, self._distance).totals(arrivals, "support").drop(*LOCATION)
+        around = materialize(Vicinity(batch, padded(self._distance)).filter(self._stored.read()))
+        support = NeighborIndex(around, self._distance).totals(batch, "support").drop(*LOCATION)
         count = F.coalesce("support", F.lit(0)) + 1
         is_outlier = count <= self._max_neighbors
-        verdicts = arrivals.join(support, "point_id", "left").select(
+        verdicts = batch.join(support, "point_id", "left").select(
             F.col("point_id").alias("arrival_id"),
             is_outlier.alias("is_outlier"),
             F.when(is_outlier, count).alias("n_neighbors"),
@@ -74,6 +75,8 @@ class _RevisedVerdicts(StreamJob):
     It stores the points, and after each micro-batch judges again only those near the new ones.
     """
 
+    delivery_key = "point_id"
+
     distance: float
     points: AppendTable
     verdicts: UpsertTable
@@ -144,13 +147,13 @@ class WindowOutliers(_RevisedVerdicts):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        points = new_points(stream, "seen_at", "batch_time")
+        points = usable_points(stream, "seen_at", "batch_time")
         return points.withColumn("reason", timing_fault("seen_at", self._lateness_minutes))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Time is stored as a long as well, so that Parquet statistics can skip the distant past.
         micros = F.unix_micros("seen_at")
-        arrivals = materialize(batch.withColumn("micros", micros), self.spark)
+        arrivals = batch.withColumn("micros", micros)
         rejected = arrivals.where("reason IS NOT NULL").withColumnRenamed("point_id", "arrival_id")
         self.set_aside.write(rejected, batch_id)
         self.points.write(arrivals.where("reason IS NULL"), batch_id)
@@ -189,7 +192,7 @@ class OutlierAlerts(_RevisedVerdicts):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_points(stream, "batch_time")
+        return usable_points(stream, "batch_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.points.write(batch, batch_id)

@@ -18,7 +18,7 @@ from tallygrid.operators.summaries import CountMin
 from tallygrid.parameters import FrequencyGoal, check_count, reservoir_size
 from tallygrid.sources.stores import SnapshotTable
 from tallygrid.streaming.counts import count_table
-from tallygrid.streaming.ingest import FirstItemsJob, new_items
+from tallygrid.streaming.ingest import FirstItemsJob, lines_with_items
 from tallygrid.streaming.job import StreamJob
 
 
@@ -68,7 +68,7 @@ class ReservoirSample(StreamJob):
         self._sample = _Reservoir(spark, f"{folder}/sample", columns, m, seed)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where("item IS NOT NULL").select("seq", "port", "item")
+        return lines_with_items(stream, "port")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._sample.add(batch, batch_id)
@@ -131,13 +131,15 @@ class FrequentItemsComparison(FirstItemsJob):
 class CountSketch(StreamJob):
     """A count-min sketch of a feed, from which the count of any item can be estimated."""
 
+    delivery_key = "seq"
+
     def __init__(self, spark: SparkSession, folder: str, shape: CountMin) -> None:
         super().__init__(spark, folder, **asdict(shape))
         self._shape = shape
         self._sketch = SnapshotTable(spark, f"{folder}/sketch", "row int, slot long, total long")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return new_items(stream)
+        return lines_with_items(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sketch = self._sketch.read(before=batch_id)

@@ -1,13 +1,15 @@
-"""Comparing Spark results with DuckDB results or with rows written out in a test."""
+"""Building small DataFrames, and comparing results with DuckDB or with rows written out."""
 
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.sources.tables import SCHEMAS, table_path
+from tests.odd_tables import arrow_table
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -45,6 +47,16 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             assert got.to_pylist() == wanted.to_pylist(), name
 
 
-def rows(frame: DataFrame) -> list[tuple]:
+def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, list(values)))
+
+
+def points(spark: SparkSession, positions: Iterable[Sequence[float]]) -> DataFrame:
+    """Points numbered from 0 in the given order."""
+    numbered = ((number, float(x), float(y)) for number, (x, y) in enumerate(positions))
+    return frame(spark, "point_id long, x double, y double", numbered)
+
+
+def rows(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
-    return sorted(map(tuple, frame.collect()), key=lambda row: [(v is not None, v) for v in row])
+    return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])
