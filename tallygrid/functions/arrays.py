@@ -28,6 +28,16 @@ def squared_lengths(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
     return dx * dx + dy * dy
 
 
+def rows_between(
+    ordered: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a range's number and a row of the sorted array whose value lies in the range."""
+    starts = np.searchsorted(ordered, low)
+    sizes = np.searchsorted(ordered, high, side="right") - starts
+    ranges = np.repeat(np.arange(len(sizes)), sizes)
+    return ranges, (starts + sizes - np.cumsum(sizes))[ranges] + np.arange(len(ranges))
+
+
 def nearest_of(x: np.ndarray, y: np.ndarray, centers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Row number of each point's nearest center, the first on ties, and the squared distance."""
     nearest = np.zeros(len(x), dtype=np.intp)

@@ -18,23 +18,20 @@ SMALLEST_DISTANCE = 10 * ROUNDING_SLACK
 Length = float | Column
 
 
-def is_usable(x: Column | None = None, y: Column | None = None) -> Column:
+def is_usable() -> Column:
     """True if both coordinates are numbers within the limit; false, never null, otherwise."""
+    in_range = f"BETWEEN -{COORDINATE_LIMIT}D AND {COORDINATE_LIMIT}D"
+    return F.expr(f"x IS NOT NULL AND y IS NOT NULL AND x {in_range} AND y {in_range}")
 
-    def in_range(value: Column) -> Column:
-        return value.isNotNull() & value.between(-COORDINATE_LIMIT, COORDINATE_LIMIT)
 
-    return in_range(F.col("x") if x is None else x) & in_range(F.col("y") if y is None else y)
-
-
-def _squared_length(dx: Column, dy: Column) -> Column:
+def _squared_length(dx: str, dy: str) -> Column:
     # Plain products round identically in the JVM and in NumPy; pow and hypot need not.
-    return dx * dx + dy * dy
+    return F.expr(f"({dx}) * ({dx}) + ({dy}) * ({dy})")
 
 
-def squared_distance(other_x: str = "other_x", other_y: str = "other_y") -> Column:
-    """Squared distance from ``(x, y)`` to the point in the two named columns."""
-    return _squared_length(F.col("x") - F.col(other_x), F.col("y") - F.col(other_y))
+def squared_distance() -> Column:
+    """Squared distance from ``(x, y)`` to ``(other_x, other_y)``."""
+    return _squared_length("x - other_x", "y - other_y")
 
 
 def extent() -> list[Column]:
@@ -52,12 +49,9 @@ def squared_distances_to_box() -> tuple[Column, Column]:
 
     Rounding is monotonic, so the bounds hold for the computed distances, not just the real ones.
     """
-    left, right = F.col("min_x") - F.col("x"), F.col("x") - F.col("max_x")
-    below, above = F.col("min_y") - F.col("y"), F.col("y") - F.col("max_y")
-    zero = F.lit(0.0)
     return (
-        _squared_length(F.greatest(left, right, zero), F.greatest(below, above, zero)),
-        _squared_length(F.least(left, right), F.least(below, above)),
+        _squared_length("greatest(min_x - x, x - max_x, 0D)", "greatest(min_y - y, y - max_y, 0D)"),
+        _squared_length("greatest(x - min_x, max_x - x)", "greatest(y - min_y, max_y - y)"),
     )
 
 
@@ -71,7 +65,7 @@ def cell_index(value: Column, side: Length) -> Column:
     index = F.floor(quotient)
     remainder = value % side
     falls_short = F.when(remainder < 0, remainder + side).otherwise(remainder) > side / 2
-    return F.when((quotient == index) & falls_short, index - 1).otherwise(index)
+    return index - ((quotient == index) & falls_short).cast("int")
 
 
 def grid_side(distance: Length) -> Length:

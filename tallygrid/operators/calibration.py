@@ -11,7 +11,7 @@ from tallygrid.functions.draws import draw
 from tallygrid.functions.geometry import extent, is_usable, padded
 from tallygrid.operators import grid
 from tallygrid.operators.outliers import count_neighbors, exact_outliers, possible_outliers
-from tallygrid.operators.proximity import LOCATION, Vicinity, locations
+from tallygrid.operators.proximity import LOCATION, Vicinity, positions
 from tallygrid.parameters import check_count, check_outlier_rule
 from tallygrid.plans.joins import Lookup, salted_join
 from tallygrid.plans.scratch import materialize
@@ -43,24 +43,29 @@ def outlier_counts(points: DataFrame, settings: DataFrame, by: Sequence[str]) ->
     A setting sees the points that match it in ``by``; one without points gets no row. All
     settings run in one plan, and those that differ only in ``param_m`` share their work.
     """
-    settings = materialize(settings.select(*by, "param_d", "param_m").distinct())
-    largest_m = settings.agg(F.max("param_m")).first()[0] or 0
-    passes = settings.groupBy(*by, "param_d").agg(F.max("param_m").alias("limit"))
-    group, distance, limit = passes.columns, F.col("param_d"), F.col("limit")
-    copies = Lookup(passes, by).join(points.select(*by, "point_id", *LOCATION))
+    settings = settings.select(*by, "param_d", "param_m").distinct()
+    passes = Lookup(
+        settings.groupBy(*by, "param_d")
+        .agg(F.max("param_m").alias("limit"))
+        .withColumn("pass_id", F.monotonically_increasing_id()),
+        by,
+    )
+    largest_m = passes.table.agg(F.max("limit")).first()[0] or 0
+    copies = passes.join(positions(points, by)).drop(*by)
+    group, distance, limit = ["pass_id"], F.col("param_d"), F.col("limit")
 
     def capped(name: str) -> Column:
         return F.when(F.col(name) <= limit, F.col(name)).alias(name)
 
     candidates = possible_outliers(copies, distance, largest_m, group, limit)
     exact = (
-        count_neighbors(candidates, materialize(locations(copies, group)), distance, group)
-        .groupBy(*by, "param_d", capped("n_neighbors"))
+        count_neighbors(candidates, copies, distance, group)
+        .groupBy(*group, capped("n_neighbors"))
         .agg(F.count("*").alias("n_candidates"))
     )
     blocks = (
-        grid.block_counts(grid.cell_counts(copies, distance, group), group)
-        .groupBy(*by, "param_d", capped("n3"), capped("n7"))
+        grid.block_counts(grid.cell_counts(copies, distance, [*group, "limit"]), group)
+        .groupBy(*group, capped("n3"), capped("n7"))
         .agg(F.sum("size").alias("size"))
     )
     threshold = F.col("param_m")
@@ -71,7 +76,7 @@ def outlier_counts(points: DataFrame, settings: DataFrame, by: Sequence[str]) ->
 
     return (
         blocks.unionByName(exact, allowMissingColumns=True)
-        .join(settings, [*by, "param_d"])
+        .join(settings.join(passes.table, [*by, "param_d"]), group)
         .groupBy(*settings.columns)
         .agg(
             F.sum("size").alias("n_points"),
@@ -127,17 +132,17 @@ def estimate_outlier_count(
     no more uncertain points than that. Only the sample's surroundings are shuffled a second time.
     """
     check_count("sample_size", sample_size)
-    points = points.select("point_id", *LOCATION)
+    points = positions(points)
     cells = materialize(grid.classify_cells(grid.cell_counts(points, distance), max_neighbors))
-    summary = grid.summarize_classes(cells).first()
+    summary = grid.summarize_classes(cells).drop("n_cells").first()
 
     rate = sample_size / max(summary.n_uncertain, 1)
     drawn = grid.with_cells(points.where(draw("point_id", "estimate") < rate), distance)
     uncertain = cells.where("cell_class = 'uncertain'").select(*grid.CELL)
     sample = materialize(salted_join(drawn, uncertain, grid.CELL).select(*points.columns))
-    surroundings = materialize(locations(Vicinity(sample, padded(distance)).filter(points)))
+    resolved = count_neighbors(sample, Vicinity(sample, padded(distance)).filter(points), distance)
 
     share = F.coalesce(F.avg((F.col("n_neighbors") <= max_neighbors).cast("double")), F.lit(0.5))
-    exact = (F.lit(summary[name]).cast("long").alias(name) for name in ("n_points", "n_sure", "n_uncertain"))
     estimate = F.round(share * summary.n_uncertain).cast("long") + summary.n_sure
-    return count_neighbors(sample, surroundings, distance).agg(*exact, estimate.alias("est_outliers"))
+    counts = (F.lit(n).cast("long").alias(name) for name, n in summary.asDict().items())
+    return resolved.agg(*counts, estimate.alias("est_outliers"))

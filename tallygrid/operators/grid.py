@@ -18,6 +18,7 @@ from tallygrid.functions.geometry import (
     bin_key,
     cell_index,
     grid_side,
+    is_usable,
     with_bins_in_reach,
     with_home_bin,
 )
@@ -36,10 +37,13 @@ _TILE_CELLS = 12
 
 
 def with_cells(points: DataFrame, distance: Length) -> DataFrame:
-    """Add each point's cell ``(i, j)``."""
+    """The usable points, each with its cell ``(i, j)``."""
     check_distance(distance)
     side = grid_side(distance)
-    return points.withColumns({"i": cell_index(F.col("x"), side), "j": cell_index(F.col("y"), side)})
+    # The default never applies. It tells Spark that a cell is never null, so joins on it add no
+    # filter that would compute it twice or keep two branches of a plan from sharing their input.
+    i, j = (F.coalesce(cell_index(F.col(axis), side), F.lit(0)) for axis in "xy")
+    return points.where(is_usable()).withColumns({"i": i, "j": j})
 
 
 def cell_counts(points: DataFrame, distance: Length, by: Sequence[str] = ()) -> DataFrame:

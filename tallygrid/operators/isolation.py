@@ -1,20 +1,22 @@
 """How far points are from their nearest neighbors, without a distance fixed in advance.
 
 A point's *reach* is the distance to its ``max_neighbors``-th nearest other point. It is an outlier
-at every distance below its reach and at none from there on.
+at every distance below its reach and at none from there on. So the points with the largest reach
+can be narrowed down by a cheap outlier test at some floor, before any of them is searched.
 """
 
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.geometry import SMALLEST_DISTANCE
-from tallygrid.operators.outliers import outlier_locations, possible_outliers
+from tallygrid.operators.outliers import flag_outliers, outlier_locations, possible_outliers
 from tallygrid.operators.point_tree import PointTree
-from tallygrid.operators.proximity import LOCATION, locations
+from tallygrid.operators.proximity import LOCATION, locations, positions
 from tallygrid.parameters import ParameterError, check_count
 from tallygrid.plans.joins import salted_join
 from tallygrid.plans.ordering import keys_reaching, top_rows
@@ -23,31 +25,32 @@ from tallygrid.plans.scratch import materialize, materialize_measured
 # The first search for the k most isolated points examines about this many times k candidates.
 _CANDIDATES_PER_RESULT = 16
 
+# Floors tried for an outlier rate, as shares of the cell side at which that many points are lonely.
+_FLOORS = (1 / 3, 1 / 6, 1 / 24)
 
-def _squared_reach(tree: PointTree, probes: DataFrame, max_neighbors: int) -> DataFrame:
-    """Add the squared reach ``d2`` to distinct probes that are themselves among the targets."""
-    lonely = tree.lonely_weights(max_neighbors + 1)
-    roomy = [level for level, weight in enumerate(lonely) if weight <= tree.total_weight / 4]
-    return tree.kth_nearest(probes, max_neighbors + 1, tree.side(max(roomy, default=0)) / 2)
+
+def _with_squared_reach(probes: DataFrame, tree: PointTree, max_neighbors: int) -> DataFrame:
+    """Add the squared reach ``d2`` to probes that are themselves among the tree's targets."""
+    return tree.nearest(probes, max_neighbors + 1).where(F.col("covered") > max_neighbors)
 
 
 def knn_outliers(points: DataFrame, max_neighbors: int, k: int) -> DataFrame:
     """The ``k`` points with the largest ``reach``, ranked; ties go by ``point_id``.
 
-    Only points whose reach may exceed a floor are searched. If fewer than ``k`` of them do, the
-    ``k``-th reach found is a safe floor, and a second search from there is final.
+    If the first floor turns out too high, the ``k``-th reach found is a safe one, and a second
+    search from there is final.
     """
     check_count("max_neighbors", max_neighbors)
     check_count("k", k)
-    points = points.select("point_id", *LOCATION)
+    points = positions(points)
     tree = PointTree(locations(points))
 
     def most_isolated(floor: float) -> DataFrame:
         if floor >= SMALLEST_DISTANCE:
             candidates = possible_outliers(points, floor, max_neighbors)
-            found = tree.nearest(candidates, max_neighbors + 1).where(f"covered > {max_neighbors}")
+            found = _with_squared_reach(candidates, tree, max_neighbors)
         else:
-            everywhere = _squared_reach(tree, tree.targets.select(*LOCATION), max_neighbors)
+            everywhere = _with_squared_reach(tree.targets.select(*LOCATION), tree, max_neighbors)
             found = salted_join(points, everywhere, LOCATION)
         ranked = top_rows(found, [F.desc("d2"), "point_id"], k)
         return ranked.select("rank", "point_id", *LOCATION, F.sqrt("d2").alias("reach"))
@@ -64,33 +67,42 @@ def knn_outliers(points: DataFrame, max_neighbors: int, k: int) -> DataFrame:
     return first if safe_floor >= floor else most_isolated(safe_floor)
 
 
+def _loneliest_locations(tree: PointTree, max_neighbors: int, n_points: int) -> DataFrame:
+    """All locations whose reach exceeds some floor that leaves at least ``n_points`` points."""
+    lonely = tree.lonely_weights(max_neighbors + 1)
+    side = tree.side(float(np.interp(n_points, lonely, range(len(lonely))))) if lonely else 0.0
+    for floor in (share * side for share in _FLOORS if share * side >= SMALLEST_DISTANCE):
+        outliers, found = materialize_measured(
+            outlier_locations(tree.targets, floor, max_neighbors), F.sum("weight").alias("points")
+        )
+        if (found["points"] or 0) >= n_points:
+            return outliers
+    return tree.targets
+
+
 def distances_for_outlier_rates(
     points: DataFrame, max_neighbors: int, percents: Sequence[int]
 ) -> DataFrame:
-    """Per ``target_percent``, the least distance ``param_d`` that leaves at most that many outliers.
+    """Per ``target_percent``, the least distance ``param_d`` that leaves at most so many outliers.
 
-    These are exact quantiles of the reach. With ``max_neighbors`` points or fewer there are no rows.
+    These are exact quantiles of the reach. With ``max_neighbors`` points or fewer there are none.
     """
     check_count("max_neighbors", max_neighbors)
-    if not all(0 <= percent < 100 for percent in percents):
+    if not percents or not all(0 <= percent < 100 for percent in percents):
         raise ParameterError(f"percents must lie in [0, 100), got {percents!r}")
     tree = PointTree(locations(points))
-    probes = tree.targets.selectExpr(*LOCATION, "weight AS n_points")
+    ranks = [tree.total_weight * percent // 100 + 1 for percent in percents]
+    probes = _loneliest_locations(tree, max_neighbors, max(ranks))
     histogram = materialize(
-        _squared_reach(tree, probes, max_neighbors).groupBy("d2").agg(F.sum("n_points").alias("n"))
-    )
-    n_points = tree.total_weight
-    goals = points.sparkSession.createDataFrame(
-        pa.table(
-            {
-                "target_percent": pa.array(percents, pa.int32()),
-                "goal": [n_points - n_points * percent // 100 for percent in percents],
-            }
-        )
+        _with_squared_reach(probes.selectExpr(*LOCATION, "weight AS n"), tree, max_neighbors)
+        .groupBy((-F.sqrt("d2")).alias("descending"))
+        .agg(F.sum("n").alias("n"))
     )
-    return keys_reaching(histogram, "d2", F.col("n"), goals).select(
-        "target_percent", F.sqrt("d2").alias("param_d")
+    goals = pa.table({"target_percent": pa.array(percents, pa.int32()), "goal": ranks})
+    found = keys_reaching(
+        histogram, "descending", F.col("n"), points.sparkSession.createDataFrame(goals)
     )
+    return found.select("target_percent", F.abs("descending").alias("param_d"))
 
 
 def nearest_inliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
@@ -98,10 +110,11 @@ def nearest_inliers(points: DataFrame, distance: float, max_neighbors: int) -> D
 
     Ties go to the smallest id. Both values are null if every point is an outlier.
     """
-    weighted = materialize(locations(points))
-    outliers = materialize(outlier_locations(weighted, distance, max_neighbors).select(*LOCATION))
-    inliers = PointTree(weighted.join(outliers, list(LOCATION), "anti"))
-    nearest = outliers.join(inliers.kth_nearest(outliers, 1, 2 * distance), list(LOCATION), "left")
-    return salted_join(points.select("point_id", *LOCATION), nearest, LOCATION).selectExpr(
+    flagged = materialize(flag_outliers(positions(points), distance, max_neighbors))
+    outliers = positions(flagged.where("is_outlier"))
+    inliers = PointTree(locations(flagged.where("NOT is_outlier")))
+    if not inliers.total_weight:
+        return outliers.selectExpr("point_id", "bigint(NULL) AS inlier_id", "double(NULL) AS distance")
+    return inliers.nearest(outliers, 1).selectExpr(
         "point_id", "other_point_id AS inlier_id", "sqrt(d2) AS distance"
     )

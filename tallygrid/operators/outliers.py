@@ -2,7 +2,7 @@
 
 A point's neighbors are the points within ``distance`` of it, itself and coincident points
 included. It is an outlier if it has at most ``max_neighbors``. Input rows have a unique
-``point_id`` and usable ``x`` and ``y``.
+``point_id``; those without usable ``x`` and ``y`` are ignored.
 """
 
 from collections.abc import Sequence
@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.geometry import Length, with_clique_cells
-from tallygrid.operators.proximity import LOCATION, locations, pairs_within
+from tallygrid.operators.proximity import pairs_within, positions
 from tallygrid.parameters import check_count, check_outlier_rule
 from tallygrid.plans.ordering import top_rows
-from tallygrid.plans.scratch import materialize
 
 
 def possible_outliers(
@@ -40,39 +39,42 @@ def possible_outliers(
 
 
 def count_neighbors(
-    probes: DataFrame, weighted: DataFrame, distance: Length, by: Sequence[str] = ()
+    probes: DataFrame, points: DataFrame, distance: Length, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``n_neighbors`` to sparse probes, which are among the ``weighted`` locations."""
+    """Add ``n_neighbors`` to sparse probes that are among ``points``, which may have a ``weight``."""
+    weight = F.col("other_weight") if "weight" in points.columns else F.lit(1)
+    keys = [*by, "point_id"]
+    carried = (F.first(name).alias(name) for name in probes.columns if name not in keys)
     return (
-        pairs_within(
-            probes, weighted.select(*by, *LOCATION, "weight"), distance, by, sparse="probes"
-        )
-        .groupBy(*probes.columns)
-        .agg(F.sum("other_weight").alias("n_neighbors"))
+        pairs_within(probes, points, distance, by, sparse="probes")
+        .groupBy(*keys)
+        .agg(*carried, F.sum(weight).alias("n_neighbors"))
     )
 
 
 def exact_outliers(
-    points: DataFrame, distance: Length, max_neighbors: int, by: Sequence[str] = ()
+    points: DataFrame, distance: float, max_neighbors: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """``*by, point_id, x, y, n_neighbors`` of every outlier, judged within its ``by`` group.
 
-    Each location is compared with a number of candidates proportional to ``max_neighbors``, so
-    the work is linear in the input however dense it is.
+    Each point is compared with a number of candidates proportional to ``max_neighbors``, so the
+    work is linear in the input however dense it is.
     """
     check_outlier_rule(distance, max_neighbors)
-    points = points.select(*by, "point_id", *LOCATION)
-    candidates = possible_outliers(points, distance, max_neighbors, by)
-    weighted = materialize(locations(points, by).drop("point_id"))
-    counted = count_neighbors(candidates, weighted, distance, by)
-    return counted.where(F.col("n_neighbors") <= max_neighbors)
+    return _outliers_among(positions(points, by), distance, max_neighbors, by)
 
 
 def outlier_locations(weighted: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """The rows of a stored table of locations whose points are outliers, with ``n_neighbors``."""
     check_outlier_rule(distance, max_neighbors)
-    candidates = possible_outliers(weighted, distance, max_neighbors)
-    counted = count_neighbors(candidates, weighted, distance)
+    return _outliers_among(weighted, distance, max_neighbors, by=())
+
+
+def _outliers_among(
+    rows: DataFrame, distance: float, max_neighbors: int, by: Sequence[str]
+) -> DataFrame:
+    candidates = possible_outliers(rows, distance, max_neighbors, by)
+    counted = count_neighbors(candidates, rows, distance, by)
     return counted.where(F.col("n_neighbors") <= max_neighbors)
 
 

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.arrays import coordinates, squared_lengths
+from tallygrid.functions.arrays import coordinates, rows_between, squared_lengths
 from tallygrid.functions.geometry import bin_key, padded, with_bins_in_reach
 from tallygrid.operators.outliers import count_neighbors, possible_outliers
-from tallygrid.operators.proximity import LOCATION, locations
+from tallygrid.operators.proximity import positions
 from tallygrid.parameters import check_outlier_rule
-from tallygrid.plans.scratch import materialize_counted, materialize_measured
+from tallygrid.plans.scratch import materialize_measured
 from tallygrid.settings import TASK_ROWS, shuffle_partitions
 
 _STATE = "point_id long, x double, y double, n_neighbors long, wave int"
@@ -41,10 +41,8 @@ def _neighbor_finder(tiles: pa.Table, distance: float) -> Callable[[np.ndarray],
 
     def neighbors(sources: np.ndarray) -> np.ndarray:
         middles = (keys[sources, None] + [-stride, 0, stride]).ravel()
-        starts = np.searchsorted(ordered, middles - 1)
-        sizes = np.searchsorted(ordered, middles + 1, side="right") - starts
-        near = order[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-        source = np.repeat(np.repeat(sources, 3), sizes)
+        strips, rows = rows_between(ordered, middles - 1, middles + 1)
+        source, near = sources[strips // 3], order[rows]
         d2 = squared_lengths(x[near] - x[source], y[near] - y[source])
         return near[d2 <= distance * distance]
 
@@ -88,15 +86,14 @@ def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> Dat
     through the waves. That also bounds the rows of a tile, however crowded the input is.
     """
     check_outlier_rule(distance, max_neighbors)
-    points = points.select("point_id", *LOCATION)
+    points = positions(points)
     candidates = possible_outliers(points, distance, max_neighbors)
-    weighted, n_locations = materialize_counted(locations(points))
-    remaining = count_neighbors(candidates, weighted, distance)
+    remaining = count_neighbors(candidates, points, distance)
 
     # A tile and its margins span 8 * n_waves distances, with two clique cells per square distance.
     spark = points.sparkSession
     n_waves = max(1, int(math.sqrt(TASK_ROWS.get(spark) / max(max_neighbors, 1) / 2) / 8))
-    n_bundles = max(n_locations // _BUNDLE_POINTS, 4 * shuffle_partitions(spark))
+    n_bundles = max(points.count() // _BUNDLE_POINTS, 4 * shuffle_partitions(spark))
 
     def play(tiles: pa.Table) -> pa.Table:
         return _play_waves(tiles, distance, max_neighbors, n_waves)

@@ -4,16 +4,21 @@ over very crowded spots.
 The targets are summarized on nested grids, each 4x4 times finer than the last, as a table of
 nodes with a weight and a bounding box. A search is one join per level. A probe opens a node only
 if the box does not settle the question, so it meets a few nodes per level rather than every
-location in range. Levels are broadcast while their counted size allows, and shuffled beyond that.
+location in range. Levels are broadcast while their counted size allows. Larger ones are shuffled,
+and adaptive execution splits a node that very many probes open.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrid.functions.arrays import coordinates, rows_between, squared_lengths
 from tallygrid.functions.geometry import (
     SMALLEST_DISTANCE,
     extent,
@@ -24,7 +29,7 @@ from tallygrid.functions.geometry import (
     with_home_bin,
 )
 from tallygrid.operators.proximity import BIN, LOCATION
-from tallygrid.plans.joins import broadcast_if_small
+from tallygrid.plans.joins import broadcast_if_small, fits_broadcast
 from tallygrid.plans.ordering import top_rows, up_to_current
 from tallygrid.plans.scratch import materialize, materialize_measured
 from tallygrid.settings import shuffle_partitions
@@ -33,15 +38,49 @@ _LEVEL_BITS = 2
 _DEEPEST_LEVEL = 30
 _LEAF_LOCATIONS = 512
 
+# Down to this level, a node's two indices fit into one long.
+_DEEPEST_PACKED_LEVEL = 15
+
 _BOX = ("min_x", "max_x", "min_y", "max_y")
 _FROM_CORNER = ("from_left", "from_bottom")
 
 
+def _promising_nodes(
+    x: np.ndarray, y: np.ndarray, levels: list[pa.Table], k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Descend levels held in memory: rows of a probe, a node on the last level, and its bound.
+
+    This is the pruning of :meth:`PointTree._tighten` without a sort stage per level.
+    """
+    bounds = np.full(len(x), np.inf)
+    probes, keys = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
+    for level in levels:
+        opened, nodes = rows_between(level["parent"].to_numpy(), keys, keys)
+        probes = probes[opened]
+        left, right = (level[edge].to_numpy()[nodes] - x[probes] for edge in ("min_x", "max_x"))
+        below, above = (level[edge].to_numpy()[nodes] - y[probes] for edge in ("min_y", "max_y"))
+        closest = squared_lengths(np.clip(0, left, right), np.clip(0, below, above))
+        farthest = squared_lengths(np.maximum(-left, right), np.maximum(-below, above))
+
+        order = np.flatnonzero(farthest < bounds[probes])
+        order = order[np.lexsort((farthest[order], probes[order]))]
+        running = np.append(0, np.cumsum(level["weight"].to_numpy()[nodes[order]].clip(max=k)))
+        covered = running[1:] - running[np.searchsorted(probes[order], probes[order])]
+        sufficient = order[covered >= k]
+        np.minimum.at(bounds, probes[sufficient], farthest[sufficient])
+
+        in_range = closest <= bounds[probes]
+        probes, nodes = probes[in_range], nodes[in_range]
+        keys = level["key"].to_numpy()[nodes]
+    return probes, nodes, bounds[probes]
+
+
 class PointTree:
     """An index over distinct locations ``x, y`` with a ``weight`` and a ``point_id``.
 
-    ``combine`` is the aggregate that merges weights. Probes are rows with ``x`` and ``y``; the
-    nearest-neighbor searches need them to be distinct.
+    ``combine`` is the aggregate that merges weights. Probes are distinct rows with ``x`` and ``y``.
+    During a search, a *frontier* row is a probe, a node to open, and the squared distance
+    ``bound`` beyond which nothing matters to that probe.
     """
 
     def __init__(self, targets: DataFrame, combine: Callable[[str], Column] = F.sum) -> None:
@@ -50,44 +89,43 @@ class PointTree:
             targets, F.count("*").alias("rows"), combine("weight").alias("weight"), *extent()
         )
         self.total_weight: int = whole["weight"] or 0
+        self._n_targets = whole["rows"]
         left, right, bottom, top = (whole[name] or 0.0 for name in _BOX)
         self._corner = dict(zip(_FROM_CORNER, (F.col("x") - left, F.col("y") - bottom)))
         self._root_side = padded(max(right - left, top - bottom, SMALLEST_DISTANCE))
 
-        depth = math.ceil(math.log(whole["rows"] + 1, 4**_LEVEL_BITS))
+        depth = math.ceil(math.log(self._n_targets + 1, 4**_LEVEL_BITS))
         fine_enough: list[int] = []
         while not fine_enough and depth < _DEEPEST_LEVEL:
-            depth = min(depth + 4, _DEEPEST_LEVEL)
+            depth = min(depth + 3, _DEEPEST_LEVEL)
             self._nodes = materialize(self._summarize(depth))
             levels = self._nodes.groupBy("level").agg(F.count("*"), F.max("n_locations")).collect()
-            self._level_rows = {level: n_nodes for level, n_nodes, _ in levels}
             crowded = {level for level, _, fullest in levels if fullest > _LEAF_LOCATIONS}
             fine_enough = [level for level in range(depth + 1) if level not in crowded]
-        self._depth = min(fine_enough, default=depth)
-        self._n_targets = whole["rows"]
+        self._level_rows = [n_nodes for _, n_nodes, _ in sorted(levels)]
+        self._leaf_level = min(fine_enough, default=depth)
 
-    def side(self, level: int) -> float:
+    def side(self, level: float) -> float:
         """Side of the nodes on a level; level 0 is one node around all targets."""
         return self._root_side / 2 ** (_LEVEL_BITS * level)
 
     def lonely_weights(self, k: int) -> list[int]:
-        """Per level, the weight lying in nodes that weigh less than ``k``."""
+        """Per level, the weight lying in nodes that weigh less than ``k``. It never decreases."""
         lonely = self._nodes.where(F.col("weight") < k).groupBy("level").sum("weight")
         by_level = dict(lonely.collect())
         return [by_level.get(level, 0) for level in range(len(self._level_rows))]
 
-    def totals_within(self, probes: DataFrame, distance: float) -> DataFrame:
-        """Partial totals: rows of probe columns and a ``weight`` that lies within ``distance``.
+    def totals_within(self, probes: DataFrame, radius: float) -> DataFrame:
+        """Partial totals: rows of probe columns and a ``weight`` that lies within ``radius``.
 
         A node wholly in range counts as one row. Only nodes on the rim of the circle are opened.
         """
-        frontier, start = self._enter(probes, distance)
-        inside = F.col("farthest") <= F.col("bound")
+        frontier, start = self._enter_nearby(probes, radius)
         parts = []
-        for level in range(start + 1, self._depth + 1):
+        for level in range(start + 1, self._leaf_level + 1):
             nodes = self._open_nodes(frontier, level)
-            parts.append(nodes.where(inside))
-            frontier = self._frontier(nodes.where(~inside), probes)
+            parts.append(nodes.where("farthest <= bound"))
+            frontier = self._frontier(nodes.where("farthest > bound"), probes)
         parts.append(self._open_leaves(frontier))
         return reduce(DataFrame.union, (part.select(*probes.columns, "weight") for part in parts))
 
@@ -96,7 +134,8 @@ class PointTree:
 
         Without a ``radius``, each probe brings its own squared radius in a column ``bound``.
         """
-        return self._search(probes, None, radius)
+        entry = self._enter_root(probes) if radius is None else self._enter_nearby(probes, radius)
+        return self._descend(*entry, probes, k=None)
 
     def nearest(self, probes: DataFrame, k: int, radius: float | None = None) -> DataFrame:
         """Pair each probe with its nearest targets, until their weight reaches ``k``.
@@ -104,25 +143,15 @@ class PointTree:
         Adds ``other_point_id``, ``d2`` and ``covered``, the weight up to and including that
         target. Ties go to the smallest id. Targets beyond ``radius`` are left out.
         """
+        entry = self._enter_far(probes, k) if radius is None else self._enter_nearby(probes, radius)
         order = ["d2", "other_point_id"]
         return (
-            top_rows(self._search(probes, k, radius), order, k, probes.columns)
+            top_rows(self._descend(*entry, probes, k), order, k, probes.columns)
             .withColumn("covered", F.sum("weight").over(up_to_current(order, probes.columns)))
             .where(F.col("covered") - F.col("weight") < k)
             .drop("weight", "rank")
         )
 
-    def kth_nearest(self, probes: DataFrame, k: int, likely_radius: float) -> DataFrame:
-        """The one row of :meth:`nearest` at which each probe reaches ``k``, however far that is.
-
-        Most probes are settled within ``likely_radius`` on the lowest levels. Only the rest
-        start from the root.
-        """
-        reached = F.col("covered") >= k
-        near = materialize(self.nearest(probes, k, likely_radius).where(reached))
-        far = self.nearest(probes.join(near, probes.columns, "anti"), k).where(reached)
-        return near.unionByName(far).drop("covered")
-
     def _with_node(self, rows: DataFrame, level: int) -> DataFrame:
         return with_home_bin(rows.withColumns(self._corner), self.side(level), _FROM_CORNER)
 
@@ -137,7 +166,7 @@ class PointTree:
             name: F.expr(f"shiftright({name}, {_LEVEL_BITS} * ({depth} - level))") for name in BIN
         }
         return (
-            leaves.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
+            leaves.withColumn("level", F.expr(f"explode(sequence(0, {depth}))"))
             .withColumns(ancestor)
             .groupBy("level", *BIN)
             .agg(
@@ -149,25 +178,58 @@ class PointTree:
             .sortWithinPartitions("level")
         )
 
-    def _enter(self, probes: DataFrame, radius: float | None) -> tuple[DataFrame, int]:
-        """The nodes at which each probe starts, and their level: the lowest that spans the radius."""
-        probes = probes.repartition(shuffle_partitions(probes.sparkSession), *LOCATION)
-        if radius is None:
-            bound = F.col("bound") if "bound" in probes.columns else F.lit(math.inf)
-            root = F.lit(0).cast("long")
-            return probes.withColumns({"bound": bound, "bin_i": root, "bin_j": root}), 0
-        reach = padded(radius)
-        probes = probes.withColumn("bound", F.lit(radius * radius))
-        if self.side(0) < reach:
-            return self._enter(probes, None)
-        level = max(level for level in range(self._depth + 1) if self.side(level) >= reach)
-        shifted = probes.withColumns(self._corner)
-        return with_bins_in_reach(shifted, self.side(level), reach, _FROM_CORNER), level
+    @staticmethod
+    def _spread(probes: DataFrame) -> DataFrame:
+        return probes.repartition(shuffle_partitions(probes.sparkSession), *probes.columns)
+
+    def _enter_root(self, bounded: DataFrame) -> tuple[DataFrame, int]:
+        """A frontier at the root, and its level."""
+        return self._spread(bounded).selectExpr("*", "0L AS bin_i", "0L AS bin_j"), 0
+
+    def _enter_nearby(self, probes: DataFrame, radius: float) -> tuple[DataFrame, int]:
+        """A frontier on the lowest level whose nodes are as wide as the radius, and that level."""
+        bounded, reach = probes.withColumn("bound", F.lit(radius * radius)), padded(radius)
+        wide = [level for level in range(self._leaf_level + 1) if self.side(level) >= reach]
+        if not wide:
+            return self._enter_root(bounded)
+        shifted = self._spread(bounded).withColumns(self._corner)
+        return with_bins_in_reach(shifted, self.side(wide[-1]), reach, _FROM_CORNER), wide[-1]
+
+    def _enter_far(self, probes: DataFrame, k: int) -> tuple[DataFrame, int]:
+        """A frontier below all the top levels that fit into a task together, and its level."""
+        at_root, _ = self._enter_root(probes.withColumn("bound", F.lit(math.inf)))
+        ends = accumulate(self._level_rows[1 : self._leaf_level + 1])
+        ends = [end for end in ends if fits_broadcast(self._nodes, end)][:_DEEPEST_PACKED_LEVEL]
+        if not ends:
+            return at_root, 0
+        top = self._nodes.where(f"level BETWEEN 1 AND {len(ends)}").selectExpr(
+            "*",
+            "(bin_i << 32) + bin_j AS key",
+            f"(bin_i >> {_LEVEL_BITS} << 32) + (bin_j >> {_LEVEL_BITS}) AS parent",
+        )
+        ordered = top.toArrow().sort_by([("level", "ascending"), ("parent", "ascending")])
+
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            levels = [ordered[start:end] for start, end in zip([0, *ends], ends)]
+            for batch in batches:
+                rows, nodes, bounds = _promising_nodes(*coordinates(batch), levels, k)
+                frontier = batch.take(rows).append_column("bound", pa.array(bounds))
+                for name in BIN:
+                    frontier = frontier.append_column(name, levels[-1][name].to_numpy()[nodes])
+                yield frontier
+
+        return self._spread(probes).mapInArrow(descend, at_root.schema), len(ends)
+
+    def _descend(self, frontier: DataFrame, start: int, probes: DataFrame, k: int | None) -> DataFrame:
+        for level in range(start + 1, self._leaf_level + 1):
+            nodes = self._open_nodes(frontier, level)
+            frontier = self._frontier(self._tighten(nodes, probes, k) if k else nodes, probes)
+        return self._open_leaves(frontier).select(*probes.columns, "other_point_id", "weight", "d2")
 
     def _open_nodes(self, frontier: DataFrame, level: int) -> DataFrame:
-        """The children of the frontier's nodes that come within each probe's ``bound``."""
+        """The children of the frontier's nodes that come within each probe's bound."""
         children = self._nodes.where(f"level = {level}").selectExpr(
-            *(f"shiftright({name}, {_LEVEL_BITS}) AS {name}" for name in BIN),
+            *(f"{name} >> {_LEVEL_BITS} AS {name}" for name in BIN),
             *(f"{name} AS child_{name}" for name in BIN),
             "weight",
             *_BOX,
@@ -180,8 +242,8 @@ class PointTree:
         )
 
     def _open_leaves(self, frontier: DataFrame) -> DataFrame:
-        """The targets in the frontier's leaves that are within each probe's ``bound``."""
-        members = self._with_node(self.targets, self._depth).selectExpr(
+        """The targets in the frontier's leaves that are within each probe's bound."""
+        members = self._with_node(self.targets, self._leaf_level).selectExpr(
             *BIN, "weight", "x AS other_x", "y AS other_y", "point_id AS other_point_id"
         )
         return (
@@ -190,22 +252,15 @@ class PointTree:
             .where("d2 <= bound")
         )
 
+    @staticmethod
+    def _tighten(nodes: DataFrame, probes: DataFrame, k: int) -> DataFrame:
+        """The ``k``-th target is no farther than the far corners of any nodes weighing ``k``."""
+        covered = F.sum("weight").over(up_to_current(["farthest"], probes.columns))
+        sufficient = F.expr(f"min(if(covered >= {k}, farthest, NULL))")
+        bound = F.least("bound", sufficient.over(Window.partitionBy(*probes.columns)))
+        return nodes.withColumn("covered", covered).withColumn("bound", bound).where("closest <= bound")
+
     @staticmethod
     def _frontier(nodes: DataFrame, probes: DataFrame) -> DataFrame:
         carried = dict.fromkeys([*probes.columns, "bound"])
         return nodes.selectExpr(*carried, *(f"child_{name} AS {name}" for name in BIN))
-
-    def _search(self, probes: DataFrame, k: int | None, radius: float | None) -> DataFrame:
-        frontier, start = self._enter(probes, radius)
-        if k is not None:
-            # The k-th nearest target is no farther than the far corners of nodes weighing k in all.
-            covered = F.sum("weight").over(up_to_current(["farthest"], probes.columns))
-            sufficient = F.when(F.col("covered") >= k, F.col("farthest"))
-            bound = F.least("bound", F.min(sufficient).over(Window.partitionBy(*probes.columns)))
-        for level in range(start + 1, self._depth + 1):
-            nodes = self._open_nodes(frontier, level)
-            if k is not None:
-                nodes = nodes.withColumn("covered", covered if k > 1 else F.col("weight"))
-                nodes = nodes.withColumn("bound", bound).where("closest <= bound")
-            frontier = self._frontier(nodes, probes)
-        return self._open_leaves(frontier).select(*probes.columns, "other_point_id", "weight", "d2")

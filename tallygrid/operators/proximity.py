@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.geometry import (
     Length,
     bin_key,
+    is_usable,
     padded,
     squared_distance,
     with_bins_in_reach,
@@ -22,16 +23,23 @@ BIN = ("bin_i", "bin_j")
 
 def bin_width(distance: Length) -> Length:
     """Wider bins shuffle fewer copies but test more pairs; a test is far cheaper than a copy."""
-    return distance * 6
+    return distance * 4
 
 
-def locations(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def positions(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, point_id, x, y`` of the rows that have usable coordinates."""
+    return points.where(is_usable()).select(*by, "point_id", *LOCATION)
+
+
+def locations(points: DataFrame) -> DataFrame:
     """Fold coincident points into one row: ``x, y``, their ``weight`` and smallest ``point_id``.
 
     The fold starts before the shuffle, so a pile of any size costs one row per task.
     """
-    return points.groupBy(*by, *LOCATION).agg(
-        F.count("*").alias("weight"), F.min("point_id").alias("point_id")
+    return (
+        positions(points)
+        .groupBy(*LOCATION)
+        .agg(F.count("*").alias("weight"), F.min("point_id").alias("point_id"))
     )
 
 
@@ -46,7 +54,7 @@ def pairs_within(
     """Pair each probe with the targets of its group that are within ``distance`` of it.
 
     The ``sparse`` side must have a bounded number of rows per unit of area, which keeps the work
-    linear in the other side however crowded that is. It is copied to the bins in its reach (1.8
+    linear in the other side however crowded that is. It is copied to the bins in its reach (2.25
     on average), while the other side stays in its home bin and is salted where that bin is hot.
 
     The result has the probe's columns, the target's prefixed with ``other_``, their squared

@@ -9,10 +9,11 @@ from tallygrid.operators import grid
 from tallygrid.operators.outliers import possible_outliers
 from tallygrid.operators.proximity import LOCATION, pairs_within
 from tallygrid.plans.ordering import top_rows, up_to_current
-from tallygrid.plans.scratch import materialize
 
 GRID_TOTALS = ("n_points", "n_cells", "n_sure", "n_uncertain")
 
+_ARRIVAL = ("batch_time", "point_id")
+
 
 def window_outliers(
     points: DataFrame, distance: float, max_neighbors: int, window_micros: int
@@ -34,20 +35,21 @@ def window_outliers(
     )
 
 
+def earliest_per_location(points: DataFrame, max_neighbors: int) -> DataFrame:
+    """The points that can raise or clear an alert. Later ones on a full location do neither."""
+    return top_rows(points, _ARRIVAL, max_neighbors + 1, LOCATION).drop("rank")
+
+
 def outlier_alerts(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
-    """The points that were outliers among all points up to their own ``batch_time``.
+    """The stored points that were outliers among all points up to their own ``batch_time``.
 
     Adds ``n_at_raise``, the neighbors they had then, and ``cleared_at``, the time at which they
-    first had more than ``max_neighbors``, or null. Only the earliest few points of a cell can be
-    such outliers, and only the earliest few of a location can be needed to clear one.
+    first had more than ``max_neighbors``, or null. Only the earliest few points of a clique cell
+    can be such outliers.
     """
     enough = max_neighbors + 1
-    arrival = ["batch_time", "point_id"]
-    probes = top_rows(with_clique_cells(points, distance), arrival, max_neighbors, grid.CELL)
-    targets = top_rows(points, arrival, enough, LOCATION).select(*LOCATION, "batch_time")
-    pairs = pairs_within(
-        probes.select(*points.columns), materialize(targets), distance, sparse="probes"
-    )
+    probes = top_rows(with_clique_cells(points, distance), _ARRIVAL, max_neighbors, grid.CELL)
+    pairs = pairs_within(probes.select(*points.columns), points, distance, sparse="probes")
     return (
         top_rows(pairs, ["other_batch_time"], enough, ["point_id"])
         .groupBy(*points.columns)

@@ -28,6 +28,9 @@ POINT = ("point_id", "x", "y")
 # Challengers admitted per step and pass. The true farthest point is always the first of them.
 _CHALLENGERS = 32
 
+# Blocks of this many points stay in the CPU cache from one step to the next.
+_CACHED_ROWS = 50_000
+
 
 def _traverse(table: pa.Table, steps: int, guess: pa.Table | None = None) -> pa.Table:
     """The farthest row at each step, with its ``center_rank`` and squared distance ``gap``.
@@ -76,7 +79,7 @@ def farthest_first(points: DataFrame, k: int) -> DataFrame:
     check_count("k", k)
     spark = points.sparkSession
     points = points.select(*POINT, *{"d2"}.intersection(points.columns))
-    block_rows = TASK_ROWS.get(spark)
+    block_rows = min(TASK_ROWS.get(spark), _CACHED_ROWS)
 
     def challengers(guess: pa.Table | None) -> pa.Table:
         def challenge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +164,8 @@ class ShardedGroups:
                 if tested is not None and guess.subtract(tested).isEmpty():
                     return guess
                 challengers = _strongest(self._beside(guess).applyInArrow(challenge, schema), by)
-                pool, tested = materialize(pool.union(challengers).distinct()), guess
+                pool = materialize(pool.union(challengers).dropDuplicates([*by, "point_id"]))
+                tested = guess
 
 
 def farthest_first_per_group(

@@ -19,17 +19,17 @@ _SIGHTINGS = 50
 _FIELD_BYTES = 8
 
 
-def broadcast_if_small(frame: DataFrame, n_rows: int, text_bytes: int = 0) -> DataFrame:
-    """Mark ``frame`` for broadcast if its counted size allows, and leave it to shuffle otherwise."""
-    fits = _fits_broadcast(frame, n_rows, text_bytes)
-    return F.broadcast(frame) if fits else frame
-
-
-def _fits_broadcast(frame: DataFrame, n_rows: int, text_bytes: int) -> bool:
+def fits_broadcast(frame: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
+    """Whether that many rows of ``frame``, with that much text in all, may go to every task."""
     size = n_rows * _FIELD_BYTES * (len(frame.columns) + 1) + text_bytes
     return size <= BROADCAST_BYTES.get(frame.sparkSession)
 
 
+def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a table of numbers for broadcast if its counted size allows; else leave it to shuffle."""
+    return F.broadcast(frame) if fits_broadcast(frame, n_rows) else frame
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Keys worth salting, with ``n_salts`` each. The estimate only decides where rows are sent."""
     spark = rows.sparkSession
@@ -89,7 +89,7 @@ class Lookup:
         )
         self.n_rows: int = size["rows"]
         self._keys = list(keys)
-        self._is_small = _fits_broadcast(table, self.n_rows, size["text"] or 0)
+        self._is_small = fits_broadcast(table, self.n_rows, size["text"] or 0)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table."""

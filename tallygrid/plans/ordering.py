@@ -20,17 +20,23 @@ def up_to_current(order: Sequence[str | Column], by: Sequence[str] = ()) -> Wind
 
 
 def top_rows(
-    rows: DataFrame, order: Sequence[str | Column], k: int, by: Sequence[str | Column] = ()
+    rows: DataFrame, order: Sequence[str | Column], k: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
-    Spark applies the limit in every task before the shuffle, so a hot group sends at most ``k``
-    rows per task.
+    The limit is also applied in every task before the shuffle, so a hot group brings at most ``k``
+    rows per task together. Spark does that by itself, but only up to a configured ``k``.
     """
+
+    def first_k(candidates: DataFrame, *groups: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
+
     if not by:
         rows = rows.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    elif k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_k(rows.withColumn("task", F.spark_partition_id()), *by, "task").drop("task")
+    return first_k(rows, *by)
 
 
 def _range_bounds(rows: DataFrame, position: Column) -> list[float]:

@@ -31,7 +31,7 @@ TASK_ROWS = Setting("spark.tallygrid.taskRows", 1_000_000)
 WINDOW_ROWS = Setting("spark.tallygrid.windowRows", 20_000)
 
 # A spatial bin with more different locations than this is searched through a tree.
-BIN_LOCATIONS = Setting("spark.tallygrid.binLocations", 8_192)
+BIN_LOCATIONS = Setting("spark.tallygrid.binLocations", 4_096)
 
 # A list with more centers than this is searched through a tree instead of being sent to every task.
 LISTED_CENTERS = Setting("spark.tallygrid.listedCenters", 10_000)

@@ -11,6 +11,7 @@ A table has one writer at a time. That writer removes superseded parts only if i
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrid.filesystem import Location
+from tallygrid.plans.concurrency import together
 
 _MARKER = "_COMMITTED"
 
@@ -231,8 +233,8 @@ class Output:
     def write(self, **tables: DataFrame) -> None:
         """Publish Parquet tables under the given names."""
         with self.publish() as folder:
-            for name, table in tables.items():
-                table.write.parquet(f"{folder}/{name}")
+            writes = (partial(tables[name].write.parquet, f"{folder}/{name}") for name in tables)
+            together(self._spark, *writes)
 
     def path(self, name: str) -> str:
         """Where the current edition keeps the named table."""

@@ -10,6 +10,7 @@ from tallygrid.functions.clock import utc_day
 from tallygrid.operators.distinct import distinct_sketches, distinct_stats, estimate_distinct
 from tallygrid.operators.lines import integer_lines, with_item_values
 from tallygrid.parameters import check_count
+from tallygrid.plans.concurrency import together
 from tallygrid.plans.ordering import key_reaching, running_total
 from tallygrid.plans.scratch import materialize, materialize_measured
 from tallygrid.sources.stores import AppendTable, MergeTable, Progress, UpsertTable
@@ -156,28 +157,32 @@ class DistinctStatistics(StreamJob):
         self._progress = Progress(spark, f"{folder}/progress", n_items=0, cutoff=None, closed=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*(n for n in ("seq", "batch_time", "item") if n in stream.columns))
+        columns = (name for name in ("seq", "batch_time", "item") if name in stream.columns)
+        return with_item_values(stream.select(*columns)).withColumns(
+            {
+                "item": F.when(F.col("item_value").isNull(), F.col("item")),
+                "micros": F.unix_micros("batch_time"),
+            }
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines, measured = materialize_measured(
-            with_item_values(batch).withColumn("micros", F.unix_micros("batch_time")),
-            F.count("item_value").alias("size"),
-            F.max("micros").alias("last"),
-        )
+        size, last = batch.agg(F.count("item_value"), F.max("micros")).first()
         is_integer = F.col("item_value").isNotNull()
         done = self._progress.read(before=batch_id)
-        n_items, cutoff = done["n_items"] + measured["size"], done["cutoff"]
+        n_items, cutoff = done["n_items"] + size, done["cutoff"]
         if cutoff is None and self._threshold is not None and n_items >= self._threshold:
-            sizes = materialize(lines.where(is_integer).groupBy("micros").count())
+            sizes = materialize(batch.where(is_integer).groupBy("micros").count())
             room = self._threshold - done["n_items"]
             cutoff = key_reaching(sizes, "micros", F.col("count"), room)
-        if cutoff is not None:
-            lines = lines.where(F.col("micros") <= cutoff)
+        lines = batch if cutoff is None else batch.where(F.col("micros") <= cutoff)
 
-        self.set_aside.write(lines.where(~is_integer), batch_id)
-        self.batches.write(_batch_sizes(lines.where(is_integer)), batch_id)
-        self._values.write(self._values.combine(lines.where(is_integer)), batch_id)
-        closed = None not in (cutoff, measured["last"]) and measured["last"] > cutoff
+        together(
+            self.spark,
+            lambda: self.set_aside.write(lines.where(~is_integer), batch_id),
+            lambda: self.batches.write(_batch_sizes(lines.where(is_integer)), batch_id),
+            lambda: self._values.write(self._values.combine(lines.where(is_integer)), batch_id),
+        )
+        closed = None not in (cutoff, last) and last > cutoff
         self._progress.write(batch_id, n_items=n_items, cutoff=cutoff, closed=closed)
 
     def is_complete(self) -> bool:

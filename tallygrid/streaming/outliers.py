@@ -9,7 +9,7 @@ from tallygrid.functions.clock import DEFAULT_LATENESS_MINUTES, MINUTE_MICROS, t
 from tallygrid.functions.geometry import padded
 from tallygrid.operators.density import NeighborIndex
 from tallygrid.operators.proximity import LOCATION, Vicinity, locations
-from tallygrid.operators.temporal import outlier_alerts, window_outliers
+from tallygrid.operators.temporal import earliest_per_location, outlier_alerts, window_outliers
 from tallygrid.parameters import check_count, check_outlier_rule
 from tallygrid.plans.scratch import materialize
 from tallygrid.sources.stores import AppendTable, SnapshotTable, UpsertTable
@@ -195,7 +195,7 @@ class OutlierAlerts(_RevisedVerdicts):
         return usable_points(stream, "batch_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.points.write(batch, batch_id)
+        self.points.write(earliest_per_location(batch, self._max_neighbors), batch_id)
         self.revise(self.points.read(), F.lit(True), batch_id)
 
     def judge(self, points: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tallygrid.operators.sampling import (
 )
 from tallygrid.operators.summaries import CountMin
 from tallygrid.parameters import FrequencyGoal, check_count, reservoir_size
+from tallygrid.plans.concurrency import together
 from tallygrid.sources.stores import SnapshotTable
 from tallygrid.streaming.counts import count_table
 from tallygrid.streaming.ingest import FirstItemsJob, lines_with_items
@@ -119,9 +120,12 @@ class FrequentItemsComparison(FirstItemsJob):
         self._counters = _StickyCounters(spark, f"{folder}/counters", goal.sticky_size / n, seed)
 
     def consume(self, items: DataFrame, n_earlier: int, batch_id: int) -> None:
-        self._counts.write(item_counts(items), batch_id)
-        self._sample.add(items, batch_id)
-        self._counters.add(items, batch_id)
+        together(
+            self.spark,
+            lambda: self._counts.write(item_counts(items), batch_id),
+            lambda: self._sample.add(items, batch_id),
+            lambda: self._counters.add(items, batch_id),
+        )
 
     def result(self) -> DataFrame:
         structures = (self._counts, self._sample.table, self._counters.table)

@@ -38,8 +38,9 @@ def test_cell_index_floors_the_exact_quotient_at_every_border(spark, side):
 
 def test_only_numbers_within_the_limit_are_usable(spark):
     values = [0.0, -1e7, 1e7, math.nextafter(1e7, math.inf), math.inf, math.nan, None]
-    usable = evaluate(spark, "double", values, lambda v: is_usable(v, F.lit(0.0)))
-    assert usable == [True] * 3 + [False] * 4
+    positions = [pair for value in values for pair in [(value, 0.0), (0.0, value)]]
+    usable = frame(spark, "x double, y double", positions).select(is_usable()).collect()
+    assert [row[0] for row in usable] == [True] * 6 + [False] * 8
 
 
 @few_examples

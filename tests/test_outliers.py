@@ -9,6 +9,7 @@ from tallygrid.operators.peeling import peel_outliers
 from tallygrid.operators.point_tree import PointTree
 from tallygrid.operators.proximity import Vicinity, locations
 from tallygrid.parameters import ParameterError
+from tallygrid.settings import BROADCAST_BYTES
 from tests.comparison import frame, points, rows
 from tests.guarantees import squared_distances
 
@@ -71,9 +72,12 @@ def test_counts_are_exact_inside_crowded_bins(cramped, nested_clouds):
     assert [row.n_neighbors for row in counts.collect()] == list(expected)
 
 
-def test_the_tree_finds_the_kth_neighbor_at_every_scale(spark, nested_clouds):
-    cloud = points(spark, nested_clouds)
-    found = PointTree(locations(cloud)).kth_nearest(cloud, 4, likely_radius=0.01)
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000, 10_000_000])
+def test_the_tree_finds_the_kth_neighbor_at_every_scale(spark, nested_clouds, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, broadcast_bytes)
+    cloud = points(session, nested_clouds)
+    found = PointTree(locations(cloud)).nearest(cloud, 4).where("covered >= 4")
     expected = np.sort(squared_distances(nested_clouds, nested_clouds))[:, 3]
     assert [row.d2 for row in found.orderBy("point_id").collect()] == list(expected)
 
