@@ -16,7 +16,7 @@ from tallygrid.sources.tables import SCHEMAS
 _Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 _OPTIONS = {
-    "--distance": dict(type=float, required=True, help="distance D within which points are neighbors"),
+    "--distance": dict(type=float, required=True, help="distance D that makes points neighbors"),
     "--max-neighbors": dict(type=int, required=True, help="most neighbors M that an outlier has"),
     "--top": dict(type=int, default=10, help="number K of outliers and of cells to list"),
     "--partitions": dict(type=int, help="number L of tasks; never changes the result"),

@@ -24,6 +24,10 @@ def coordinates(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table["x"].to_numpy(), table["y"].to_numpy()
 
 
+def with_columns(table: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table([*table.columns, *columns.values()], names=[*table.column_names, *columns])
+
+
 def squared_lengths(dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
     return dx * dx + dy * dy
 

@@ -25,7 +25,7 @@ def is_usable() -> Column:
 
 
 def _squared_length(dx: str, dy: str) -> Column:
-    # Plain products round identically in the JVM and in NumPy; pow and hypot need not.
+    # Plain products give identical doubles in the JVM and in NumPy; pow and hypot need not.
     return F.expr(f"({dx}) * ({dx}) + ({dy}) * ({dy})")
 
 
@@ -84,7 +84,9 @@ def with_clique_cells(points: DataFrame, distance: Length) -> DataFrame:
     return points.withColumns({"i": F.floor(F.col("x") / side), "j": F.floor(F.col("y") / side)})
 
 
-def with_home_bin(points: DataFrame, width: Length, axes: tuple[str, str] = ("x", "y")) -> DataFrame:
+def with_home_bin(
+    points: DataFrame, width: Length, axes: tuple[str, str] = ("x", "y")
+) -> DataFrame:
     """Add ``bin_i`` and ``bin_j``, the square bin of the given width that holds each point."""
     first, second = axes
     return points.withColumns(
@@ -95,7 +97,7 @@ def with_home_bin(points: DataFrame, width: Length, axes: tuple[str, str] = ("x"
 def with_bins_in_reach(
     points: DataFrame, width: Length, reach: Length, axes: tuple[str, str] = ("x", "y")
 ) -> DataFrame:
-    """Copy each point to every bin ``(bin_i, bin_j)`` that lies within ``reach`` along both axes."""
+    """Copy each point to every bin ``(bin_i, bin_j)`` that is within ``reach`` along both axes."""
     for name, axis in zip(("bin_i", "bin_j"), axes):
         value = F.col(axis)
         indices = F.sequence(F.floor((value - reach) / width), F.floor((value + reach) / width))

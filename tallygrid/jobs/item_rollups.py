@@ -52,7 +52,7 @@ class DailyItemCounts:
             self.merge_day(lines, day)
 
     def read(self) -> DataFrame:
-        """``sent_day, item, freq``, and ``last_load_day``, the latest load that added to the row."""
+        """``sent_day, item, freq``, and ``last_load_day``, the latest load that added to it."""
         return self._counts.read()
 
 

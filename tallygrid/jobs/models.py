@@ -1,6 +1,6 @@
 """Fitting models to points and publishing them. Results are always taken from the saved model."""
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +37,9 @@ def run_kmeans(points: DataFrame, output: str, k: int) -> DataFrame:
     return cluster_errors(points, load_kmeans(points.sparkSession, output))
 
 
-def load_classifier(spark: SparkSession, output: str) -> PipelineModel:
+def load_classifier(spark: SparkSession, output: str) -> LogisticRegressionModel:
     """The model published by :func:`run_anomaly_classifier`."""
-    return PipelineModel.load(Output(spark, output).path("model"))
+    return LogisticRegressionModel.load(Output(spark, output).path("model"))
 
 
 def run_anomaly_classifier(
@@ -50,6 +50,6 @@ def run_anomaly_classifier(
     examples = materialize(learning.labeled_examples(features, verdicts))
     with Output(points.sparkSession, output).publish() as folder:
         learning.train_classifier(examples).save(f"{folder}/model")
-        model = PipelineModel.load(f"{folder}/model")
+        model = LogisticRegressionModel.load(f"{folder}/model")
         learning.held_out_quality(model, examples).write.parquet(f"{folder}/quality")
     return learning.score_points(model, features).select("point_id", "score")

@@ -51,7 +51,7 @@ class PointLoader:
             self._store(shifted.withColumn("line_id", F.col("line_id") + F.col("shift")))
 
     def _register_files(self, lines: DataFrame) -> Lookup:
-        """Give each new file a lasting range of ids; return every file's ``shift`` into its range."""
+        """Give each new file a lasting range of ids; return every file's ``shift`` into it."""
         found = materialize(
             lines.groupBy("file_name").agg(
                 F.min("line_id").alias("start"), F.count("*").alias("n_lines")

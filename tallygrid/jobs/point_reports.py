@@ -8,11 +8,12 @@ from pyspark.sql.types import StructType
 
 from tallygrid.functions.geometry import SMALLEST_DISTANCE
 from tallygrid.operators import grid
+from tallygrid.operators.centers import Centers
 from tallygrid.operators.kcenter import coreset_centers, covering_radius
 from tallygrid.operators.outliers import exact_outliers
 from tallygrid.parameters import check_count, check_outlier_rule
 from tallygrid.plans.ordering import top_rows
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.scratch import materialize, scratch_scope
 from tallygrid.sources.point_files import good_points, load_point_lines, rejected_lines
 from tallygrid.sources.stores import Output
 
@@ -70,18 +71,27 @@ def run_outlier_report(
     check_count("k", k, minimum=0)
     if partitions is not None:
         check_count("partitions", partitions)
-    lines = load_point_lines(spark, source, strict)
-    points = good_points(lines)
-    if partitions is not None:
-        points = points.repartition(partitions, "point_id")
     published = Output(spark, output)
-    published.write(
-        report=outlier_sections(points, distance, max_neighbors, k, exact),
-        rejected=rejected_lines(lines),
-    )
+    with scratch_scope(spark):
+        lines = load_point_lines(spark, source, strict)
+        points = good_points(lines)
+        if partitions is not None:
+            points = points.repartition(partitions, "point_id")
+        report = outlier_sections(points, distance, max_neighbors, k, exact)
+        published.write(report=report, rejected=rejected_lines(lines))
     return published.read("report")
 
 
+def outliers_at_radius(points: DataFrame, centers: Centers, max_neighbors: int) -> DataFrame:
+    """One row ``n_points, radius, n_sure, n_uncertain``. Without points, the radius is null."""
+    radius = covering_radius(points, centers).first().radius
+    if radius is not None and radius < SMALLEST_DISTANCE:
+        raise ZeroRadiusError(f"the clustering radius is {radius}; choose fewer centers")
+    return grid.grid_summary(points, radius or SMALLEST_DISTANCE, max_neighbors).select(
+        "n_points", F.lit(radius).cast("double").alias("radius"), "n_sure", "n_uncertain"
+    )
+
+
 def run_kcenter_outliers(
     spark: SparkSession,
     source: str | DataFrame,
@@ -93,24 +103,17 @@ def run_kcenter_outliers(
 ) -> DataFrame:
     """Cluster point files around ``k`` centers, then count grid outliers at the clustering radius.
 
-    Publishes ``centers``, ``report`` and ``rejected`` under ``output`` and returns the report: one
-    row ``n_points, radius, n_sure, n_uncertain``. Without points, the radius is null.
+    Publishes ``centers``, ``report`` and ``rejected`` under ``output`` and returns the report.
     """
     check_count("max_neighbors", max_neighbors, minimum=0)
     check_count("k", k)
     if buckets is not None:
         check_count("buckets", buckets)
-    lines = load_point_lines(spark, source, strict)
-    points = good_points(lines)
-    centers = coreset_centers(points, k, buckets)
-    radius = covering_radius(points, centers).first().radius
-    if radius is not None and radius < SMALLEST_DISTANCE:
-        raise ZeroRadiusError(
-            f"the clustering radius is {radius}: {k} centers cover every location, so choose fewer"
-        )
-    report = grid.grid_summary(points, radius or SMALLEST_DISTANCE, max_neighbors).select(
-        "n_points", F.lit(radius).cast("double").alias("radius"), "n_sure", "n_uncertain"
-    )
     published = Output(spark, output)
-    published.write(centers=centers.frame, report=report, rejected=rejected_lines(lines))
+    with scratch_scope(spark):
+        lines = load_point_lines(spark, source, strict)
+        points = good_points(lines)
+        centers = coreset_centers(points, k, buckets)
+        report = outliers_at_radius(points, centers, max_neighbors)
+        published.write(centers=centers.frame, report=report, rejected=rejected_lines(lines))
     return published.read("report")

@@ -18,7 +18,7 @@ from tallygrid.operators.kcenter import radii_per_setting
 from tallygrid.operators.lines import integer_lines, unique_integers, unique_items
 from tallygrid.operators.sampling import STICKY_DRAWS, sticky_counts
 from tallygrid.plans.joins import Lookup
-from tallygrid.plans.ordering import keys_reaching
+from tallygrid.plans.ordering import keys_reaching_per_group
 from tallygrid.plans.scratch import materialize
 from tallygrid.sources.stores import Output
 
@@ -91,7 +91,7 @@ class _Prefixes:
 
     def __init__(self, runs: DataFrame, rows: DataFrame, key: str, weight: Column) -> None:
         wanted = runs.select(*_PREFIX).distinct()
-        ends = keys_reaching(rows, key, weight, wanted, ["port"]).withColumnRenamed(key, "last")
+        ends = keys_reaching_per_group(rows, key, weight, wanted, ["port"]).toDF(*_PREFIX, "last")
         self._ends = Lookup(wanted.join(ends, _PREFIX, "left"), ["port"])
         self._key = key
 

@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.draws import draw
@@ -15,6 +14,7 @@ from tallygrid.operators.proximity import LOCATION, Vicinity, positions
 from tallygrid.parameters import check_count, check_outlier_rule
 from tallygrid.plans.joins import Lookup, salted_join
 from tallygrid.plans.scratch import materialize
+from tallygrid.sources.tables import literal_table
 
 OUTLIER_COUNTS = ("n_points", "n_outliers", "n_sure", "n_uncertain")
 
@@ -37,21 +37,12 @@ def profile_point_sets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def outlier_counts(points: DataFrame, settings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Points, exact outliers, sure and uncertain points for each ``(*by, param_d, param_m)``.
+def _count_passes(copies: DataFrame, settings: DataFrame, largest_m: int) -> DataFrame:
+    """Add :data:`OUTLIER_COUNTS` to the ``settings``, rows with ``pass_id`` and ``param_m``.
 
-    A setting sees the points that match it in ``by``; one without points gets no row. All
-    settings run in one plan, and those that differ only in ``param_m`` share their work.
+    ``copies`` has the points of every pass, with its distance ``param_d`` and largest threshold
+    ``limit``. Each pass yields histograms of its counts, from which all its thresholds are read.
     """
-    settings = settings.select(*by, "param_d", "param_m").distinct()
-    passes = Lookup(
-        settings.groupBy(*by, "param_d")
-        .agg(F.max("param_m").alias("limit"))
-        .withColumn("pass_id", F.monotonically_increasing_id()),
-        by,
-    )
-    largest_m = passes.table.agg(F.max("limit")).first()[0] or 0
-    copies = passes.join(positions(points, by)).drop(*by)
     group, distance, limit = ["pass_id"], F.col("param_d"), F.col("limit")
 
     def capped(name: str) -> Column:
@@ -76,38 +67,63 @@ def outlier_counts(points: DataFrame, settings: DataFrame, by: Sequence[str]) ->
 
     return (
         blocks.unionByName(exact, allowMissingColumns=True)
-        .join(settings.join(passes.table, [*by, "param_d"]), group)
+        .join(settings, group, "right")
         .groupBy(*settings.columns)
         .agg(
-            F.sum("size").alias("n_points"),
+            total("size", F.col("size") > 0).alias("n_points"),
             total("n_candidates", F.col("n_neighbors") <= threshold).alias("n_outliers"),
             total("size", verdict == "sure").alias("n_sure"),
             total("size", verdict == "uncertain").alias("n_uncertain"),
         )
+        .drop(*group)
+    )
+
+
+def outlier_counts(points: DataFrame, settings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Points, exact outliers, sure and uncertain points for each ``(*by, param_d, param_m)``.
+
+    A setting sees the points that match it in ``by``. All settings run in one plan, and those
+    that differ only in ``param_m`` share their work.
+    """
+    passes = Lookup(
+        settings.groupBy(*by, "param_d")
+        .agg(F.max("param_m").alias("limit"))
+        .withColumn("pass_id", F.monotonically_increasing_id()),
+        by,
+    )
+    distinct = settings.select(*by, "param_d", "param_m").distinct()
+    return _count_passes(
+        passes.join(positions(points, by)).drop(*by),
+        distinct.join(passes.table.drop("limit"), [*by, "param_d"]),
+        largest_m=passes.table.agg(F.max("limit")).first()[0] or 0,
     )
 
 
-def parameter_grid(distances: Sequence[float], thresholds: Sequence[int]) -> pa.Table:
+def parameter_grid(
+    spark: SparkSession, distances: Sequence[float], thresholds: Sequence[int]
+) -> DataFrame:
     """Every combination ``param_d, param_m`` of the given values, after checking them."""
-    pairs = sorted(set(product(distances, thresholds)))
-    for pair in pairs:
-        check_outlier_rule(*pair)
-    schema = pa.schema({"param_d": pa.float64(), "param_m": pa.int32()})
-    return pa.Table.from_pylist([dict(zip(schema.names, pair)) for pair in pairs], schema)
+    rules = sorted(set(product(distances, thresholds)))
+    for rule in rules:
+        check_outlier_rule(*rule)
+    return literal_table(spark, "param_d double, param_m int", rules)
 
 
 def sweep_outlier_parameters(
     points: DataFrame, distances: Sequence[float], thresholds: Sequence[int]
 ) -> DataFrame:
-    """:func:`outlier_counts` of one point set for every combination of distance and threshold."""
-    settings = points.sparkSession.createDataFrame(parameter_grid(distances, thresholds))
-    whole = {"whole": F.lit(0)}
-    counts = outlier_counts(points.withColumns(whole), settings.withColumns(whole), list(whole))
-    return settings.join(counts.drop(*whole, "n_points"), settings.columns, "left").fillna(0)
+    """``n_outliers, n_sure, n_uncertain`` of the points for every ``param_d`` and ``param_m``."""
+    settings = parameter_grid(points.sparkSession, distances, thresholds)
+    passes = F.lit(sorted(set(map(float, distances))))
+    copies = positions(points).select(
+        "*", F.posexplode(passes).alias("pass_id", "param_d"), F.lit(max(thresholds)).alias("limit")
+    )
+    numbered = settings.withColumn("pass_id", F.array_position(passes, F.col("param_d")) - 1)
+    return _count_passes(copies, numbered, max(thresholds)).drop("n_points")
 
 
 def grid_accuracy(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
-    """For each of the three cell classes: its cells, their points, and the true outliers among them."""
+    """For each cell class: its cells, their points, and the true outliers among them."""
     cells = grid.classify_cells(grid.cell_counts(points, distance), max_neighbors)
     outliers = grid.cell_counts(exact_outliers(points, distance, max_neighbors), distance)
     totals = (
@@ -119,7 +135,7 @@ def grid_accuracy(points: DataFrame, distance: float, max_neighbors: int) -> Dat
             F.sum("outliers").alias("n_outliers"),
         )
     )
-    classes = points.sparkSession.createDataFrame(pa.table({"cell_class": grid.CELL_CLASSES}))
+    classes = literal_table(points.sparkSession, "cell_class string", zip(grid.CELL_CLASSES))
     return classes.join(totals, "cell_class", "left").fillna(0)
 
 

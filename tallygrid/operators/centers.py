@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.arrays import nearest_of
+from tallygrid.functions.geometry import is_usable
 from tallygrid.operators.outliers import flag_outliers
 from tallygrid.operators.point_tree import PointTree
 from tallygrid.operators.proximity import LOCATION, locations
@@ -21,24 +22,26 @@ class Centers:
     """
 
     def __init__(self, centers: DataFrame, id_column: str = "center_id") -> None:
-        spark = centers.sparkSession
+        spark, centers = centers.sparkSession, centers.where(is_usable())
         self.id_column = id_column
         self._id_type = dict(centers.dtypes)[id_column]
+        self._tree: PointTree | None = None
         limit = LISTED_CENTERS.get(spark)
         listed = centers.limit(limit + 1).toArrow()
         if listed.num_rows <= limit:
             self.frame = spark.createDataFrame(listed)
-            self._listed, self._tree = listed.select([id_column, *LOCATION]).sort_by(id_column), None
+            self._listed = listed.select([id_column, *LOCATION]).sort_by(id_column)
         else:
             self.frame = materialize(centers)
             named = self.frame.select(F.col(id_column).alias("point_id"), *LOCATION)
-            self._listed, self._tree = None, PointTree(locations(named))
+            self._tree = PointTree(locations(named))
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the id of the nearest center, the smallest on ties, and the squared distance ``d2``.
 
-        Both are null if there is no center.
+        Both are null if there is no center. Rows without usable coordinates are left out.
         """
+        points = points.where(is_usable())
         if self._tree is not None:
             found = self._tree.nearest(points.select(*LOCATION).distinct(), 1).select(
                 *LOCATION, F.struct(F.col("other_point_id").alias("id"), "d2").alias("nearest")

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.arrays import blocks
-from tallygrid.plans.scratch import materialize, materialize_measured
+from tallygrid.functions.arrays import blocks, with_columns
+from tallygrid.plans.scratch import materialize
 from tallygrid.settings import TASK_ROWS
 
 _FIRST_TILE_BITS = 8
@@ -22,7 +22,7 @@ _MORE_TILE_BITS = 5
 # Makes cell indices positive and keeps tile borders, at every size, away from the origin.
 _CELL_OFFSET = 2**60 // 3
 
-_PIECES = "node long, piece long, i long, j long"
+_PIECES = "i long, j long, node long, piece long"
 
 
 def _smallest_linked(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def _pieces(edges: DataFrame) -> DataFrame:
             nodes, first_end, numbers = np.unique(ends, return_index=True, return_inverse=True)
             pieces = nodes[_smallest_linked(len(nodes), *np.split(numbers, 2))]
             cells = block.select(["i", "j"]).take(first_end % block.num_rows)
-            yield from cells.add_column(0, "piece", [pieces]).add_column(0, "node", [nodes]).to_batches()
+            yield from with_columns(cells, node=nodes, piece=pieces).to_batches()
 
     return edges.mapInArrow(merge, _PIECES)
 
@@ -59,14 +59,14 @@ def connected_components(edges: DataFrame, tile_bits: int = _FIRST_TILE_BITS) ->
     by_tile = edges.select("node", "other_node", "i", "j").repartition(*tile)
     same_node = Window.partitionBy("node").orderBy("piece")
     is_seam = F.col("piece") != F.col("first_piece")
-    pieces, measured = materialize_measured(
-        _pieces(by_tile.sortWithinPartitions(*tile, "i", "j")).withColumns(
-            {"first_piece": F.first("piece").over(same_node), "copy": F.row_number().over(same_node)}
-        ),
-        F.count_if(is_seam).alias("seams"),
+    pieces = materialize(
+        _pieces(by_tile.sortWithinPartitions(*tile, "i", "j"))
+        .withColumn("first_piece", F.first("piece").over(same_node))
+        .withColumn("copy", F.row_number().over(same_node))
     )
+    n_seams = pieces.where(is_seam).count()
     labels = pieces.where("copy = 1").select("node", "piece")
-    if not measured["seams"]:
+    if not n_seams:
         return labels.withColumnRenamed("piece", "component")
 
     seams = (
@@ -74,7 +74,7 @@ def connected_components(edges: DataFrame, tile_bits: int = _FIRST_TILE_BITS) ->
         .groupBy(F.col("piece").alias("node"), F.col("first_piece").alias("other_node"))
         .agg(F.min("i").alias("i"), F.min("j").alias("j"))
     )
-    if measured["seams"] <= TASK_ROWS.get(edges.sparkSession):
+    if n_seams <= TASK_ROWS.get(edges.sparkSession):
         merged = materialize(_pieces(seams.repartition(1)).select("node", "piece"))
     else:
         merged = connected_components(seams, tile_bits + _MORE_TILE_BITS)

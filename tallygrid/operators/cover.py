@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.arrays import coordinates, squared_lengths
-from tallygrid.functions.geometry import padded, with_clique_cells
+from tallygrid.functions.geometry import bin_key, padded, with_clique_cells
 from tallygrid.operators.grid import CELL
-from tallygrid.operators.proximity import BIN, LOCATION, locations, pairs_within
+from tallygrid.operators.proximity import BIN, LOCATION, locations, pairs_within, positions
 from tallygrid.parameters import check_distance
+from tallygrid.plans.grouping import bundled
 from tallygrid.plans.joins import salted_join
 from tallygrid.plans.ordering import top_rows
 from tallygrid.plans.scratch import materialize, materialize_counted
-from tallygrid.settings import shuffle_partitions
 
 # Together these keep a tile under a million rows. They are not tunable, because they influence
 # which centers are chosen.
@@ -24,31 +24,31 @@ _TILE_RADII = 120
 _NOMINEES_PER_CELL = 32
 
 
-def _pick_in_tiles(uncovered: DataFrame, radius: float, shift: float) -> DataFrame:
-    """Pick centers greedily by id in each tile, staying half a radius clear of its borders."""
+def _nominees(uncovered: DataFrame, radius: float, shift: float) -> DataFrame:
+    """The first few locations of each cell that are half a radius inside their ``tile``."""
     width, clearance = _TILE_RADII * radius, padded(radius / 2)
+    celled = with_clique_cells(uncovered, radius)
+    nominees = top_rows(celled, ["point_id"], _NOMINEES_PER_CELL, CELL)
+    for name, axis in zip(BIN, LOCATION):
+        low = F.floor((F.col(axis) - clearance) / width + shift)
+        high = F.floor((F.col(axis) + clearance) / width + shift)
+        nominees = nominees.withColumn(name, low).where(F.col(name) == high)
+    return nominees.select(bin_key().alias("tile"), "point_id", *LOCATION)
+
 
-    def pick(tile: pa.Table) -> pa.Table:
-        x, y = coordinates(tile)
-        waiting = np.argsort(tile["point_id"].to_numpy())
-        picks = []
+def _pick_greedily(nominees: pa.Table, radius: float) -> pa.Table:
+    """In each tile, keep picking the smallest id that no earlier pick covers."""
+    nominees = nominees.sort_by([("tile", "ascending"), ("point_id", "ascending")])
+    x, y = coordinates(nominees)
+    tile_starts = np.unique(nominees["tile"].to_numpy(), return_index=True)[1]
+    picks = []
+    for waiting in np.split(np.arange(len(x)), tile_starts[1:]):
         while waiting.size:
             center = waiting[0]
             picks.append(center)
             d2 = squared_lengths(x[waiting] - x[center], y[waiting] - y[center])
             waiting = waiting[d2 > radius * radius]
-        return tile.select(["point_id", "x", "y"]).take(picks)
-
-    nominees = top_rows(with_clique_cells(uncovered, radius), ["point_id"], _NOMINEES_PER_CELL, CELL)
-    for name, axis in zip(BIN, LOCATION):
-        low, high = (F.floor((F.col(axis) + gap) / width + shift) for gap in (-clearance, clearance))
-        nominees = nominees.withColumn(name, low).where(F.col(name) == high)
-    return (
-        nominees.select(*BIN, "point_id", *LOCATION)
-        .repartition(shuffle_partitions(uncovered.sparkSession), *BIN)
-        .groupBy(*BIN)
-        .applyInArrow(pick, "point_id long, x double, y double")
-    )
+    return nominees.select(["point_id", "x", "y"]).take(picks)
 
 
 def cover_centers(places: DataFrame, radius: float) -> DataFrame:
@@ -57,11 +57,15 @@ def cover_centers(places: DataFrame, radius: float) -> DataFrame:
     Picks in different tiles cannot conflict. What is left uncovered, along the borders or in
     crowded cells, gets its turn in the next pass, whose tiles are shifted by a third.
     """
-    uncovered, centers = places, []
+
+    def pick(nominees: pa.Table) -> pa.Table:
+        return _pick_greedily(nominees, radius)
+
+    uncovered, n_left, centers = places, places.count(), []
     for turn in count():
-        picks = materialize(_pick_in_tiles(uncovered, radius, shift=(turn + 0.5) / 3))
-        centers.append(picks)
-        covered = pairs_within(uncovered, picks, radius, sparse="targets").select("point_id")
+        tiles = bundled(_nominees(uncovered, radius, shift=(turn + 0.5) / 3), "tile", n_left)
+        centers.append(materialize(tiles.applyInArrow(pick, "point_id long, x double, y double")))
+        covered = pairs_within(uncovered, centers[-1], radius, sparse="targets").select("point_id")
         uncovered, n_left = materialize_counted(uncovered.join(covered, "point_id", "anti"))
         if not n_left:
             return reduce(DataFrame.union, centers)
@@ -73,7 +77,7 @@ def radius_cover(points: DataFrame, radius: float) -> DataFrame:
     The centers depend only on the ids and coordinates, not on the layout of the input.
     """
     check_distance(radius)
-    points = points.select("point_id", *LOCATION)
+    points = positions(points)
     places = materialize(locations(points).drop("weight"))
     nearest = (
         pairs_within(places, cover_centers(places, radius), radius, sparse="targets")

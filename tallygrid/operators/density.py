@@ -83,7 +83,7 @@ def neighbor_pairs(points: DataFrame, distance: float) -> DataFrame:
 
 
 def local_density_outliers(points: DataFrame, distance: float, contrast: int = 2) -> DataFrame:
-    """Points whose neighbors have, on average, over ``contrast`` times as many neighbors as they do.
+    """Points whose neighbors average over ``contrast`` times as many neighbors as they have.
 
     ``neighbor_total`` sums ``n_neighbors`` over the point's neighbors, and ``density_ratio`` is
     the point's own count divided by their mean count.

@@ -34,7 +34,7 @@ def latest_edits(edits: DataFrame) -> DataFrame:
 
 def _placed(latest: DataFrame) -> DataFrame:
     """The usable points that winning edits put in place."""
-    return latest.where((F.col("edit_kind") == "put") & is_usable()).select("point_id", *POINT_VALUES)
+    return latest.where("edit_kind = 'put'").where(is_usable()).select("point_id", *POINT_VALUES)
 
 
 def apply_edits(rows: DataFrame, latest: DataFrame) -> DataFrame:
@@ -90,8 +90,8 @@ def cell_changes(
     def class_on(side: str) -> Column:
         size = f"size_{side}"
         n3, n7 = grid.block_sum(size, grid.INNER_STEPS), grid.block_sum(size, grid.OUTER_STEPS)
-        verdict = F.when(F.col(size) == 0, "empty").otherwise(grid.cell_class(n3, n7, max_neighbors))
-        return verdict.alias(f"class_{side}")
+        verdict = grid.cell_class(n3, n7, max_neighbors)
+        return F.when(F.col(size) == 0, "empty").otherwise(verdict).alias(f"class_{side}")
 
     return (
         grid.cell_pairs(sizes, sizes, grid.OUTER_STEPS)

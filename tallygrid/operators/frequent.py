@@ -25,7 +25,7 @@ def is_frequent(count: Column, phi: float | Column, n: int | Column) -> Column:
 
 
 def item_counts(items: DataFrame, by: Sequence[str | Column] = ()) -> DataFrame:
-    """``freq`` per group and ``item``. Counting starts before the shuffle, which tames hot items."""
+    """``freq`` per group and ``item``. A hot item is mostly counted before the shuffle."""
     return items.groupBy(*by, "item").agg(F.count("*").alias("freq"))
 
 

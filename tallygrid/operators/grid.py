@@ -51,7 +51,9 @@ def cell_counts(points: DataFrame, distance: Length, by: Sequence[str] = ()) ->
     return with_cells(points, distance).groupBy(*by, *CELL).agg(F.count("*").alias("size"))
 
 
-def cell_pairs(cells: DataFrame, others: DataFrame, steps: int, by: Sequence[str] = ()) -> DataFrame:
+def cell_pairs(
+    cells: DataFrame, others: DataFrame, steps: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Pair each cell with the rows of ``others`` that are at most ``steps`` cells away.
 
     The result has the cell's columns, those of ``others`` prefixed with ``other_``, the ``steps``
@@ -85,9 +87,11 @@ def block_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def cell_class(n3: Column, n7: Column, max_neighbors: int | Column) -> Column:
-    """``sure`` if even the 7x7 block is sparse, ``uncertain`` if only the 3x3 is, else ``inlier``."""
+    """``sure`` if the 7x7 block is sparse, ``uncertain`` if only the 3x3 is, else ``inlier``."""
     return (
-        F.when(n7 <= max_neighbors, "sure").when(n3 <= max_neighbors, "uncertain").otherwise("inlier")
+        F.when(n7 <= max_neighbors, "sure")
+        .when(n3 <= max_neighbors, "uncertain")
+        .otherwise("inlier")
     )
 
 

@@ -9,7 +9,6 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from tallygrid.parameters import ParameterError, check_count
 from tallygrid.plans.joins import salted_join
 from tallygrid.plans.ordering import keys_reaching, top_rows
 from tallygrid.plans.scratch import materialize, materialize_measured
+from tallygrid.sources.tables import literal_table
 
 # The first search for the k most isolated points examines about this many times k candidates.
 _CANDIDATES_PER_RESULT = 16
@@ -70,7 +70,7 @@ def knn_outliers(points: DataFrame, max_neighbors: int, k: int) -> DataFrame:
 def _loneliest_locations(tree: PointTree, max_neighbors: int, n_points: int) -> DataFrame:
     """All locations whose reach exceeds some floor that leaves at least ``n_points`` points."""
     lonely = tree.lonely_weights(max_neighbors + 1)
-    side = tree.side(float(np.interp(n_points, lonely, range(len(lonely))))) if lonely else 0.0
+    side = tree.side(float(np.interp(n_points, lonely, range(len(lonely)))))
     for floor in (share * side for share in _FLOORS if share * side >= SMALLEST_DISTANCE):
         outliers, found = materialize_measured(
             outlier_locations(tree.targets, floor, max_neighbors), F.sum("weight").alias("points")
@@ -98,11 +98,9 @@ def distances_for_outlier_rates(
         .groupBy((-F.sqrt("d2")).alias("descending"))
         .agg(F.sum("n").alias("n"))
     )
-    goals = pa.table({"target_percent": pa.array(percents, pa.int32()), "goal": ranks})
-    found = keys_reaching(
-        histogram, "descending", F.col("n"), points.sparkSession.createDataFrame(goals)
-    )
-    return found.select("target_percent", F.abs("descending").alias("param_d"))
+    found = zip(percents, keys_reaching(histogram, "descending", F.col("n"), ranks))
+    rates = [(percent, abs(reach)) for percent, reach in found if reach is not None]
+    return literal_table(points.sparkSession, "target_percent int, param_d double", rates)
 
 
 def nearest_inliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
@@ -114,7 +112,7 @@ def nearest_inliers(points: DataFrame, distance: float, max_neighbors: int) -> D
     outliers = positions(flagged.where("is_outlier"))
     inliers = PointTree(locations(flagged.where("NOT is_outlier")))
     if not inliers.total_weight:
-        return outliers.selectExpr("point_id", "bigint(NULL) AS inlier_id", "double(NULL) AS distance")
+        return outliers.selectExpr("point_id", "bigint(NULL) inlier_id", "double(NULL) distance")
     return inliers.nearest(outliers, 1).selectExpr(
         "point_id", "other_point_id AS inlier_id", "sqrt(d2) AS distance"
     )

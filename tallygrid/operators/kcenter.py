@@ -7,7 +7,6 @@ the best possible. Buckets are a logical column, so the result does not depend o
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.centers import Centers
 from tallygrid.operators.outliers import flag_outliers
+from tallygrid.operators.proximity import positions
 from tallygrid.operators.traversal import (
     POINT,
     ShardedGroups,
@@ -37,15 +37,18 @@ def with_buckets(points: DataFrame, n_buckets: int | Column) -> DataFrame:
     return points.withColumn("bucket", F.pmod("point_id", F.lit(n_buckets)).cast("int"))
 
 
-def _coreset(points: DataFrame, k: int, n_buckets: int | None) -> tuple[DataFrame, int]:
+def _coreset(
+    points: DataFrame, k: int, n_buckets: int | None, weighted: bool
+) -> tuple[DataFrame, int]:
     """The coreset, still carrying ``param_k``, and a bound on its size."""
     check_count("k", k)
     n_points = None
     if n_buckets is None:
-        n_points = points.count()
+        n_points = positions(points).count()
         n_buckets = balanced_buckets(n_points, k)
     bucketed = with_buckets(points, n_buckets).withColumn("param_k", F.lit(k))
-    return farthest_first_per_group(bucketed, ["bucket", "param_k"], n_points), k * n_buckets
+    condensed = farthest_first_per_group(bucketed, ["bucket", "param_k"], n_points, weighted)
+    return condensed, k * n_buckets
 
 
 def coreset(points: DataFrame, k: int, n_buckets: int | None = None) -> DataFrame:
@@ -53,12 +56,13 @@ def coreset(points: DataFrame, k: int, n_buckets: int | None = None) -> DataFram
 
     ``n_buckets`` defaults to :func:`balanced_buckets`. The weights sum to the number of points.
     """
-    return _coreset(points, k, n_buckets)[0].select("bucket", "center_rank", *POINT, "weight")
+    condensed, _ = _coreset(points, k, n_buckets, weighted=True)
+    return condensed.select("bucket", "center_rank", *POINT, "weight")
 
 
 def coreset_centers(points: DataFrame, k: int, n_buckets: int | None = None) -> Centers:
     """The final centers ``center_rank, point_id, x, y``, ready to assign points to."""
-    condensed, size = _coreset(points, k, n_buckets)
+    condensed, size = _coreset(points, k, n_buckets, weighted=False)
     final = farthest_first_per_group(condensed, ["param_k"], size)
     return Centers(final.select("center_rank", *POINT), "center_rank")
 
@@ -66,8 +70,8 @@ def coreset_centers(points: DataFrame, k: int, n_buckets: int | None = None) ->
 def cluster_without_outliers(
     points: DataFrame, distance: float, max_neighbors: int, k: int
 ) -> DataFrame:
-    """Remove the exact outliers once, then give the centers of the rest with size and ``radius``."""
-    flagged = flag_outliers(points.select(*POINT), distance, max_neighbors)
+    """Remove the exact outliers once, and give the centers of the rest with size and ``radius``."""
+    flagged = flag_outliers(positions(points), distance, max_neighbors)
     inliers = materialize(flagged.where("NOT is_outlier").select(*POINT))
     centers = coreset_centers(inliers, k)
     return centers.describe(centers.assign(inliers), F.sqrt(F.max("d2")).alias("radius"))
@@ -81,14 +85,14 @@ def covering_radius(points: DataFrame, centers: Centers) -> DataFrame:
 
 def extend_centers(points: DataFrame, centers: DataFrame, k: int) -> DataFrame:
     """Continue farthest-first from existing centers; returns the added ones like the traversal."""
-    assigned = Centers(centers).assign(points.select(*POINT))
+    assigned = Centers(centers).assign(positions(points))
     return farthest_first(assigned.fillna(math.inf, "d2"), k)
 
 
 def _final_centers(coresets: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The final centers of each group's coreset, and per group ``coreset_size`` and ``n_centers``."""
+    """The final centers of each group's coreset, and its ``coreset_size`` and ``n_centers``."""
     coresets, size = materialize_counted(coresets.select(*by, *POINT))
-    centers = materialize(farthest_first_per_group(coresets, by, size))
+    centers = materialize(farthest_first_per_group(coresets, by, size, weighted=True))
     sizes = centers.groupBy(*by).agg(
         F.sum("weight").alias("coreset_size"), F.count("*").cast("int").alias("n_centers")
     )
@@ -114,17 +118,14 @@ def radius_sweep(points: DataFrame, ks: Sequence[int], bucket_counts: Sequence[i
     prefixes = longest.withColumn("param_k", F.explode(F.lit(ks))).where("center_rank <= param_k")
     centers, sizes = _final_centers(prefixes, by)
 
-    def with_distance(rows: DataFrame, setting: tuple[int, int]) -> DataFrame:
-        k, n_buckets = setting
+    measured, radii = positions(points), []
+    for k, n_buckets in settings:
         own = Centers(centers.where(f"param_k = {k} AND param_l = {n_buckets}"), "center_rank")
-        return own.assign(rows).drop("center_rank").withColumnRenamed("d2", f"d2_{k}_{n_buckets}")
-
-    radii = ", ".join(
-        f"struct({k} AS param_k, {n} AS param_l, sqrt(max(d2_{k}_{n})) AS radius)" for k, n in settings
-    )
+        d2 = f"d2_{k}_{n_buckets}"
+        measured = own.assign(measured).drop("center_rank").withColumnRenamed("d2", d2)
+        radii.append(F.struct(F.lit(k), F.lit(n_buckets), F.sqrt(F.max(d2))))
     return (
-        reduce(with_distance, settings, points.select(*POINT))
-        .selectExpr(f"inline(array({radii}))")
+        measured.select(F.inline(F.array(*radii)).alias(*by, "radius"))
         .join(sizes, by, "left")
         .select(*by, "coreset_size", "n_centers", "radius")
         .fillna(0, ["coreset_size", "n_centers"])
@@ -137,7 +138,7 @@ def radii_per_setting(points: DataFrame, settings: DataFrame, by: Sequence[str])
     A setting sees the points that match it in ``by``; one without points gets no row.
     """
     group = [*by, "param_k", "param_l"]
-    copies = Lookup(settings.select(*group).distinct(), by).join(points.select(*by, *POINT))
+    copies = Lookup(settings.select(*group).distinct(), by).join(positions(points, by))
     coresets = farthest_first_per_group(with_buckets(copies, F.col("param_l")), [*group, "bucket"])
     centers, sizes = _final_centers(coresets, group)
     return (

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.operators.centers import Centers
-from tallygrid.operators.proximity import LOCATION
-from tallygrid.operators.traversal import POINT, farthest_first
+from tallygrid.operators.proximity import LOCATION, positions
+from tallygrid.operators.traversal import farthest_first
 from tallygrid.parameters import check_count
 from tallygrid.plans.scratch import cached
 
@@ -47,7 +47,7 @@ def fit_kmeans(points: DataFrame, k: int, iterations: int = 10, seed: int = 0) -
     Two starts are refined and the one with the smaller error wins. Farthest-first finds small,
     remote clusters; a sampled start is better when stray points would use up the centers.
     """
-    points = points.select(*POINT)
+    points = positions(points)
 
     def total_error(centers: Centers) -> float:
         return centers.assign(points).agg(F.sum("d2")).first()[0]

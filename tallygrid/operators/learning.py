@@ -6,11 +6,8 @@ verdicts repeat or disagree. Examples are split by point, so none is on both sid
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +15,11 @@ from tallygrid.operators import grid
 from tallygrid.operators.calibration import parameter_grid
 from tallygrid.operators.density import NeighborIndex
 from tallygrid.operators.point_tree import PointTree
-from tallygrid.operators.proximity import LOCATION, locations
+from tallygrid.operators.proximity import LOCATION, locations, positions
 from tallygrid.plans.joins import salted_join
+from tallygrid.plans.ordering import running_total
 from tallygrid.plans.scratch import materialize
+from tallygrid.sources.tables import literal_table
 
 # One point in this many is held out from training.
 HOLD_OUT_ONE_IN = 5
@@ -34,9 +33,9 @@ _SURROUNDINGS_SCALE = 4
 def labeled_examples(points: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The point of every decided verdict, with ``is_anomaly`` and ``is_held_out``."""
     decided = verdicts.where(F.col("is_anomaly").isNotNull())
-    return salted_join(decided, points, ["point_id"]).select(
-        *points.columns, "is_anomaly", (F.col("point_id") % HOLD_OUT_ONE_IN == 0).alias("is_held_out")
-    )
+    is_held_out = (F.col("point_id") % HOLD_OUT_ONE_IN == 0).alias("is_held_out")
+    labeled = salted_join(decided, points, ["point_id"])
+    return labeled.select(*points.columns, "is_anomaly", is_held_out)
 
 
 def fit_outlier_parameters(
@@ -47,9 +46,9 @@ def fit_outlier_parameters(
     ``is_best`` marks the highest training score; ties go to the smallest distance, then threshold.
     One nearest-neighbor search per example serves all combinations.
     """
-    settings = points.sparkSession.createDataFrame(parameter_grid(distances, thresholds))
+    settings = parameter_grid(points.sparkSession, distances, thresholds)
     examples = materialize(
-        labeled_examples(points.select("point_id", *LOCATION), verdicts)
+        labeled_examples(positions(points), verdicts)
         .groupBy(*LOCATION, "is_anomaly", "is_held_out")
         .agg(F.count("*").alias("n_examples"))
     )
@@ -90,7 +89,7 @@ def _f1(held_out: bool) -> Column:
 
 def density_features(points: DataFrame, distance: float) -> DataFrame:
     """``point_id`` and :data:`FEATURES`: how crowded it is on, near and around each point."""
-    points = points.select("point_id", *LOCATION)
+    points = positions(points)
     weighted = materialize(locations(points))
     probes = grid.with_cells(
         weighted.selectExpr(*LOCATION, "weight AS pile"), _SURROUNDINGS_SCALE * distance
@@ -107,33 +106,42 @@ def density_features(points: DataFrame, distance: float) -> DataFrame:
     return salted_join(points, features, LOCATION).select("point_id", *FEATURES)
 
 
-def train_classifier(examples: DataFrame) -> PipelineModel:
+def _with_vectors(features: DataFrame) -> DataFrame:
+    return features.withColumn("features", array_to_vector(F.array(*FEATURES)))
+
+
+def train_classifier(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression on the labeled features that are not held out."""
-    training = examples.where("NOT is_held_out").selectExpr(*FEATURES, "double(is_anomaly) AS label")
+    training = examples.where("NOT is_held_out").select(*FEATURES, "is_anomaly")
     # One featureless example of each verdict keeps the fit defined when a verdict never occurs.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(
-        *(F.lit(0.0) for _ in FEATURES), F.col("id").cast("double")
+    prior = literal_table(examples.sparkSession, "is_anomaly boolean", [(True,), (False,)])
+    labeled = (
+        training.unionByName(prior.withColumns(dict.fromkeys(FEATURES, F.lit(0.0))))
+        .groupBy(*FEATURES, F.col("is_anomaly").cast("double").alias("label"))
+        .count()
     )
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.01, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(training.union(prior))
+    learner = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4)
+    return learner.fit(_with_vectors(labeled))
 
 
-def score_points(model: PipelineModel, features: DataFrame) -> DataFrame:
+def score_points(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     """Add ``score``, the model's probability that the point is an anomaly."""
     score = vector_to_array(F.col("probability"))[1].alias("score")
-    return model.transform(features).select(*features.columns, score)
-
-
-def held_out_quality(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """One row: held-out ``n_examples``, ``n_anomalies`` and ``auc``, null unless both verdicts occur."""
-    scored = score_points(model, examples.where("is_held_out"))
-    scored = scored.withColumn("label", F.col("is_anomaly").cast("double"))
-    counts = scored.agg(F.count("*").alias("n_examples"), F.count_if("is_anomaly").alias("n_anomalies"))
-    n_examples, n_anomalies = counts.first()
-    auc = None
-    if 0 < n_anomalies < n_examples:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored)
-    return counts.withColumn("auc", F.lit(auc).cast("double"))
+    return model.transform(_with_vectors(features)).select(*features.columns, score)
+
+
+def held_out_quality(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+    """One row: held-out ``n_examples``, ``n_anomalies``, and ``auc`` if both verdicts occur.
+
+    The area under the ROC curve is the chance that an anomaly outscores a normal example.
+    """
+    by_score = materialize(
+        score_points(model, examples.where("is_held_out"))
+        .groupBy("score")
+        .agg(F.expr("count_if(is_anomaly) AS odd"), F.expr("count_if(NOT is_anomaly) AS normal"))
+    )
+    return running_total(by_score, "score", F.col("normal"), "up_to").selectExpr(
+        "coalesce(sum(odd + normal), 0) AS n_examples",
+        "coalesce(sum(odd), 0) AS n_anomalies",
+        "try_divide(sum(odd * (up_to - normal / 2)), double(sum(odd)) * sum(normal)) AS auc",
+    )

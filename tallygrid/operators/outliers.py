@@ -41,7 +41,7 @@ def possible_outliers(
 def count_neighbors(
     probes: DataFrame, points: DataFrame, distance: Length, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``n_neighbors`` to sparse probes that are among ``points``, which may have a ``weight``."""
+    """Add ``n_neighbors`` to sparse probes taken from ``points``, which may have a ``weight``."""
     weight = F.col("other_weight") if "weight" in points.columns else F.lit(1)
     keys = [*by, "point_id"]
     carried = (F.first(name).alias(name) for name in probes.columns if name not in keys)

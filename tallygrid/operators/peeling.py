@@ -15,22 +15,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.arrays import coordinates, rows_between, squared_lengths
+from tallygrid.functions.arrays import coordinates, rows_between, squared_lengths, with_columns
 from tallygrid.functions.geometry import bin_key, padded, with_bins_in_reach
 from tallygrid.operators.outliers import count_neighbors, possible_outliers
 from tallygrid.operators.proximity import positions
 from tallygrid.parameters import check_outlier_rule
+from tallygrid.plans.grouping import bundled
 from tallygrid.plans.scratch import materialize_measured
-from tallygrid.settings import TASK_ROWS, shuffle_partitions
+from tallygrid.settings import TASK_ROWS
 
 _STATE = "point_id long, x double, y double, n_neighbors long, wave int"
 
-# Most tiles are tiny, so they are handed to Python in bundles of about this many points.
-_BUNDLE_POINTS = 20_000
-
 
 def _neighbor_finder(tiles: pa.Table, distance: float) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from row numbers to those of all their neighbors in the same tile, with repeats."""
+    """A function from row numbers to those of their neighbors in the same tile, with repeats."""
     x, y = coordinates(tiles)
     tile = np.unique(tiles["tile"].to_numpy(), return_inverse=True)[1]
     column, row = tiles["column"].to_numpy(), tiles["row"].to_numpy()
@@ -75,8 +73,8 @@ def _play_waves(tiles: pa.Table, distance: float, max_neighbors: int, n_waves: i
         touched = touched[waves[touched] == 0]
         np.subtract.at(counts, touched, 1)
         leaving = np.unique(touched[counts[touched] <= max_neighbors])
-    played = tiles.select(["point_id", "x", "y"]).append_column("n_neighbors", [counts])
-    return played.append_column("wave", [waves]).filter(tiles["is_home"])
+    played = with_columns(tiles.select(["point_id", "x", "y"]), n_neighbors=counts, wave=waves)
+    return played.filter(tiles["is_home"])
 
 
 def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
@@ -91,9 +89,9 @@ def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> Dat
     remaining = count_neighbors(candidates, points, distance)
 
     # A tile and its margins span 8 * n_waves distances, with two clique cells per square distance.
-    spark = points.sparkSession
-    n_waves = max(1, int(math.sqrt(TASK_ROWS.get(spark) / max(max_neighbors, 1) / 2) / 8))
-    n_bundles = max(points.count() // _BUNDLE_POINTS, 4 * shuffle_partitions(spark))
+    tile_cells = TASK_ROWS.get(points.sparkSession) / max(max_neighbors, 1)
+    n_waves = max(1, int(math.sqrt(tile_cells / 2) / 8))
+    n_points = points.count()
 
     def play(tiles: pa.Table) -> pa.Table:
         return _play_waves(tiles, distance, max_neighbors, n_waves)
@@ -101,14 +99,9 @@ def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> Dat
     is_due = (F.col("wave") == 0) & (F.col("n_neighbors") <= max_neighbors)
     removed = []
     for n_played in count(0, n_waves):
-        bundles = (
-            _in_tiles(remaining, distance, n_waves)
-            .withColumn("bundle", F.pmod(F.xxhash64("tile"), F.lit(n_bundles)))
-            .repartition(shuffle_partitions(spark), "bundle")
-            .groupBy("bundle")
-        )
+        tiles = bundled(_in_tiles(remaining, distance, n_waves), "tile", n_points)
         state, measured = materialize_measured(
-            bundles.applyInArrow(play, _STATE), F.count_if(is_due).alias("due")
+            tiles.applyInArrow(play, _STATE), F.count_if(is_due).alias("due")
         )
         number = (F.col("wave") + n_played).alias("removal_round")
         removed.append(state.where("wave > 0").select("point_id", number, "n_neighbors"))

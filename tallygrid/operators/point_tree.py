@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallygrid.functions.arrays import coordinates, rows_between, squared_lengths
 from tallygrid.functions.geometry import (
@@ -28,7 +29,7 @@ from tallygrid.functions.geometry import (
     with_bins_in_reach,
     with_home_bin,
 )
-from tallygrid.operators.proximity import BIN, LOCATION
+from tallygrid.operators.proximity import BIN
 from tallygrid.plans.joins import broadcast_if_small, fits_broadcast
 from tallygrid.plans.ordering import top_rows, up_to_current
 from tallygrid.plans.scratch import materialize, materialize_measured
@@ -43,16 +44,18 @@ _DEEPEST_PACKED_LEVEL = 15
 
 _BOX = ("min_x", "max_x", "min_y", "max_y")
 _FROM_CORNER = ("from_left", "from_bottom")
+_FRONTIER = "bound double, bin_i long, bin_j long"
 
 
 def _promising_nodes(
-    x: np.ndarray, y: np.ndarray, levels: list[pa.Table], k: int
+    batch: pa.RecordBatch, levels: list[pa.Table], k: int | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Descend levels held in memory: rows of a probe, a node on the last level, and its bound.
 
     This is the pruning of :meth:`PointTree._tighten` without a sort stage per level.
     """
-    bounds = np.full(len(x), np.inf)
+    x, y = coordinates(batch)
+    bounds = batch["bound"].to_numpy().copy()
     probes, keys = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
     for level in levels:
         opened, nodes = rows_between(level["parent"].to_numpy(), keys, keys)
@@ -61,14 +64,13 @@ def _promising_nodes(
         below, above = (level[edge].to_numpy()[nodes] - y[probes] for edge in ("min_y", "max_y"))
         closest = squared_lengths(np.clip(0, left, right), np.clip(0, below, above))
         farthest = squared_lengths(np.maximum(-left, right), np.maximum(-below, above))
-
-        order = np.flatnonzero(farthest < bounds[probes])
-        order = order[np.lexsort((farthest[order], probes[order]))]
-        running = np.append(0, np.cumsum(level["weight"].to_numpy()[nodes[order]].clip(max=k)))
-        covered = running[1:] - running[np.searchsorted(probes[order], probes[order])]
-        sufficient = order[covered >= k]
-        np.minimum.at(bounds, probes[sufficient], farthest[sufficient])
-
+        if k is not None:
+            order = np.flatnonzero(farthest < bounds[probes])
+            order = order[np.lexsort((farthest[order], probes[order]))]
+            running = np.append(0, np.cumsum(level["weight"].to_numpy()[nodes[order]].clip(max=k)))
+            covered = running[1:] - running[np.searchsorted(probes[order], probes[order])]
+            sufficient = order[covered >= k]
+            np.minimum.at(bounds, probes[sufficient], farthest[sufficient])
         in_range = closest <= bounds[probes]
         probes, nodes = probes[in_range], nodes[in_range]
         keys = level["key"].to_numpy()[nodes]
@@ -101,8 +103,8 @@ class PointTree:
             self._nodes = materialize(self._summarize(depth))
             levels = self._nodes.groupBy("level").agg(F.count("*"), F.max("n_locations")).collect()
             crowded = {level for level, _, fullest in levels if fullest > _LEAF_LOCATIONS}
-            fine_enough = [level for level in range(depth + 1) if level not in crowded]
-        self._level_rows = [n_nodes for _, n_nodes, _ in sorted(levels)]
+            fine_enough = [level for level in range(1, depth + 1) if level not in crowded]
+        self._level_rows = [n_nodes for _, n_nodes, _ in sorted(levels)] or [0, 0]
         self._leaf_level = min(fine_enough, default=depth)
 
     def side(self, level: float) -> float:
@@ -134,8 +136,11 @@ class PointTree:
 
         Without a ``radius``, each probe brings its own squared radius in a column ``bound``.
         """
-        entry = self._enter_root(probes) if radius is None else self._enter_nearby(probes, radius)
-        return self._descend(*entry, probes, k=None)
+        if radius is None:
+            frontier, start = self._enter_from_top(probes, self._leaf_level)
+        else:
+            frontier, start = self._enter_nearby(probes, radius)
+        return self._descend(frontier, start, probes, k=None)
 
     def nearest(self, probes: DataFrame, k: int, radius: float | None = None) -> DataFrame:
         """Pair each probe with its nearest targets, until their weight reaches ``k``.
@@ -143,10 +148,14 @@ class PointTree:
         Adds ``other_point_id``, ``d2`` and ``covered``, the weight up to and including that
         target. Ties go to the smallest id. Targets beyond ``radius`` are left out.
         """
-        entry = self._enter_far(probes, k) if radius is None else self._enter_nearby(probes, radius)
+        if radius is None:
+            unbounded = probes.withColumn("bound", F.lit(math.inf))
+            frontier, start = self._enter_from_top(unbounded, self._leaf_level, k)
+        else:
+            frontier, start = self._enter_nearby(probes, radius)
         order = ["d2", "other_point_id"]
         return (
-            top_rows(self._descend(*entry, probes, k), order, k, probes.columns)
+            top_rows(self._descend(frontier, start, probes, k), order, k, probes.columns)
             .withColumn("covered", F.sum("weight").over(up_to_current(order, probes.columns)))
             .where(F.col("covered") - F.col("weight") < k)
             .drop("weight", "rank")
@@ -182,26 +191,24 @@ class PointTree:
     def _spread(probes: DataFrame) -> DataFrame:
         return probes.repartition(shuffle_partitions(probes.sparkSession), *probes.columns)
 
-    def _enter_root(self, bounded: DataFrame) -> tuple[DataFrame, int]:
-        """A frontier at the root, and its level."""
-        return self._spread(bounded).selectExpr("*", "0L AS bin_i", "0L AS bin_j"), 0
-
     def _enter_nearby(self, probes: DataFrame, radius: float) -> tuple[DataFrame, int]:
         """A frontier on the lowest level whose nodes are as wide as the radius, and that level."""
         bounded, reach = probes.withColumn("bound", F.lit(radius * radius)), padded(radius)
         wide = [level for level in range(self._leaf_level + 1) if self.side(level) >= reach]
         if not wide:
-            return self._enter_root(bounded)
+            return self._enter_from_top(bounded, deepest=1)
         shifted = self._spread(bounded).withColumns(self._corner)
         return with_bins_in_reach(shifted, self.side(wide[-1]), reach, _FROM_CORNER), wide[-1]
 
-    def _enter_far(self, probes: DataFrame, k: int) -> tuple[DataFrame, int]:
-        """A frontier below all the top levels that fit into a task together, and its level."""
-        at_root, _ = self._enter_root(probes.withColumn("bound", F.lit(math.inf)))
-        ends = accumulate(self._level_rows[1 : self._leaf_level + 1])
-        ends = [end for end in ends if fits_broadcast(self._nodes, end)][:_DEEPEST_PACKED_LEVEL]
-        if not ends:
-            return at_root, 0
+    def _enter_from_top(
+        self, bounded: DataFrame, deepest: int, k: int | None = None
+    ) -> tuple[DataFrame, int]:
+        """A frontier below the top levels that fit into a task together, and its level.
+
+        The first level, with its sixteen nodes, always fits.
+        """
+        first, *later = accumulate(self._level_rows[1 : min(deepest, _DEEPEST_PACKED_LEVEL) + 1])
+        ends = [first, *(end for end in later if fits_broadcast(self._nodes, end))]
         top = self._nodes.where(f"level BETWEEN 1 AND {len(ends)}").selectExpr(
             "*",
             "(bin_i << 32) + bin_j AS key",
@@ -212,15 +219,17 @@ class PointTree:
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             levels = [ordered[start:end] for start, end in zip([0, *ends], ends)]
             for batch in batches:
-                rows, nodes, bounds = _promising_nodes(*coordinates(batch), levels, k)
-                frontier = batch.take(rows).append_column("bound", pa.array(bounds))
-                for name in BIN:
-                    frontier = frontier.append_column(name, levels[-1][name].to_numpy()[nodes])
-                yield frontier
+                rows, nodes, bounds = _promising_nodes(batch, levels, k)
+                found = [bounds, *(levels[-1][name].to_numpy()[nodes] for name in BIN)]
+                probes = batch.drop_columns("bound").take(rows)
+                yield pa.record_batch([*probes.columns, *found], names=schema.names)
 
-        return self._spread(probes).mapInArrow(descend, at_root.schema), len(ends)
+        schema = StructType([*bounded.drop("bound").schema, *StructType.fromDDL(_FRONTIER)])
+        return self._spread(bounded).mapInArrow(descend, schema), len(ends)
 
-    def _descend(self, frontier: DataFrame, start: int, probes: DataFrame, k: int | None) -> DataFrame:
+    def _descend(
+        self, frontier: DataFrame, start: int, probes: DataFrame, k: int | None
+    ) -> DataFrame:
         for level in range(start + 1, self._leaf_level + 1):
             nodes = self._open_nodes(frontier, level)
             frontier = self._frontier(self._tighten(nodes, probes, k) if k else nodes, probes)
@@ -258,7 +267,8 @@ class PointTree:
         covered = F.sum("weight").over(up_to_current(["farthest"], probes.columns))
         sufficient = F.expr(f"min(if(covered >= {k}, farthest, NULL))")
         bound = F.least("bound", sufficient.over(Window.partitionBy(*probes.columns)))
-        return nodes.withColumn("covered", covered).withColumn("bound", bound).where("closest <= bound")
+        tightened = nodes.withColumn("covered", covered).withColumn("bound", bound)
+        return tightened.where("closest <= bound")
 
     @staticmethod
     def _frontier(nodes: DataFrame, probes: DataFrame) -> DataFrame:

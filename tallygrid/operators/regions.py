@@ -8,7 +8,7 @@ from tallygrid.operators.components import connected_components
 from tallygrid.operators.density import NeighborIndex
 from tallygrid.operators.grid import CELL, INNER_STEPS, cell_pairs, with_cells
 from tallygrid.operators.outliers import outlier_locations
-from tallygrid.operators.proximity import LOCATION, locations
+from tallygrid.operators.proximity import LOCATION, locations, positions
 from tallygrid.parameters import check_outlier_rule
 from tallygrid.plans.joins import salted_join
 from tallygrid.plans.scratch import materialize
@@ -71,7 +71,7 @@ def density_clusters(points: DataFrame, distance: float, max_neighbors: int) ->
     never stored.
     """
     weighted = materialize(locations(points))
-    outliers = outlier_locations(weighted, distance, max_neighbors).select("point_id", "n_neighbors")
+    outliers = outlier_locations(weighted, distance, max_neighbors).drop(*LOCATION, "weight")
     places = materialize(
         with_clique_cells(weighted.join(outliers, "point_id", "left"), distance).select(
             "point_id", *LOCATION, *CELL, F.col("n_neighbors").isNull().alias("is_core")
@@ -101,6 +101,6 @@ def density_clusters(points: DataFrame, distance: float, max_neighbors: int) ->
     roles = core.select(*LOCATION, "component", F.lit("core").alias("role")).union(
         border.select(*LOCATION, "component", F.lit("border"))
     )
-    return salted_join(points.select("point_id", *LOCATION), roles, LOCATION, "left").selectExpr(
+    return salted_join(positions(points), roles, LOCATION, "left").selectExpr(
         "point_id", "coalesce(role, 'noise') AS point_role", "component AS cluster_id"
     )

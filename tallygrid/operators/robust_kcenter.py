@@ -35,7 +35,7 @@ def _trimmed_radius(gaps: np.ndarray, weights: np.ndarray, n_outliers: int) -> t
 def _greedy_disks(
     distances: np.ndarray, weights: np.ndarray, k: int, radius: float, clearance: int
 ) -> tuple[list[int], int]:
-    """Pick up to ``k`` times the disk with the most uncovered weight; also return the weight left."""
+    """Up to ``k`` times, pick the disk with the most uncovered weight. Also gives what is left."""
     disks = (distances <= radius).astype(np.float64)
     uncovered = weights.astype(np.float64)
     chosen = []
@@ -77,16 +77,13 @@ def kcenter_with_outliers(points: DataFrame, k: int, n_outliers: int) -> DataFra
     check_count("n_outliers", n_outliers, minimum=0)
     if k > LARGEST_CORESET:
         raise ParameterError(f"k must be at most {LARGEST_CORESET}, got {k}")
-    points = points.select(*POINT)
     condensed = coreset_centers(points, min(4 * (k + n_outliers), LARGEST_CORESET))
     coreset = condensed.describe(condensed.assign(points)).toArrow().sort_by("center_rank")
 
-    chosen = coreset.select(POINT).take(np.array(_choose_centers(coreset, k, n_outliers), np.intp))
-    ranks = np.arange(1, chosen.num_rows + 1, dtype=np.int32)
-    centers = Centers(
-        points.sparkSession.createDataFrame(chosen.add_column(0, "center_rank", [ranks])),
-        "center_rank",
-    )
+    rows = np.array(_choose_centers(coreset, k, n_outliers), dtype=np.intp)
+    ranks = np.arange(1, len(rows) + 1, dtype=np.int32)
+    chosen = coreset.select(POINT).take(rows).add_column(0, "center_rank", [ranks])
+    centers = Centers(points.sparkSession.createDataFrame(chosen), "center_rank")
     assigned = materialize(centers.assign(points).select("center_rank", "d2"))
     farthest = assigned.orderBy(F.desc("d2")).limit(n_outliers + 1)
     is_covered = F.col("d2") <= F.lit(farthest.agg(F.min("d2")).first()[0])

@@ -6,13 +6,13 @@ the relative error low even when a few remote points dominate a mean. The number
 only with the logarithm of the cluster's size. Scores are then computed between patches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.geometry import SMALLEST_DISTANCE, squared_distance
 from tallygrid.operators.centers import Centers
 from tallygrid.operators.point_tree import PointTree
-from tallygrid.operators.proximity import LOCATION
+from tallygrid.operators.proximity import LOCATION, positions
 from tallygrid.plans.joins import Lookup, prefixed
 from tallygrid.plans.scratch import materialize
 from tallygrid.settings import shuffle_partitions
@@ -21,7 +21,7 @@ from tallygrid.settings import shuffle_partitions
 _PATCH_SIZE = 0.25
 
 
-def _moments(assigned: DataFrame, *keys) -> DataFrame:
+def _moments(assigned: DataFrame, *keys: Column) -> DataFrame:
     """Per group: ``n`` points, their centroid, and their mean squared distance ``spread`` to it."""
     return assigned.groupBy("center_id", *keys).agg(
         F.count("*").alias("n"),
@@ -68,7 +68,7 @@ def cluster_silhouette(points: DataFrame, centers: DataFrame) -> DataFrame:
     A point scores ``(b - a) / max(a, b)``, where ``a`` is its mean distance to the rest of its
     cluster and ``b`` the least mean distance to another cluster; 0 if either is undefined.
     """
-    assigned = materialize(Centers(centers).assign(points).select("point_id", "center_id", *LOCATION))
+    assigned = materialize(Centers(centers).assign(positions(points)).drop("d2"))
     clusters = materialize(_moments(assigned))
     patches = materialize(_patches(assigned, clusters))
     visits = _rivals(patches, clusters).union(patches.withColumn("own", F.col("center_id")))

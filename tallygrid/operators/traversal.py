@@ -13,11 +13,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from tallygrid.functions.arrays import blocks, coordinates, nearest_of, squared_lengths
+from tallygrid.functions.arrays import (
+    blocks,
+    coordinates,
+    nearest_of,
+    squared_lengths,
+    with_columns,
+)
+from tallygrid.functions.geometry import is_usable
+from tallygrid.operators.proximity import positions
 from tallygrid.parameters import check_count
+from tallygrid.plans.grouping import grouped
 from tallygrid.plans.joins import Lookup
 from tallygrid.plans.ordering import top_rows
 from tallygrid.plans.scratch import cached, materialize
@@ -49,10 +58,10 @@ def _traverse(table: pa.Table, steps: int, guess: pa.Table | None = None) -> pa.
         row_gaps.append(gaps[row])
         center_x, center_y = next(given, (x[row], y[row]))
         np.minimum(gaps, squared_lengths(x - center_x, y - center_y), out=gaps)
-    return (
-        table.take(np.array(rows, dtype=np.intp))
-        .append_column("center_rank", [np.arange(1, len(rows) + 1, dtype=np.int32)])
-        .append_column("gap", [np.array(row_gaps, dtype=np.float64)])
+    return with_columns(
+        table.take(np.array(rows, dtype=np.intp)),
+        center_rank=np.arange(1, len(rows) + 1, dtype=np.int32),
+        gap=np.array(row_gaps, dtype=np.float64),
     )
 
 
@@ -78,7 +87,7 @@ def farthest_first(points: DataFrame, k: int) -> DataFrame:
     """
     check_count("k", k)
     spark = points.sparkSession
-    points = points.select(*POINT, *{"d2"}.intersection(points.columns))
+    points = points.where(is_usable()).select(*POINT, *{"d2"}.intersection(points.columns))
     block_rows = min(TASK_ROWS.get(spark), _CACHED_ROWS)
 
     def challengers(guess: pa.Table | None) -> pa.Table:
@@ -98,10 +107,6 @@ def farthest_first(points: DataFrame, k: int) -> DataFrame:
     return spark.createDataFrame(centers.append_column("radius", [radii]))
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
-
-
 class ShardedGroups:
     """Groups of points, each split evenly into shards that fit one task.
 
@@ -119,14 +124,14 @@ class ShardedGroups:
             .repartition(shuffle_partitions(points.sparkSession), *self._keys)
         )
 
-    def _beside(self, centers: DataFrame):
+    def _beside(self, centers: DataFrame) -> PandasCogroupedOps:
         """Every shard grouped together with a copy of its group's centers."""
         shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
         copies = self.groups.join(centers).select(*self._by, shard, "center_rank", "x", "y")
         return self.shards.groupBy(*self._keys).cogroup(copies.groupBy(*self._keys))
 
     def coverage(self, centers: DataFrame) -> DataFrame:
-        """Per group and ``center_rank``: the ``weight`` of its nearest points and their ``max_d2``."""
+        """Per group and ``center_rank``: its nearest points' number ``weight`` and ``max_d2``."""
         keep = [*self._by, "center_rank"]
 
         def measure(shard: pa.Table, own: pa.Table) -> pa.Table:
@@ -134,8 +139,8 @@ class ShardedGroups:
             nearest, d2 = nearest_of(*coordinates(shard), own)
             max_d2 = np.zeros(own.num_rows)
             np.maximum.at(max_d2, nearest, d2)
-            weights = np.bincount(nearest, minlength=own.num_rows)
-            return own.select(keep).append_column("weight", [weights]).append_column("max_d2", [max_d2])
+            weight = np.bincount(nearest, minlength=own.num_rows)
+            return with_columns(own.select(keep), weight=weight, max_d2=max_d2)
 
         return (
             self._beside(centers)
@@ -169,25 +174,28 @@ class ShardedGroups:
 
 
 def farthest_first_per_group(
-    points: DataFrame, by: Sequence[str], largest_group: int | None = None
+    points: DataFrame, by: Sequence[str], largest_group: int | None = None, weighted: bool = False
 ) -> DataFrame:
-    """Traverse every group: ``*by, point_id, x, y, center_rank`` and ``weight`` of each center.
+    """Traverse every group: ``*by, point_id, x, y, center_rank`` of each center.
 
-    ``by`` includes ``param_k``, the number of centers wanted. ``weight`` counts the group's points
-    nearest to the center, the lowest rank on ties. Groups that fit one task are traversed there,
-    and larger ones are sharded. ``largest_group`` is a known bound that can spare counting them.
+    ``by`` includes ``param_k``, the number of centers wanted. Groups that fit one task are
+    traversed there, and larger ones are sharded; ``largest_group`` is a known bound that can spare
+    counting them. If ``weighted``, a column ``weight`` counts the group's points nearest to each
+    center, the lowest rank on ties.
     """
-    points = points.select(*by, *POINT)
+    points = positions(points, by)
     task_rows = TASK_ROWS.get(points.sparkSession)
-    schema = f"{_ddl(points, points.columns)}, center_rank int, weight long"
+    schema = f"{_ddl(points, points.columns)}, center_rank int{', weight long' * weighted}"
 
     def traverse_whole(group: pa.Table) -> pa.Table:
         centers = _traverse(group, group["param_k"][0].as_py()).drop_columns("gap")
+        if not weighted:
+            return centers
         nearest, _ = nearest_of(*coordinates(group), centers)
-        return centers.append_column("weight", [np.bincount(nearest)])
+        return with_columns(centers, weight=np.bincount(nearest))
 
     def in_tasks(rows: DataFrame) -> DataFrame:
-        return _grouped(rows, by).applyInArrow(traverse_whole, schema)
+        return grouped(rows, by).applyInArrow(traverse_whole, schema)
 
     if largest_group is not None and largest_group <= task_rows:
         return in_tasks(points)
@@ -195,5 +203,6 @@ def farthest_first_per_group(
     if not large.groups.n_rows:
         return in_tasks(points)
     centers = large.traverse()
-    weighted = centers.join(large.coverage(centers).drop("max_d2"), [*by, "center_rank"], "left")
-    return in_tasks(large.groups.join(points, "anti")).unionByName(weighted)
+    if weighted:
+        centers = centers.join(large.coverage(centers).drop("max_d2"), [*by, "center_rank"])
+    return in_tasks(large.groups.join(points, "anti")).unionByName(centers)

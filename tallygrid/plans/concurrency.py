@@ -1,4 +1,4 @@
-"""Running independent Spark actions at the same time, so that one fills the cores another leaves."""
+"""Running independent Spark actions at the same time, so that they fill the cores together."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

@@ -26,7 +26,7 @@ def fits_broadcast(frame: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a table of numbers for broadcast if its counted size allows; else leave it to shuffle."""
+    """Mark a table of numbers for broadcast if its counted size allows, or leave it to shuffle."""
     return F.broadcast(frame) if fits_broadcast(frame, n_rows) else frame
 
 

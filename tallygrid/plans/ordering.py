@@ -1,7 +1,8 @@
 """Ranks, positions and running totals that never sort a whole table or group in one task."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -53,7 +54,7 @@ def _range_bounds(rows: DataFrame, position: Column) -> list[float]:
 def _with_ranges(
     rows: DataFrame, key: str, weight: Column, by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame] | None:
-    """``rows`` with a ``range`` number, and per group and range the weight before and up to its end."""
+    """``rows`` with a ``range`` number, and each group's weight before and through each range."""
     position = F.col(key).cast("double")
     bounds = _range_bounds(rows, position)
     if not bounds:
@@ -88,42 +89,52 @@ def running_total(rows: DataFrame, key: str, weight: Column, name: str) -> DataF
     return Lookup(totals, ["range"]).join(ranged).select(*rows.columns, total.alias(name))
 
 
-def keys_reaching(
-    rows: DataFrame, key: str, weight: Column, goals: DataFrame, by: Sequence[str] = ()
+def _reaching(
+    rows: DataFrame,
+    key: str,
+    weight: Column,
+    by: Sequence[str],
+    with_goals: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Add to distinct ``goals`` the first ``key`` at which their group's running weight is ``goal``.
-
-    Only the one range in which a goal is met gets sorted. Goals that are never met give no row.
-    """
-    if not by:
-        whole = {"whole": F.lit(0)}
-        rows, goals = rows.withColumns(whole), goals.withColumns(whole)
-        return keys_reaching(rows, key, weight, goals, list(whole)).drop(*whole)
+    """``*by, goal, key``. Only the one range in which a goal is met gets sorted."""
     ranges = _with_ranges(rows, key, weight, by)
     if ranges is None:
-        near = rows.join(goals, list(by)).withColumn("before_range", F.lit(0))
+        near = with_goals(rows).withColumn("before_range", F.lit(0))
     else:
         ranged, totals = ranges
-        met = F.col("goal").between(F.col("before_range") + 1, F.col("through_range"))
-        near = Lookup(totals.join(goals, list(by)).where(met), [*by, "range"]).join(ranged)
-    total = F.col("before_range") + F.sum(weight).over(up_to_current([key], goals.columns))
+        met = with_goals(totals).where("before_range < goal AND goal <= through_range")
+        near = Lookup(met, [*by, "range"]).join(ranged)
+    total = F.col("before_range") + F.sum(weight).over(up_to_current([key], [*by, "goal"]))
     return (
         near.withColumn("total", total)
         .where("total >= goal")
-        .groupBy(*goals.columns)
+        .groupBy(*by, "goal")
         .agg(F.min(key).alias(key))
     )
 
 
-def key_reaching(rows: DataFrame, key: str, weight: Column, goal: int) -> int | None:
-    """The first value of the integer ``key`` at which the running weight reaches ``goal``."""
-    goals = rows.sparkSession.range(goal, goal + 1, numPartitions=1).toDF("goal")
-    found = keys_reaching(rows, key, weight, goals).first()
-    return None if found is None else found[key]
+def keys_reaching(rows: DataFrame, key: str, weight: Column, goals: Sequence[int]) -> list[Any]:
+    """For each goal, the first value of the number ``key`` at which the running weight reaches it.
+
+    A goal that is never met gives ``None``.
+    """
+    goal = F.explode(F.lit(sorted(set(goals))))
+    found = dict(_reaching(rows, key, weight, (), lambda r: r.withColumn("goal", goal)).collect())
+    return [found.get(goal) for goal in goals]
+
+
+def keys_reaching_per_group(
+    rows: DataFrame, key: str, weight: Column, goals: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Add to distinct rows ``*by, goal`` the first ``key`` at which their group reaches the goal.
+
+    A goal that is never met gives no row.
+    """
+    return _reaching(rows, key, weight, by, lambda grouped: grouped.join(goals, list(by)))
 
 
 def with_scan_order(rows: DataFrame) -> DataFrame:
-    """Add ``scan_order``, which counts up without gaps inside each task, and the ``task`` itself."""
+    """Add ``scan_order``, which counts up without gaps inside each task, and that ``task``."""
     return rows.withColumns(
         {"task": F.spark_partition_id(), "scan_order": F.monotonically_increasing_id()}
     )

@@ -15,8 +15,7 @@ from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallygrid.filesystem import Location
 
@@ -80,17 +79,17 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 def materialize_measured(
     frame: DataFrame, *aggregates: Column, spark: SparkSession | None = None
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, also returning named aggregates taken during the same pass."""
-    observation = Observation()
-    return materialize(frame.observe(observation, *aggregates), spark), observation.get
+    """:func:`materialize`, also returning named aggregates of the stored rows."""
+    stored = materialize(frame, spark)
+    return stored, stored.agg(*aggregates).first().asDict()
 
 
 def materialize_counted(
     frame: DataFrame, spark: SparkSession | None = None
 ) -> tuple[DataFrame, int]:
     """:func:`materialize`, also returning the number of rows."""
-    stored, measured = materialize_measured(frame, F.count("*").alias("rows"), spark=spark)
-    return stored, measured["rows"]
+    stored = materialize(frame, spark)
+    return stored, stored.count()
 
 
 @contextmanager

@@ -107,7 +107,8 @@ def _clusters(points: str) -> str:
 KCENTER_CENTERS = _clusters(POINTS)
 
 KCENTER_RADIUS = f"""
-SELECT coalesce(sum(n_points), 0)::BIGINT AS n_points, max(radius) AS radius FROM ({KCENTER_CENTERS})
+SELECT coalesce(sum(n_points), 0)::BIGINT AS n_points, max(radius) AS radius
+FROM ({KCENTER_CENTERS})
 """
 
 KCENTER_AFTER_CLEANING = _clusters(

@@ -90,10 +90,12 @@ FROM runs LEFT JOIN (
 TRENDING_ITEMS = f"""
 WITH counts AS (
     SELECT *, sum(freq) OVER (PARTITION BY hour_start)::BIGINT AS n_items
-    FROM (SELECT {hour("batch_time")} AS hour_start, item, count(*) AS freq FROM {ITEMS} GROUP BY ALL)
+    FROM (SELECT {hour("batch_time")} AS hour_start, item, count(*) AS freq
+          FROM {ITEMS} GROUP BY ALL)
 )
 SELECT a.hour_start, a.item, a.freq, coalesce(b.freq, 0) AS prev_freq, a.n_items
-FROM counts a LEFT JOIN counts b ON b.item = a.item AND b.hour_start = a.hour_start - INTERVAL 1 HOUR
+FROM counts a
+LEFT JOIN counts b ON b.item = a.item AND b.hour_start = a.hour_start - INTERVAL 1 HOUR
 WHERE 100 * a.freq >= a.n_items AND a.freq >= 3 * prev_freq
 AND a.hour_start - INTERVAL 1 HOUR IN (SELECT hour_start FROM counts)
 """
@@ -132,7 +134,9 @@ FROM item_lines GROUP BY ALL
 """
 
 DISTINCT_ITEMS_GROWTH = f"""
-WITH seen AS (SELECT {hour("batch_time")} AS h, item_value, count(*) AS n FROM {INTEGERS} GROUP BY ALL)
+WITH seen AS (
+    SELECT {hour("batch_time")} AS h, item_value, count(*) AS n FROM {INTEGERS} GROUP BY ALL
+)
 SELECT hour_start, (sum(n) FILTER (h = hour_start))::BIGINT AS n_items,
        count(*) FILTER (h = hour_start) AS n_distinct,
        count(DISTINCT item_value) - count(DISTINCT item_value) FILTER (h < hour_start) AS n_new,

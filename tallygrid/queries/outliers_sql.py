@@ -22,7 +22,8 @@ SELECT section, rank::INT AS rank, x, y, i, j, n::BIGINT AS n FROM (
     SELECT 'points' AS section, 1 AS rank, count(*) AS n FROM p
     UNION ALL SELECT 'outliers', 1, count(*) FROM outliers
     UNION ALL SELECT 'sure', 1, coalesce(sum(size), 0) FROM cells WHERE cell_class = 'sure'
-    UNION ALL SELECT 'uncertain', 1, coalesce(sum(size), 0) FROM cells WHERE cell_class = 'uncertain'
+    UNION ALL
+    SELECT 'uncertain', 1, coalesce(sum(size), 0) FROM cells WHERE cell_class = 'uncertain'
     UNION ALL BY NAME
     SELECT 'top_outlier' AS section, row_number() OVER (ORDER BY n_neighbors, x, y) AS rank,
            x, y, n_neighbors AS n FROM outliers
@@ -111,7 +112,8 @@ WHERE n_neighbors <= 10 QUALIFY rank <= 100
 """
 
 OUTLIER_PEELING = f"""
-WITH RECURSIVE places AS (SELECT x, y, count(*) AS n, min(point_id) AS id FROM {POINTS} GROUP BY ALL),
+WITH RECURSIVE
+places AS (SELECT x, y, count(*) AS n, min(point_id) AS id FROM {POINTS} GROUP BY ALL),
 links AS MATERIALIZED (SELECT a.id, b.id AS other, b.n FROM places a JOIN places b ON {within(1)}),
 waves AS (
     SELECT id, 1 AS wave, sum(n) AS n_neighbors FROM links GROUP BY id
@@ -147,7 +149,8 @@ _REACHES = f"""(
 )"""
 
 KNN_OUTLIERS = f"""
-SELECT row_number() OVER (ORDER BY d2 DESC, point_id)::INT AS rank, point_id, x, y, sqrt(d2) AS reach
+SELECT row_number() OVER (ORDER BY d2 DESC, point_id)::INT AS rank,
+       point_id, x, y, sqrt(d2) AS reach
 FROM {_REACHES} QUALIFY rank <= 100
 """
 

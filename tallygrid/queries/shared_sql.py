@@ -26,7 +26,8 @@ EDITED_POINTS = f"""(
 )"""
 
 PARSED_LINES = f"""(
-    SELECT line_id, file_name, status, if(status = 'ok', x, NULL) AS x, if(status = 'ok', y, NULL) AS y
+    SELECT line_id, file_name, status,
+           if(status = 'ok', x, NULL) AS x, if(status = 'ok', y, NULL) AS y
     FROM (
         SELECT *,
             '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?' AS shape,
@@ -139,7 +140,7 @@ def farthest_first(points: str, by: str, gap: str = "'infinity'::DOUBLE") -> str
 
 
 def as_one_run(points: str, k: int) -> str:
-    """The points as a single ``run`` with ``k`` centers and the balanced number of buckets ``l``."""
+    """The points as one ``run`` with ``k`` centers and the balanced number of buckets ``l``."""
     return f"""(
         SELECT 0 AS run, {k} AS k, ceil(sqrt(count(*) OVER () / {k}))::BIGINT AS l, point_id, x, y
         FROM {points}

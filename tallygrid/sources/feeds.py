@@ -46,10 +46,9 @@ def open_feed(
 
 
 def open_text_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream text files with one ``item`` per line; ``batch_time`` is when each was picked up."""
+    """Stream text files with one ``item`` per line, oldest first."""
     return _open_files(spark, spark.readStream.format("text"), path, files_per_batch).selectExpr(
         "value AS item",
-        "current_timestamp() AS batch_time",
         "_metadata.file_modification_time AS file_time",
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS file_offset",

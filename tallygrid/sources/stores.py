@@ -149,7 +149,7 @@ class MergeTable(AppendTable):
         return self._merged(before)
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
-        """A plain scan, in which a key can have several rows, for readers that add them up anyway."""
+        """A plain scan, in which a key can have several rows, for readers that add them up."""
         compacted = self._compacted.numbers(before)
         parts = self._parts.committed(before).items()
         if not compacted:

@@ -1,6 +1,11 @@
 """The standard input tables: ``<folder>/<name>.parquet``, each a file or a folder of files."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallygrid.functions.geometry import is_usable
 
@@ -35,6 +40,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows, such as parameters, as part of the plan. Unlike a list, this needs no job."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    )
+
+
 def read_points(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of ``points`` that have usable coordinates."""
     return read_table(spark, folder, "points").where(is_usable())

@@ -166,7 +166,8 @@ class SlidingFrequentItems(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return lines_with_items(stream.withColumn("hour", hour_number("batch_time")), "hour", "port")
+        timed = stream.withColumn("hour", hour_number("batch_time"))
+        return lines_with_items(timed, "hour", "port")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.write(item_counts(batch, ["hour", "port"]), batch_id)

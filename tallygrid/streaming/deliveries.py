@@ -30,7 +30,7 @@ class DeliveryLedger:
         self._seen = MergeTable(spark, path, "word long, bits long", {"bits": F.bit_or("bits")})
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record a micro-batch, and return a scan of its rows that no earlier one had, once each."""
+        """Record a micro-batch, and return its rows that no earlier one had, once each."""
         rows, words = materialize_measured(
             batch.distinct(),
             F.min(self._word).alias("first"),

@@ -11,7 +11,7 @@ from tallygrid.operators.distinct import distinct_sketches, distinct_stats, esti
 from tallygrid.operators.lines import integer_lines, with_item_values
 from tallygrid.parameters import check_count
 from tallygrid.plans.concurrency import together
-from tallygrid.plans.ordering import key_reaching, running_total
+from tallygrid.plans.ordering import keys_reaching, running_total
 from tallygrid.plans.scratch import materialize, materialize_measured
 from tallygrid.sources.stores import AppendTable, MergeTable, Progress, UpsertTable
 from tallygrid.streaming.job import StreamJob
@@ -122,12 +122,13 @@ class DistinctSketches(StreamJob):
 
 
 class DistinctStatistics(StreamJob):
-    """``n_batches, n_items, n_distinct, largest_item`` of a feed that comes in ``batch_time`` order.
+    """``n_batches, n_items, n_distinct, largest_item`` of a feed in ``batch_time`` order.
 
     Batches are accepted whole while the earlier ones hold fewer than ``threshold`` integers, or
     forever if it is ``None``. The job stops by itself once a later batch shows that the last
-    accepted one is complete. Lines that are no integers go to :attr:`set_aside`, and the size of
-    every accepted batch to :attr:`batches`.
+    accepted one is complete. In a feed without ``batch_time`` every micro-batch is one whole
+    batch, and the job stops at once. Lines that are no integers go to :attr:`set_aside`, and the
+    size of every accepted batch to :attr:`batches`.
     """
 
     delivery_key = "seq"
@@ -137,6 +138,7 @@ class DistinctStatistics(StreamJob):
             check_count("threshold", threshold)
         super().__init__(spark, folder, threshold=threshold)
         self._threshold = threshold
+        self._batches_come_whole = False
         self.set_aside = AppendTable(
             spark,
             f"{folder}/set_aside",
@@ -157,6 +159,9 @@ class DistinctStatistics(StreamJob):
         self._progress = Progress(spark, f"{folder}/progress", n_items=0, cutoff=None, closed=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        self._batches_come_whole = "batch_time" not in stream.columns
+        if self._batches_come_whole:
+            stream = stream.withColumn("batch_time", F.current_timestamp())
         columns = (name for name in ("seq", "batch_time", "item") if name in stream.columns)
         return with_item_values(stream.select(*columns)).withColumns(
             {
@@ -173,7 +178,7 @@ class DistinctStatistics(StreamJob):
         if cutoff is None and self._threshold is not None and n_items >= self._threshold:
             sizes = materialize(batch.where(is_integer).groupBy("micros").count())
             room = self._threshold - done["n_items"]
-            cutoff = key_reaching(sizes, "micros", F.col("count"), room)
+            (cutoff,) = keys_reaching(sizes, "micros", F.col("count"), [room])
         lines = batch if cutoff is None else batch.where(F.col("micros") <= cutoff)
 
         together(
@@ -182,7 +187,8 @@ class DistinctStatistics(StreamJob):
             lambda: self.batches.write(_batch_sizes(lines.where(is_integer)), batch_id),
             lambda: self._values.write(self._values.combine(lines.where(is_integer)), batch_id),
         )
-        closed = None not in (cutoff, last) and last > cutoff
+        is_passed = None not in (cutoff, last) and last > cutoff
+        closed = is_passed or (cutoff is not None and self._batches_come_whole)
         self._progress.write(batch_id, n_items=n_items, cutoff=cutoff, closed=closed)
 
     def is_complete(self) -> bool:

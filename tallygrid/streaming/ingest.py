@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.lines import with_item_values
 from tallygrid.parameters import check_count
-from tallygrid.plans.ordering import key_reaching, number_rows, running_total, with_scan_order
+from tallygrid.plans.ordering import keys_reaching, number_rows, running_total, with_scan_order
 from tallygrid.plans.scratch import materialize_counted
 from tallygrid.sources.feeds import FILE_POSITION
 from tallygrid.sources.stores import AppendTable, Progress
@@ -115,7 +115,8 @@ class FirstItemsJob(StreamJob):
             items, size = _number_batch(self.spark, batch, "seq", n_earlier)
         room = self.n - n_earlier
         if size > room:
-            items = items.where(F.col("seq") <= key_reaching(items, "seq", F.lit(1), room))
+            (last,) = keys_reaching(items, "seq", F.lit(1), [room])
+            items = items.where(F.col("seq") <= last)
         self.consume(items.select("seq", "item"), n_earlier, batch_id)
         self._progress.write(batch_id, n_items=n_earlier + min(size, room))
 

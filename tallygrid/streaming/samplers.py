@@ -32,12 +32,14 @@ class _Reservoir:
         self._seed = seed
 
     def add(self, items: DataFrame, batch_id: int) -> None:
+        """Offer distinct rows, which may have been offered before."""
         kept = self.table.read(before=batch_id)
         n_kept, largest = kept.agg(F.count("*"), F.max("draw")).first()
         drawn = items.withColumn("draw", draw("seq", RESERVOIR_DRAWS, self._seed))
         if n_kept == self._m:
             drawn = drawn.where(F.col("draw") <= largest)
-        self.table.write(reservoir(kept.unionByName(drawn).distinct(), self._m), batch_id)
+        candidates = kept.unionByName(reservoir(drawn, self._m)).distinct()
+        self.table.write(reservoir(candidates, self._m), batch_id)
 
 
 class _StickyCounters:
@@ -72,7 +74,7 @@ class ReservoirSample(StreamJob):
         return lines_with_items(stream, "port")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._sample.add(batch, batch_id)
+        self._sample.add(batch.distinct(), batch_id)
 
     def result(self) -> DataFrame:
         return self._sample.table.read().drop("draw")

@@ -17,6 +17,7 @@ def spark() -> SparkSession:
     return (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
@@ -67,7 +68,7 @@ def _started() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
 
 @pytest.fixture
 def side_by_side(request: pytest.FixtureRequest, _started: tuple) -> Callable[[Callable], Any]:
-    """Run ``work(**parameters)`` for all selected cases of a test at once; return this case's result.
+    """Run ``work(**parameters)`` for all selected cases of a test at once, and await this one.
 
     Spark jobs on tiny tables mostly wait, so overlapping them makes the suite much faster.
     """

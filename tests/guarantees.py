@@ -238,7 +238,8 @@ def frequent_items_summary(result, folder):
     if len(counts):
         exact, reservoir, sticky = result.sort_values("method").itertuples()
         n_frequent = (counts >= 0.01 * counts.sum()).sum()
-        assert (exact.structure_size, exact.n_reported, exact.n_false) == (len(counts), n_frequent, 0)
+        assert exact.structure_size == len(counts)
+        assert (exact.n_reported, exact.n_false) == (n_frequent, 0)
         assert reservoir.n_false <= reservoir.n_reported <= reservoir.structure_size == 100
         assert sticky.n_reported - sticky.n_false == n_frequent
 

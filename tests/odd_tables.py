@@ -1,4 +1,4 @@
-"""Small versions of the standard tables, full of awkward rows. All of it is made up for the tests."""
+"""Small standard tables full of awkward rows. All of them are made up for the tests."""
 
 import math
 import random
@@ -27,7 +27,7 @@ _UNUSABLE = [(None, 1.0), (1.0, None), (math.nan, 0.0), (0.0, -math.inf), (1e7 +
 _ODD_LINES = [
     *(None, "", " \t\r", "x,y", "8", "1;2", ",", "1,", "nan,inf", "0x1p3,1", "1d,2f", '"1","2"'),
     *("1e400,0", "0,-10000000.1", "1e,2", ".,1", "1 2,3", "−1,2", "١,2", "\xa01,2"),
-    *(" +.5 ,\t05. \r", "2E3,-0.0,extra,fields", "1e-400,1e7", "\x0b3,\x0c4", "1,2," + "9" * 20_000),
+    *(" +.5 ,\t05. \r", "2E3,-0.0,extra", "1e-400,1e7", "\x0b3,\x0c4", "1,2," + "9" * 20_000),
 ]
 
 _ODD_ITEMS = [

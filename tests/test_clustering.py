@@ -102,7 +102,8 @@ def test_without_centers_points_are_unassigned_and_extension_starts_afresh(spark
 
 
 def test_a_single_cluster_has_silhouette_zero(spark):
-    assert rows(cluster_silhouette(points(spark, TINY), as_centers(spark, [(0, 0)]))) == [(0, 13, 0)]
+    scores = cluster_silhouette(points(spark, TINY), as_centers(spark, [(0, 0)]))
+    assert rows(scores) == [(0, 13, 0)]
 
 
 def test_kmeans_uses_no_more_centers_than_locations(spark):

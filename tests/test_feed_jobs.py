@@ -61,6 +61,12 @@ def test_the_distinct_report_takes_the_crossing_batch_whole(spark, inbox, folder
     assert rows(run_distinct_items_report(feed, folder, 20, follow=True)) == [(3, 21, 8, 555)]
 
 
+def test_the_distinct_report_does_not_wait_for_lines_it_will_not_use(spark, inbox, folder):
+    inbox.deliver("1\n2")
+    feed = open_text_feed(spark, inbox.path)
+    assert rows(run_distinct_items_report(feed, folder, 2, follow=True)) == [(1, 2, 2, 2)]
+
+
 def test_a_batch_split_over_micro_batches_is_still_taken_whole(spark, inbox, folder):
     schema, later = "seq long, item string, batch_time timestamp", START + timedelta(seconds=1)
     inbox.deliver(arrow_table(schema, [(0, "1", START), (1, "junk", START), (2, "01", START)]))
@@ -160,6 +166,7 @@ def test_daily_loads_may_repeat_and_come_in_any_order(spark, folders, folder):
 
 def test_summaries_stay_small_and_still_bound_the_counts(spark, folder):
     values = [(1, "hot")] * 60 + [(2, "hot")] * 3 + [(n % 2 + 1, str(n)) for n in range(200)]
-    lines = frame(spark, "seq long, port long, item string", ((n, *v) for n, v in enumerate(values)))
+    numbered = ((seq, *value) for seq, value in enumerate(values))
+    lines = frame(spark, "seq long, port long, item string", numbered)
     assert rows(run_merged_frequent_items(lines, folder, 0.2, 0.1)) == [("hot", 60, 63)]
     assert Output(spark, folder).read("summaries").count() == 3

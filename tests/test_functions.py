@@ -90,4 +90,5 @@ def test_hours_and_days_ignore_the_session_time_zone(cramped):
     instants = [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(1970, 1, 1, 23, 30)]
     instants = [instant.replace(tzinfo=timezone.utc) for instant in instants]
     assert evaluate(cramped, "timestamp", instants, hour_number) == [-1, 23]
-    assert evaluate(cramped, "timestamp", instants, utc_day) == [date(1969, 12, 31), date(1970, 1, 1)]
+    days = evaluate(cramped, "timestamp", instants, utc_day)
+    assert days == [date(1969, 12, 31), date(1970, 1, 1)]

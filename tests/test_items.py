@@ -72,7 +72,8 @@ def test_sticky_sampling_misses_a_frequent_item_no_more_often_than_delta(spark):
     goal, n, n_trials = FrequencyGoal(phi=0.1, epsilon=0.05, delta=0.2), 1000, 500
     ten_frequent = trials(spark, n_trials, n).withColumn("item", F.col("seq") % 10)
     counters = sampling.sticky_counts(ten_frequent, goal.sticky_size / n, ["trial"])
-    complete = sampling.sticky_report(counters, goal, n).groupBy("trial").count().where("count = 10")
+    reported = sampling.sticky_report(counters, goal, n)
+    complete = reported.groupBy("trial").count().where("count = 10")
     assert (1 - goal.delta) * n_trials <= complete.count() < n_trials
 
 

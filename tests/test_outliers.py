@@ -104,7 +104,7 @@ def test_too_few_points_have_no_reach_and_no_inlier(spark):
 def test_a_long_chain_is_peeled_from_both_ends_across_many_tiles(spark):
     n = 501
     chain = points(spark, [(0.7 * step - 100, 0.7 * step) for step in range(n)])
-    expected = [(step, min(step, n - 1 - step) + 1, 1 if step == n // 2 else 2) for step in range(n)]
+    expected = [(step, min(step + 1, n - step), 1 if step == n // 2 else 2) for step in range(n)]
     assert rows(peel_outliers(chain, 1.0, 2)) == expected
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.plans.joins import Lookup, salted_join
-from tallygrid.plans.ordering import key_reaching, running_total
+from tallygrid.plans.ordering import keys_reaching, running_total
 from tallygrid.plans.scratch import materialize, scratch_scope, shared_folder
 from tallygrid.queries import clusters, items, outliers
 from tests.comparison import assert_same_table, rows
@@ -58,8 +58,7 @@ def test_running_totals_over_keys_that_doubles_cannot_tell_apart(request, sessio
     keys = request.getfixturevalue(session).range(2**62, 2**62 + 3000 * 7, 7)
     numbered = running_total(keys, "id", F.lit(2), "total")
     assert rows(numbered) == [(2**62 + 7 * n, 2 * n + 2) for n in range(3000)]
-    assert key_reaching(keys, "id", F.lit(2), 2001) == 2**62 + 7 * 1000
-    assert key_reaching(keys, "id", F.lit(2), 6001) is None
+    assert keys_reaching(keys, "id", F.lit(2), [2001, 6001, 1]) == [2**62 + 7000, None, 2**62]
 
 
 def test_intermediates_live_in_the_shared_folder_until_their_scope_ends(spark):
@@ -88,7 +87,12 @@ def test_nearest_centers_need_no_shuffle(spark, folders):
 
 @pytest.mark.parametrize(
     "query",
-    [outliers.exact_outliers, outliers.neighbor_counts, outliers.neighbor_pairs, items.port_overlap],
+    [
+        outliers.exact_outliers,
+        outliers.neighbor_counts,
+        outliers.neighbor_pairs,
+        items.port_overlap,
+    ],
 )
 def test_pairs_come_from_equi_joins_in_the_jvm(spark, folders, query):
     assert not re.search("Cartesian|NestedLoop|Python", final_plan(query(spark, folders["sample"])))

@@ -60,7 +60,8 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
         ([("a", 3)], "z", [("a", 3), ("b", 2)]),
     ]
     for number, (changed, outdated, expected) in enumerate(steps):
-        table.write(frame(spark, SCHEMA, changed), number, frame(spark, "key string", zip(outdated)))
+        deleted = frame(spark, "key string", zip(outdated))
+        table.write(frame(spark, SCHEMA, changed), number, deleted)
         assert rows(table.read()) == expected
 
 
