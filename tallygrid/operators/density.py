@@ -5,14 +5,25 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.geometry import with_home_bin
+from tallygrid.functions.geometry import with_clique_cells, with_home_bin
+from tallygrid.operators.grid import CELL
 from tallygrid.operators.point_tree import PointTree
-from tallygrid.operators.proximity import BIN, LOCATION, bin_width, locations, pairs_within
+from tallygrid.operators.proximity import (
+    BIN,
+    LOCATION,
+    bin_width,
+    locations,
+    pairs_within,
+    positions,
+)
 from tallygrid.parameters import check_distance
 from tallygrid.plans.joins import Lookup, salted_join
 from tallygrid.plans.scratch import materialize
 from tallygrid.settings import BIN_LOCATIONS
 
+# Every leaf on the rim of a circle is opened, so small leaves keep that rim thin.
+_LEAF_SIZE = 32
+
 
 class NeighborIndex:
     """Totals of ``weight`` within a fixed distance, over a stored table of locations.
@@ -34,7 +45,7 @@ class NeighborIndex:
         crowded = Lookup(binned.groupBy(*BIN).count().where(is_crowded), BIN)
         if crowded.n_rows:
             self._ordinary = crowded.join(binned, "anti").drop(*BIN)
-            self._tree = PointTree(crowded.join(binned, "semi").drop(*BIN), combine)
+            self._tree = PointTree(crowded.join(binned, "semi").drop(*BIN), combine, _LEAF_SIZE)
 
     def totals(self, probes: DataFrame, name: str) -> DataFrame:
         """Add the total as ``name`` to distinct probes. Probes with nothing in range get no row."""
@@ -66,6 +77,35 @@ def neighbor_counts(points: DataFrame, distance: float) -> DataFrame:
     return salted_join(points, counts, LOCATION).select(*points.columns, "n_neighbors")
 
 
+def judge_newcomers(
+    newcomers: DataFrame, weighted: DataFrame, distance: float, max_neighbors: int
+) -> DataFrame:
+    """Whether each new point would be an outlier if it alone joined the stored locations.
+
+    Returns ``point_id``, ``is_outlier``, and ``n_neighbors`` for outliers. A point that lands in
+    a full clique cell needs no count, which spares the work in just the spots where it is heavy.
+    """
+    cells = with_clique_cells(weighted, distance).groupBy(*CELL).agg(F.sum("weight").alias("n"))
+    full = cells.where(F.col("n") >= max_neighbors)
+    marked = materialize(
+        salted_join(with_clique_cells(positions(newcomers), distance), full, CELL, "left")
+    )
+    undecided = positions(marked.where("n IS NULL"))
+    counts = NeighborIndex(weighted, distance).totals(undecided, "n")
+    is_outlier = F.col("n_neighbors") <= max_neighbors
+    return (
+        marked.select("point_id", "n")
+        .union(counts.select("point_id", "n"))
+        .groupBy("point_id")
+        .agg(F.expr("coalesce(max(n), 0) + 1 AS n_neighbors"))
+        .select(
+            "point_id",
+            is_outlier.alias("is_outlier"),
+            F.when(is_outlier, F.col("n_neighbors")).alias("n_neighbors"),
+        )
+    )
+
+
 def neighbor_pairs(points: DataFrame, distance: float) -> DataFrame:
     """All pairs of different locations within ``distance``, each named by its smallest point id.
 

@@ -1,7 +1,5 @@
 """k-means: centers that keep the summed squared distance small."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -12,6 +10,7 @@ from tallygrid.operators.proximity import LOCATION, positions
 from tallygrid.operators.traversal import farthest_first
 from tallygrid.parameters import check_count
 from tallygrid.plans.scratch import cached
+from tallygrid.sources.tables import literal_table
 
 
 def refine_centers(points: DataFrame, centers: Centers, iterations: int) -> Centers:
@@ -36,9 +35,10 @@ def cluster_errors(points: DataFrame, centers: Centers) -> DataFrame:
 def _sampled_start(points: DataFrame, k: int, iterations: int, seed: int) -> Centers:
     """Centers from MLlib, which seeds by k-means|| and then runs Lloyd's method."""
     vectors = points.select(array_to_vector(F.array(*LOCATION)).alias("features"))
-    x, y = np.transpose(KMeans(k=k, maxIter=iterations, seed=seed).fit(vectors).clusterCenters())
-    listed = pa.table({"center_rank": np.arange(len(x)), "x": x, "y": y})
-    return Centers(points.sparkSession.createDataFrame(listed), "center_rank")
+    model = KMeans(k=k, maxIter=iterations, seed=seed).fit(vectors)
+    distinct = sorted({tuple(center) for center in model.clusterCenters()})
+    rows = ((number, *center) for number, center in enumerate(distinct))
+    return Centers(literal_table(points.sparkSession, "center_id int, x double, y double", rows))
 
 
 def fit_kmeans(points: DataFrame, k: int, iterations: int = 10, seed: int = 0) -> DataFrame:
@@ -56,6 +56,8 @@ def fit_kmeans(points: DataFrame, k: int, iterations: int = 10, seed: int = 0) -
         spread = farthest_first(points, k)
         best = refine_centers(points, Centers(spread, "center_rank"), iterations)
         if k > 1 and spread.where(f"center_rank = {k} AND radius > 0").count():
-            best = min(best, _sampled_start(points, k, iterations, seed), key=total_error)
+            sampled = _sampled_start(points, k, iterations, seed)
+            if sampled.frame.count() == k:
+                best = min(best, sampled, key=total_error)
     number = F.row_number().over(Window.orderBy(*LOCATION))
     return best.frame.select(number.alias("cluster_no"), *LOCATION)

@@ -29,6 +29,9 @@ FEATURES = ("log_neighbors", "own_share", "log_pile", "log_surroundings")
 # The wider surroundings are counted on a grid made for this multiple of the distance.
 _SURROUNDINGS_SCALE = 4
 
+# Later digits would vary with the order in which training happened to add up its sums.
+_SCORE_DIGITS = 6
+
 
 def labeled_examples(points: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The point of every decided verdict, with ``is_anomaly`` and ``is_held_out``."""
@@ -126,7 +129,7 @@ def train_classifier(examples: DataFrame) -> LogisticRegressionModel:
 
 def score_points(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     """Add ``score``, the model's probability that the point is an anomaly."""
-    score = vector_to_array(F.col("probability"))[1].alias("score")
+    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS).alias("score")
     return model.transform(_with_vectors(features)).select(*features.columns, score)
 
 

@@ -37,7 +37,6 @@ from tallygrid.settings import shuffle_partitions
 
 _LEVEL_BITS = 2
 _DEEPEST_LEVEL = 30
-_LEAF_LOCATIONS = 512
 
 # Down to this level, a node's two indices fit into one long.
 _DEEPEST_PACKED_LEVEL = 15
@@ -80,12 +79,14 @@ def _promising_nodes(
 class PointTree:
     """An index over distinct locations ``x, y`` with a ``weight`` and a ``point_id``.
 
-    ``combine`` is the aggregate that merges weights. Probes are distinct rows with ``x`` and ``y``.
-    During a search, a *frontier* row is a probe, a node to open, and the squared distance
-    ``bound`` beyond which nothing matters to that probe.
+    ``combine`` is the aggregate that merges weights, and no leaf holds more than ``leaf_size``
+    locations. Probes are distinct rows with ``x`` and ``y``. During a search, a *frontier* row is
+    a probe, a node to open, and the squared distance ``bound`` beyond which nothing matters to it.
     """
 
-    def __init__(self, targets: DataFrame, combine: Callable[[str], Column] = F.sum) -> None:
+    def __init__(
+        self, targets: DataFrame, combine: Callable[[str], Column] = F.sum, leaf_size: int = 512
+    ) -> None:
         self._combine = combine
         self.targets, whole = materialize_measured(
             targets, F.count("*").alias("rows"), combine("weight").alias("weight"), *extent()
@@ -102,7 +103,7 @@ class PointTree:
             depth = min(depth + 3, _DEEPEST_LEVEL)
             self._nodes = materialize(self._summarize(depth))
             levels = self._nodes.groupBy("level").agg(F.count("*"), F.max("n_locations")).collect()
-            crowded = {level for level, _, fullest in levels if fullest > _LEAF_LOCATIONS}
+            crowded = {level for level, _, fullest in levels if fullest > leaf_size}
             fine_enough = [level for level in range(1, depth + 1) if level not in crowded]
         self._level_rows = [n_nodes for _, n_nodes, _ in sorted(levels)] or [0, 0]
         self._leaf_level = min(fine_enough, default=depth)
@@ -129,7 +130,8 @@ class PointTree:
             parts.append(nodes.where("farthest <= bound"))
             frontier = self._frontier(nodes.where("farthest > bound"), probes)
         parts.append(self._open_leaves(frontier))
-        return reduce(DataFrame.union, (part.select(*probes.columns, "weight") for part in parts))
+        weight = self._combine("weight").alias("weight")
+        return reduce(DataFrame.union, (part.groupBy(probes.columns).agg(weight) for part in parts))
 
     def within(self, probes: DataFrame, radius: float | None = None) -> DataFrame:
         """Pair probes with the ``other_point_id``, ``weight`` and ``d2`` of all targets in range.
@@ -187,9 +189,11 @@ class PointTree:
             .sortWithinPartitions("level")
         )
 
-    @staticmethod
-    def _spread(probes: DataFrame) -> DataFrame:
-        return probes.repartition(shuffle_partitions(probes.sparkSession), *probes.columns)
+    def _spread(self, probes: DataFrame) -> DataFrame:
+        """Deal probes over all tasks, ordered so that consecutive ones open the same nodes."""
+        identity = probes.drop("bound").columns
+        dealt = probes.repartition(shuffle_partitions(probes.sparkSession), *identity)
+        return dealt.sortWithinPartitions(F.floor(F.col("x") / self.side(self._leaf_level)), "y")
 
     def _enter_nearby(self, probes: DataFrame, radius: float) -> tuple[DataFrame, int]:
         """A frontier on the lowest level whose nodes are as wide as the radius, and that level."""

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import Any
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallygrid.plans.joins import Lookup
 from tallygrid.settings import WINDOW_ROWS, shuffle_partitions
 
 _MOST_RANGES = 16_384
+_DRAWS_PER_RANGE = 50
 
 
 def up_to_current(order: Sequence[str | Column], by: Sequence[str] = ()) -> WindowSpec:
@@ -41,14 +43,18 @@ def top_rows(
 
 
 def _range_bounds(rows: DataFrame, position: Column) -> list[float]:
-    """Values of ``position`` that cut ``rows`` into even ranges; none if one window will do."""
+    """Values of ``position`` that cut ``rows`` into even ranges; none if one window will do.
+
+    They are estimated from a sample of bounded size, and only decide where rows are sent.
+    """
     spark = rows.sparkSession
+    n_rows = rows.count()
+    if n_rows <= WINDOW_ROWS.get(spark):
+        return []
     n_ranges = min(4 * shuffle_partitions(spark), _MOST_RANGES)
-    shares = F.expr(f"array({', '.join(f'{n / n_ranges}D' for n in range(1, n_ranges))})")
-    n_rows, bounds = rows.agg(
-        F.count("*"), F.percentile_approx(position, shares, 4 * n_ranges)
-    ).first()
-    return sorted(set(bounds)) if n_rows > WINDOW_ROWS.get(spark) else []
+    drawn = rows.sample(min(1.0, _DRAWS_PER_RANGE * n_ranges / n_rows), seed=0).select(position)
+    ordered = np.sort(drawn.toArrow().column(0).to_numpy())
+    return np.unique(ordered[:: max(1, len(ordered) // n_ranges)]).tolist()
 
 
 def _with_ranges(
@@ -79,7 +85,7 @@ def running_total(rows: DataFrame, key: str, weight: Column, name: str) -> DataF
     """Add ``name``, the sum of ``weight`` up to and including each row in order of ``key``.
 
     ``key`` is a unique number or timestamp. Ranges of it are summed in parallel and then shifted
-    by the totals of the earlier ranges. ``rows`` is read three times.
+    by the totals of the earlier ranges. ``rows`` is read several times.
     """
     ranges = _with_ranges(rows, key, weight, by=())
     if ranges is None:

@@ -11,12 +11,15 @@ from pyspark.sql.types import StructType
 
 from tallygrid.filesystem import Location
 from tallygrid.plans.scratch import scratch_folder
-from tallygrid.settings import BATCH_BYTES_PER_CORE, shuffle_partitions
+from tallygrid.settings import BATCH_BYTES_PER_CORE
 from tallygrid.sources.tables import SCHEMAS, read_table, table_path
 
 # Columns of a text feed that give the order in which its lines were written.
 FILE_POSITION = ("file_time", "file_name", "file_offset")
 
+# On a large cluster, this many cores split one replayed file, which keeps the files few.
+_CORES_PER_FILE = 8
+
 
 def _batch_bytes(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
@@ -63,7 +66,8 @@ def replay(rows: DataFrame, order: Sequence[str], n_batches: int) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    n_files = n_batches * shuffle_partitions(spark)
+    cores = spark.sparkContext.defaultParallelism
+    n_files = n_batches * max(min(cores, _CORES_PER_FILE), cores // _CORES_PER_FILE)
     # The last sort key lets a run of equal rows be cut like any other.
     rows.repartitionByRange(n_files, *order, F.monotonically_increasing_id()).write.parquet(folder)
     files = sorted(Location(spark, folder).find("part-*"), key=lambda path: (len(path), path))

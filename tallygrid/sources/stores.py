@@ -34,15 +34,19 @@ class _Parts:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
+        self._root = Location(spark, path)
         self._written: dict[int, str] = {}
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """Folders by ascending number."""
-        markers = Location(self._spark, self._path).find(f"*_*/{_MARKER}")
+        markers = self._root.find(f"*_*/{_MARKER}")
         folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
         parts = sorted((int(folder.rsplit("/", 1)[1].split("_")[0]), folder) for folder in folders)
         return {number: folder for number, folder in parts if before is None or number < before}
 
+    def is_committed(self, number: int) -> bool:
+        return bool(self._root.find(f"{number:08d}_*/{_MARKER}"))
+
     def latest(self, before: int | None = None) -> str | None:
         return next(reversed(self.committed(before).values()), None)
 
@@ -85,7 +89,7 @@ class AppendTable:
         return self._parts.next_number()
 
     def write(self, rows: DataFrame, number: int) -> None:
-        if number in self._parts.committed():
+        if self._parts.is_committed(number):
             drain(rows)
             return
         with self._parts.attempt(number) as folder:
@@ -200,7 +204,7 @@ class Progress:
         self._initial = initial
 
     def write(self, number: int, **values: Any) -> None:
-        if number not in self._parts.committed():
+        if not self._parts.is_committed(number):
             with self._parts.attempt(number) as folder:
                 Location(self._spark, f"{folder}/values.json").write_text(json.dumps(values))
             self._parts.remove_own(before=number - 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.clock import DEFAULT_LATENESS_MINUTES, MINUTE_MICROS, timing_fault
 from tallygrid.functions.geometry import padded
-from tallygrid.operators.density import NeighborIndex
+from tallygrid.operators.density import judge_newcomers
 from tallygrid.operators.proximity import LOCATION, Vicinity, locations
 from tallygrid.operators.temporal import earliest_per_location, outlier_alerts, window_outliers
 from tallygrid.parameters import check_count, check_outlier_rule
@@ -55,15 +55,8 @@ class PointScoring(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         around = materialize(Vicinity(batch, padded(self._distance)).filter(self._stored.read()))
-        support = NeighborIndex(around, self._distance).totals(batch, "support").drop(*LOCATION)
-        count = F.coalesce("support", F.lit(0)) + 1
-        is_outlier = count <= self._max_neighbors
-        verdicts = batch.join(support, "point_id", "left").select(
-            F.col("point_id").alias("arrival_id"),
-            is_outlier.alias("is_outlier"),
-            F.when(is_outlier, count).alias("n_neighbors"),
-        )
-        self._verdicts.write(verdicts, batch_id)
+        verdicts = judge_newcomers(batch, around, self._distance, self._max_neighbors)
+        self._verdicts.write(verdicts.withColumnRenamed("point_id", "arrival_id"), batch_id)
 
     def result(self) -> DataFrame:
         return self._verdicts.read()

@@ -67,6 +67,13 @@ def test_the_distinct_report_does_not_wait_for_lines_it_will_not_use(spark, inbo
     assert rows(run_distinct_items_report(feed, folder, 2, follow=True)) == [(1, 2, 2, 2)]
 
 
+def test_any_streaming_source_with_an_item_column_will_do(spark, folder):
+    counting = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=30, numPartitions=1)
+    feed = counting.selectExpr("string(value) AS item")
+    prefix = ingest.StreamPrefix(spark, folder, 45).run(feed, follow=True)
+    assert rows(prefix) == [(n, n, str(n)) for n in range(45)]
+
+
 def test_a_batch_split_over_micro_batches_is_still_taken_whole(spark, inbox, folder):
     schema, later = "seq long, item string, batch_time timestamp", START + timedelta(seconds=1)
     inbox.deliver(arrow_table(schema, [(0, "1", START), (1, "junk", START), (2, "01", START)]))
