@@ -24,7 +24,8 @@ def with_item_values(lines: DataFrame) -> DataFrame:
 
 def integer_lines(lines: DataFrame) -> DataFrame:
     """The lines whose item is an integer, with that ``item_value``. Repeats are kept."""
-    valued = lines.withColumn("item_value", integer_value(F.col("item")))
+    # Spark would push the filter below a plain projection, and then parse every item twice.
+    valued = lines.withColumn("item_value", F.explode(F.array(integer_value(F.col("item")))))
     return valued.where(F.col("item_value").isNotNull())
 
 

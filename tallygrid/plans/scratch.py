@@ -10,12 +10,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from typing import Any
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from tallygrid.filesystem import Location
 
@@ -76,12 +75,10 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_measured(
-    frame: DataFrame, *aggregates: Column, spark: SparkSession | None = None
-) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, also returning named aggregates of the stored rows."""
-    stored = materialize(frame, spark)
-    return stored, stored.agg(*aggregates).first().asDict()
+def materialize_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+    """:func:`materialize`, also returning aggregates of the stored rows."""
+    stored = materialize(frame)
+    return stored, stored.agg(*aggregates).first()
 
 
 def materialize_counted(

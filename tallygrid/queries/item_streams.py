@@ -15,8 +15,13 @@ from tallygrid.streaming import counts, distinct, ingest, samplers
 _TABLE = "item_lines"
 
 
-def _feed(spark: SparkSession, sf_dir: str, *order: str, min_batches: int = 1) -> DataFrame:
-    return stream_table(spark, sf_dir, _TABLE, order, min_batches)
+def _feed(spark: SparkSession, sf_dir: str, *order: str) -> DataFrame:
+    return stream_table(spark, sf_dir, _TABLE, order)
+
+
+def _split_feed(spark: SparkSession, sf_dir: str, *order: str) -> DataFrame:
+    """The ``order`` columns and ``item``, in that order and in at least two micro-batches."""
+    return stream_table(spark, sf_dir, _TABLE, order, min_batches=2, columns=[*order, "item"])
 
 
 def _lines_with_items(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,7 +39,7 @@ def _nine_tenths_up(length: int) -> int:
 def frequent_items_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole frequent-items report, stopping by itself after nine tenths of the stream."""
     n = max(1, _length(_lines_with_items(spark, sf_dir)) * 9 // 10)
-    stream = _feed(spark, sf_dir, "seq", min_batches=2)
+    stream = _split_feed(spark, sf_dir, "seq")
     return run_frequent_items_report(
         stream, scratch_folder(spark), n, GOAL.phi, GOAL.epsilon, GOAL.delta
     )
@@ -43,7 +48,7 @@ def frequent_items_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def distinct_items_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole distinct-items report, stopping by itself after nine tenths of the integers."""
     threshold = _nine_tenths_up(_length(integer_lines(read_table(spark, sf_dir, _TABLE))))
-    stream = _feed(spark, sf_dir, "batch_time", min_batches=2)
+    stream = _split_feed(spark, sf_dir, "batch_time", "seq")
     return run_distinct_items_report(stream, scratch_folder(spark), threshold)
 
 
@@ -60,15 +65,14 @@ def item_stream_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def item_stream_numbering(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bare items, with lasting positions given to them as they arrive."""
-    stream = _feed(spark, sf_dir, min_batches=2).select("item")
-    return ingest.LineNumbering(spark, scratch_folder(spark)).run(stream)
+    return ingest.LineNumbering(spark, scratch_folder(spark)).run(_split_feed(spark, sf_dir))
 
 
 def stream_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exactly the first nine tenths of the items, numbered."""
     n = _length(_lines_with_items(spark, sf_dir)) * 9 // 10
     job = ingest.StreamPrefix(spark, scratch_folder(spark), n)
-    return job.run(_feed(spark, sf_dir, "seq", min_batches=2))
+    return job.run(_split_feed(spark, sf_dir, "seq"))
 
 
 def stream_item_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

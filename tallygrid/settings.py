@@ -36,7 +36,7 @@ BIN_LOCATIONS = Setting("spark.tallygrid.binLocations", 4_096)
 # A list with more centers than this is searched through a tree instead of being sent to every task.
 LISTED_CENTERS = Setting("spark.tallygrid.listedCenters", 10_000)
 
-# Input bytes per core that a file stream admits to one micro-batch.
+# Input bytes per core that a file stream admits to one micro-batch, unless it is far behind.
 BATCH_BYTES_PER_CORE = Setting("spark.tallygrid.batchBytesPerCore", 64 * 2**20)
 
 

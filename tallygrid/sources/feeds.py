@@ -17,12 +17,18 @@ from tallygrid.sources.tables import SCHEMAS, read_table, table_path
 # Columns of a text feed that give the order in which its lines were written.
 FILE_POSITION = ("file_time", "file_name", "file_offset")
 
-# On a large cluster, this many cores split one replayed file, which keeps the files few.
-_CORES_PER_FILE = 8
+# Some jobs look at all their stored state in every micro-batch. Making the batches larger rather
+# than more numerous keeps the cost of working off a backlog linear in its size.
+_MOST_BACKLOG_BATCHES = 16
 
+# A replayed micro-batch has at least this many files, and more if they would exceed this size.
+_REPLAY_FILES = 8
+_REPLAY_FILE_BYTES = 512 * 2**20
 
-def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+
+def _batch_bytes(spark: SparkSession, backlog_bytes: int) -> int:
+    usual = BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+    return max(usual, math.ceil(backlog_bytes / _MOST_BACKLOG_BATCHES))
 
 
 def _open_files(
@@ -36,7 +42,7 @@ def _open_files(
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     if files_per_batch is None:
-        return reader.load(path, maxBytesPerTrigger=_batch_bytes(spark))
+        return reader.load(path, maxBytesPerTrigger=_batch_bytes(spark, source.size()))
     return reader.load(path, maxFilesPerTrigger=files_per_batch)
 
 
@@ -58,7 +64,9 @@ def open_text_feed(spark: SparkSession, path: str, files_per_batch: int | None =
     )
 
 
-def replay(rows: DataFrame, order: Sequence[str], n_batches: int) -> DataFrame:
+def replay(
+    rows: DataFrame, order: Sequence[str], n_batches: int, files_per_batch: int = _REPLAY_FILES
+) -> DataFrame:
     """Stream stored rows in ``n_batches`` micro-batches that follow each other in ``order``.
 
     The rows are cut into even ranges, one file each, and the files are dated in that order. Every
@@ -66,8 +74,7 @@ def replay(rows: DataFrame, order: Sequence[str], n_batches: int) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    cores = spark.sparkContext.defaultParallelism
-    n_files = n_batches * max(min(cores, _CORES_PER_FILE), cores // _CORES_PER_FILE)
+    n_files = n_batches * files_per_batch
     # The last sort key lets a run of equal rows be cut like any other.
     rows.repartitionByRange(n_files, *order, F.monotonically_increasing_id()).write.parquet(folder)
     files = sorted(Location(spark, folder).find("part-*"), key=lambda path: (len(path), path))
@@ -84,13 +91,15 @@ def stream_table(
     min_batches: int = 1,
     columns: Sequence[str] = ("*",),
 ) -> DataFrame:
-    """Stream a standard table in micro-batches of bounded size.
+    """Stream a standard table, in as many micro-batches as its size calls for.
 
     Its files are streamed where they lie, unless several batches must come in a given ``order``
     or a minimum number of batches is asked for.
     """
     path = table_path(folder, name)
-    n_batches = max(min_batches, math.ceil(Location(spark, path).size() / _batch_bytes(spark)))
+    size = Location(spark, path).size()
+    n_batches = max(min_batches, math.ceil(size / _batch_bytes(spark, size)))
     if min_batches > 1 or (order and n_batches > 1):
-        return replay(read_table(spark, folder, name).select(*columns), order, n_batches)
+        files = max(_REPLAY_FILES, size // (n_batches * _REPLAY_FILE_BYTES))
+        return replay(read_table(spark, folder, name).select(*columns), order, n_batches, files)
     return open_feed(spark, path, SCHEMAS[name]).select(*columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.plans.joins import Lookup, broadcast_if_small
-from tallygrid.plans.scratch import materialize_measured
+from tallygrid.plans.scratch import materialize
 from tallygrid.sources.stores import MergeTable
 
 
@@ -31,22 +31,18 @@ class DeliveryLedger:
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a micro-batch, and return its rows that no earlier one had, once each."""
-        rows, words = materialize_measured(
-            batch.distinct(),
-            F.min(self._word).alias("first"),
-            F.max(self._word).alias("last"),
-            spark=self._spark,
-        )
+        rows = materialize(batch.distinct(), self._spark)
         marks = rows.select(self._word.alias("word"), self._bit.alias("bits"))
         self._seen.write(self._seen.combine(marks), batch_id)
-        if words["first"] is None or not self._seen.numbers(before=batch_id):
+        if not self._seen.numbers(before=batch_id):
             return rows
 
         arrived = self._seen.read_from(batch_id).withColumnRenamed("bits", "arrived")
+        n_words, first, last = arrived.agg(F.count("*"), F.min("word"), F.max("word")).first()
         overlap = (
             self._seen.read_unmerged(before=batch_id)
-            .where(F.col("word").between(words["first"], words["last"]))
-            .join(broadcast_if_small(arrived, arrived.count()), "word")
+            .where(F.col("word").between(first, last))
+            .join(broadcast_if_small(arrived, n_words), "word")
             .where("bits & arrived != 0")
         )
         repeats = Lookup(self._seen.combine(overlap), ["word"])

@@ -57,6 +57,11 @@ def points(spark: SparkSession, positions: Iterable[Sequence[float]]) -> DataFra
     return frame(spark, "point_id long, x double, y double", numbered)
 
 
+def items(spark: SparkSession, values: Iterable[str]) -> DataFrame:
+    """Items numbered from 0 in the given order."""
+    return frame(spark, "seq long, item string", enumerate(values))
+
+
 def rows(result: DataFrame) -> list[tuple]:
     """The rows as sorted tuples, with nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(v is not None, v) for v in row])

@@ -17,8 +17,8 @@ from tallygrid.parameters import ParameterError
 from tallygrid.settings import LISTED_CENTERS
 from tests import guarantees
 from tests.comparison import assert_same_table, points, rows
+from tests.examples import TINY
 from tests.guarantees import squared_distances
-from tests.test_outliers import TINY
 
 
 def center_ids(centers):

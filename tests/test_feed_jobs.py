@@ -15,11 +15,11 @@ from tallygrid.sources.feeds import open_feed, open_text_feed, replay, stream_ta
 from tallygrid.sources.stores import Output
 from tallygrid.sources.tables import SCHEMAS, read_table
 from tallygrid.streaming import cells, centers, counts, distinct, ingest, outliers, samplers
-from tests.comparison import assert_same_table, frame, points, rows, run_sql
+from tests.comparison import assert_same_table, frame, items, points, rows, run_sql
+from tests.examples import STREAM
 from tests.feeding import Inbox
 from tests.guarantees import farthest_first, squared_distances
 from tests.odd_tables import START, arrow_table
-from tests.test_items import STREAM, items
 
 
 @pytest.fixture

@@ -8,16 +8,12 @@ from tallygrid.functions.draws import auditable_draw, draw
 from tallygrid.operators import frequent, sampling
 from tallygrid.operators.summaries import trim_counters
 from tallygrid.parameters import FrequencyGoal, ParameterError, reservoir_size
-from tests.comparison import frame, rows
+from tests.comparison import frame, items, rows
+from tests.examples import STREAM
 
-STREAM = "7 3 7 10 7 3 2 7 3 100 7 3 10 7 -1 3 10 7 9 7 555 555 3 3".split()
 GOAL = FrequencyGoal(phi=0.25, epsilon=0.15, delta=0.5)
 
 
-def items(spark, values):
-    return frame(spark, "seq long, item string", enumerate(values))
-
-
 def trials(spark, n_trials, n_items):
     """``n_trials`` streams, as groups, whose occurrences all have independent draws."""
     return spark.range(n_trials * n_items).select(

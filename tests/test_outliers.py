@@ -11,14 +11,9 @@ from tallygrid.operators.proximity import Vicinity, locations
 from tallygrid.parameters import ParameterError
 from tallygrid.settings import BROADCAST_BYTES
 from tests.comparison import frame, points, rows
+from tests.examples import TINY
 from tests.guarantees import squared_distances
 
-TINY = [
-    *[(0.1, 0.1), (0.2, 0.1), (0.1, 0.2), (0.2, 0.2), (0.2, 0.2)],
-    *[(1.0, 0.1), (-0.9, -0.9), (5.0, 5.0), (6.0, 5.0), (-4.0, 7.0)],
-    *[(10.0, -3.0)] * 3,
-]
-
 
 @pytest.fixture(scope="module")
 def nested_clouds():

@@ -20,9 +20,9 @@ from tallygrid.sources.point_files import good_points, parse_point_lines, read_p
 from tallygrid.sources.stores import Output
 from tallygrid.sources.tables import SCHEMAS, read_points, read_table
 from tests.comparison import assert_same_table, frame, points, rows, run_sql
+from tests.examples import TINY
 from tests.guarantees import area_under_curve
 from tests.odd_tables import START
-from tests.test_outliers import TINY
 
 
 @pytest.fixture

@@ -1,33 +1,12 @@
 """Every ready-made query returns what its SQL says or, where it has none, keeps its guarantees."""
 
-import inspect
-from importlib import import_module
-
 import pytest
 
-from tests import guarantees
-from tests.comparison import assert_same_table, run_sql
-
-MODULES = ("outliers", "point_tables", "clusters", "items", "item_streams", "point_streams")
-
-QUERIES = {
-    name: query
-    for module in (import_module(f"tallygrid.queries.{name}") for name in MODULES)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+from tests.catalog import QUERIES, assert_right
 
 every_query = pytest.mark.parametrize("name", QUERIES)
 
 
-def assert_right(name, result, folder):
-    definitions = import_module(f"{QUERIES[name].__module__}_sql")
-    if hasattr(definitions, name.upper()):
-        assert_same_table(result, run_sql(getattr(definitions, name.upper()), folder))
-    else:
-        getattr(guarantees, name)(result.toArrow().to_pandas(), folder)
-
-
 def check_on(session, folder):
     return lambda name: assert_right(name, QUERIES[name](session, folder), folder)
 

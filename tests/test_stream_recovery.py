@@ -11,9 +11,9 @@ from tallygrid.queries.items import GOAL
 from tallygrid.sources.feeds import open_feed
 from tallygrid.sources.tables import SCHEMAS, read_points, read_table, table_path
 from tallygrid.streaming import cells, centers, counts, distinct, ingest, outliers, samplers
+from tests.catalog import QUERIES, assert_right
 from tests.comparison import run_sql
 from tests.feeding import Inbox, slices, undo_last_commit
-from tests.test_queries import QUERIES, assert_right
 
 # Jobs that stop after a length need their feed in order. All others get it shuffled.
 ORDERS = {
