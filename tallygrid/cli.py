@@ -10,7 +10,9 @@ from tallygrid.jobs.item_reports import run_distinct_items_report, run_frequent_
 from tallygrid.jobs.point_loading import PointLoader, export_clean_points
 from tallygrid.jobs.point_reports import ZeroRadiusError, run_kcenter_outliers, run_outlier_report
 from tallygrid.parameters import ParameterError
+from tallygrid.queries import all_queries
 from tallygrid.sources.feeds import open_feed, open_text_feed
+from tallygrid.sources.stores import Output
 from tallygrid.sources.tables import SCHEMAS
 
 _Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -34,6 +36,7 @@ _OPTIONS = {
         choices=("text", "parquet"), default="text", help="bare lines, or item_lines rows"
     ),
     "--follow": dict(action="store_true", help="wait for more files until the job is complete"),
+    "--name": dict(required=True, help="one of the queries below"),
 }
 
 
@@ -104,6 +107,16 @@ def _export(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return export_clean_points(rows, given.output, given.distance, given.max_neighbors)
 
 
+def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """run a ready-made query on a folder of the standard tables"""
+    queries = all_queries()
+    if given.name not in queries:
+        raise ParameterError(f"there is no query named {given.name!r}; see 'query --help'")
+    published = Output(spark, given.output)
+    published.write(result=queries[given.name](spark, given.input))
+    return published.read("result")
+
+
 _JOBS: dict[str, tuple[_Job, str]] = {
     "outliers": (_outliers, "--distance --max-neighbors --top --partitions --skip-exact --strict"),
     "kcenter": (_kcenter, "--max-neighbors --centers --buckets --strict"),
@@ -111,6 +124,7 @@ _JOBS: dict[str, tuple[_Job, str]] = {
     "distinct": (_distinct, "--threshold --format --follow"),
     "load": (_load, "--strict"),
     "export": (_export, "--distance --max-neighbors"),
+    "query": (_query, "--name"),
 }
 
 
@@ -125,6 +139,9 @@ def _parser() -> argparse.ArgumentParser:
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
         command.add_argument("--show", type=int, default=100, help="rows of the result to print")
+    purposes = (f"{name}\n    {query.__doc__}" for name, query in all_queries().items())
+    commands.choices["query"].epilog = "\n".join(purposes)
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

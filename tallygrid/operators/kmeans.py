@@ -1,5 +1,7 @@
 """k-means: centers that keep the summed squared distance small."""
 
+from operator import itemgetter
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -9,6 +11,7 @@ from tallygrid.operators.centers import Centers
 from tallygrid.operators.proximity import LOCATION, positions
 from tallygrid.operators.traversal import farthest_first
 from tallygrid.parameters import check_count
+from tallygrid.plans.concurrency import together
 from tallygrid.plans.scratch import cached
 from tallygrid.sources.tables import literal_table
 
@@ -49,15 +52,17 @@ def fit_kmeans(points: DataFrame, k: int, iterations: int = 10, seed: int = 0) -
     """
     points = positions(points)
 
-    def total_error(centers: Centers) -> float:
-        return centers.assign(points).agg(F.sum("d2")).first()[0]
+    def with_error(centers: Centers) -> tuple[float, Centers]:
+        return centers.assign(points).agg(F.sum("d2")).first()[0], centers
 
     with cached(points):
-        spread = farthest_first(points, k)
-        best = refine_centers(points, Centers(spread, "center_rank"), iterations)
-        if k > 1 and spread.where(f"center_rank = {k} AND radius > 0").count():
-            sampled = _sampled_start(points, k, iterations, seed)
-            if sampled.frame.count() == k:
-                best = min(best, sampled, key=total_error)
+        spread = Centers(farthest_first(points, k), "center_rank")
+        n_centers, radius = spread.frame.agg(F.count("*"), F.min("radius")).first()
+        starts = [lambda: with_error(refine_centers(points, spread, iterations))]
+        if k > 1 and radius:
+            starts.append(lambda: with_error(_sampled_start(points, k, iterations, seed)))
+        fits = together(points.sparkSession, *starts)
+    complete = (fit for fit in fits if fit[1].frame.count() == n_centers)
+    _, best = min(complete, key=itemgetter(0))
     number = F.row_number().over(Window.orderBy(*LOCATION))
     return best.frame.select(number.alias("cluster_no"), *LOCATION)

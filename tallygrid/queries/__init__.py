@@ -6,3 +6,20 @@ store goes to scratch space; to keep it, call the job or streaming class with a
 Beside each module, a ``*_sql`` module states in plain DuckDB SQL what its queries return. Those
 definitions are written for clarity, not speed, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallygrid.queries import clusters, item_streams, items, outliers, point_streams, point_tables
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name, grouped by subject."""
+    return {
+        name: query
+        for module in (outliers, point_tables, clusters, items, item_streams, point_streams)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,21 +1,14 @@
 """All ready-made queries by name, and the check that fits each."""
 
-import inspect
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from tallygrid.queries import all_queries
 from tests import guarantees
 from tests.comparison import assert_same_table, run_sql
 
-_MODULES = ("outliers", "point_tables", "clusters", "items", "item_streams", "point_streams")
-
-QUERIES = {
-    name: query
-    for module in (import_module(f"tallygrid.queries.{name}") for name in _MODULES)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 
 def definition(name: str) -> str | None:

@@ -191,3 +191,11 @@ def test_the_command_line_prints_results_and_explains_mistakes(spark, point_file
     with pytest.raises(SystemExit):
         main(["outliers", point_files, output, "--distance", "-1", "--max-neighbors", "3"])
     assert "distance must be" in capsys.readouterr().err
+
+
+def test_the_command_line_lists_and_runs_queries(spark, folders, output, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "point_count\n    The number of usable points" in capsys.readouterr().out
+    main(["query", folders["empty"], output, "--name", "point_count"])
+    assert rows(Output(spark, output).read("result")) == [(0,)]
