@@ -153,5 +153,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = given.job(spark, given)
     except (ParameterError, ZeroRadiusError, FileNotFoundError) as error:
         parser.error(str(error))
-    order = [result.columns[0], *{"rank"}.intersection(result.columns)]
+    order = [result.columns[0], "rank"] if "rank" in result.columns else result.columns[:1]
     result.orderBy(*order).show(given.show, truncate=False)

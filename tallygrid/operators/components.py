@@ -26,7 +26,10 @@ _PIECES = "i long, j long, node long, piece long"
 
 
 def _smallest_linked(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For nodes numbered from 0, the smallest node that each is connected to."""
+    """For nodes numbered from 0, the smallest node that each is connected to.
+
+    Every pass hangs each edge's larger root under its smaller one, and then flattens the trees.
+    """
     roots = np.arange(n_nodes)
     while not np.array_equal(a := roots[first], b := roots[second]):
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
@@ -56,11 +59,13 @@ def connected_components(edges: DataFrame, tile_bits: int = _FIRST_TILE_BITS) ->
     ``edges`` has the long ids ``node`` and ``other_node``, and a cell ``i, j`` near the edge.
     """
     tile = [F.shiftright(F.col(axis) + _CELL_OFFSET, min(tile_bits, 63)) for axis in ("i", "j")]
-    by_tile = edges.select("node", "other_node", "i", "j").repartition(*tile)
+    edges = edges.select("i", "j", "node", "other_node")
+    # Sorting by all columns makes a retried task cut its blocks, and name its pieces, the same way.
+    by_tile = edges.repartition(*tile).sortWithinPartitions(*tile, *edges.columns)
     same_node = Window.partitionBy("node").orderBy("piece")
     is_seam = F.col("piece") != F.col("first_piece")
     pieces = materialize(
-        _pieces(by_tile.sortWithinPartitions(*tile, "i", "j"))
+        _pieces(by_tile)
         .withColumn("first_piece", F.first("piece").over(same_node))
         .withColumn("copy", F.row_number().over(same_node))
     )

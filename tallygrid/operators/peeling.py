@@ -26,12 +26,16 @@ from tallygrid.settings import TASK_ROWS
 
 _STATE = "point_id long, x double, y double, n_neighbors long, wave int"
 
+# A tile is this many times as wide as its margin.
+_TILE_MARGINS = 6
+
 
 def _neighbor_finder(tiles: pa.Table, distance: float) -> Callable[[np.ndarray], np.ndarray]:
     """A function from row numbers to those of their neighbors in the same tile, with repeats."""
     x, y = coordinates(tiles)
     tile = np.unique(tiles["tile"].to_numpy(), return_inverse=True)[1]
     column, row = tiles["column"].to_numpy(), tiles["row"].to_numpy()
+    # Bins are numbered column by column, so a point's 3x3 bins are three runs of consecutive keys.
     stride = max(np.ptp(column), np.ptp(row)) + 2
     keys = (tile * stride + column) * stride + row
     order = np.argsort(keys)
@@ -50,7 +54,7 @@ def _neighbor_finder(tiles: pa.Table, distance: float) -> Callable[[np.ndarray],
 def _in_tiles(points: DataFrame, distance: float, n_waves: int) -> DataFrame:
     """Copy points to their ``tile`` and to those in whose margin they lie, with their bin in it."""
     step = padded(distance)
-    width = 6 * n_waves * step
+    width = _TILE_MARGINS * n_waves * step
     across, up = F.col("x") / width, F.col("y") / width
     return with_bins_in_reach(points, width, n_waves * step).select(
         *points.columns,
@@ -88,9 +92,9 @@ def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> Dat
     candidates = possible_outliers(points, distance, max_neighbors)
     remaining = count_neighbors(candidates, points, distance)
 
-    # A tile and its margins span 8 * n_waves distances, with two clique cells per square distance.
+    # A full tile and its margins must fit a task, at two clique cells per square distance.
     tile_cells = TASK_ROWS.get(points.sparkSession) / max(max_neighbors, 1)
-    n_waves = max(1, int(math.sqrt(tile_cells / 2) / 8))
+    n_waves = max(1, int(math.sqrt(tile_cells / 2) / (_TILE_MARGINS + 2)))
     n_points = points.count()
 
     def play(tiles: pa.Table) -> pa.Table:

@@ -51,7 +51,8 @@ def _promising_nodes(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Descend levels held in memory: rows of a probe, a node on the last level, and its bound.
 
-    This is the pruning of :meth:`PointTree._tighten` without a sort stage per level.
+    This is the pruning of :meth:`PointTree._tighten` without a sort stage per level. Each level
+    is sorted by ``parent``, the ``key`` of the node above.
     """
     x, y = coordinates(batch)
     bounds = batch["bound"].to_numpy().copy()
@@ -64,6 +65,7 @@ def _promising_nodes(
         closest = squared_lengths(np.clip(0, left, right), np.clip(0, below, above))
         farthest = squared_lengths(np.maximum(-left, right), np.maximum(-below, above))
         if k is not None:
+            # Each probe adds up its nodes by far corner; where they weigh k, its bound drops.
             order = np.flatnonzero(farthest < bounds[probes])
             order = order[np.lexsort((farthest[order], probes[order]))]
             running = np.append(0, np.cumsum(level["weight"].to_numpy()[nodes[order]].clip(max=k)))
@@ -97,6 +99,7 @@ class PointTree:
         self._corner = dict(zip(_FROM_CORNER, (F.col("x") - left, F.col("y") - bottom)))
         self._root_side = padded(max(right - left, top - bottom, SMALLEST_DISTANCE))
 
+        # Evenly spread targets would need this depth. Go deeper until no leaf is crowded.
         depth = math.ceil(math.log(self._n_targets + 1, 4**_LEVEL_BITS))
         fine_enough: list[int] = []
         while not fine_enough and depth < _DEEPEST_LEVEL:

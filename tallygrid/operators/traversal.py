@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.arrays import (
@@ -41,6 +41,10 @@ _CHALLENGERS = 32
 _CACHED_ROWS = 50_000
 
 
+def _block_rows(spark: SparkSession) -> int:
+    return min(TASK_ROWS.get(spark), _CACHED_ROWS)
+
+
 def _traverse(table: pa.Table, steps: int, guess: pa.Table | None = None) -> pa.Table:
     """The farthest row at each step, with its ``center_rank`` and squared distance ``gap``.
 
@@ -87,8 +91,9 @@ def farthest_first(points: DataFrame, k: int) -> DataFrame:
     """
     check_count("k", k)
     spark = points.sparkSession
-    points = points.where(is_usable()).select(*POINT, *{"d2"}.intersection(points.columns))
-    block_rows = min(TASK_ROWS.get(spark), _CACHED_ROWS)
+    start = ["d2"] if "d2" in points.columns else []
+    points = points.where(is_usable()).select(*POINT, *start)
+    block_rows = _block_rows(spark)
 
     def challengers(guess: pa.Table | None) -> pa.Table:
         def challenge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +121,7 @@ class ShardedGroups:
     def __init__(self, points: DataFrame, by: Sequence[str], sizes: DataFrame) -> None:
         self._by = list(by)
         self._keys = [*by, "shard"]
-        n_shards = F.ceil(F.col("count") / TASK_ROWS.get(points.sparkSession))
+        n_shards = F.ceil(F.col("count") / _block_rows(points.sparkSession))
         self.groups = Lookup(sizes.select(*by, n_shards.alias("n_shards")), by)
         self.shards = (
             self.groups.join(points)
@@ -185,7 +190,9 @@ def farthest_first_per_group(
     """
     points = positions(points, by)
     task_rows = TASK_ROWS.get(points.sparkSession)
-    schema = f"{_ddl(points, points.columns)}, center_rank int{', weight long' * weighted}"
+    schema = f"{_ddl(points, points.columns)}, center_rank int"
+    if weighted:
+        schema += ", weight long"
 
     def traverse_whole(group: pa.Table) -> pa.Table:
         centers = _traverse(group, group["param_k"][0].as_py()).drop_columns("gap")

@@ -24,7 +24,8 @@ BROADCAST_BYTES = Setting("spark.tallygrid.broadcastBytes", 32 * 2**20)
 # A join key with more rows than this is salted.
 HOT_KEY_ROWS = Setting("spark.tallygrid.hotKeyRows", 20_000)
 
-# Rows that one Python worker holds at a time; larger groups are split.
+# Rows that one Python worker holds at a time; larger groups are split. A coreset bucket
+# under this limit takes one pass instead of several, so raise it if memory allows (100 B per row).
 TASK_ROWS = Setting("spark.tallygrid.taskRows", 1_000_000)
 
 # Running totals over more rows than this are computed range by range.
