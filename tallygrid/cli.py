@@ -146,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print the start of its result."""
     parser = _parser()
     given = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("tallygrid").getOrCreate()

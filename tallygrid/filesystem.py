@@ -39,10 +39,10 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return stream.readAllBytes().decode()
 
-    def set_modified(self, epoch_millis: int) -> None:
+    def set_modified(self, epoch_millis: int) -> bool:
+        """Set the modification time, and tell whether that worked. Object stores ignore it."""
         self._system.setTimes(self._path, epoch_millis, -1)
-        if self._system.getFileStatus(self._path).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system cannot set modification times: {self._path.toString()}")
+        return self._system.getFileStatus(self._path).getModificationTime() == epoch_millis
 
     def remove(self) -> None:
         """Delete recursively. Only for folders that this process itself created."""

@@ -1,25 +1,20 @@
 """Serving a table of requested runs in one go.
 
 Parameters are taken as typed in. A run with unusable ones is published under ``rejected`` with
-the reason, and the others go ahead and are published under ``results``. All runs share one plan,
-and those that ask for the same thing are computed once.
+the reason. The others go ahead, and are published under ``results`` and returned. All runs share
+one plan, and those that ask for the same thing are computed once.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.draws import DEFAULT_SEED, auditable_draw
 from tallygrid.operators.calibration import OUTLIER_COUNTS, outlier_counts
-from tallygrid.operators.distinct import distinct_stats
-from tallygrid.operators.frequent import is_frequent, item_counts
 from tallygrid.operators.kcenter import radii_per_setting
-from tallygrid.operators.lines import integer_lines, unique_integers, unique_items
-from tallygrid.operators.sampling import STICKY_DRAWS, sticky_counts
-from tallygrid.plans.joins import Lookup
-from tallygrid.plans.ordering import keys_reaching_per_group
-from tallygrid.plans.scratch import materialize
+from tallygrid.operators.prefixes import distinct_per_run, frequent_per_run, sticky_accuracy_per_run
+from tallygrid.plans.scratch import scratch_scope
 from tallygrid.sources.stores import Output
 
 # What each kind of run requires: the reason given for a rejection, and the condition to meet.
@@ -42,155 +37,60 @@ _STICKY_RULES = {
 }
 _DISTINCT_RULES = {"threshold must be null or at least 1": "threshold IS NULL OR threshold >= 1"}
 
-# A prefix of a feed is named by the feed and by the length at which it ends.
-_PREFIX = ["port", "goal"]
 
-# Stands in for a null length or threshold, which no feed ever reaches.
-_UNLIMITED = 2**63 - 1
-
-
-def _validate(runs: DataFrame, rules: Mapping[str, str]) -> tuple[DataFrame, DataFrame]:
-    """The valid runs, and the others with the first ``reason`` that applies."""
+def _serve(
+    runs: DataFrame, rules: Mapping[str, str], answer: Callable[[DataFrame], DataFrame], output: str
+) -> DataFrame:
     reasons = (F.when(F.expr(rule), None).otherwise(reason) for reason, rule in rules.items())
     checked = runs.withColumn("reason", F.coalesce(*reasons))
-    return checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
-
-
-def _publish(results: DataFrame, rejected: DataFrame, output: str) -> DataFrame:
-    published = Output(results.sparkSession, output)
-    published.write(results=results, rejected=rejected)
+    published = Output(runs.sparkSession, output)
+    with scratch_scope(runs.sparkSession):
+        published.write(
+            results=answer(checked.where("reason IS NULL").drop("reason")),
+            rejected=checked.where("reason IS NOT NULL"),
+        )
     return published.read("results")
 
 
-def _with_invalid(results: DataFrame, rejected: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row for every run, where an invalid one has nulls for ``columns``."""
-    return results.selectExpr("run_id", "true AS is_valid", *columns).unionByName(
-        rejected.selectExpr("run_id", "false AS is_valid"), allowMissingColumns=True
-    )
+def _for_every_run(runs: DataFrame, results: DataFrame) -> DataFrame:
+    """Add ``is_valid`` to the results of the valid runs, and a row of nulls for each other run."""
+    marked = results.selectExpr("true AS is_valid", "*")
+    return runs.select("run_id").join(marked, "run_id", "left").fillna(False, "is_valid")
 
 
 def run_outlier_requests(points: DataFrame, runs: DataFrame, output: str) -> DataFrame:
     """Exact and grid outlier counts for each ``run_id, set_id, param_d, param_m``."""
-    valid, rejected = _validate(runs, _OUTLIER_RULES)
-    counts = outlier_counts(points, valid, ["set_id"])
-    results = valid.join(counts, ["set_id", "param_d", "param_m"], "left").fillna(0, OUTLIER_COUNTS)
-    return _publish(_with_invalid(results, rejected, OUTLIER_COUNTS), rejected, output)
+
+    def answer(valid: DataFrame) -> DataFrame:
+        counts = outlier_counts(points, valid, ["set_id"])
+        results = valid.join(counts, ["set_id", "param_d", "param_m"], "left")
+        return _for_every_run(runs, results.select("run_id", *OUTLIER_COUNTS).fillna(0))
+
+    return _serve(runs, _OUTLIER_RULES, answer, output)
 
 
 def run_kcenter_requests(points: DataFrame, runs: DataFrame, output: str) -> DataFrame:
     """Coreset size, number of centers and radius for each ``run_id, set_id, param_k, param_l``."""
-    valid, rejected = _validate(runs, _KCENTER_RULES)
     counts = ["n_points", "coreset_size", "n_centers"]
-    radii = radii_per_setting(points, valid, ["set_id"])
-    results = valid.join(radii, ["set_id", "param_k", "param_l"], "left").fillna(0, counts)
-    return _publish(_with_invalid(results, rejected, [*counts, "radius"]), rejected, output)
 
+    def answer(valid: DataFrame) -> DataFrame:
+        radii = radii_per_setting(points, valid, ["set_id"])
+        results = valid.join(radii, ["set_id", "param_k", "param_l"], "left")
+        return _for_every_run(runs, results.select("run_id", *counts, "radius").fillna(0, counts))
 
-class _Prefixes:
-    """The different beginnings of feeds that runs ask for, in order of ``key``."""
-
-    def __init__(self, runs: DataFrame, rows: DataFrame, key: str, weight: Column) -> None:
-        wanted = runs.select(*_PREFIX).distinct()
-        ends = keys_reaching_per_group(rows, key, weight, wanted, ["port"]).toDF(*_PREFIX, "last")
-        self._ends = Lookup(wanted.join(ends, _PREFIX, "left"), ["port"])
-        self._key = key
-
-    def select(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every prefix that it belongs to, with that prefix's ``goal``."""
-        within = F.col("last").isNull() | (F.col(self._key) <= F.col("last"))
-        return self._ends.join(rows).where(within).drop("last")
-
-
-def _with_goal(runs: DataFrame, length: str) -> DataFrame:
-    return runs.withColumn("goal", F.coalesce(length, F.lit(_UNLIMITED)))
-
-
-def _with_length(runs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``goal`` and ``n``: ``param_n``, or if that is null the length of the run's feed."""
-    measured = _with_goal(runs, "param_n").join(items.groupBy("port").count(), "port")
-    return measured.withColumn("n", F.coalesce("param_n", "count"))
+    return _serve(runs, _KCENTER_RULES, answer, output)
 
 
 def run_frequent_requests(lines: DataFrame, runs: DataFrame, output: str) -> DataFrame:
-    """``run_id, item, freq, n`` of the frequent items of each ``run_id, port, param_n, phi``."""
-    valid, rejected = _validate(runs, _FREQUENT_RULES)
-    items = materialize(unique_items(lines, "port"))
-    sized = Lookup(_with_length(valid, items), _PREFIX)
-    counts = item_counts(_Prefixes(sized.table, items, "seq", F.lit(1)).select(items), _PREFIX)
-    results = sized.join(counts).where(is_frequent(F.col("freq"), F.col("phi"), F.col("n")))
-    return _publish(results.select("run_id", "item", "freq", "n"), rejected, output)
+    """The true frequent items for each ``run_id, port, param_n, phi``."""
+    return _serve(runs, _FREQUENT_RULES, partial(frequent_per_run, lines), output)
 
 
-def run_sticky_requests(
-    lines: DataFrame, runs: DataFrame, output: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Grade sticky sampling for each ``run_id, port, param_n, phi, epsilon, delta``.
-
-    Counts the different items that are seen, tracked, frequent, reported, falsely reported and
-    missed, using draws that can be recomputed outside Spark.
-    """
-    valid, rejected = _validate(runs, _STICKY_RULES)
-    items = materialize(
-        unique_items(lines, "port").withColumn("draw", auditable_draw("seq", STICKY_DRAWS, seed))
-    )
-    sized = materialize(_with_length(valid, items))
-    seen = _Prefixes(sized, items, "seq", F.lit(1)).select(items)
-
-    setting = [*_PREFIX, "n", "phi", "epsilon", "delta"]
-    settings = Lookup(sized.select(*setting).distinct(), _PREFIX)
-    rate = F.expr("coalesce(ceil((1 / epsilon) * ln(try_divide(1, delta * phi))) / n, 1D)")
-    frequent = is_frequent(F.col("freq"), F.col("phi"), F.col("n"))
-    reported = is_frequent(F.col("est_freq"), F.col("phi") - F.col("epsilon"), F.col("n"))
-    truth = (
-        settings.join(item_counts(seen, _PREFIX))
-        .groupBy(*setting)
-        .agg(F.count("*").alias("n_distinct"), F.count_if(frequent).alias("n_frequent"))
-    )
-    estimates = (
-        sticky_counts(settings.join(seen), rate, setting)
-        .groupBy(*setting)
-        .agg(
-            F.count("*").alias("n_tracked"),
-            F.count_if(reported).alias("n_reported"),
-            F.count_if(reported & ~frequent).alias("n_false"),
-        )
-    )
-    measured = sized.join(truth, setting).join(estimates, setting, "left")
-    results = (
-        valid.select("run_id")
-        .join(measured, "run_id", "left")
-        .select("run_id", "n_distinct", "n_tracked", "n_frequent", "n_reported", "n_false")
-        .fillna(0)
-        .withColumn("n_missed", F.expr("n_frequent - (n_reported - n_false)"))
-    )
-    return _publish(results, rejected, output)
+def run_sticky_requests(lines: DataFrame, runs: DataFrame, output: str) -> DataFrame:
+    """The accuracy of sticky sampling for each ``run_id, port, param_n, phi, epsilon, delta``."""
+    return _serve(runs, _STICKY_RULES, partial(sticky_accuracy_per_run, lines), output)
 
 
 def run_distinct_requests(lines: DataFrame, runs: DataFrame, output: str) -> DataFrame:
-    """``n_batches, n_items, n_distinct, largest_item`` for each ``run_id, port, threshold``.
-
-    A run takes its port's batches whole, until they hold ``threshold`` integers.
-    """
-    valid, rejected = _validate(runs, _DISTINCT_RULES)
-    valid = _with_goal(valid, "threshold")
-    batch = ["port", "batch_time"]
-    batches = materialize(unique_integers(lines, *batch).groupBy(*batch).count())
-    prefixes = _Prefixes(valid, batches, "batch_time", F.col("count"))
-    lengths = (
-        prefixes.select(batches)
-        .groupBy(*_PREFIX)
-        .agg(F.count("*").alias("n_batches"), F.sum("count").alias("n_items"))
-    )
-    first_seen = (
-        integer_lines(lines)
-        .groupBy("port", "item_value")
-        .agg(F.min("batch_time").alias("batch_time"))
-    )
-    counts = ["n_batches", "n_items", "n_distinct"]
-    results = (
-        valid.join(lengths, _PREFIX, "left")
-        .join(distinct_stats(prefixes.select(first_seen), _PREFIX), _PREFIX, "left")
-        .select("run_id", *counts, "largest_item")
-        .fillna(0, counts)
-    )
-    return _publish(results, rejected, output)
+    """Length, distinct integers and the largest one for each ``run_id, port, threshold``."""
+    return _serve(runs, _DISTINCT_RULES, partial(distinct_per_run, lines), output)

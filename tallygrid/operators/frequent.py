@@ -21,6 +21,7 @@ _THRESHOLD_BAND = 64
 
 
 def is_frequent(count: Column, phi: float | Column, n: int | Column) -> Column:
+    """Whether ``count`` makes up at least the share ``phi`` of ``n`` items."""
     return count >= F.lit(phi) * F.lit(n)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """An integer in the session's configuration."""
+
     key: str
     default: int
 
@@ -18,8 +20,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A table is broadcast only if its measured size is at most this.
-BROADCAST_BYTES = Setting("spark.tallygrid.broadcastBytes", 32 * 2**20)
+# A table is broadcast only if its measured size is at most this, which is Spark's own default.
+BROADCAST_BYTES = Setting("spark.tallygrid.broadcastBytes", 10 * 2**20)
 
 # A join key with more rows than this is salted.
 HOT_KEY_ROWS = Setting("spark.tallygrid.hotKeyRows", 20_000)
@@ -40,6 +42,9 @@ LISTED_CENTERS = Setting("spark.tallygrid.listedCenters", 10_000)
 # Input bytes per core that a file stream admits to one micro-batch, unless it is far behind.
 BATCH_BYTES_PER_CORE = Setting("spark.tallygrid.batchBytesPerCore", 64 * 2**20)
 
+# A keyed table is compacted once a read would have to combine more parts than this.
+OPEN_PARTS = Setting("spark.tallygrid.openParts", 16)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Partitions for steps that adaptive execution cannot size: stream state and CPU-heavy work.

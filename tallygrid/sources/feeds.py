@@ -70,7 +70,8 @@ def replay(
     """Stream stored rows in ``n_batches`` micro-batches that follow each other in ``order``.
 
     The rows are cut into even ranges, one file each, and the files are dated in that order. Every
-    micro-batch spans many files and is read in parallel.
+    micro-batch spans many files and is read in parallel. Where files cannot be dated, the order
+    is kept by sending everything as one micro-batch.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
@@ -78,8 +79,9 @@ def replay(
     # The last sort key lets a run of equal rows be cut like any other.
     rows.repartitionByRange(n_files, *order, F.monotonically_increasing_id()).write.parquet(folder)
     files = sorted(Location(spark, folder).find("part-*"), key=lambda path: (len(path), path))
-    for second, path in enumerate(files, start=int(time.time()) - len(files)):
-        Location(spark, path).set_modified(1000 * second)
+    dated = enumerate(files, start=int(time.time()) - len(files))
+    if order and not all(Location(spark, path).set_modified(1000 * at) for at, path in dated):
+        n_batches = 1
     return open_feed(spark, folder, rows.schema, math.ceil(len(files) / n_batches))
 
 

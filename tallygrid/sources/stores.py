@@ -21,12 +21,10 @@ from pyspark.sql.types import StructType
 
 from tallygrid.filesystem import Location
 from tallygrid.plans.concurrency import together
+from tallygrid.settings import OPEN_PARTS
 
 _MARKER = "_COMMITTED"
 
-# A merge table is compacted once a read would have to combine more parts than this.
-_MOST_OPEN_PARTS = 16
-
 
 class _Parts:
     """The numbered part folders under one path."""
@@ -89,6 +87,7 @@ class AppendTable:
         return self._parts.next_number()
 
     def write(self, rows: DataFrame, number: int) -> None:
+        """Commit the table's columns of ``rows`` as part ``number``; missing ones are null."""
         if self._parts.is_committed(number):
             drain(rows)
             return
@@ -96,6 +95,7 @@ class AppendTable:
             rows.to(self._schema).write.parquet(folder)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before part ``before`` was written."""
         return self._scan(list(self._parts.committed(before).values()))
 
     def read_from(self, first: int) -> DataFrame:
@@ -145,7 +145,7 @@ class MergeTable(AppendTable):
     def write(self, rows: DataFrame, number: int) -> None:
         super().write(rows, number)
         start = self._compacted.next_number()
-        if self._compact and number - start >= _MOST_OPEN_PARTS:
+        if self._compact and number - start >= OPEN_PARTS.get(self._spark):
             self._compacted.write(self._merged(before=number), number - 1)
             self._parts.remove_own(before=start)
 
@@ -210,6 +210,7 @@ class Progress:
             self._parts.remove_own(before=number - 1)
 
     def read(self, before: int | None = None) -> dict[str, Any]:
+        """The values last written, or last written before step ``before``, or the initial ones."""
         folder = self._parts.latest(before)
         if folder is None:
             return dict(self._initial)

@@ -49,6 +49,14 @@ def cramped(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def compacting(spark: SparkSession) -> SparkSession:
+    """A session in which stored tables are compacted at every write."""
+    session = spark.newSession()
+    session.conf.set(settings.OPEN_PARTS.key, 1)
+    return session
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of the standard tables: ``sample`` data, built ``odd`` rows, and ``empty`` ones."""

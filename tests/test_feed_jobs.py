@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallygrid.cli import main
+from tallygrid.filesystem import Location
 from tallygrid.jobs.item_reports import run_distinct_items_report, run_frequent_items_report
 from tallygrid.jobs.item_rollups import DailyItemCounts, run_merged_frequent_items
 from tallygrid.operators.sampling import compare_methods
@@ -110,6 +111,12 @@ def test_bare_lines_keep_their_positions_across_restarts(spark, inbox, folder):
     assert rows(numbered) == [(0, 0, "a"), (1, 0, "b"), (2, 0, "c"), (3, 1, "d"), (4, 1, "a")]
 
 
+def test_a_replay_stays_in_order_where_files_cannot_be_dated(spark, folder, monkeypatch):
+    monkeypatch.setattr(Location, "set_modified", lambda *_: False)
+    prefix = ingest.StreamPrefix(spark, folder, 9).run(replay(items(spark, STREAM), ["seq"], 3))
+    assert rows(prefix) == [(n, n, item) for n, item in enumerate(STREAM[:9])]
+
+
 def test_a_reservoir_is_the_same_for_any_batching(spark, folders, folder):
     lines = read_table(spark, folders["odd"], "item_lines")
     at_once = stream_table(spark, folders["odd"], "item_lines")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallygrid.settings import OPEN_PARTS
 from tallygrid.sources import stores
 from tallygrid.streaming.deliveries import DeliveryLedger
 from tests.comparison import frame, rows
@@ -38,9 +39,11 @@ def test_a_writer_removes_only_its_own_superseded_snapshots(spark, tmp_path):
     assert (rows(table.read()), rows(table.read(before=3))) == ([(3,)], [(2,)])
 
 
-def test_sums_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "_MOST_OPEN_PARTS", 2)
-    table = stores.MergeTable(spark, str(tmp_path), SCHEMA, {"n": F.sum("n")})
+@pytest.mark.parametrize("open_parts", [1, 2])
+def test_sums_survive_compaction(spark, tmp_path, open_parts):
+    session = spark.newSession()
+    session.conf.set(OPEN_PARTS.key, open_parts)
+    table = stores.MergeTable(session, str(tmp_path), SCHEMA, {"n": F.sum("n")})
     for number in range(-1, 7):
         for _ in range(2):
             table.write(frame(spark, SCHEMA, [("all", 1), (str(number % 2), 1)]), number)
@@ -49,9 +52,11 @@ def test_sums_survive_compaction(spark, tmp_path, monkeypatch):
     assert len(table.numbers()) < 5
 
 
-def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stores, "_MOST_OPEN_PARTS", 2)
-    table = stores.UpsertTable(spark, str(tmp_path), SCHEMA, ["key"])
+@pytest.mark.parametrize("open_parts", [1, 2])
+def test_upserts_and_deletions_survive_compaction(spark, tmp_path, open_parts):
+    session = spark.newSession()
+    session.conf.set(OPEN_PARTS.key, open_parts)
+    table = stores.UpsertTable(session, str(tmp_path), SCHEMA, ["key"])
     steps = [
         ([("a", 1), ("b", 1), ("c", 1)], "", [("a", 1), ("b", 1), ("c", 1)]),
         ([("a", None)], "ab", [("a", None), ("c", 1)]),

@@ -1,4 +1,4 @@
-"""Micro-batch cuts, restarts and replayed batches do not change what a streaming job returns."""
+"""Micro-batch cuts, restarts, replays and compaction do not change what a streaming job returns."""
 
 from pathlib import Path
 
@@ -61,16 +61,16 @@ def job_settings(spark, tables):
     }
 
 
-def check_recovery(spark, tables: str, folder: Path, name: str) -> None:
+def check_recovery(spark, compacting, tables: str, folder: Path, name: str) -> None:
     job_class, *arguments = job_settings(spark, tables)[name]
     source = "item_lines" if "item" in QUERIES[name].__module__ else "point_arrivals"
     rows = pq.read_table(table_path(tables, source))
-    first, second, third = slices(rows.sort_by(ORDERS[name]) if name in ORDERS else rows, 3)
+    first, second, third, fourth = slices(rows.sort_by(ORDERS[name]) if name in ORDERS else rows, 4)
     inbox, state = Inbox(folder / "inbox"), folder / "state"
 
-    def restart():
-        job = job_class(spark, str(state), *arguments)
-        job.run(open_feed(spark, inbox.path, SCHEMAS[source], files_per_batch=1))
+    def restart(session=spark):
+        job = job_class(session, str(state), *arguments)
+        job.run(open_feed(session, inbox.path, SCHEMAS[source], files_per_batch=1))
         return job
 
     inbox.deliver(first)
@@ -80,7 +80,8 @@ def check_recovery(spark, tables: str, folder: Path, name: str) -> None:
     restart()
     undo_last_commit(state, lose_last_write=True)
     inbox.deliver(third)
-    job = restart()
+    inbox.deliver(fourth)
+    job = restart(compacting)
 
     if isinstance(job, samplers.CountSketch):
         result = job.estimate(read_table(spark, tables, source).select("item").dropna().distinct())
@@ -90,5 +91,6 @@ def check_recovery(spark, tables: str, folder: Path, name: str) -> None:
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_three_batches_with_two_crashes(spark, folders, tmp_path, side_by_side, name):
-    side_by_side(lambda name: check_recovery(spark, folders["odd"], tmp_path / name, name))
+def test_four_batches_with_two_crashes(spark, compacting, folders, tmp_path, side_by_side, name):
+    tables = folders["odd"]
+    side_by_side(lambda name: check_recovery(spark, compacting, tables, tmp_path / name, name))
