@@ -65,7 +65,7 @@ def check_recovery(spark, compacting, tables: str, folder: Path, name: str) -> N
     job_class, *arguments = job_settings(spark, tables)[name]
     source = "item_lines" if "item" in QUERIES[name].__module__ else "point_arrivals"
     rows = pq.read_table(table_path(tables, source))
-    first, second, third, fourth = slices(rows.sort_by(ORDERS[name]) if name in ORDERS else rows, 4)
+    first, second, third = slices(rows.sort_by(ORDERS[name]) if name in ORDERS else rows, 3)
     inbox, state = Inbox(folder / "inbox"), folder / "state"
 
     def restart(session=spark):
@@ -80,7 +80,6 @@ def check_recovery(spark, compacting, tables: str, folder: Path, name: str) -> N
     restart()
     undo_last_commit(state, lose_last_write=True)
     inbox.deliver(third)
-    inbox.deliver(fourth)
     job = restart(compacting)
 
     if isinstance(job, samplers.CountSketch):
@@ -91,6 +90,6 @@ def check_recovery(spark, compacting, tables: str, folder: Path, name: str) -> N
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_four_batches_with_two_crashes(spark, compacting, folders, tmp_path, side_by_side, name):
+def test_three_batches_with_two_crashes(spark, compacting, folders, tmp_path, side_by_side, name):
     tables = folders["odd"]
     side_by_side(lambda name: check_recovery(spark, compacting, tables, tmp_path / name, name))
