@@ -15,6 +15,10 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._pattern = re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -51,3 +51,16 @@ def nearest_of(x: np.ndarray, y: np.ndarray, centers: pa.Table) -> tuple[np.ndar
         nearest[d2 < least] = number
         np.minimum(least, d2, out=least)
     return nearest, least
+
+
+def smallest_linked(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the smallest node that each is connected to.
+
+    Every pass hangs each edge's larger root under its smaller one, and then flattens the trees.
+    """
+    roots = np.arange(n_nodes)
+    while not np.array_equal(a := roots[first], b := roots[second]):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.arrays import blocks, with_columns
+from tallygrid.functions.arrays import blocks, smallest_linked, with_columns
 from tallygrid.plans.scratch import materialize
 from tallygrid.settings import TASK_ROWS
 
@@ -25,19 +25,6 @@ _CELL_OFFSET = 2**60 // 3
 _PIECES = "i long, j long, node long, piece long"
 
 
-def _smallest_linked(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For nodes numbered from 0, the smallest node that each is connected to.
-
-    Every pass hangs each edge's larger root under its smaller one, and then flattens the trees.
-    """
-    roots = np.arange(n_nodes)
-    while not np.array_equal(a := roots[first], b := roots[second]):
-        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(jumped := roots[roots], roots):
-            roots = jumped
-    return roots
-
-
 def _pieces(edges: DataFrame) -> DataFrame:
     """One row per node and block of edges: the smallest node it is linked to in that block."""
     block_rows = TASK_ROWS.get(edges.sparkSession)
@@ -46,7 +33,7 @@ def _pieces(edges: DataFrame) -> DataFrame:
         for block in blocks(batches, block_rows):
             ends = np.concatenate([block["node"].to_numpy(), block["other_node"].to_numpy()])
             nodes, first_end, numbers = np.unique(ends, return_index=True, return_inverse=True)
-            pieces = nodes[_smallest_linked(len(nodes), *np.split(numbers, 2))]
+            pieces = nodes[smallest_linked(len(nodes), *np.split(numbers, 2))]
             cells = block.select(["i", "j"]).take(first_end % block.num_rows)
             yield from with_columns(cells, node=nodes, piece=pieces).to_batches()
 
