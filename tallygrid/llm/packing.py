@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.arrays import as_binaries, spanned, text_blocks
 from tallygrid.llm.corpus import document_id, text_bytes
-from tallygrid.llm.settings import BLOCK_BYTES
+from tallygrid.llm.settings import BLOCK_BYTES, PACKING_TASK_BYTES
 from tallygrid.llm.tokenizing import Encoder, shared_vocabulary, tokenizer_tasks
 from tallygrid.parameters import check_count
 
@@ -109,7 +109,7 @@ def pack_documents(
     return (
         docs.select(document_id(), text_bytes().alias("text"))
         .withColumn("draw", F.xxhash64("doc_id", "text"))
-        .repartition(tokenizer_tasks(docs), "draw")
+        .repartition(tokenizer_tasks(docs, PACKING_TASK_BYTES), "draw")
         .sortWithinPartitions("draw", "doc_id")
         .mapInArrow(pack, _PIECES)
     )

@@ -5,8 +5,10 @@ from tallygrid.settings import Setting
 # Bytes of text that a Python worker turns into arrays at a time.
 BLOCK_BYTES = Setting("spark.tallygrid.llm.blockBytes", 4 * 2**20)
 
-# Bytes of text per tokenizing task. A longer task meets more words that it has already encoded.
-TOKENIZER_TASK_BYTES = Setting("spark.tallygrid.llm.tokenizerTaskBytes", 48 * 2**20)
+# Bytes of text that one task packs into sequences, and that one task turns into a token file.
+# A longer task meets more words that it has already encoded.
+PACKING_TASK_BYTES = Setting("spark.tallygrid.llm.packingTaskBytes", 48 * 2**20)
+TOKEN_FILE_BYTES = Setting("spark.tallygrid.llm.tokenFileBytes", 192 * 2**20)
 
 # Segments that share an anchor are divided further if together they hold more bytes than this.
 ANCHOR_BYTES = Setting("spark.tallygrid.llm.anchorBytes", 2**20)

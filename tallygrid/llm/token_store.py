@@ -27,7 +27,7 @@ from tallygrid.filesystem import Location
 from tallygrid.llm.arrays import as_binaries, offsets_of, text_blocks
 from tallygrid.llm.corpus import document_id, text_bytes
 from tallygrid.llm.direct_codes import DirectCode, encode
-from tallygrid.llm.settings import BLOCK_BYTES
+from tallygrid.llm.settings import BLOCK_BYTES, TOKEN_FILE_BYTES
 from tallygrid.llm.staging import stored
 from tallygrid.llm.task_files import (
     create_file,
@@ -116,7 +116,7 @@ class TokenStore:
             pages = stored(
                 docs.select(document_id(), text_bytes().alias("text"))
                 .withColumn("text_hash", F.xxhash64("text"))
-                .repartitionByRange(tokenizer_tasks(docs), *order)
+                .repartitionByRange(tokenizer_tasks(docs, TOKEN_FILE_BYTES), *order)
                 .sortWithinPartitions(*order)
                 .mapInArrow(write_file, "file_name string, offset long, n_tokens long")
                 .withColumn("page", F.monotonically_increasing_id())

@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 from tallygrid.filesystem import Location
 from tallygrid.llm.arrays import offsets_of, spanned, split_words
 from tallygrid.llm.corpus import total_bytes
-from tallygrid.llm.settings import BLOCK_BYTES, TOKENIZER_TASK_BYTES
+from tallygrid.llm.settings import BLOCK_BYTES
+from tallygrid.settings import Setting
 
 # A tokenizer that encodes this like its words one by one is taken to ignore white space.
 _PROBE = " It's  a\ttest,\r\n\n12 Über\x0b-\x0cof the New York kind. "
@@ -23,7 +24,7 @@ _PROBE = " It's  a\ttest,\r\n\n12 Über\x0b-\x0cof the New York kind. "
 _SEPARATOR = "\x01"
 _WORDS_PER_CALL = 256
 
-_MOST_REMEMBERED_WORDS = 2**20
+_MOST_REMEMBERED_WORDS = 2**21
 
 
 def shared_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:
@@ -31,11 +32,11 @@ def shared_vocabulary(spark: SparkSession, tokenizer_file: str) -> Broadcast:
     return spark.sparkContext.broadcast(Location(spark, tokenizer_file).read_text())
 
 
-def tokenizer_tasks(docs: DataFrame) -> int:
+def tokenizer_tasks(docs: DataFrame, task_bytes: Setting) -> int:
     """How many tasks to tokenize in: long ones, but one per core if there is enough text."""
     spark, n_bytes = docs.sparkSession, total_bytes(docs)
     to_fill_cores = min(spark.sparkContext.defaultParallelism, n_bytes // BLOCK_BYTES.get(spark))
-    return max(1, to_fill_cores, math.ceil(n_bytes / TOKENIZER_TASK_BYTES.get(spark)))
+    return max(1, to_fill_cores, math.ceil(n_bytes / task_bytes.get(spark)))
 
 
 def _flattened(lists: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:

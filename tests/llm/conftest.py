@@ -27,7 +27,8 @@ def tight(spark: SparkSession) -> SparkSession:
         settings.HOT_KEY_ROWS: 10,
         settings.WINDOW_ROWS: 5,
         text_settings.BLOCK_BYTES: 8_000,
-        text_settings.TOKENIZER_TASK_BYTES: 150_000,
+        text_settings.PACKING_TASK_BYTES: 150_000,
+        text_settings.TOKEN_FILE_BYTES: 150_000,
         text_settings.ANCHOR_BYTES: 1_500,
         text_settings.FAN_OUT_BITS: 2,
         text_settings.TILE_FINGERPRINTS: 16,
