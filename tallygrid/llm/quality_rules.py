@@ -28,6 +28,10 @@ from tallygrid.parameters import check_count, check_share
 # Every third example is kept out of growing a rule, to prune it with.
 _PRUNING_PERIOD = 3
 _MOST_CONDITIONS = 4
+_LEAST_GAIN = 1e-9
+
+# Rejecting a good document outweighs catching about this many bad ones.
+_CATCHES_PER_MISTAKE = 8
 
 
 @dataclass(frozen=True)
@@ -98,12 +102,15 @@ def _covered(rule: Sequence[Condition], examples: np.ndarray) -> np.ndarray:
     return np.all([own.holds(examples[:, FEATURES.index(own.feature)]) for own in rule], axis=0)
 
 
-def _best_condition(examples: np.ndarray, is_bad: np.ndarray) -> Condition | None:
-    """The condition with the highest information gain; on a tie, the one with the widest margin."""
-    best, best_merit = None, (1e-9, 0.0)
+def _conditions(examples: np.ndarray, is_bad: np.ndarray) -> list[Condition]:
+    """For each feature and direction, the threshold with the highest information gain, if any.
+
+    The best comes first, and of equally good ones that with the widest margin.
+    """
+    merits = {}
     for feature, values in zip(FEATURES, examples.T):
         levels, level_of = np.unique(values, return_inverse=True)
-        if len(levels) < 2:
+        if len(levels) < 2 or not is_bad.any():
             continue
         bad_below = np.cumsum(np.bincount(level_of, is_bad))[:-1]
         all_below = np.cumsum(np.bincount(level_of))[:-1]
@@ -111,23 +118,21 @@ def _best_condition(examples: np.ndarray, is_bad: np.ndarray) -> Condition | Non
         for is_above, (n_bad, n_all) in zip((False, True), sides):
             gains = n_bad * np.log2(np.maximum(n_bad, 1) / n_all / is_bad.mean())
             low, high = levels[gains.argmax() :][:2]
-            merit = (gains.max(), (high - low) / values.std())
-            if merit > best_merit:
-                best, best_merit = Condition(feature, is_above, float(low + high) / 2), merit
-    return best
-
-
-def _grow(examples: np.ndarray, is_bad: np.ndarray) -> Rule:
-    """Add conditions until the rule covers no good example, or nothing improves it."""
-    rule: list[Condition] = []
-    while is_bad.any() and len(rule) < _MOST_CONDITIONS:
-        condition = _best_condition(examples, is_bad)
-        if condition is None:
+            if gains.max() > _LEAST_GAIN:
+                condition = Condition(feature, is_above, float(low + high) / 2)
+                merits[condition] = gains.max(), (high - low) / values.std()
+    return sorted(merits, key=merits.get, reverse=True)
+
+
+def _grow(first: Condition, examples: np.ndarray, is_bad: np.ndarray) -> Rule:
+    """Add conditions to a first one until no good example is covered, or nothing helps."""
+    rule = (first,)
+    while len(rule) < _MOST_CONDITIONS:
+        covered = _covered(rule, examples)
+        if not (further := _conditions(examples[covered], is_bad[covered])):
             break
-        rule.append(condition)
-        covered = _covered([condition], examples)
-        examples, is_bad = examples[covered], is_bad[covered]
-    return tuple(rule)
+        rule += (further[0],)
+    return rule
 
 
 def _prune(rule: Rule, examples: np.ndarray, is_bad: np.ndarray) -> Rule:
@@ -136,22 +141,35 @@ def _prune(rule: Rule, examples: np.ndarray, is_bad: np.ndarray) -> Rule:
     A tie keeps them: they were added to spare good documents.
     """
     beginnings = [rule[:length] for length in range(len(rule), 0, -1)]
-    return min(beginnings, key=lambda own: np.count_nonzero(_covered(own, examples) != is_bad))
+    best = min(beginnings, key=lambda own: np.count_nonzero(_covered(own, examples) != is_bad))
+    # A later bound on the same side of a feature is the tighter one, and replaces the earlier.
+    return tuple({(own.feature, own.is_above): own for own in best}.values())
+
+
+def _merit(rule: Rule, examples: np.ndarray, is_bad: np.ndarray) -> float:
+    """The bad examples caught, discounted for mistakes. Every condition counts as one."""
+    covered = _covered(rule, examples)
+    n_caught = is_bad[covered].sum()
+    return n_caught * (n_caught / (covered.sum() + len(rule))) ** _CATCHES_PER_MISTAKE
 
 
 def cover(
     examples: np.ndarray, is_bad: np.ndarray, min_precision: float, min_support: int
 ) -> tuple[Rule, ...]:
-    """Learn one rule after another, each from the examples that the earlier ones leave."""
+    """Learn one rule after another, each from the examples that the earlier ones leave.
+
+    A candidate is grown and pruned from every promising first condition, and the best is added.
+    """
     rules = []
     while True:
         prunes = np.zeros(len(is_bad), bool)
         for label in (False, True):
             prunes[np.flatnonzero(is_bad == label)[_PRUNING_PERIOD - 1 :: _PRUNING_PERIOD]] = True
-        grown = _grow(examples[~prunes], is_bad[~prunes])
-        if not grown:
+        growing, pruning = ((examples[side], is_bad[side]) for side in (~prunes, prunes))
+        candidates = [_prune(_grow(first, *growing), *pruning) for first in _conditions(*growing)]
+        if not candidates:
             return tuple(rules)
-        rule = _prune(grown, examples[prunes], is_bad[prunes])
+        rule = max(candidates, key=lambda own: _merit(own, examples, is_bad))
         covered = _covered(rule, examples)
         if is_bad[covered].sum() < max(min_support, min_precision * covered.sum()):
             return tuple(rules)

@@ -1,7 +1,7 @@
 """Ready-made queries of ``(spark, sf_dir)`` that apply each text operator to its whole table.
 
-``sf_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet. Where an operator
-returns texts or token ids, the query reduces them to counts and digests that are easy to compare.
+``sf_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as Parquet. Where an
+operator returns texts or token ids, the query reduces them to counts and digests.
 The tokenizer is read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 

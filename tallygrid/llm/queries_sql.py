@@ -9,7 +9,8 @@ WITH item_words AS (
     FROM item_words WHERE len(words) > 0
 ), item_shingles AS (
     SELECT *, count(*) OVER (PARTITION BY item_id, words) AS size
-    FROM (SELECT DISTINCT item_id, words, words[start + 1:start + width] AS shingle FROM item_starts)
+    FROM (SELECT DISTINCT item_id, words, words[start + 1:start + width] AS shingle
+          FROM item_starts)
 ), doc_starts AS (
     SELECT doc_id, width, regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
     FROM documents, (SELECT DISTINCT width FROM item_starts)
