@@ -14,6 +14,7 @@ from tallygrid.queries import all_queries
 from tallygrid.sources.feeds import open_feed, open_text_feed
 from tallygrid.sources.stores import Output
 from tallygrid.sources.tables import SCHEMAS
+from tallygrid.streaming.job import OutOfOrderError
 
 _Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -152,7 +153,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName("tallygrid").getOrCreate()
     try:
         result = given.job(spark, given)
-    except (ParameterError, ZeroRadiusError, FileNotFoundError) as error:
+    except (ParameterError, ZeroRadiusError, OutOfOrderError, FileNotFoundError) as error:
         parser.error(str(error))
     order = [result.columns[0], "rank"] if "rank" in result.columns else result.columns[:1]
     result.orderBy(*order).show(given.show, truncate=False)

@@ -43,10 +43,10 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return stream.readAllBytes().decode()
 
-    def set_modified(self, epoch_millis: int) -> bool:
-        """Set the modification time, and tell whether that worked. Object stores ignore it."""
-        self._system.setTimes(self._path, epoch_millis, -1)
-        return self._system.getFileStatus(self._path).getModificationTime() == epoch_millis
+    def move_to(self, path: str) -> None:
+        """Rename within the file system. The new path must not exist yet, but its parent must."""
+        if not self._system.rename(self._path, self._new_path(path)):
+            raise OSError(f"could not move {self._path.toString()} to {path}")
 
     def remove(self) -> None:
         """Delete recursively. Only for folders that this process itself created."""

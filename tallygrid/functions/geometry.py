@@ -14,6 +14,9 @@ ROUNDING_SLACK = 1e-8
 
 SMALLEST_DISTANCE = 10 * ROUNDING_SLACK
 
+# The columns of a bounding box.
+BOX = ("min_x", "max_x", "min_y", "max_y")
+
 # A constant, or a column when each group of rows has its own value.
 Length = float | Column
 

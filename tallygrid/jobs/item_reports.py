@@ -1,28 +1,28 @@
-"""The two reports on item feeds. Each keeps its state under ``output`` and resumes from there.
+"""The reports on item feeds. Each keeps its state under ``output`` and resumes from there.
 
-A stream is any streaming DataFrame with an ``item`` column, such as the feeds of
+A feed is any streaming DataFrame with an ``item`` column, or a replay of stored rows; see
 :mod:`tallygrid.sources.feeds`. If it has ``seq``, repeated deliveries are dropped. With ``follow``
 a job waits for more input until it is complete; otherwise it reports on what has arrived.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.functions.draws import DEFAULT_SEED
 from tallygrid.parameters import FrequencyGoal, check_count
+from tallygrid.sources.feeds import Feed, open_text_feed, session_of
 from tallygrid.sources.stores import Output
 from tallygrid.streaming.distinct import DistinctStatistics
-from tallygrid.streaming.job import StreamJob
-from tallygrid.streaming.samplers import FrequentItemsComparison
+from tallygrid.streaming.samplers import FeedScorecard, FrequentItemsComparison
 
 
-def _run_and_publish(job: StreamJob, stream: DataFrame, output: str, follow: bool) -> DataFrame:
-    published = Output(job.spark, output)
-    published.write(report=job.run(stream, follow))
+def _publish(output: str, report: DataFrame, **details: DataFrame) -> DataFrame:
+    published = Output(report.sparkSession, output)
+    published.write(report=report, **details)
     return published.read("report")
 
 
 def run_frequent_items_report(
-    stream: DataFrame,
+    feed: Feed,
     output: str,
     n: int,
     phi: float,
@@ -34,20 +34,52 @@ def run_frequent_items_report(
     """Find the frequent items among the first ``n`` in three ways, and grade the two estimates.
 
     Publishes and returns ``report``: ``method, item, sign, rank, structure_size, n_reported``.
-    Thresholds refer to ``n`` even if the stream turns out shorter.
+    Also publishes ``methods``, which has a row for each method even if it reports nothing.
+    Thresholds refer to ``n`` even if the feed turns out shorter.
     """
     goal = FrequencyGoal(phi, epsilon, delta)
-    job = FrequentItemsComparison(stream.sparkSession, f"{output}/state", n, goal, seed)
-    return _run_and_publish(job, stream, output, follow)
+    job = FrequentItemsComparison(session_of(feed), f"{output}/state", n, goal, seed)
+    return _publish(output, job.run(feed, follow), methods=job.scorecard())
+
+
+def run_feed_scorecard(
+    feed: Feed,
+    output: str,
+    lengths: DataFrame,
+    phi: float,
+    epsilon: float,
+    delta: float,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Run the three methods on each port of a feed ``seq, port, item``, given ``port, n_items``.
+
+    Publishes and returns ``report``, with a row per port and method even if that reports nothing:
+    ``port, method, n_items, structure_size, n_reported, n_false, items``.
+    """
+    goal = FrequencyGoal(phi, epsilon, delta)
+    job = FeedScorecard(session_of(feed), f"{output}/state", lengths, goal, seed)
+    return _publish(output, job.run(feed))
 
 
 def run_distinct_items_report(
-    stream: DataFrame, output: str, threshold: int, follow: bool = False
+    feed: Feed, output: str, threshold: int, follow: bool = False
 ) -> DataFrame:
     """Consume whole batches until they hold ``threshold`` integers, and describe those.
 
     Publishes and returns ``report``: one row ``n_batches, n_items, n_distinct, largest_item``.
+    Also publishes ``batches``, with the time and size of each and the figures up to it.
     """
     check_count("threshold", threshold)
-    job = DistinctStatistics(stream.sparkSession, f"{output}/state", threshold)
-    return _run_and_publish(job, stream, output, follow)
+    job = DistinctStatistics(session_of(feed), f"{output}/state", threshold)
+    return _publish(output, job.run(feed, follow), batches=job.batches())
+
+
+def run_text_feed_report(
+    spark: SparkSession, folder: str, output: str, threshold: int, follow: bool = False
+) -> DataFrame:
+    """:func:`run_distinct_items_report` on text files, where those that share a time are a batch.
+
+    Returns ``batches``: ``batch_time, batch_size, n_rejected, n_items, n_distinct, largest_item``.
+    """
+    run_distinct_items_report(open_text_feed(spark, folder), output, threshold, follow)
+    return Output(spark, output).read("batches")

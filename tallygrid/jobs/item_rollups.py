@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tallygrid.functions.clock import DAY_MICROS, utc_day
 from tallygrid.functions.draws import DEFAULT_SEED, draw
 from tallygrid.operators.frequent import item_counts
-from tallygrid.operators.lines import unique_items
+from tallygrid.operators.lines import delivered_items, unique_items
 from tallygrid.operators.sampling import RESERVOIR_DRAWS, reservoir, reservoirs_per_group
 from tallygrid.operators.summaries import merge_heavy_items, summarize_heavy_items
 from tallygrid.parameters import check_count, check_error_bound
+from tallygrid.plans.bitmaps import key_bitmaps, without_keys
 from tallygrid.plans.scratch import materialize, scratch_scope
 from tallygrid.sources.stores import MergeTable, Output
 
@@ -21,39 +22,52 @@ _EPOCH = date(1970, 1, 1)
 class DailyItemCounts:
     """Item counts per UTC day of sending, built from one load per UTC day of receipt.
 
-    A late line corrects the day on which it was sent. Each day is merged once, so load it after
-    it has ended; the order of the loads does not matter.
+    A late line corrects the day on which it was sent. Beside its counts, each load commits rows
+    with the bitmaps of the ``seq`` that it counted. Loads may therefore repeat, overlap and come in
+    any order, and a day that was loaded before it ended is completed by loading it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._counts = MergeTable(
+        self._spark = spark
+        self._table = MergeTable(
             spark,
             folder,
-            "sent_day date, item string, freq long, last_load_day date",
-            {"freq": F.sum("freq"), "last_load_day": F.max("last_load_day")},
-            compact=False,
+            "sent_day date, item string, freq long, last_load_day date, word long, bits long",
+            {
+                "freq": F.sum("freq"),
+                "last_load_day": F.max("last_load_day"),
+                "bits": F.bit_or("bits"),
+            },
         )
 
     def merge_day(self, lines: DataFrame, day: date) -> None:
-        """Merge the lines received on ``day``, unless that day has been merged."""
+        """Merge the lines received on ``day`` that have not been counted yet."""
         number = (day - _EPOCH).days
-        if number in self._counts.numbers():
-            return
         start, end = (F.timestamp_micros(F.lit(n * DAY_MICROS)) for n in (number, number + 1))
-        load = lines.where((F.col("batch_time") >= start) & (F.col("batch_time") < end))
-        dated = load.withColumn("sent_day", utc_day(F.coalesce("sent_at", "batch_time")))
-        counts = item_counts(unique_items(dated, "sent_day"), ["sent_day"])
-        self._counts.write(counts.withColumn("last_load_day", utc_day(start)), number)
+        self.merge_all(lines.where((F.col("batch_time") >= start) & (F.col("batch_time") < end)))
 
     def merge_all(self, lines: DataFrame) -> None:
-        """Merge every day of receipt in ``lines`` that is still missing."""
-        days = lines.select(utc_day("batch_time")).distinct().collect()
-        for (day,) in sorted(days):
-            self.merge_day(lines, day)
+        """Merge all lines that have not been counted yet: scan them once, and commit day by day."""
+        days = {
+            "sent_day": utc_day(F.coalesce("sent_at", "batch_time")),
+            "last_load_day": utc_day("batch_time"),
+        }
+        with scratch_scope(self._spark):
+            items = materialize(unique_items(lines.withColumns(days), *days))
+            if self._table.numbers():
+                known = self._table.read_unmerged().select("word", "bits")
+                items = without_keys(items, "seq", materialize(key_bitmaps(items, "seq")), known)
+            loads = item_counts(items, list(days)).unionByName(
+                key_bitmaps(items, "seq", ["last_load_day"]), allowMissingColumns=True
+            )
+            loads = materialize(loads.sortWithinPartitions("last_load_day"))
+            for (day,) in sorted(loads.select("last_load_day").distinct().collect()):
+                load = loads.where(F.col("last_load_day") == day)
+                self._table.write(load, self._table.next_number())
 
     def read(self) -> DataFrame:
         """``sent_day, item, freq``, and ``last_load_day``, the latest load that added to it."""
-        return self._counts.read()
+        return self._table.read().where("word IS NULL").drop("word", "bits")
 
 
 def run_merged_frequent_items(
@@ -63,9 +77,9 @@ def run_merged_frequent_items(
     check_error_bound(phi, epsilon)
     published = Output(lines.sparkSession, output)
     with scratch_scope(lines.sparkSession):
-        counts = materialize(item_counts(unique_items(lines, "port"), ["port"]))
-        published.write(summaries=summarize_heavy_items(counts, ["port"], epsilon))
-    return merge_heavy_items(published.read("summaries"), ["port"], phi)
+        items = unique_items(lines, "port")
+        published.write(summaries=summarize_heavy_items(items, ["port"], epsilon))
+    return merge_heavy_items(published.read("summaries"), phi)
 
 
 def run_merged_reservoir(
@@ -78,7 +92,7 @@ def run_merged_reservoir(
     check_count("m", m)
     published = Output(lines.sparkSession, output)
     with scratch_scope(lines.sparkSession):
-        items = materialize(unique_items(lines, "port"))
+        items = delivered_items(lines, "port")
         drawn = items.withColumn("draw", draw("seq", RESERVOIR_DRAWS, seed))
         published.write(reservoirs=reservoirs_per_group(drawn, m, ["port"]))
     return reservoir(published.read("reservoirs"), m).select("seq", "port", "item")

@@ -14,7 +14,7 @@ from tallygrid.operators.edits import (
 from tallygrid.parameters import check_outlier_rule
 from tallygrid.plans.joins import Lookup
 from tallygrid.plans.scratch import materialize
-from tallygrid.sources.stores import AppendTable, SnapshotTable, UpsertTable
+from tallygrid.sources.stores import AppendTable, LogTable, SnapshotTable, UpsertTable
 from tallygrid.sources.tables import SCHEMAS
 
 
@@ -29,7 +29,7 @@ class PointStore:
         self.spark = spark
         self.folder = folder
         self.base = SnapshotTable(spark, f"{folder}/points", SCHEMAS["points"])
-        self.edits = AppendTable(spark, f"{folder}/edits", SCHEMAS["point_edits"])
+        self.edits = LogTable(spark, f"{folder}/edits", SCHEMAS["point_edits"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", SCHEMAS["point_edits"])
 
     def initialize(self, rows: DataFrame) -> None:

@@ -87,8 +87,8 @@ def export_clean_points(
     """Publish each data set without its outliers as text files, replacing any earlier export.
 
     ``points`` gets one folder of ``x,y`` files per ``set_id``, and ``left_out`` the other rows with
-    their ``reason``. Returns per set how its rows divide up; ``n_written`` and the extent come
-    from reading the files back.
+    their ``reason``. Every job that reads point files takes ``output`` for the latest export's.
+    Returns per set how its rows divide up, with ``n_written`` and the extent as read back.
     """
     spark = rows.sparkSession
     published = Output(spark, output)
@@ -104,7 +104,7 @@ def export_clean_points(
         judged.where("reason IS NOT NULL").write.parquet(f"{folder}/left_out")
 
     set_folder = F.regexp_extract("file_name", "set_id=([^/]*)/[^/]*$", 1)
-    written = parse_point_lines(scan_text_lines(spark, published.path("points"))).select(
+    written = parse_point_lines(scan_text_lines(spark, output)).select(
         set_folder.try_cast("long").alias("set_id"), "x", "y"
     )
     left_out = published.read("left_out").select("set_id", "reason")

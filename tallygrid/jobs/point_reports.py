@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygrid.functions.geometry import SMALLEST_DISTANCE
 from tallygrid.operators import grid
 from tallygrid.operators.centers import Centers
 from tallygrid.operators.kcenter import coreset_centers, covering_radius
@@ -67,7 +66,7 @@ def run_outlier_report(
     Publishes ``report`` and ``rejected`` under ``output`` and returns the report. ``partitions``
     sets how many tasks the points are spread over, and never changes the result.
     """
-    check_outlier_rule(distance, max_neighbors)
+    check_outlier_rule(distance, max_neighbors, smallest=0)
     check_count("k", k, minimum=0)
     if partitions is not None:
         check_count("partitions", partitions)
@@ -85,9 +84,9 @@ def run_outlier_report(
 def outliers_at_radius(points: DataFrame, centers: Centers, max_neighbors: int) -> DataFrame:
     """One row ``n_points, radius, n_sure, n_uncertain``. Without points, the radius is null."""
     radius = covering_radius(points, centers).first().radius
-    if radius is not None and radius < SMALLEST_DISTANCE:
-        raise ZeroRadiusError(f"the clustering radius is {radius}; choose fewer centers")
-    return grid.grid_summary(points, radius or SMALLEST_DISTANCE, max_neighbors).select(
+    if radius == 0:
+        raise ZeroRadiusError("the clustering radius is zero; choose fewer centers")
+    return grid.grid_summary(points, radius or 1.0, max_neighbors).select(
         "n_points", F.lit(radius).cast("double").alias("radius"), "n_sure", "n_uncertain"
     )
 

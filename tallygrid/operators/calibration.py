@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.draws import draw
-from tallygrid.functions.geometry import extent, is_usable, padded
+from tallygrid.functions.geometry import extent, is_usable, padded, with_clique_cells
 from tallygrid.operators import grid
-from tallygrid.operators.outliers import count_neighbors, exact_outliers, possible_outliers
-from tallygrid.operators.proximity import LOCATION, Vicinity, positions
+from tallygrid.operators.outliers import count_neighbors, exact_outliers
+from tallygrid.operators.proximity import LOCATION, Vicinity, locations, positions
 from tallygrid.parameters import check_count, check_outlier_rule
-from tallygrid.plans.joins import Lookup, salted_join
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.joins import SmallLookup, salted_join
+from tallygrid.plans.scratch import materialize, self_contained
 from tallygrid.sources.tables import literal_table
 
 OUTLIER_COUNTS = ("n_points", "n_outliers", "n_sure", "n_uncertain")
@@ -37,10 +37,10 @@ def profile_point_sets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_passes(copies: DataFrame, settings: DataFrame, largest_m: int) -> DataFrame:
+def _count_passes(copies: DataFrame, settings: DataFrame) -> DataFrame:
     """Add :data:`OUTLIER_COUNTS` to the ``settings``, rows with ``pass_id`` and ``param_m``.
 
-    ``copies`` has the points of every pass, with its distance ``param_d`` and largest threshold
+    ``copies`` has the locations of every pass, with its distance ``param_d`` and largest threshold
     ``limit``. Each pass yields histograms of its counts, from which all its thresholds are read.
     """
     group, distance, limit = ["pass_id"], F.col("param_d"), F.col("limit")
@@ -48,14 +48,17 @@ def _count_passes(copies: DataFrame, settings: DataFrame, largest_m: int) -> Dat
     def capped(name: str) -> Column:
         return F.when(F.col(name) <= limit, F.col(name)).alias(name)
 
-    candidates = possible_outliers(copies, distance, largest_m, group, limit)
+    cell, celled = [*group, *grid.CELL], with_clique_cells(copies, distance)
+    sparse = celled.groupBy(*cell, "limit").agg(F.sum("weight").alias("n")).where("n <= limit")
+    candidates = salted_join(celled, sparse.select(*cell), cell, "semi").select(*copies.columns)
     exact = (
         count_neighbors(candidates, copies, distance, group)
         .groupBy(*group, capped("n_neighbors"))
-        .agg(F.count("*").alias("n_candidates"))
+        .agg(F.sum("weight").alias("n_candidates"))
     )
+    cells = grid.with_cells(copies, distance).groupBy(*cell, "limit")
     blocks = (
-        grid.block_counts(grid.cell_counts(copies, distance, [*group, "limit"]), group)
+        grid.block_counts(cells.agg(F.sum("weight").alias("size")), group)
         .groupBy(*group, capped("n3"), capped("n7"))
         .agg(F.sum("size").alias("size"))
     )
@@ -83,9 +86,10 @@ def outlier_counts(points: DataFrame, settings: DataFrame, by: Sequence[str]) ->
     """Points, exact outliers, sure and uncertain points for each ``(*by, param_d, param_m)``.
 
     A setting sees the points that match it in ``by``. All settings run in one plan, and those
-    that differ only in ``param_m`` share their work.
+    that differ only in ``param_m`` share their work. Coincident points are folded first, so a
+    pile costs one row however large ``param_m`` is.
     """
-    passes = Lookup(
+    passes = SmallLookup(
         settings.groupBy(*by, "param_d")
         .agg(F.max("param_m").alias("limit"))
         .withColumn("pass_id", F.monotonically_increasing_id()),
@@ -93,9 +97,8 @@ def outlier_counts(points: DataFrame, settings: DataFrame, by: Sequence[str]) ->
     )
     distinct = settings.select(*by, "param_d", "param_m").distinct()
     return _count_passes(
-        passes.join(positions(points, by)).drop(*by),
+        passes.join(materialize(locations(points, by))).drop(*by),
         distinct.join(passes.table.drop("limit"), [*by, "param_d"]),
-        largest_m=passes.table.agg(F.max("limit")).first()[0] or 0,
     )
 
 
@@ -109,17 +112,18 @@ def parameter_grid(
     return literal_table(spark, "param_d double, param_m int", rules)
 
 
+@self_contained
 def sweep_outlier_parameters(
     points: DataFrame, distances: Sequence[float], thresholds: Sequence[int]
 ) -> DataFrame:
     """``n_outliers, n_sure, n_uncertain`` of the points for every ``param_d`` and ``param_m``."""
     settings = parameter_grid(points.sparkSession, distances, thresholds)
     passes = F.lit(sorted(set(map(float, distances))))
-    copies = positions(points).select(
+    copies = materialize(locations(points)).select(
         "*", F.posexplode(passes).alias("pass_id", "param_d"), F.lit(max(thresholds)).alias("limit")
     )
     numbered = settings.withColumn("pass_id", F.array_position(passes, F.col("param_d")) - 1)
-    return _count_passes(copies, numbered, max(thresholds)).drop("n_points")
+    return _count_passes(copies, numbered).drop("n_points")
 
 
 def grid_accuracy(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
@@ -139,6 +143,7 @@ def grid_accuracy(points: DataFrame, distance: float, max_neighbors: int) -> Dat
     return classes.join(totals, "cell_class", "left").fillna(0)
 
 
+@self_contained
 def estimate_outlier_count(
     points: DataFrame, distance: float, max_neighbors: int, sample_size: int = 20_000
 ) -> DataFrame:

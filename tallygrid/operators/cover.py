@@ -16,7 +16,7 @@ from tallygrid.parameters import check_distance
 from tallygrid.plans.grouping import bundled
 from tallygrid.plans.joins import salted_join
 from tallygrid.plans.ordering import top_rows
-from tallygrid.plans.scratch import materialize, materialize_counted
+from tallygrid.plans.scratch import materialize, materialize_counted, self_contained
 
 # Together these keep a tile under a million rows. They are not tunable, because they influence
 # which centers are chosen.
@@ -51,6 +51,7 @@ def _pick_greedily(nominees: pa.Table, radius: float) -> pa.Table:
     return nominees.select(["point_id", "x", "y"]).take(picks)
 
 
+@self_contained
 def cover_centers(places: DataFrame, radius: float) -> DataFrame:
     """Centers among stored distinct locations, more than ``radius`` apart and covering them all.
 

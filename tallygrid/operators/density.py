@@ -5,20 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.geometry import with_clique_cells, with_home_bin
+from tallygrid.functions.geometry import padded, with_clique_cells, with_home_bin
 from tallygrid.operators.grid import CELL
 from tallygrid.operators.point_tree import PointTree
 from tallygrid.operators.proximity import (
     BIN,
     LOCATION,
+    Vicinity,
     bin_width,
     locations,
     pairs_within,
     positions,
 )
 from tallygrid.parameters import check_distance
-from tallygrid.plans.joins import Lookup, salted_join
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.joins import SmallLookup, salted_join
+from tallygrid.plans.scratch import materialize, self_contained
 from tallygrid.settings import BIN_LOCATIONS
 
 # Every leaf on the rim of a circle is opened, so small leaves keep that rim thin.
@@ -29,7 +30,8 @@ class NeighborIndex:
     """Totals of ``weight`` within a fixed distance, over a stored table of locations.
 
     Ordinary bins are joined location by location. That would be quadratic in a crowded bin, so
-    the locations of crowded bins go into a tree that counts whole patches at once.
+    the locations of crowded bins go into a tree that counts whole patches at once. Only the probes
+    near those locations enter it.
     """
 
     def __init__(
@@ -39,13 +41,14 @@ class NeighborIndex:
         self._distance = distance
         self._combine = combine
         self._ordinary = weighted
-        self._tree = None
         binned = with_home_bin(weighted, bin_width(distance))
         is_crowded = F.col("count") > BIN_LOCATIONS.get(weighted.sparkSession)
-        crowded = Lookup(binned.groupBy(*BIN).count().where(is_crowded), BIN)
-        if crowded.n_rows:
+        crowded = SmallLookup(binned.groupBy(*BIN).count().where(is_crowded), BIN)
+        self.has_crowds = crowded.n_rows > 0
+        if self.has_crowds:
             self._ordinary = crowded.join(binned, "anti").drop(*BIN)
             self._tree = PointTree(crowded.join(binned, "semi").drop(*BIN), combine, _LEAF_SIZE)
+            self._near_crowds = Vicinity(self._tree.targets, padded(distance))
 
     def totals(self, probes: DataFrame, name: str) -> DataFrame:
         """Add the total as ``name`` to distinct probes. Probes with nothing in range get no row."""
@@ -56,18 +59,20 @@ class NeighborIndex:
             .agg(self._combine("other_weight").alias(name))
             .drop("bin")
         )
-        if self._tree is None:
+        if not self.has_crowds:
             return totals
-        parts = totals.union(self._tree.totals_within(probes, self._distance))
-        return parts.groupBy(*probes.columns).agg(self._combine(name).alias(name))
+        totals, near = materialize(totals), self._near_crowds
+        from_tree = self._tree.totals_within(near.filter(probes), self._distance)
+        combined = near.filter(totals).union(from_tree).groupBy(*probes.columns)
+        return near.exclude(totals).union(combined.agg(self._combine(name)))
 
     def pairs(self, probes: DataFrame) -> DataFrame:
         """Each probe with the ``other_point_id``, ``other_weight`` and ``d2`` of all in range."""
         pairs = pairs_within(probes, self._ordinary, self._distance, sparse="targets")
         pairs = pairs.select(*probes.columns, "other_point_id", "other_weight", "d2")
-        if self._tree is None:
+        if not self.has_crowds:
             return pairs
-        return pairs.union(self._tree.within(probes, self._distance))
+        return pairs.union(self._tree.within(self._near_crowds.filter(probes), self._distance))
 
 
 def neighbor_counts(points: DataFrame, distance: float) -> DataFrame:
@@ -122,6 +127,7 @@ def neighbor_pairs(points: DataFrame, distance: float) -> DataFrame:
     )
 
 
+@self_contained
 def local_density_outliers(points: DataFrame, distance: float, contrast: int = 2) -> DataFrame:
     """Points whose neighbors average over ``contrast`` times as many neighbors as they have.
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tallygrid.functions.clock import hour_number, hour_start
 from tallygrid.functions.parsing import numeric_order
 from tallygrid.parameters import check_count, check_share
-from tallygrid.plans.joins import Lookup
-from tallygrid.plans.ordering import running_total, up_to_current
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.joins import SmallLookup
+from tallygrid.plans.ordering import running_total, successions, up_to_current
+from tallygrid.plans.scratch import materialize, materialize_measured, self_contained
 
 # Counts are matched with the batch at which the threshold passes them in bands of this width.
 _THRESHOLD_BAND = 64
@@ -51,10 +51,11 @@ def _totals(counts: DataFrame, by: Sequence[str], name: str = "freq") -> DataFra
 
 def frequent_per_group(counts: DataFrame, by: Sequence[str], phi: float) -> DataFrame:
     """The stored ``counts`` that are frequent within their group, with its total ``n_items``."""
-    with_totals = Lookup(_totals(counts, by), by).join(counts)
+    with_totals = SmallLookup(_totals(counts, by), by).join(counts)
     return with_totals.where(is_frequent(F.col("freq"), phi, F.col("n_items")))
 
 
+@self_contained
 def frequent_items_by(items: DataFrame, by: Sequence[str], phi: float) -> DataFrame:
     """``*by, item, freq, n_items, rank`` of each group's frequent items, in numeric order."""
     check_share("phi", phi)
@@ -75,7 +76,7 @@ def frequent_per_window(hourly: DataFrame, by: Sequence[str], phi: float, hours:
 
     just_below_phi = phi * (1 - 1e-9)
     candidates = frequent_per_group(hourly, group, just_below_phi).select(*by, "item").distinct()
-    counts = in_windows(Lookup(candidates, candidates.columns).join(hourly))
+    counts = in_windows(SmallLookup(candidates, candidates.columns).join(hourly))
     return (
         counts.groupBy(*group, "item")
         .agg(F.sum("freq").alias("freq"))
@@ -84,6 +85,7 @@ def frequent_per_window(hourly: DataFrame, by: Sequence[str], phi: float, hours:
     )
 
 
+@self_contained
 def trending_items(items: DataFrame, min_percent: int, growth: int) -> DataFrame:
     """Items with ``min_percent`` of an hour and at least ``growth`` times their count an hour ago.
 
@@ -93,8 +95,8 @@ def trending_items(items: DataFrame, min_percent: int, growth: int) -> DataFrame
     counts = materialize(item_counts(items, [hour_number("batch_time").alias("hour")]))
     totals = _totals(counts, ["hour"])
     comparable = totals.join(totals.selectExpr("hour + 1 AS hour"), "hour", "semi")
-    common = Lookup(
-        Lookup(comparable, ["hour"])
+    common = SmallLookup(
+        SmallLookup(comparable, ["hour"])
         .join(counts)
         .where(F.col("freq") * 100 >= F.col("n_items") * min_percent),
         ["hour", "item"],
@@ -109,6 +111,32 @@ def trending_items(items: DataFrame, min_percent: int, growth: int) -> DataFrame
     )
 
 
+@self_contained
+def frequent_transitions(items: DataFrame, by: Sequence[str], phi: float) -> DataFrame:
+    """The pairs ``item, next_item`` with the share ``phi`` of all steps in order of ``seq``.
+
+    Steps never cross groups, and rows with the same ``seq`` count once. ``confidence`` is the
+    pair's share of all steps from ``item``, and ``lift`` tells how many times larger that is than
+    the share of all steps that lead to ``next_item``.
+    """
+    check_share("phi", phi)
+    pairs = item_counts(successions(items, "seq", "item", by), ["next_item"])
+    pairs, (n,) = materialize_measured(pairs, F.coalesce(F.sum("freq"), F.lit(0)))
+    frequent = SmallLookup(pairs.where(is_frequent(F.col("freq"), phi, n)), ()).table
+
+    def totals(end: str) -> DataFrame:
+        wanted = SmallLookup(frequent.select(end), [end]).join(pairs, "semi")
+        return wanted.groupBy(end).agg(F.sum("freq").alias(f"{end}_total"))
+
+    confidence = F.col("freq") / F.col("item_total")
+    lift = confidence / (F.col("next_item_total") / max(n, 1))
+    return (
+        frequent.join(totals("item"), "item")
+        .join(totals("next_item"), "next_item")
+        .select("item", "next_item", "freq", confidence.alias("confidence"), lift.alias("lift"))
+    )
+
+
 def frequency_spectrum(items: DataFrame) -> DataFrame:
     """Per count ``freq``: the items with exactly and at least that count, and the latter's share.
 
@@ -142,7 +170,7 @@ def frequent_set_changes(
     lengths = running_total(sizes, "batch_time", F.col("size"), "length").selectExpr(
         "batch_time", f"length + {n_earlier} AS n_items", f"length - size + {n_earlier} AS n_before"
     )
-    batches = Lookup(lengths, ["batch_time"])
+    batches = SmallLookup(lengths, ["batch_time"])
     steps = batches.join(counts)
     if opening is not None:
         steps = steps.unionByName(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.geometry import (
+    COORDINATE_LIMIT,
     Length,
     bin_key,
     cell_index,
@@ -35,17 +36,31 @@ OUTER_STEPS = 3
 
 _TILE_CELLS = 12
 
+# Up to here, doubles hold every whole number.
+_LARGEST_INDEX = 2**53
+
 
 def with_cells(points: DataFrame, distance: Length) -> DataFrame:
-    """The usable points, each with its cell ``(i, j)``."""
-    check_distance(distance)
+    """The usable points, each with its cell ``(i, j)``.
+
+    Any positive distance will do. Only a point whose cell has no exact index fails the job.
+    """
+    check_distance(distance, smallest=0)
     side = grid_side(distance)
     # The default never applies. It tells Spark that a cell is never null, so joins on it add no
     # filter that would compute it twice or keep two branches of a plan from sharing their input.
-    i, j = (F.coalesce(cell_index(F.col(axis), side), F.lit(0)) for axis in "xy")
+    i, j = (F.coalesce(cell_index(_indexable(axis, side), side), F.lit(0)) for axis in "xy")
     return points.where(is_usable()).withColumns({"i": i, "j": j})
 
 
+def _indexable(axis: str, side: Length) -> Column:
+    if isinstance(side, Column) or side * _LARGEST_INDEX > COORDINATE_LIMIT:
+        return F.col(axis)
+    complaint = F.format_string(f"grid cells of side {side} are too small for {axis} = %s", axis)
+    is_beyond = F.abs(axis) >= side * _LARGEST_INDEX
+    return F.when(is_beyond, F.raise_error(complaint)).otherwise(F.col(axis))
+
+
 def cell_counts(points: DataFrame, distance: Length, by: Sequence[str] = ()) -> DataFrame:
     """``i, j, size`` of every non-empty cell."""
     return with_cells(points, distance).groupBy(*by, *CELL).agg(F.count("*").alias("size"))

@@ -19,7 +19,7 @@ from tallygrid.operators.proximity import LOCATION, locations, positions
 from tallygrid.parameters import ParameterError, check_count
 from tallygrid.plans.joins import salted_join
 from tallygrid.plans.ordering import keys_reaching, top_rows
-from tallygrid.plans.scratch import materialize, materialize_measured
+from tallygrid.plans.scratch import materialize, materialize_measured, self_contained
 from tallygrid.sources.tables import literal_table
 
 # The first search for the k most isolated points examines about this many times k candidates.
@@ -34,6 +34,7 @@ def _with_squared_reach(probes: DataFrame, tree: PointTree, max_neighbors: int)
     return tree.nearest(probes, max_neighbors + 1).where(F.col("covered") > max_neighbors)
 
 
+@self_contained
 def knn_outliers(points: DataFrame, max_neighbors: int, k: int) -> DataFrame:
     """The ``k`` points with the largest ``reach``, ranked; ties go by ``point_id``.
 
@@ -80,6 +81,7 @@ def _loneliest_locations(tree: PointTree, max_neighbors: int, n_points: int) ->
     return tree.targets
 
 
+@self_contained
 def distances_for_outlier_rates(
     points: DataFrame, max_neighbors: int, percents: Sequence[int]
 ) -> DataFrame:
@@ -103,6 +105,7 @@ def distances_for_outlier_rates(
     return literal_table(points.sparkSession, "target_percent int, param_d double", rates)
 
 
+@self_contained
 def nearest_inliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """For each outlier, the closest point that is not one: ``point_id, inlier_id, distance``.
 
@@ -116,3 +119,32 @@ def nearest_inliers(points: DataFrame, distance: float, max_neighbors: int) -> D
     return inliers.nearest(outliers, 1).selectExpr(
         "point_id", "other_point_id AS inlier_id", "sqrt(d2) AS distance"
     )
+
+
+@self_contained
+def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
+    """``point_id, rank, neighbor_id, distance`` for each point's ``k`` nearest other points.
+
+    Ties go to the smallest id. Coincident points are neighbors at distance 0 and share one search,
+    to which a location of any size contributes only its first ``k + 1`` ids.
+    """
+    check_count("k", k)
+    points = positions(points)
+    firsts = materialize(top_rows(points, ["point_id"], k + 1, LOCATION))
+    tree = PointTree(positions(firsts.where("rank = 1")).withColumn("weight", F.lit(1)))
+    first_id = F.min("point_id").alias("other_point_id")
+    members = firsts.groupBy(*LOCATION).agg(first_id, F.collect_list("point_id").alias("ids"))
+    found = materialize(tree.nearest(tree.targets.select(*LOCATION), k + 1).drop("covered"))
+    closest = (
+        salted_join(found, members.drop(*LOCATION), ["other_point_id"])
+        .select(*LOCATION, "d2", F.explode("ids").alias("neighbor_id"))
+        .groupBy(*LOCATION)
+        .agg(F.sort_array(F.collect_list(F.struct("d2", "neighbor_id"))).alias("closest"))
+        .withColumn("closest", F.slice("closest", 1, k + 1))
+    )
+    others = F.filter("closest", lambda other: other["neighbor_id"] != F.col("point_id"))
+    return (
+        salted_join(points, closest, LOCATION)
+        .select("point_id", F.posexplode(F.slice(others, 1, k)))
+        .selectExpr("point_id", "pos + 1 AS rank", "col.neighbor_id", "sqrt(col.d2) AS distance")
+    )

@@ -22,7 +22,7 @@ from tallygrid.operators.traversal import (
     farthest_first_per_group,
 )
 from tallygrid.parameters import check_count
-from tallygrid.plans.joins import Lookup
+from tallygrid.plans.joins import SmallLookup
 from tallygrid.plans.scratch import materialize, materialize_counted
 
 
@@ -138,7 +138,7 @@ def radii_per_setting(points: DataFrame, settings: DataFrame, by: Sequence[str])
     A setting sees the points that match it in ``by``; one without points gets no row.
     """
     group = [*by, "param_k", "param_l"]
-    copies = Lookup(settings.select(*group).distinct(), by).join(positions(points, by))
+    copies = SmallLookup(settings.select(*group).distinct(), by).join(positions(points, by))
     coresets = farthest_first_per_group(with_buckets(copies, F.col("param_l")), [*group, "bucket"])
     centers, sizes = _final_centers(coresets, group)
     return (

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators import grid
 from tallygrid.operators.calibration import parameter_grid
-from tallygrid.operators.density import NeighborIndex
 from tallygrid.operators.point_tree import PointTree
 from tallygrid.operators.proximity import LOCATION, locations, positions
 from tallygrid.plans.joins import salted_join
@@ -24,10 +23,18 @@ from tallygrid.sources.tables import literal_table
 # One point in this many is held out from training.
 HOLD_OUT_ONE_IN = 5
 
-FEATURES = ("log_neighbors", "own_share", "log_pile", "log_surroundings")
+_FORMULAS = {
+    "log_cell": "ln(size)",
+    "log_inner": "ln(n3)",
+    "log_neighbors": "ln(n5)",
+    "own_share": "1 / n5",
+    "log_outer": "ln(n7)",
+    "log_surroundings": "ln(n_around)",
+}
+FEATURES = tuple(_FORMULAS)
 
-# The wider surroundings are counted on a grid made for this multiple of the distance.
-_SURROUNDINGS_SCALE = 4
+# The wider surroundings are counted on cells that are two to this power times as wide.
+_SURROUNDINGS_BITS = 2
 
 # Later digits would vary with the order in which training happened to add up its sums.
 _SCORE_DIGITS = 6
@@ -91,22 +98,25 @@ def _f1(held_out: bool) -> Column:
 
 
 def density_features(points: DataFrame, distance: float) -> DataFrame:
-    """``point_id`` and :data:`FEATURES`: how crowded it is on, near and around each point."""
-    points = positions(points)
-    weighted = materialize(locations(points))
-    probes = grid.with_cells(
-        weighted.selectExpr(*LOCATION, "weight AS pile"), _SURROUNDINGS_SCALE * distance
+    """``point_id`` and :data:`FEATURES`: how crowded it is on, near and around each point.
+
+    All of them are counts of grid blocks, so a crowded spot costs no more than any other. The 5x5
+    block has almost exactly the area of a disk with the radius ``distance``.
+    """
+    celled = grid.with_cells(positions(points), distance)
+    cells = materialize(celled.groupBy(*grid.CELL).agg(F.count("*").alias("size")))
+    near = (
+        grid.cell_pairs(cells, cells, grid.OUTER_STEPS)
+        .groupBy("tile", *cells.columns)
+        .agg(*(grid.block_sum("size", steps).alias(f"n{2 * steps + 1}") for steps in (1, 2, 3)))
     )
-    blocks = grid.block_counts(probes.groupBy(*grid.CELL).agg(F.sum("pile").alias("size")))
-    counted = materialize(NeighborIndex(weighted, distance).totals(probes, "n_neighbors"))
-    features = salted_join(counted, blocks, grid.CELL).selectExpr(
-        *LOCATION,
-        "ln(n_neighbors) AS log_neighbors",
-        "1 / n_neighbors AS own_share",
-        "ln(pile) AS log_pile",
-        "ln(n7) AS log_surroundings",
+    coarse = {f"wide_{name}": F.shiftright(name, _SURROUNDINGS_BITS) for name in grid.CELL}
+    wide_cells = cells.groupBy(*coarse.values()).sum("size").toDF(*cells.columns)
+    around = grid.block_counts(wide_cells).select(*grid.CELL, "n7").toDF(*coarse, "n_around")
+    features = near.withColumns(coarse).join(around, list(coarse))
+    return salted_join(celled, features, grid.CELL).selectExpr(
+        "point_id", *(f"{formula} AS {name}" for name, formula in _FORMULAS.items())
     )
-    return salted_join(points, features, LOCATION).select("point_id", *FEATURES)
 
 
 def _with_vectors(features: DataFrame) -> DataFrame:

@@ -29,9 +29,14 @@ def integer_lines(lines: DataFrame) -> DataFrame:
     return valued.where(F.col("item_value").isNotNull())
 
 
+def delivered_items(lines: DataFrame, *columns: str) -> DataFrame:
+    """``seq, item, *columns`` of every delivery of a line that has an item."""
+    return lines.where(F.col("item").isNotNull()).select("seq", "item", *columns)
+
+
 def unique_items(lines: DataFrame, *columns: str) -> DataFrame:
     """``seq, item, *columns`` once per line that has an item."""
-    return lines.where(F.col("item").isNotNull()).select("seq", "item", *columns).distinct()
+    return delivered_items(lines, *columns).distinct()
 
 
 def unique_integers(lines: DataFrame, *columns: str) -> DataFrame:

@@ -7,33 +7,37 @@ included. It is an outlier if it has at most ``max_neighbors``. Input rows have
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.geometry import Length, with_clique_cells
-from tallygrid.operators.proximity import pairs_within, positions
+from tallygrid.functions.geometry import SMALLEST_DISTANCE, Length, with_clique_cells
+from tallygrid.operators.proximity import LOCATION, locations, pairs_within, positions
 from tallygrid.parameters import check_count, check_outlier_rule
+from tallygrid.plans.joins import salted_join
 from tallygrid.plans.ordering import top_rows
+from tallygrid.plans.scratch import materialize
+
+# With more neighbors allowed than this, piles among the candidates are worth folding.
+_SMALL_PILE = 64
 
 
 def possible_outliers(
-    points: DataFrame,
-    distance: Length,
-    max_neighbors: int,
-    by: Sequence[str] = (),
-    group_limit: Column | None = None,
+    points: DataFrame, distance: float, max_neighbors: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """Drop the points that have too many neighbors in their own clique cell alone.
 
     What remains is sparse, at most ``max_neighbors`` points per cell. One point more is enough to
     rule a cell out, so no task sends more than that many of a cell's points into the shuffle.
-    ``group_limit`` gives groups a lower threshold of their own.
+    At a distance that rounding could blur, only a single location is sure to be a clique.
     """
-    cell = ["i", "j", *by]
+    if distance < SMALLEST_DISTANCE:
+        celled, cell = points, [*LOCATION, *by]
+    else:
+        celled, cell = with_clique_cells(points, distance), ["i", "j", *by]
     return (
-        top_rows(with_clique_cells(points, distance), ["point_id"], max_neighbors + 1, cell)
+        top_rows(celled, ["point_id"], max_neighbors + 1, cell)
         .withColumn("in_cell", F.count("*").over(Window.partitionBy(*cell)))
-        .where(F.col("in_cell") <= (max_neighbors if group_limit is None else group_limit))
+        .where(F.col("in_cell") <= max_neighbors)
         .select(*points.columns)
     )
 
@@ -60,8 +64,15 @@ def exact_outliers(
     Each point is compared with a number of candidates proportional to ``max_neighbors``, so the
     work is linear in the input however dense it is.
     """
-    check_outlier_rule(distance, max_neighbors)
-    return _outliers_among(positions(points, by), distance, max_neighbors, by)
+    check_outlier_rule(distance, max_neighbors, smallest=0)
+    points = positions(points, by)
+    if max_neighbors <= _SMALL_PILE:
+        return _outliers_among(points, distance, max_neighbors, by)
+    folded = _outliers_among(materialize(locations(points, by)), distance, max_neighbors, by)
+    # Null is a group like any other, which it is not as a plain join key.
+    place = F.struct(*by, *LOCATION).alias("place")
+    marked = salted_join(points.select("*", place), folded.select(place, "n_neighbors"), ["place"])
+    return marked.drop("place")
 
 
 def outlier_locations(weighted: DataFrame, distance: float, max_neighbors: int) -> DataFrame:

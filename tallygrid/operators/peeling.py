@@ -21,7 +21,7 @@ from tallygrid.operators.outliers import count_neighbors, possible_outliers
 from tallygrid.operators.proximity import positions
 from tallygrid.parameters import check_outlier_rule
 from tallygrid.plans.grouping import bundled
-from tallygrid.plans.scratch import materialize_measured
+from tallygrid.plans.scratch import materialize_measured, self_contained
 from tallygrid.settings import TASK_ROWS
 
 _STATE = "point_id long, x double, y double, n_neighbors long, wave int"
@@ -81,6 +81,7 @@ def _play_waves(tiles: pa.Table, distance: float, max_neighbors: int, n_waves: i
     return played.filter(tiles["is_home"])
 
 
+@self_contained
 def peel_outliers(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """Every removed point: ``point_id``, its ``removal_round`` from 1, and ``n_neighbors`` by then.
 

@@ -4,8 +4,8 @@ over very crowded spots.
 The targets are summarized on nested grids, each 4x4 times finer than the last, as a table of
 nodes with a weight and a bounding box. A search is one join per level. A probe opens a node only
 if the box does not settle the question, so it meets a few nodes per level rather than every
-location in range. Levels are broadcast while their counted size allows. Larger ones are shuffled,
-and adaptive execution splits a node that very many probes open.
+location in range. Levels are broadcast while their counted size allows. Before a larger one the
+search is stored, and the nodes that very many probes open are salted.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from tallygrid.functions.arrays import coordinates, rows_between, squared_lengths
 from tallygrid.functions.geometry import (
+    BOX,
     SMALLEST_DISTANCE,
     extent,
     padded,
@@ -30,7 +31,7 @@ from tallygrid.functions.geometry import (
     with_home_bin,
 )
 from tallygrid.operators.proximity import BIN
-from tallygrid.plans.joins import broadcast_if_small, fits_broadcast
+from tallygrid.plans.joins import fits_broadcast, salted_join
 from tallygrid.plans.ordering import top_rows, up_to_current
 from tallygrid.plans.scratch import materialize, materialize_measured
 from tallygrid.settings import shuffle_partitions
@@ -41,7 +42,6 @@ _DEEPEST_LEVEL = 30
 # Down to this level, a node's two indices fit into one long.
 _DEEPEST_PACKED_LEVEL = 15
 
-_BOX = ("min_x", "max_x", "min_y", "max_y")
 _FROM_CORNER = ("from_left", "from_bottom")
 _FRONTIER = "bound double, bin_i long, bin_j long"
 
@@ -95,7 +95,7 @@ class PointTree:
         )
         self.total_weight: int = whole["weight"] or 0
         self._n_targets = whole["rows"]
-        left, right, bottom, top = (whole[name] or 0.0 for name in _BOX)
+        left, right, bottom, top = (whole[name] or 0.0 for name in BOX)
         self._corner = dict(zip(_FROM_CORNER, (F.col("x") - left, F.col("y") - bottom)))
         self._root_side = padded(max(right - left, top - bottom, SMALLEST_DISTANCE))
 
@@ -122,19 +122,33 @@ class PointTree:
         return [by_level.get(level, 0) for level in range(len(self._level_rows))]
 
     def totals_within(self, probes: DataFrame, radius: float) -> DataFrame:
-        """Partial totals: rows of probe columns and a ``weight`` that lies within ``radius``.
+        """Add ``found``, the weight within ``radius``, to the probes that have any.
 
         A node wholly in range counts as one row. Only nodes on the rim of the circle are opened.
         """
         frontier, start = self._enter_nearby(probes, radius)
-        parts = []
-        for level in range(start + 1, self._leaf_level + 1):
-            nodes = self._open_nodes(frontier, level)
-            parts.append(nodes.where("farthest <= bound"))
-            frontier = self._frontier(nodes.where("farthest > bound"), probes)
-        parts.append(self._open_leaves(frontier))
-        weight = self._combine("weight").alias("weight")
-        return reduce(DataFrame.union, (part.groupBy(probes.columns).agg(weight) for part in parts))
+        total = self._combine("found").alias("found")
+        carried = [*probes.columns, "bound"]
+        # A settled row has no node to open. It rides along with the weight that it has ``found``.
+        rows, parts = frontier.select(*carried, *BIN, F.lit(None).cast("long").alias("found")), []
+        for level in range(start + 1, self._leaf_level + 2):
+            contents, n_rows = self._contents(level)
+            if fits_broadcast(contents, n_rows):
+                rows = rows.join(F.broadcast(contents), list(BIN), "left")
+            else:
+                rows = materialize(rows.groupBy(*carried, *BIN).agg(total))
+                parts.append(rows.where("found IS NOT NULL"))
+                rows = salted_join(rows.where("found IS NULL"), contents, BIN)
+            if level > self._leaf_level:
+                rows = rows.withColumns(self._target_as_node())
+            closest, farthest = squared_distances_to_box()
+            is_open = farthest > F.col("bound")
+            rows = rows.where(F.col("found").isNotNull() | (closest <= F.col("bound"))).select(
+                *carried,
+                *(F.when(is_open, F.col(f"child_{name}")).alias(name) for name in BIN),
+                F.coalesce("found", F.when(~is_open, F.col("weight"))).alias("found"),
+            )
+        return reduce(DataFrame.union, parts, rows).groupBy(probes.columns).agg(total)
 
     def within(self, probes: DataFrame, radius: float | None = None) -> DataFrame:
         """Pair probes with the ``other_point_id``, ``weight`` and ``d2`` of all targets in range.
@@ -242,31 +256,43 @@ class PointTree:
             frontier = self._frontier(self._tighten(nodes, probes, k) if k else nodes, probes)
         return self._open_leaves(frontier).select(*probes.columns, "other_point_id", "weight", "d2")
 
-    def _open_nodes(self, frontier: DataFrame, level: int) -> DataFrame:
-        """The children of the frontier's nodes that come within each probe's bound."""
+    def _contents(self, level: int) -> tuple[DataFrame, int]:
+        """A level's nodes or, below the leaves, the targets, by parent; and their number."""
+        if level > self._leaf_level:
+            members = self._with_node(self.targets, self._leaf_level).selectExpr(
+                *BIN, "weight", "x AS other_x", "y AS other_y", "point_id AS other_point_id"
+            )
+            return members, self._n_targets
         children = self._nodes.where(f"level = {level}").selectExpr(
             *(f"{name} >> {_LEVEL_BITS} AS {name}" for name in BIN),
             *(f"{name} AS child_{name}" for name in BIN),
             "weight",
-            *_BOX,
+            *BOX,
         )
+        return children, self._level_rows[level]
+
+    @staticmethod
+    def _target_as_node() -> dict[str, Column]:
+        """A target is a box without size, and has nothing to open."""
+        box = {edge: F.col(f"other_{edge[-1]}") for edge in BOX}
+        return box | {f"child_{name}": F.lit(None).cast("long") for name in BIN}
+
+    def _open(self, frontier: DataFrame, level: int) -> DataFrame:
+        contents, n_rows = self._contents(level)
+        if fits_broadcast(contents, n_rows):
+            return frontier.join(F.broadcast(contents), list(BIN))
+        return salted_join(materialize(frontier), contents, BIN)
+
+    def _open_nodes(self, frontier: DataFrame, level: int) -> DataFrame:
+        """The children of the frontier's nodes that come within each probe's bound."""
         closest, farthest = squared_distances_to_box()
-        return (
-            frontier.join(broadcast_if_small(children, self._level_rows[level]), list(BIN))
-            .withColumns({"closest": closest, "farthest": farthest})
-            .where("closest <= bound")
-        )
+        nodes = self._open(frontier, level).withColumns({"closest": closest, "farthest": farthest})
+        return nodes.where("closest <= bound")
 
     def _open_leaves(self, frontier: DataFrame) -> DataFrame:
         """The targets in the frontier's leaves that are within each probe's bound."""
-        members = self._with_node(self.targets, self._leaf_level).selectExpr(
-            *BIN, "weight", "x AS other_x", "y AS other_y", "point_id AS other_point_id"
-        )
-        return (
-            frontier.join(broadcast_if_small(members, self._n_targets), list(BIN))
-            .withColumn("d2", squared_distance())
-            .where("d2 <= bound")
-        )
+        members = self._open(frontier, self._leaf_level + 1)
+        return members.withColumn("d2", squared_distance()).where("d2 <= bound")
 
     @staticmethod
     def _tighten(nodes: DataFrame, probes: DataFrame, k: int) -> DataFrame:

@@ -13,7 +13,7 @@ from tallygrid.operators.distinct import distinct_stats
 from tallygrid.operators.frequent import is_frequent, item_counts
 from tallygrid.operators.lines import integer_lines, unique_integers, unique_items
 from tallygrid.operators.sampling import STICKY_DRAWS, sticky_counts
-from tallygrid.plans.joins import Lookup
+from tallygrid.plans.joins import SmallLookup
 from tallygrid.plans.ordering import keys_reaching_per_group
 from tallygrid.plans.scratch import materialize
 
@@ -30,7 +30,7 @@ class _Prefixes:
     def __init__(self, runs: DataFrame, rows: DataFrame, key: str, weight: Column) -> None:
         wanted = runs.select(*_PREFIX).distinct()
         ends = keys_reaching_per_group(rows, key, weight, wanted, ["port"]).toDF(*_PREFIX, "last")
-        self._ends = Lookup(wanted.join(ends, _PREFIX, "left"), ["port"])
+        self._ends = SmallLookup(wanted.join(ends, _PREFIX, "left"), ["port"])
         self._key = key
 
     def select(self, rows: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def _with_length(runs: DataFrame, items: DataFrame) -> DataFrame:
 def frequent_per_run(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """``run_id, item, freq, n`` of the items with share ``phi`` of the first ``param_n``."""
     items = materialize(unique_items(lines, "port"))
-    sized = Lookup(_with_length(runs, items), _PREFIX)
+    sized = SmallLookup(_with_length(runs, items), _PREFIX)
     counts = item_counts(_Prefixes(sized.table, items, "seq", F.lit(1)).select(items), _PREFIX)
     frequent = sized.join(counts).where(is_frequent(F.col("freq"), F.col("phi"), F.col("n")))
     return frequent.select("run_id", "item", "freq", "n")
@@ -73,7 +73,7 @@ def sticky_accuracy_per_run(
     seen = _Prefixes(sized, items, "seq", F.lit(1)).select(items)
 
     setting = [*_PREFIX, "n", "phi", "epsilon", "delta"]
-    settings = Lookup(sized.select(*setting).distinct(), _PREFIX)
+    settings = SmallLookup(sized.select(*setting).distinct(), _PREFIX)
     rate = F.expr("coalesce(ceil((1 / epsilon) * ln(try_divide(1, delta * phi))) / n, 1D)")
     frequent = is_frequent(F.col("freq"), F.col("phi"), F.col("n"))
     reported = is_frequent(F.col("est_freq"), F.col("phi") - F.col("epsilon"), F.col("n"))

@@ -15,7 +15,7 @@ from tallygrid.functions.geometry import (
     with_bins_in_reach,
     with_home_bin,
 )
-from tallygrid.plans.joins import Lookup, prefixed, salted_join
+from tallygrid.plans.joins import SmallLookup, in_ranges, prefixed, salted_join
 
 LOCATION = ("x", "y")
 BIN = ("bin_i", "bin_j")
@@ -23,7 +23,7 @@ BIN = ("bin_i", "bin_j")
 
 def bin_width(distance: Length) -> Length:
     """Wider bins shuffle fewer copies but test more pairs; a test is far cheaper than a copy."""
-    return distance * 4
+    return padded(distance) * 4
 
 
 def positions(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,14 +31,14 @@ def positions(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return points.where(is_usable()).select(*by, "point_id", *LOCATION)
 
 
-def locations(points: DataFrame) -> DataFrame:
+def locations(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fold coincident points into one row: ``x, y``, their ``weight`` and smallest ``point_id``.
 
     The fold starts before the shuffle, so a pile of any size costs one row per task.
     """
     return (
-        positions(points)
-        .groupBy(*LOCATION)
+        positions(points, by)
+        .groupBy(*by, *LOCATION)
         .agg(F.count("*").alias("weight"), F.min("point_id").alias("point_id"))
     )
 
@@ -94,8 +94,18 @@ class Vicinity:
         self._width = 2 * margin
         self._axes = axes
         touched = with_bins_in_reach(changes, self._width, margin, axes)
-        self._bins = Lookup(touched.select(*BIN).distinct(), BIN)
+        self._bins = SmallLookup(touched.select(*BIN).distinct(), BIN)
+        # A spare bin at each end keeps rounding from cutting anything off.
+        self._strips = [
+            ((first - 1) * self._width, (last + 2) * self._width)
+            for first, last in self._bins.ranges("bin_i")
+        ]
 
     def filter(self, rows: DataFrame) -> DataFrame:
-        """The rows that lie in the vicinity."""
-        return self._bins.join(with_home_bin(rows, self._width, self._axes), "semi").drop(*BIN)
+        """The rows that lie in the vicinity. A scan sorted by the first axis skips most others."""
+        near = rows.where(in_ranges(self._axes[0], self._strips))
+        return self._bins.join(with_home_bin(near, self._width, self._axes), "semi").drop(*BIN)
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows that lie outside the vicinity."""
+        return self._bins.join(with_home_bin(rows, self._width, self._axes), "anti").drop(*BIN)

@@ -3,20 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.geometry import with_clique_cells
+from tallygrid.functions.geometry import BOX, extent, squared_distances_to_box, with_clique_cells
 from tallygrid.operators.components import connected_components
 from tallygrid.operators.density import NeighborIndex
 from tallygrid.operators.grid import CELL, INNER_STEPS, cell_pairs, with_cells
 from tallygrid.operators.outliers import outlier_locations
 from tallygrid.operators.proximity import LOCATION, locations, positions
 from tallygrid.parameters import check_outlier_rule
-from tallygrid.plans.joins import salted_join
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.joins import SmallLookup, salted_join
+from tallygrid.plans.scratch import materialize, self_contained
 
 # Points within the distance of each other are at most this many clique cells apart.
 _CLIQUE_STEPS = 2
 
+# In a cell with at most this many locations, all of them search for neighboring cells.
+_FEW_PLACES = 8
 
+
+@self_contained
 def dense_cell_regions(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """One row per group of touching cells whose 3x3 block holds more than ``max_neighbors`` points.
 
@@ -59,6 +63,43 @@ def _cell_bit(i: str, j: str) -> Column:
     return F.expr(f"shiftleft(1L, int(pmod({i}, {span}) * {span} + pmod({j}, {span})))")
 
 
+def _reaches_other() -> Column:
+    return F.col("mask").bitwiseAND(_cell_bit("other_i", "other_j")) != 0
+
+
+def _reached_cells(masks: DataFrame) -> DataFrame:
+    """Per cell of core locations: its ``node``, and the ``mask`` of all cells that it reaches."""
+    return masks.groupBy(*CELL).agg(F.min("point_id").alias("node"), F.bit_or("mask").alias("mask"))
+
+
+def _core_cells(cores: DataFrame, index: NeighborIndex, distance: float) -> DataFrame:
+    """:func:`_reached_cells`, without a search from every location of a crowded cell.
+
+    One witness links two cells. A crowded cell first sends out its outermost locations. Of the
+    others, only those search that are in reach of the box of a cell still unlinked to theirs.
+    """
+    if not index.has_crowds:
+        return _reached_cells(index.totals(cores, "mask"))
+    boxes = materialize(cores.groupBy(*CELL).agg(F.count("*").alias("n_places"), *extent()))
+    crowded = SmallLookup(boxes.where(F.col("n_places") > _FEW_PLACES), CELL)
+    marked = crowded.join(cores, "left")
+    is_inner = F.expr("coalesce(min_x < x AND x < max_x AND min_y < y AND y < max_y, false)")
+    inner, scouts = (marked.where(side).select(*cores.columns) for side in (is_inner, ~is_inner))
+    scouted = materialize(
+        _reached_cells(index.totals(scouts, "mask").union(inner.withColumn("mask", F.lit(0))))
+    )
+    unlinked = (
+        cell_pairs(crowded.join(scouted, "semi"), boxes, _CLIQUE_STEPS)
+        .where(~_reaches_other())
+        .selectExpr(*CELL, *(f"other_{edge} AS {edge}" for edge in BOX))
+    )
+    closest, _ = squared_distances_to_box()
+    hopeful = salted_join(inner, unlinked, CELL).where(closest <= distance * distance)
+    masks = index.totals(materialize(hopeful.select(*cores.columns).distinct()), "mask")
+    return _reached_cells(masks.select(*CELL, "point_id", "mask").union(scouted))
+
+
+@self_contained
 def density_clusters(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:
     """Density-based clustering (DBSCAN): ``point_id, point_role, cluster_id`` for every point.
 
@@ -66,7 +107,7 @@ def density_clusters(points: DataFrame, distance: float, max_neighbors: int) ->
     by its smallest core ``point_id``. An outlier with a core neighbor is ``border`` and joins the
     smallest such cluster. The rest is ``noise``, with a null cluster.
 
-    The core points of a clique cell are connected anyway, so the graph is built on cells. Every
+    The core points of a clique cell are connected anyway, so the graph is built on cells. A
     location gathers a bit mask of the cells in which it has a core neighbor; pairs of points are
     never stored.
     """
@@ -77,24 +118,19 @@ def density_clusters(points: DataFrame, distance: float, max_neighbors: int) ->
             "point_id", *LOCATION, *CELL, F.col("n_neighbors").isNull().alias("is_core")
         )
     )
-    cores = places.where("is_core").select("point_id", *LOCATION, _cell_bit(*CELL).alias("weight"))
-    masks = materialize(NeighborIndex(cores, distance, F.bit_or).totals(places, "mask"))
+    cores = places.where("is_core").drop("is_core")
+    targets = cores.select("point_id", *LOCATION, _cell_bit(*CELL).alias("weight"))
+    index = NeighborIndex(targets, distance, F.bit_or)
 
-    cells = materialize(
-        masks.where("is_core")
-        .groupBy(*CELL)
-        .agg(F.min("point_id").alias("node"), F.bit_or("mask").alias("mask"))
-    )
-    reaches_other = F.col("mask").bitwiseAND(_cell_bit("other_i", "other_j")) != 0
-    links = cell_pairs(cells, cells, _CLIQUE_STEPS).where(reaches_other).where("node <= other_node")
-    clusters = materialize(
-        cells.join(connected_components(links), "node").select(*CELL, "component")
-    )
+    cells = materialize(_core_cells(cores, index, distance))
+    links = cell_pairs(cells, cells, _CLIQUE_STEPS).where(_reaches_other())
+    components = connected_components(links.where("node <= other_node"))
+    clusters = materialize(cells.join(components, "node").select(*CELL, "component"))
 
-    core = salted_join(masks.where("is_core").select(*LOCATION, *CELL), clusters, CELL)
+    core = salted_join(cores.select(*LOCATION, *CELL), clusters, CELL)
     border = (
-        cell_pairs(masks.where("NOT is_core"), clusters, _CLIQUE_STEPS)
-        .where(reaches_other)
+        cell_pairs(index.totals(places.where("NOT is_core"), "mask"), clusters, _CLIQUE_STEPS)
+        .where(_reaches_other())
         .groupBy("tile", *LOCATION)
         .agg(F.min("other_component").alias("component"))
     )

@@ -1,72 +1,155 @@
 """k-center clustering that may leave a given number of points uncovered.
 
-Spark condenses the points to a weighted coreset of fixed size, and a greedy disk cover on that
-coreset picks the centers (Charikar et al. 2001; Ceccarello et al. 2019). The radius is at most
-three times the best possible, plus a small multiple of the coreset's own radius.
+For a guessed radius, the greedy cover of Charikar et al. (2001) picks ``k`` times the disk with
+the most uncovered weight. Here many radii are tried side by side, each on a weighted coreset with
+one point per grid cell, and the weights of all disks come from a binned join. A pick changes only
+the disks around it, so all picks lie among a number of heaviest disks proportional to ``k``, and
+only those meet in a task. Neither the coresets nor the number of uncovered points have a limit.
+
+The radius is within a constant factor of the best possible: three for the greedy cover, times what
+the steps between the guesses and the size of the cells add.
 """
 
+import math
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.arrays import coordinates, squared_lengths
+from tallygrid.functions.arrays import coordinates, nearest_of, squared_lengths, with_columns
+from tallygrid.functions.geometry import ROUNDING_SLACK, Length, extent, squared_distance
 from tallygrid.operators.centers import Centers
-from tallygrid.operators.kcenter import coreset_centers
+from tallygrid.operators.grid import CELL, cell_pairs
+from tallygrid.operators.proximity import LOCATION, locations
 from tallygrid.operators.traversal import POINT
-from tallygrid.parameters import ParameterError, check_count
-from tallygrid.plans.scratch import materialize
+from tallygrid.parameters import check_count
+from tallygrid.plans.grouping import grouped
+from tallygrid.plans.ordering import keys_reaching, top_rows, up_to_current
+from tallygrid.plans.scratch import materialize, materialize_measured, self_contained
+from tallygrid.sources.tables import literal_table
 
-# The cover step holds all distances within the coreset.
-LARGEST_CORESET = 2048
+# A disk's radius is this many sides of its coreset's cells.
+_DISK_CELLS = 3
 
 # A chosen disk clears this many times its radius. Three gives the guarantee; one often does better.
 _CLEARANCES = (1, 3)
+_DISKS_CHANGED_BY_A_PICK = (2 * (max(_CLEARANCES) + 1) * _DISK_CELLS + 1) ** 2
+
+# One pass tries this many radii, each smaller than the last by that ratio.
+_N_RADII = 16
+_RADIUS_RATIO = 2 ** (1 / 3)
+_RADIUS_SPAN = _RADIUS_RATIO ** (_N_RADII - 1)
+
+# Covers are compared by their radius in steps of about a percent.
+_STEPS_PER_LOG = 50
+
+_COVERS = "point_id long, x double, y double, center_rank int, cover int"
+
+
+def _coreset(weighted: DataFrame, side: Length, by: Sequence[str] = ()) -> DataFrame:
+    """Per cell ``i, j``: the point nearest to its middle, with the ``weight`` of all."""
+    x, y = (F.col(axis) / side for axis in LOCATION)
+    off_middle = F.hypot(x - F.floor(x) - 0.5, y - F.floor(y) - 0.5)
+    return (
+        weighted.groupBy(*by, F.floor(x).alias("i"), F.floor(y).alias("j"))
+        .agg(F.sum("weight").alias("weight"), F.min(F.struct(off_middle, *POINT)).alias("chosen"))
+        .select(*by, *CELL, "weight", *(f"chosen.{name}" for name in POINT))
+    )
+
 
+def _greedy_covers(disks: pa.Table, k: int) -> pa.Table:
+    """A cover for each clearance, from the heaviest disks of one radius and the cells in them."""
+    disks = disks.sort_by("point_id")
+    x, y = coordinates(disks)
+    reach = disks["radius"][0].as_py() ** 2
+    covers = []
+    for number, clearance in enumerate(_CLEARANCES):
+        uncovered = disks["weight"].to_numpy().copy()
+        gains = np.where(disks["is_heavy"].to_numpy(), disks["disk_weight"].to_numpy(), 0)
+        picks = []
+        while len(picks) < k and gains[pick := gains.argmax()] > 0:
+            picks.append(pick)
+            d2 = squared_lengths(x - x[pick], y - y[pick])
+            cleared = np.flatnonzero(d2 <= clearance**2 * reach)
+            changed = np.flatnonzero(d2 <= (clearance + 1) ** 2 * reach)
+            apart = squared_lengths(x[changed, None] - x[cleared], y[changed, None] - y[cleared])
+            gains[changed] -= (apart <= reach) @ uncovered[cleared]
+            uncovered[cleared] = gains[pick] = 0
+        name = disks["guess"][0].as_py() * len(_CLEARANCES) + number
+        ranks = np.arange(1, len(picks) + 1, dtype=np.int32)
+        chosen = disks.select(POINT).take(picks)
+        covers.append(with_columns(chosen, center_rank=ranks, cover=np.full_like(ranks, name)))
+    return pa.concat_tables(covers)
 
-def _trimmed_radius(gaps: np.ndarray, weights: np.ndarray, n_outliers: int) -> tuple[float, int]:
-    """The largest gap once ``n_outliers`` of the farthest weight is dropped, and its row."""
-    order = np.argsort(-gaps, kind="stable")
-    dropped = np.searchsorted(np.cumsum(weights[order]), n_outliers, side="right")
-    row = order[min(dropped, len(order) - 1)]
-    return gaps[row], row
-
-
-def _greedy_disks(
-    distances: np.ndarray, weights: np.ndarray, k: int, radius: float, clearance: int
-) -> tuple[list[int], int]:
-    """Up to ``k`` times, pick the disk with the most uncovered weight. Also gives what is left."""
-    disks = (distances <= radius).astype(np.float64)
-    uncovered = weights.astype(np.float64)
-    chosen = []
-    while len(chosen) < k and uncovered.any():
-        chosen.append(int((disks @ uncovered).argmax()))
-        uncovered[distances[chosen[-1]] <= clearance * radius] = 0
-    return chosen, int(uncovered.sum())
-
-
-def _choose_centers(coreset: pa.Table, k: int, n_outliers: int) -> list[int]:
-    """Bisect the disk radius, and keep the best cover met on the way."""
-    x, y = coordinates(coreset)
-    weights = coreset["n_points"].to_numpy()
-    distances = np.sqrt(squared_lengths(x[:, None] - x, y[:, None] - y))
-    radii = np.unique(distances)
-    best_radius, best = np.inf, []
-    for clearance in _CLEARANCES:
-        low, high = 0, len(radii)
-        while low < high:
-            middle = (low + high) // 2
-            chosen, left = _greedy_disks(distances, weights, k, radii[middle], clearance)
-            low, high = (low, middle) if left <= n_outliers else (middle + 1, high)
-            radius, worst = _trimmed_radius(distances[chosen].min(axis=0), weights, n_outliers)
-            while len(chosen) < k and radius > 0:
-                chosen.append(worst)
-                radius, worst = _trimmed_radius(distances[chosen].min(axis=0), weights, n_outliers)
-            if radius < best_radius:
-                best_radius, best = radius, chosen
-    return best
 
+def _covers(finest: DataFrame, k: int, largest_radius: float) -> pa.Table:
+    """At most ``k`` centers for every ``cover``: each guessed radius with each clearance."""
+    by = ["guess"]
+    radius = largest_radius / F.pow(_RADIUS_RATIO, "guess")
+    guessed = finest.withColumn("guess", F.explode(F.lit(list(range(_N_RADII)))))
+    cells = _coreset(guessed, radius / _DISK_CELLS, by).withColumn("radius", radius)
+    disks = materialize(
+        cell_pairs(cells, cells, _DISK_CELLS, by)
+        .where(squared_distance() <= F.col("radius") * F.col("radius"))
+        .groupBy("tile", *cells.columns)
+        .agg(F.sum("other_weight").alias("disk_weight"))
+        .drop("tile")
+    )
+    order = [F.desc("disk_weight"), "point_id"]
+    heaviest = top_rows(disks, order, k * _DISKS_CHANGED_BY_A_PICK, by).select(*by, *CELL)
+    relevant = (
+        cell_pairs(disks, heaviest, _DISK_CELLS, by)
+        .groupBy("tile", *disks.columns)
+        .agg((F.min("steps") == 0).alias("is_heavy"))
+    )
+    return grouped(relevant, by).applyInArrow(lambda own: _greedy_covers(own, k), _COVERS).toArrow()
 
+
+def _best_cover(finest: DataFrame, covers: pa.Table, n_outliers: int) -> tuple[float, pa.Table]:
+    """The least radius over the coreset without its farthest weight, and the cover that has it."""
+    names = covers["cover"].to_numpy()
+    by_name = {name: covers.take(np.flatnonzero(names == name)) for name in np.unique(names)}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, centers in by_name.items():
+                _, d2 = nearest_of(*coordinates(batch), centers)
+                columns = [np.full(len(batch), name), d2, batch["weight"]]
+                yield pa.record_batch(columns, ["cover", "d2", "weight"])
+
+    rounded = F.exp(F.ceil(F.log("d2") * _STEPS_PER_LOG) / (2 * _STEPS_PER_LOG))
+    farther = F.sum("weight").over(up_to_current([F.desc("radius")], ["cover"]))
+    name, radius = (
+        finest.mapInArrow(measure, "cover int, d2 double, weight long")
+        .groupBy("cover", F.coalesce(rounded, F.lit(0.0)).alias("radius"))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("radius", F.when(farther > n_outliers, F.col("radius")).otherwise(0.0))
+        .groupBy("cover")
+        .agg(F.max("radius").alias("radius"))
+        .orderBy("radius", "cover")
+        .first()
+    )
+    return radius, by_name[name]
+
+
+def _choose_centers(weighted: DataFrame, diameter: float, k: int, n_outliers: int) -> pa.Table:
+    """Zoom in on the best radius so far, until that lies well above a pass's smallest guess."""
+    bound, chosen = max(diameter, ROUNDING_SLACK), None
+    while True:
+        side = bound / (_RADIUS_SPAN * 2 * _DISK_CELLS)
+        finest = materialize(_coreset(weighted, side).drop(*CELL))
+        radius, cover = _best_cover(finest, _covers(finest, k, bound), n_outliers)
+        radius += side * math.sqrt(2)
+        if chosen is None or radius < bound:
+            chosen = cover
+        if not ROUNDING_SLACK < radius < bound / 4:
+            return chosen
+        bound = radius
+
+
+@self_contained
 def kcenter_with_outliers(points: DataFrame, k: int, n_outliers: int) -> DataFrame:
     """Up to ``k`` centers ``center_rank, point_id, x, y``, measured against all points.
 
@@ -75,20 +158,20 @@ def kcenter_with_outliers(points: DataFrame, k: int, n_outliers: int) -> DataFra
     """
     check_count("k", k)
     check_count("n_outliers", n_outliers, minimum=0)
-    if k > LARGEST_CORESET:
-        raise ParameterError(f"k must be at most {LARGEST_CORESET}, got {k}")
-    condensed = coreset_centers(points, min(4 * (k + n_outliers), LARGEST_CORESET))
-    coreset = condensed.describe(condensed.assign(points)).toArrow().sort_by("center_rank")
-
-    rows = np.array(_choose_centers(coreset, k, n_outliers), dtype=np.intp)
-    ranks = np.arange(1, len(rows) + 1, dtype=np.int32)
-    chosen = coreset.select(POINT).take(rows).add_column(0, "center_rank", [ranks])
-    centers = Centers(points.sparkSession.createDataFrame(chosen), "center_rank")
-    assigned = materialize(centers.assign(points).select("center_rank", "d2"))
-    farthest = assigned.orderBy(F.desc("d2")).limit(n_outliers + 1)
-    is_covered = F.col("d2") <= F.lit(farthest.agg(F.min("d2")).first()[0])
-    return centers.describe(
-        assigned,
+    weighted, (left, right, bottom, top) = materialize_measured(locations(points), *extent())
+    if left is None:
+        chosen = literal_table(points.sparkSession, _COVERS, [])
+    else:
+        best = _choose_centers(weighted, math.hypot(right - left, top - bottom), k, n_outliers)
+        chosen = points.sparkSession.createDataFrame(best)
+
+    centers = Centers(chosen.select("center_rank", *POINT), "center_rank")
+    assigned = materialize(centers.assign(weighted).withColumn("nearness", -F.col("d2")))
+    (least_nearness,) = keys_reaching(assigned, "nearness", F.col("weight"), [n_outliers + 1])
+    is_covered = F.col("nearness") >= (least_nearness or 0.0)
+    clusters = assigned.groupBy("center_rank").agg(
+        F.sum(F.when(is_covered, F.col("weight"))).alias("n_points"),
         F.sqrt(F.max(F.when(is_covered, F.col("d2")))).alias("radius"),
-        F.count_if(~is_covered).alias("n_uncovered"),
-    ).withColumn("n_points", F.col("n_points") - F.col("n_uncovered"))
+        F.sum(F.when(is_covered, 0).otherwise(F.col("weight"))).alias("n_uncovered"),
+    )
+    return centers.frame.join(clusters, "center_rank")

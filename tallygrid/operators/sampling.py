@@ -10,6 +10,8 @@ Both are usually stated as a loop over single items. Here every occurrence carri
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +19,22 @@ from pyspark.sql import functions as F
 from tallygrid.functions.draws import DEFAULT_SEED, auditable_draw, draw
 from tallygrid.operators.frequent import is_frequent, item_counts, rank_numerically
 from tallygrid.parameters import FrequencyGoal, check_count, reservoir_size
-from tallygrid.plans.joins import Lookup
-from tallygrid.plans.ordering import top_rows, up_to_current
-from tallygrid.plans.scratch import materialize, materialize_counted
+from tallygrid.plans.bitmaps import count_keys
+from tallygrid.plans.joins import SmallLookup
+from tallygrid.plans.ordering import top_rows
+from tallygrid.plans.scratch import materialize, materialize_counted, self_contained
 
 RESERVOIR_DRAWS = "res"
 STICKY_DRAWS = "sticky"
 
+METHODS = ("exact", "reservoir", "sticky")
+
 _BEFORE_ANY_SEQ = -(2**63)
 
+# A reservoir is chosen from about this many times its size plus so many rows.
+_SPARE_FACTOR = 2
+_SPARE_ROWS = 25
+
 
 def reservoir(drawn: DataFrame, m: int) -> DataFrame:
     """The ``m`` rows with the smallest ``draw``; ties go by ``seq``."""
@@ -33,25 +42,25 @@ def reservoir(drawn: DataFrame, m: int) -> DataFrame:
     return drawn.orderBy("draw", "seq").limit(m)
 
 
-def reservoirs_per_group(drawn: DataFrame, m: int, by: Sequence[str]) -> DataFrame:
-    """A :func:`reservoir` for every group of stored rows.
+def reservoirs_per_group(drawn: DataFrame, m: int, by: Sequence[str] = ()) -> DataFrame:
+    """A :func:`reservoir` of the different rows of every group. Copies share their ``draw``.
 
-    A histogram of each group's draws, by powers of two, shows up to where the ``m`` smallest lie.
-    Only those rows, about ``2 * m`` at most, are shuffled, however long the group is.
+    An estimate of each group's length tells up to which draw about ``2 * m`` rows lie, and only
+    those are shuffled, however long the group is. Should a group come up short, the bound is
+    widened, so the estimate never affects the result. ``drawn`` is read at least twice.
     """
     check_count("m", m)
-    magnitude = F.floor(F.log2(F.col("draw") + 2.0**-64))
-    n_smaller = F.sum("count").over(up_to_current(["magnitude"], by)) - F.col("count")
-    limits = (
-        drawn.groupBy(*by, magnitude.alias("magnitude"))
-        .count()
-        .withColumn("n_smaller", n_smaller)
-        .where(F.col("n_smaller") < m)
-        .groupBy(*by)
-        .agg(F.max("magnitude").alias("last_magnitude"))
-    )
-    smallest = Lookup(limits, by).join(drawn).where(magnitude <= F.col("last_magnitude"))
-    return top_rows(smallest, ["draw", "seq"], m, by).select(*drawn.columns)
+    lengths = SmallLookup(drawn.groupBy(*by).agg(F.approx_count_distinct("seq").alias("n")), by)
+    sized = lengths.join(drawn) if by else drawn.withColumn("n", F.lit(lengths.table.first().n))
+    n_expected = _SPARE_FACTOR * (m + _SPARE_ROWS)
+    while True:
+        candidates = sized.where(F.col("draw") * F.col("n") <= n_expected).distinct()
+        kept = materialize(top_rows(candidates, ["draw", "seq"], m, by))
+        is_thinned = F.col("n") > n_expected
+        n_full = kept.where(is_thinned & (F.col("rank") == m)).count()
+        if n_full == lengths.table.where(is_thinned).count():
+            return kept.select(*drawn.columns)
+        n_expected *= 4
 
 
 def sticky_counts(
@@ -66,7 +75,7 @@ def sticky_counts(
     admissions = drawn.where(F.col("draw") <= rate).select(*keys, "seq")
     if tracked is not None:
         admissions = admissions.union(tracked.select(*keys, F.lit(_BEFORE_ANY_SEQ)))
-    admitted = Lookup(admissions.groupBy(*keys).agg(F.min("seq").alias("since")), keys)
+    admitted = SmallLookup(admissions.groupBy(*keys).agg(F.min("seq").alias("since")), keys)
     return (
         admitted.join(drawn.drop("draw"))
         .groupBy(*keys)
@@ -74,7 +83,7 @@ def sticky_counts(
     )
 
 
-def sticky_report(counters: DataFrame, goal: FrequencyGoal, n: int) -> DataFrame:
+def sticky_report(counters: DataFrame, goal: FrequencyGoal, n: int | Column) -> DataFrame:
     """The counters that are high enough for their item to be possibly frequent."""
     return counters.where(is_frequent(F.col("est_freq"), goal.phi - goal.epsilon, n))
 
@@ -83,6 +92,7 @@ def _sign(truly_frequent: Column) -> Column:
     return F.when(truly_frequent, "+").otherwise("-")
 
 
+@self_contained
 def audit_sticky(items: DataFrame, goal: FrequencyGoal, seed: int = DEFAULT_SEED) -> DataFrame:
     """What sticky sampling reports, with the true ``freq`` and a ``sign``: + if truly frequent."""
     items, n = materialize_counted(items)
@@ -97,53 +107,104 @@ def audit_reservoirs(
     """Per group, every item that is sampled or frequent: ``freq``, ``n_sampled`` and a ``verdict``.
 
     The verdict is ``+`` for both, ``-`` if it is only sampled and ``missed`` if only frequent.
+    Rows of ``items`` with the same ``seq`` are copies, and count once.
     """
-    m = reservoir_size(phi)
-    drawn = materialize(items.withColumn("draw", auditable_draw("seq", RESERVOIR_DRAWS, seed)))
     keys = [*by, "item"]
-    occurrences = drawn.select(*keys, F.lit(False).alias("is_sample")).union(
-        reservoirs_per_group(drawn, m, by).select(*keys, F.lit(True))
-    )
-    counts = occurrences.groupBy(*keys).agg(
-        F.expr("count_if(NOT is_sample) AS freq"), F.expr("count_if(is_sample) AS n_sampled")
-    )
-    frequent = is_frequent(F.col("freq"), phi, F.col("count"))
+    drawn = items.withColumn("draw", auditable_draw("seq", RESERVOIR_DRAWS, seed))
+    sampled = item_counts(reservoirs_per_group(drawn, reservoir_size(phi), by), by)
+    marks = SmallLookup(sampled.withColumnRenamed("freq", "n_sampled"), keys)
+    counts = marks.join(item_counts(items.distinct(), by), "left").fillna(0, "n_sampled")
+    frequent = is_frequent(F.col("freq"), phi, F.col("n_keys"))
     verdict = F.when(F.col("n_sampled") > 0, _sign(frequent)).when(frequent, "missed")
     return (
-        Lookup(drawn.groupBy(*by).count(), by)
+        SmallLookup(count_keys(items, "seq", by), by)
         .join(counts)
         .select(*counts.columns, verdict.alias("verdict"))
         .where("verdict IS NOT NULL")
     )
 
 
-def grade_methods(
-    counts: DataFrame, sample: DataFrame, counters: DataFrame, goal: FrequencyGoal, n: int
-) -> DataFrame:
-    """One row per ``method`` and reported ``item``, from the three stored structures.
-
-    ``sign`` is + for truly frequent items. ``rank`` is the numeric order within the method,
-    ``n_reported`` its number of rows, and ``structure_size`` the entries it had to keep.
-    """
-
-    def report(method: str, reported: DataFrame, size: int) -> DataFrame:
-        return reported.selectExpr(f"'{method}' AS method", "item", f"{size}L AS structure_size")
-
-    reports = (
-        report("exact", counts.where(is_frequent(F.col("freq"), goal.phi, n)), counts.count())
-        .union(report("reservoir", sample.select("item").distinct(), reservoir_size(goal.phi)))
-        .union(report("sticky", sticky_report(counters, goal, n), counters.count()))
-    )
-    truly_frequent = F.bool_or(F.col("method") == "exact").over(Window.partitionBy("item"))
-    signed = reports.withColumn("sign", _sign(truly_frequent))
-    n_reported = F.count("*").over(Window.partitionBy("method")).alias("n_reported")
-    return rank_numerically(signed, ["method"]).select(
-        "method", "item", "sign", "rank", "structure_size", n_reported
-    )
-
-
-def compare_methods(items: DataFrame, goal: FrequencyGoal, seed: int = DEFAULT_SEED) -> DataFrame:
-    """:func:`grade_methods` for stored items, with the same draws as the streaming job."""
+@dataclass(frozen=True)
+class MethodStructures:
+    """What the three methods keep of the same items: exact ``counts``, a reservoir ``sample``, and
+    sticky ``counters``. Each group of ``by`` is a feed of its own."""
+
+    counts: DataFrame
+    sample: DataFrame
+    counters: DataFrame
+    goal: FrequencyGoal
+    by: Sequence[str] = ()
+
+    def _reports(self, n: int | Column) -> DataFrame:
+        """``*by, method, item`` of everything reported, and whether it ``is_true``."""
+        reported = (
+            self.counts.where(is_frequent(F.col("freq"), self.goal.phi, n)),
+            self.sample.select(*self.by, "item").distinct(),
+            sticky_report(self.counters, self.goal, n),
+        )
+        named = (
+            own.select(*self.by, F.lit(method).alias("method"), "item")
+            for method, own in zip(METHODS, reported)
+        )
+        is_true = F.bool_or(F.col("method") == "exact").over(Window.partitionBy(*self.by, "item"))
+        return reduce(DataFrame.union, named).withColumn("is_true", is_true)
+
+    def graded(self, n: int) -> DataFrame:
+        """One row per ``method`` and reported ``item`` of a single feed of ``n`` items.
+
+        ``sign`` is + for truly frequent items. ``rank`` is the numeric order within the method,
+        ``n_reported`` its number of rows, and ``structure_size`` the entries it had to keep.
+        """
+        sizes = self.counts.count(), reservoir_size(self.goal.phi), self.counters.count()
+        size = F.map_from_arrays(F.lit(list(METHODS)), F.lit(list(sizes)))[F.col("method")]
+        return rank_numerically(self._reports(n), ["method"]).select(
+            "method",
+            "item",
+            _sign(F.col("is_true")).alias("sign"),
+            "rank",
+            size.cast("long").alias("structure_size"),
+            F.count("*").over(Window.partitionBy("method")).alias("n_reported"),
+        )
+
+    def scorecard(self, n: int | Column, feeds: DataFrame | None = None) -> DataFrame:
+        """A row per ``method``, and per row of ``feeds`` if given, even if nothing is reported.
+
+        It has ``structure_size``, the reported ``items`` in numeric order, their number
+        ``n_reported``, and ``n_false``, the number of those that are not truly frequent.
+        """
+        feeds = self.counts.sparkSession.range(1) if feeds is None else feeds
+        keys = [*self.by, "method"]
+        entries = self.counts.select(*self.by, F.lit("exact").alias("method")).union(
+            self.counters.select(*self.by, F.lit("sticky"))
+        )
+        findings = (
+            rank_numerically(self._reports(n), keys)
+            .groupBy(*keys)
+            .agg(
+                F.count_if(~F.col("is_true")).alias("n_false"),
+                F.sort_array(F.collect_list(F.struct("rank", "item")))["item"].alias("items"),
+            )
+        )
+        size = F.when(F.col("method") == "reservoir", reservoir_size(self.goal.phi))
+        items = F.coalesce("items", F.array())
+        return (
+            feeds.withColumn("method", F.explode(F.lit(list(METHODS))))
+            .join(entries.groupBy(*keys).count(), keys, "left")
+            .join(findings, keys, "left")
+            .select(
+                *keys,
+                F.coalesce(size, "count", F.lit(0)).alias("structure_size"),
+                F.size(items).cast("long").alias("n_reported"),
+                F.coalesce("n_false", F.lit(0)).alias("n_false"),
+                items.alias("items"),
+            )
+        )
+
+
+def _stored_structures(
+    items: DataFrame, goal: FrequencyGoal, seed: int
+) -> tuple[MethodStructures, int]:
+    """The structures of stored items, drawn as in the streaming job, and their number."""
     items, n = materialize_counted(items)
 
     def drawn(purpose: str) -> DataFrame:
@@ -151,11 +212,18 @@ def compare_methods(items: DataFrame, goal: FrequencyGoal, seed: int = DEFAULT_S
 
     sample = reservoir(drawn(RESERVOIR_DRAWS), reservoir_size(goal.phi))
     counters = sticky_counts(drawn(STICKY_DRAWS), goal.sticky_size / max(n, 1))
-    return grade_methods(materialize(item_counts(items)), sample, materialize(counters), goal, n)
+    return MethodStructures(materialize(item_counts(items)), sample, materialize(counters), goal), n
 
 
-def summarize_methods(graded: DataFrame) -> DataFrame:
-    """Per method that reports anything: its structure's size, its reports, and the false ones."""
-    return graded.groupBy("method", "structure_size", "n_reported").agg(
-        F.count_if(F.col("sign") == "-").alias("n_false")
-    )
+@self_contained
+def compare_methods(items: DataFrame, goal: FrequencyGoal, seed: int = DEFAULT_SEED) -> DataFrame:
+    """:meth:`MethodStructures.graded` for stored items."""
+    structures, n = _stored_structures(items, goal, seed)
+    return structures.graded(n)
+
+
+@self_contained
+def summarize_methods(items: DataFrame, goal: FrequencyGoal, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Always three rows ``method, structure_size, n_reported, n_false`` for stored items."""
+    structures, n = _stored_structures(items, goal, seed)
+    return structures.scorecard(n).drop("items")

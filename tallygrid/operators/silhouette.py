@@ -13,8 +13,8 @@ from tallygrid.functions.geometry import SMALLEST_DISTANCE, squared_distance
 from tallygrid.operators.centers import Centers
 from tallygrid.operators.point_tree import PointTree
 from tallygrid.operators.proximity import LOCATION, positions
-from tallygrid.plans.joins import Lookup, prefixed
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.joins import Lookup, SmallLookup, prefixed
+from tallygrid.plans.scratch import materialize, self_contained
 from tallygrid.settings import shuffle_partitions
 
 # Width of a patch in radians, and its depth as a share of its distance from the centroid.
@@ -36,7 +36,7 @@ def _patches(assigned: DataFrame, clusters: DataFrame) -> DataFrame:
     ring = F.log1p(F.sqrt(squared_distance()) / innermost)
     sector = F.atan2(F.col("y") - F.col("other_y"), F.col("x") - F.col("other_x"))
     return _moments(
-        Lookup(prefixed(clusters, ["center_id"]), ["center_id"]).join(assigned),
+        SmallLookup(prefixed(clusters, ["center_id"]), ["center_id"]).join(assigned),
         F.floor(ring / _PATCH_SIZE).alias("ring"),
         F.floor(sector / _PATCH_SIZE).alias("sector"),
     )
@@ -62,6 +62,7 @@ def _rivals(patches: DataFrame, clusters: DataFrame) -> DataFrame:
     return rivals.select(*patches.columns, F.col("other_point_id").alias("other_center_id"))
 
 
+@self_contained
 def cluster_silhouette(points: DataFrame, centers: DataFrame) -> DataFrame:
     """``center_id``, ``n_points`` and the estimated mean ``silhouette`` of each non-empty cluster.
 

@@ -1,53 +1,93 @@
 """Mergeable summaries of counts, whose size depends on the error allowed and not on the input."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrid.functions.arrays import blocks, with_columns
 from tallygrid.operators.frequent import is_frequent
 from tallygrid.parameters import ParameterError, check_share
-from tallygrid.plans.joins import Lookup, broadcast_if_small
+from tallygrid.plans.joins import SmallLookup, broadcast_if_small
 from tallygrid.plans.ordering import top_rows
+from tallygrid.plans.scratch import materialize
+from tallygrid.settings import TASK_ROWS
+
+
+def _summarize_block(block: pa.Table, by: Sequence[str], share: float) -> pa.Table:
+    """The summary of each group in a block of items, listing those above that share of it."""
+    counts = block.group_by([*by, "item"]).aggregate([([], "count_all")])
+    freq = counts["count_all"].to_numpy()
+    groups = counts.select(by).to_pandas().groupby(list(by), dropna=False).ngroup().to_numpy()
+    is_listed = freq > share * np.bincount(groups, freq)[groups]
+    unlisted = np.where(is_listed, 0, freq)
+    hidden = np.zeros(groups.max() + 1, np.int64)
+    np.maximum.at(hidden, groups, unlisted)
+    listed = with_columns(counts.select([*by, "item"]), freq=freq, excess=freq - hidden[groups])
+    rest = with_columns(
+        counts.select(by).take(np.unique(groups, return_index=True)[1]),
+        item=pa.nulls(len(hidden), counts["item"].type),
+        freq=np.bincount(groups, unlisted).astype(np.int64),
+        excess=hidden,
+    )
+    return pa.concat_tables([listed.filter(is_listed), rest])
+
+
+def _added_up(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("freq", "excess"))
+    return summaries.groupBy(*by, "item").agg(*sums)
 
 
-def summarize_heavy_items(counts: DataFrame, by: Sequence[str], epsilon: float) -> DataFrame:
-    """Per group of stored ``item, freq``: the fewer than ``1 / epsilon`` items above that share.
+def summarize_heavy_items(items: DataFrame, by: Sequence[str], epsilon: float) -> DataFrame:
+    """Per group, a Misra-Gries summary ``item, freq, excess`` of fewer than ``2 / epsilon`` items.
 
-    One more row, with a null item, stands for all the others: ``freq`` is their total and
-    ``largest`` the most that any of them occurs.
+    A row with a null item holds in ``freq`` the occurrences that no other row accounts for, and in
+    ``excess`` the most that an unlisted item can occur, which is within ``epsilon`` of the group. A
+    listed item occurs at least ``freq`` times, and at most its own ``excess`` more than that bound.
+    Summaries merge by adding up, so every block of items is summarized where it lies.
     """
     check_share("epsilon", epsilon)
-    totals = Lookup(counts.groupBy(*by).agg(F.sum("freq").alias("n_items")), by)
-    listed = F.when(F.col("freq") > epsilon * F.col("n_items"), F.col("item"))
+    block_rows = TASK_ROWS.get(items.sparkSession)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, block_rows):
+            yield from _summarize_block(block, by, epsilon / 2).to_batches()
+
+    items = items.select(*by, "item")
+    schema = items.schema.toNullable().add("freq", "long").add("excess", "long")
+    merged = materialize(_added_up(items.mapInArrow(summarize, schema), by))
+    hidden = F.max(F.when(F.col("item").isNull(), F.col("excess"))).alias("hidden")
+    totals = SmallLookup(merged.groupBy(*by).agg(F.sum("freq").alias("n_items"), hidden), by)
+
+    at_most = F.col("excess") + F.when(F.col("item").isNull(), 0).otherwise(F.col("hidden"))
+    listed = F.when(at_most > epsilon * F.col("n_items"), F.col("item"))
+    unlisted_at_most = F.min("at_most").over(Window.partitionBy(*by))
+    excess = F.col("at_most") - F.when(F.col("item").isNull(), 0).otherwise(unlisted_at_most)
     return (
-        totals.join(counts)
-        .groupBy(*by, listed.alias("item"))
-        .agg(F.sum("freq").alias("freq"), F.max("freq").alias("largest"))
+        totals.join(merged)
+        .groupBy(*by, listed.alias("listed"))
+        .agg(F.sum("freq").alias("freq"), F.max(at_most).alias("at_most"))
+        .withColumnRenamed("listed", "item")
+        .select(*by, "item", "freq", excess.alias("excess"))
     )
 
 
-def merge_heavy_items(summaries: DataFrame, by: Sequence[str], phi: float) -> DataFrame:
+def merge_heavy_items(summaries: DataFrame, phi: float) -> DataFrame:
     """``item, freq_low, freq_high`` of every item that may be frequent over all groups together.
 
-    A group that does not list an item can hide at most its largest unlisted count, so the bounds
-    always hold and differ by at most ``epsilon`` times the total. ``phi`` must exceed ``epsilon``.
+    The bounds always hold, and differ by at most the summaries' ``epsilon`` times the total.
+    ``phi`` must exceed that ``epsilon``.
     """
     check_share("phi", phi)
-    hidden = summaries.where("item IS NULL").select(*by, F.col("largest").alias("hidden"))
-    all_hidden = hidden.agg(F.coalesce(F.sum("hidden"), F.lit(0))).scalar()
-    total = summaries.agg(F.sum("freq")).scalar()
+    total, hidden = summaries.agg(F.sum("freq"), F.expr("sum(if(item IS NULL, excess, 0))")).first()
     return (
-        summaries.where("item IS NOT NULL")
-        .join(hidden, list(by), "left")
-        .fillna(0, "hidden")
-        .groupBy("item")
-        .agg(F.sum("freq").alias("freq_low"), F.sum("hidden").alias("ruled_out"))
-        .withColumn("freq_high", F.col("freq_low") + all_hidden - F.col("ruled_out"))
-        .where(is_frequent(F.col("freq_high"), phi, total))
-        .drop("ruled_out")
+        _added_up(summaries.where("item IS NOT NULL"), ())
+        .selectExpr("item", "freq AS freq_low", f"excess + {hidden or 0} AS freq_high")
+        .where(is_frequent(F.col("freq_high"), phi, total or 0))
     )
 
 

@@ -27,7 +27,7 @@ from tallygrid.functions.geometry import is_usable
 from tallygrid.operators.proximity import positions
 from tallygrid.parameters import check_count
 from tallygrid.plans.grouping import grouped
-from tallygrid.plans.joins import Lookup
+from tallygrid.plans.joins import SmallLookup
 from tallygrid.plans.ordering import top_rows
 from tallygrid.plans.scratch import cached, materialize
 from tallygrid.settings import TASK_ROWS, shuffle_partitions
@@ -107,6 +107,7 @@ def farthest_first(points: DataFrame, k: int) -> DataFrame:
         pool, tested = challengers(None), None
         while (guess := _traverse(pool, k + 1)) != tested:
             pool, tested = pa.concat_tables([pool, challengers(guess)]), guess
+            pool = pool.take(np.unique(pool["point_id"].to_numpy(), return_index=True)[1])
     centers = guess.select(["center_rank", *POINT]).slice(0, k)
     radii = np.sqrt(np.append(guess["gap"].to_numpy(), 0.0)[1 : centers.num_rows + 1])
     return spark.createDataFrame(centers.append_column("radius", [radii]))
@@ -122,7 +123,7 @@ class ShardedGroups:
         self._by = list(by)
         self._keys = [*by, "shard"]
         n_shards = F.ceil(F.col("count") / _block_rows(points.sparkSession))
-        self.groups = Lookup(sizes.select(*by, n_shards.alias("n_shards")), by)
+        self.groups = SmallLookup(sizes.select(*by, n_shards.alias("n_shards")), by)
         self.shards = (
             self.groups.join(points)
             .select(*by, *POINT, F.pmod(F.xxhash64("point_id"), "n_shards").alias("shard"))

@@ -21,18 +21,20 @@ def check_count(name: str, value: int | Column, minimum: int = 1) -> None:
         raise ParameterError(f"{name} must be an integer of at least {minimum}, got {value!r}")
 
 
-def check_distance(distance: float | Column) -> None:
-    """Require a finite distance that coordinates can resolve. Per-row values are not checked."""
+def check_distance(distance: float | Column, smallest: float = SMALLEST_DISTANCE) -> None:
+    """Require a finite, positive distance of at least ``smallest``. Columns are not checked."""
     if isinstance(distance, Column):
         return
-    if not SMALLEST_DISTANCE <= distance < math.inf:
-        raise ParameterError(
-            f"distance must be finite and at least {SMALLEST_DISTANCE}, got {distance!r}"
-        )
+    if not 0 < distance < math.inf:
+        raise ParameterError(f"distance must be finite and positive, got {distance!r}")
+    if distance < smallest:
+        raise ParameterError(f"distance must be at least {smallest} here, got {distance!r}")
 
 
-def check_outlier_rule(distance: float | Column, max_neighbors: int | Column) -> None:
-    check_distance(distance)
+def check_outlier_rule(
+    distance: float | Column, max_neighbors: int | Column, smallest: float = SMALLEST_DISTANCE
+) -> None:
+    check_distance(distance, smallest)
     check_count("max_neighbors", max_neighbors, minimum=0)
 
 

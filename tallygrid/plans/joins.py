@@ -1,7 +1,10 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -18,6 +21,12 @@ _SIGHTINGS = 50
 
 _FIELD_BYTES = 8
 
+# A table within these limits, the second one per row, may become part of a plan.
+_LISTED_ROWS = 10_000
+_LISTED_TEXT_BYTES = 4_096
+
+_MOST_RANGES = 32
+
 
 def fits_broadcast(frame: DataFrame, n_rows: int, text_bytes: int = 0) -> bool:
     """Whether that many rows of ``frame``, with that much text in all, may go to every task."""
@@ -30,9 +39,16 @@ def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, n_rows) else frame
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The size by which Spark itself chooses between joins. Asking for it runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """Keys worth salting, with ``n_salts`` each. The estimate only decides where rows are sent."""
     spark = rows.sparkSession
+    if _estimated_bytes(rows) <= BROADCAST_BYTES.get(spark):
+        return None
     hot_rows = HOT_KEY_ROWS.get(spark)
     rate = min(1.0, _SIGHTINGS / hot_rows)
     n_salts = F.least(F.ceil(F.col("count") / (rate * hot_rows)), F.lit(_MOST_SALTS))
@@ -55,8 +71,9 @@ def salted_join(
     """Join ``rows``, where a key may be hot, to ``other``, which has few rows per key.
 
     The rows of a hot key are dealt out by their content over several salts, and their partners in
-    ``other`` are copied to each salt. ``rows`` is read once more to find the hot keys, so it should
-    be a scan or close to one. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    ``other`` are copied to each salt. Unless all of ``rows`` would suit one task, its keys are read
+    once more to find the hot ones, so it should be a scan or close to one. ``how`` is ``inner``,
+    ``left``, ``semi`` or ``anti``.
     """
     keys = list(keys)
     hot = _hot_keys(rows, keys)
@@ -72,31 +89,70 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def _text_columns(table: DataFrame) -> list[str]:
+    return [own.name for own in table.schema if isinstance(own.dataType, (StringType, BinaryType))]
+
+
+def _text_bytes(table: DataFrame) -> Column:
+    lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in _text_columns(table))
+    return sum(lengths, F.lit(0).cast("long"))
+
+
 class Lookup:
-    """A table with few rows per key, computed once and measured.
+    """A table of flat columns with few rows per key, computed once and measured.
 
     Joins broadcast it if it turned out small, and are salted shuffle joins otherwise.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        text_lengths = [
-            F.coalesce(F.octet_length(field.name), F.lit(0)).cast("long")
-            for field in table.schema
-            if isinstance(field.dataType, (StringType, BinaryType))
-        ]
-        self.table, size = materialize_measured(
-            table, F.count("*").alias("rows"), F.sum(sum(text_lengths, F.lit(0))).alias("text")
-        )
-        self.n_rows: int = size["rows"]
         self._keys = list(keys)
-        self._is_small = fits_broadcast(table, self.n_rows, size["text"] or 0)
+        self.table, self.n_rows, text_bytes = self._measured(table)
+        self.is_small = fits_broadcast(table, self.n_rows, text_bytes)
+
+    def _measured(self, table: DataFrame) -> tuple[DataFrame, int, int]:
+        stored, size = materialize_measured(table, F.count("*"), F.sum(_text_bytes(table)))
+        return stored, size[0], size[1] or 0
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to the table."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
         return salted_join(rows, self.table, self._keys, how)
 
+    def ranges(self, name: str) -> list[tuple[int, int]]:
+        """A few ranges that hold all values of a long column, to be pushed into a scan.
+
+        They skip the widest gaps between the values of a small table, and nothing for a large one.
+        """
+        if not self.is_small:
+            return [tuple(self.table.agg(F.min(name), F.max(name)).first())]
+        values = np.unique([value for (value,) in self.table.select(name).collect()])
+        cuts = np.sort(np.argsort(np.diff(values.astype(float)))[1 - _MOST_RANGES :]) + 1
+        return [(int(run[0]), int(run[-1])) for run in np.split(values, cuts) if len(run)]
+
+
+class SmallLookup(Lookup):
+    """A :class:`Lookup` that is usually short, and is then kept in the plan instead of in files.
+
+    What reaches the driver is bounded in rows and in bytes. A table that turns out to exceed that
+    is computed again, and stored like any other.
+    """
+
+    def _measured(self, table: DataFrame) -> tuple[DataFrame, int, int]:
+        size, texts = _text_bytes(table), _text_columns(table)
+        short = {name: F.when(size <= _LISTED_TEXT_BYTES, F.col(name)) for name in texts}
+        listed = table.withColumns({"text_bytes": size, **short}).limit(_LISTED_ROWS + 1).toArrow()
+        sizes = listed["text_bytes"].to_numpy()
+        if len(sizes) > _LISTED_ROWS or (sizes > _LISTED_TEXT_BYTES).any():
+            return super()._measured(table)
+        local = table.sparkSession.createDataFrame(listed.drop_columns("text_bytes"))
+        return local, len(sizes), int(sizes.sum())
+
+
+def in_ranges(name: str, ranges: Iterable[tuple[float, float]]) -> Column:
+    """Whether a column lies in any of the closed ranges, in a form that Parquet can skip by."""
+    return reduce(operator.or_, (F.col(name).between(*ends) for ends in ranges), F.lit(False))
+
 
 def prefixed(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rename every column but ``keep`` to ``other_<name>``, for the far side of a self-join."""

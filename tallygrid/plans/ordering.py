@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallygrid.plans.joins import Lookup
+from tallygrid.plans.joins import SmallLookup
 from tallygrid.settings import WINDOW_ROWS, shuffle_partitions
 
 _MOST_RANGES = 16_384
@@ -42,31 +42,42 @@ def top_rows(
     return first_k(rows, *by)
 
 
-def _range_bounds(rows: DataFrame, position: Column) -> list[float]:
-    """Values of ``position`` that cut ``rows`` into even ranges; none if one window will do.
+def range_bounds(rows: DataFrame, key: str, n_ranges: int, few_rows: int = 0) -> list[float]:
+    """Values of a number or timestamp that cut ``rows`` into even ranges; none for ``few_rows``.
 
     They are estimated from a sample of bounded size, and only decide where rows are sent.
     """
-    spark = rows.sparkSession
-    n_rows = rows.count()
-    if n_rows <= WINDOW_ROWS.get(spark):
+    if n_ranges < 2 or (n_rows := rows.count()) <= few_rows:
         return []
+    drawn = rows.sample(min(1.0, _DRAWS_PER_RANGE * n_ranges / n_rows), seed=0)
+    ordered = np.sort(drawn.select(F.col(key).cast("double")).toArrow().column(0).to_numpy())
+    return np.unique(ordered[np.arange(1, n_ranges) * len(ordered) // n_ranges]).tolist()
+
+
+def with_range(rows: DataFrame, key: str, bounds: Sequence[float]) -> DataFrame:
+    """Add ``range``, the number of ascending ``bounds`` that ``key`` has reached."""
+    if not bounds:
+        return rows.withColumn("range", F.lit(0))
+    cutter = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="at", outputCol="range")
+    ranged = cutter.transform(rows.withColumn("at", F.col(key).cast("double")))
+    return ranged.select(*rows.columns, F.col("range").cast("int"))
+
+
+def _window_bounds(rows: DataFrame, key: str) -> list[float]:
+    """Bounds for working through ``rows`` range by range; none if one window will do."""
+    spark = rows.sparkSession
     n_ranges = min(4 * shuffle_partitions(spark), _MOST_RANGES)
-    drawn = rows.sample(min(1.0, _DRAWS_PER_RANGE * n_ranges / n_rows), seed=0).select(position)
-    ordered = np.sort(drawn.toArrow().column(0).to_numpy())
-    return np.unique(ordered[:: max(1, len(ordered) // n_ranges)]).tolist()
+    return range_bounds(rows, key, n_ranges, few_rows=WINDOW_ROWS.get(spark))
 
 
 def _with_ranges(
     rows: DataFrame, key: str, weight: Column, by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame] | None:
     """``rows`` with a ``range`` number, and each group's weight before and through each range."""
-    position = F.col(key).cast("double")
-    bounds = _range_bounds(rows, position)
+    bounds = _window_bounds(rows, key)
     if not bounds:
         return None
-    cutter = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="at", outputCol="range")
-    ranged = cutter.transform(rows.withColumn("at", position)).drop("at")
+    ranged = with_range(rows, key, bounds)
     through = F.sum("range_weight").over(up_to_current(["range"], by))
     totals = (
         ranged.groupBy(*by, "range")
@@ -92,7 +103,7 @@ def running_total(rows: DataFrame, key: str, weight: Column, name: str) -> DataF
         return rows.withColumn(name, F.sum(weight).over(up_to_current([key])))
     ranged, totals = ranges
     total = F.col("before_range") + F.sum(weight).over(up_to_current([key], ["range"]))
-    return Lookup(totals, ["range"]).join(ranged).select(*rows.columns, total.alias(name))
+    return SmallLookup(totals, ["range"]).join(ranged).select(*rows.columns, total.alias(name))
 
 
 def _reaching(
@@ -109,7 +120,7 @@ def _reaching(
     else:
         ranged, totals = ranges
         met = with_goals(totals).where("before_range < goal AND goal <= through_range")
-        near = Lookup(met, [*by, "range"]).join(ranged)
+        near = SmallLookup(met, [*by, "range"]).join(ranged)
     total = F.col("before_range") + F.sum(weight).over(up_to_current([key], [*by, "goal"]))
     return (
         near.withColumn("total", total)
@@ -139,6 +150,26 @@ def keys_reaching_per_group(
     return _reaching(rows, key, weight, by, lambda grouped: grouped.join(goals, list(by)))
 
 
+def successions(rows: DataFrame, key: str, value: str, by: Sequence[str]) -> DataFrame:
+    """``value`` and ``next_<value>`` of every two neighbors in a group, in order of ``key``.
+
+    Values are not null, and rows with the same ``key`` are copies that count once. Each range of
+    ``key`` is put in order on its own, and only the ranges' ends are brought together afterwards.
+    """
+    following = f"next_{value}"
+    inside = Window.partitionBy(*by, "range").orderBy(key)
+    across = Window.partitionBy(*by).orderBy("range")
+    ranged = with_range(rows.select(*by, key, value), key, _window_bounds(rows, key))
+    once = ranged.repartition(*by, "range").distinct()
+    within_ranges = once.select(value, F.lead(value).over(inside).alias(following))
+    between_ranges = (
+        ranged.groupBy(*by, "range")
+        .agg(F.min_by(value, key).alias("first"), F.max_by(value, key).alias("last"))
+        .select("last", F.lead("first").over(across))
+    )
+    return within_ranges.union(between_ranges).where(F.col(following).isNotNull())
+
+
 def with_scan_order(rows: DataFrame) -> DataFrame:
     """Add ``scan_order``, which counts up without gaps inside each task, and that ``task``."""
     return rows.withColumns(
@@ -161,7 +192,7 @@ def number_rows(stored: DataFrame, pieces: Sequence[str], name: str, start: int
         .select(*pieces, (end - 1 - F.col("last")).alias("shift"))
     )
     return (
-        Lookup(shifts, pieces)
+        SmallLookup(shifts, pieces)
         .join(stored)
         .withColumn(name, F.col("scan_order") + F.col("shift"))
         .drop("task", "scan_order", "shift")

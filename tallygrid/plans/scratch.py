@@ -7,9 +7,10 @@ process creates, and removes when it exits.
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
@@ -30,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallygrid-"))
+    own = tempfile.TemporaryDirectory(prefix="tallygrid-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
@@ -67,12 +70,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Location(spark, folder).remove()
 
 
+def _written(frame: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and return a scan of it, in ``spark`` or the frame's own session."""
     spark = spark or frame.sparkSession
-    folder = scratch_folder(spark)
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _written(frame, spark, scratch_folder(spark))
+
+
+def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame materialize its result and free its other intermediates."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        frames = (own for own in (*arguments, *options.values()) if isinstance(own, DataFrame))
+        spark = next(frames).sparkSession
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            return _written(step(*arguments, **options), spark, folder)
+
+    return run
 
 
 def materialize_measured(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:

@@ -2,26 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.jobs.item_reports import run_distinct_items_report, run_frequent_items_report
+from tallygrid.jobs.item_reports import (
+    run_distinct_items_report,
+    run_feed_scorecard,
+    run_frequent_items_report,
+)
 from tallygrid.operators.lines import integer_lines
 from tallygrid.operators.summaries import CountMin
 from tallygrid.parameters import reservoir_size
+from tallygrid.plans.bitmaps import count_keys
 from tallygrid.plans.scratch import scratch_folder
 from tallygrid.queries.items import GOAL
-from tallygrid.sources.feeds import stream_table
+from tallygrid.sources.feeds import Replay, replay_table, stream_table
 from tallygrid.sources.tables import read_table
-from tallygrid.streaming import counts, distinct, ingest, samplers
+from tallygrid.streaming import counts, distinct, ingest, quantiles, samplers
 
 _TABLE = "item_lines"
 
 
-def _feed(spark: SparkSession, sf_dir: str, *order: str) -> DataFrame:
-    return stream_table(spark, sf_dir, _TABLE, order)
+def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return stream_table(spark, sf_dir, _TABLE)
 
 
-def _split_feed(spark: SparkSession, sf_dir: str, *order: str) -> DataFrame:
-    """The ``order`` columns and ``item``, in that order and in at least two micro-batches."""
-    return stream_table(spark, sf_dir, _TABLE, order, min_batches=2, columns=[*order, "item"])
+def _in_order(spark: SparkSession, sf_dir: str, order: str, *columns: str) -> Replay:
+    return replay_table(spark, sf_dir, _TABLE, [order, *columns, "item"], order)
 
 
 def _lines_with_items(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,7 +33,7 @@ def _lines_with_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _length(lines: DataFrame) -> int:
-    return lines.select("seq").distinct().count()
+    return count_keys(lines, "seq").first().n_keys
 
 
 def _nine_tenths_up(length: int) -> int:
@@ -39,16 +43,26 @@ def _nine_tenths_up(length: int) -> int:
 def frequent_items_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole frequent-items report, stopping by itself after nine tenths of the stream."""
     n = max(1, _length(_lines_with_items(spark, sf_dir)) * 9 // 10)
-    stream = _split_feed(spark, sf_dir, "seq")
+    stream = _in_order(spark, sf_dir, "seq")
     return run_frequent_items_report(
         stream, scratch_folder(spark), n, GOAL.phi, GOAL.epsilon, GOAL.delta
     )
 
 
+def feed_method_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per feed and frequent-item method: what it keeps, what it reports, and how much is false."""
+    counted = read_table(spark, sf_dir, _TABLE).selectExpr("port", "nvl2(item, seq, NULL) AS seq")
+    lengths = count_keys(counted, "seq", ["port"]).toDF("port", "n_items")
+    feed = _in_order(spark, sf_dir, "seq", "port")
+    return run_feed_scorecard(
+        feed, scratch_folder(spark), lengths, phi=0.1, epsilon=0.02, delta=0.000001
+    )
+
+
 def distinct_items_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole distinct-items report, stopping by itself after nine tenths of the integers."""
     threshold = _nine_tenths_up(_length(integer_lines(read_table(spark, sf_dir, _TABLE))))
-    stream = _split_feed(spark, sf_dir, "batch_time", "seq")
+    stream = _in_order(spark, sf_dir, "batch_time", "seq")
     return run_distinct_items_report(stream, scratch_folder(spark), threshold)
 
 
@@ -65,14 +79,15 @@ def item_stream_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def item_stream_numbering(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The bare items, with lasting positions given to them as they arrive."""
-    return ingest.LineNumbering(spark, scratch_folder(spark)).run(_split_feed(spark, sf_dir))
+    feed = replay_table(spark, sf_dir, _TABLE, ["item"], order=None, min_batches=2)
+    return ingest.LineNumbering(spark, scratch_folder(spark)).run(feed)
 
 
 def stream_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exactly the first nine tenths of the items, numbered."""
     n = _length(_lines_with_items(spark, sf_dir)) * 9 // 10
     job = ingest.StreamPrefix(spark, scratch_folder(spark), n)
-    return job.run(_split_feed(spark, sf_dir, "seq"))
+    return job.run(_in_order(spark, sf_dir, "seq"))
 
 
 def stream_item_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -88,19 +103,19 @@ def stream_top_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def frequent_items_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The items with 2% of an hour by the senders' clocks, leaving out late lines."""
     job = counts.HourlyFrequentItems(spark, scratch_folder(spark), phi=0.02)
-    return job.run(_feed(spark, sf_dir, "batch_time"))
+    return job.run(_feed(spark, sf_dir))
 
 
 def frequent_items_sliding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The items with 5% of a feed over six hours, for a window starting every hour."""
     job = counts.SlidingFrequentItems(spark, scratch_folder(spark), phi=0.05, hours=6)
-    return job.run(_feed(spark, sf_dir, "batch_time"))
+    return job.run(_feed(spark, sf_dir))
 
 
 def frequent_set_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """When items enter and leave the frequent set as the stream grows."""
     job = counts.FrequentSetLog(spark, scratch_folder(spark), GOAL.phi)
-    return job.run(_feed(spark, sf_dir, "batch_time"))
+    return job.run(_feed(spark, sf_dir))
 
 
 def reservoir_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,7 +128,7 @@ def sticky_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The counters that sticky sampling holds at the end of the stream."""
     n = max(1, _length(_lines_with_items(spark, sf_dir)))
     job = samplers.StickySample(spark, scratch_folder(spark), n, GOAL)
-    return job.run(_feed(spark, sf_dir, "seq"))
+    return job.run(_in_order(spark, sf_dir, "seq"))
 
 
 def item_count_sketch(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -138,3 +153,10 @@ def stream_distinct_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def distinct_items_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct integers per feed and day, per feed, per day and overall."""
     return distinct.DistinctSketches(spark, scratch_folder(spark)).run(_feed(spark, sf_dir))
+
+
+def stream_item_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nine estimated percentiles of the integers, per feed and overall."""
+    percentiles = (0, 1, 5, 25, 50, 75, 95, 99, 100)
+    job = quantiles.ItemQuantiles(spark, scratch_folder(spark), percentiles)
+    return job.run(_feed(spark, sf_dir))

@@ -32,7 +32,8 @@ def frequent_items_sorted(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def frequent_items_reservoir(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per feed, the frequent items that a reservoir finds, wrongly reports and misses."""
-    return sampling.audit_reservoirs(_items(spark, sf_dir, "port"), phi=0.03, by=["port"])
+    delivered = lines.delivered_items(_lines(spark, sf_dir), "port")
+    return sampling.audit_reservoirs(delivered, phi=0.03, by=["port"])
 
 
 def frequent_items_sticky(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def label_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def frequent_items_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per method: the entries it keeps, the items it reports, and how many of those are false."""
-    return sampling.summarize_methods(sampling.compare_methods(_items(spark, sf_dir), GOAL))
+    return sampling.summarize_methods(_items(spark, sf_dir), GOAL)
 
 
 def frequent_items_merged(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,6 +88,12 @@ def trending_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     return frequent.trending_items(_items(spark, sf_dir, "batch_time"), min_percent=1, growth=3)
 
 
+def frequent_item_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pairs of items that make up 0.05% of all steps from one item of a feed to the next."""
+    delivered = lines.delivered_items(_lines(spark, sf_dir), "port")
+    return frequent.frequent_transitions(delivered, ["port"], phi=0.0005)
+
+
 def item_frequency_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many items, and how much of the stream, each count threshold would select."""
     return frequent.frequency_spectrum(_items(spark, sf_dir))

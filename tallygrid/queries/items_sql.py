@@ -152,3 +152,12 @@ SELECT a.port AS port_a, b.port AS port_b, len(a.members) AS n_a, len(b.members)
        n_shared / (n_a + n_b - n_shared) AS jaccard
 FROM sets a JOIN sets b ON a.port < b.port
 """
+
+FREQUENT_ITEM_TRANSITIONS = f"""
+SELECT item, next_item, count(*) AS freq,
+       freq / sum(freq) OVER (PARTITION BY item) AS confidence,
+       confidence / (sum(freq) OVER (PARTITION BY next_item) / sum(freq) OVER ()) AS lift
+FROM (SELECT item, lead(item) OVER (PARTITION BY port ORDER BY seq) AS next_item FROM {ITEMS})
+WHERE next_item IS NOT NULL GROUP BY item, next_item
+QUALIFY freq >= 5e-4 * sum(freq) OVER ()
+"""

@@ -108,6 +108,11 @@ def local_density_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return density.local_density_outliers(read_points(spark, sf_dir), DISTANCE)
 
 
+def nearest_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every point's five nearest other points, however far away they are."""
+    return isolation.nearest_neighbors(read_points(spark, sf_dir), k=5)
+
+
 def knn_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hundred points that are farthest from their fifth nearest neighbor."""
     return isolation.knn_outliers(read_points(spark, sf_dir), MAX_NEIGHBORS, k=100)

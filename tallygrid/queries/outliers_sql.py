@@ -148,6 +148,17 @@ _REACHES = f"""(
     GROUP BY ALL HAVING d2 IS NOT NULL
 )"""
 
+NEAREST_NEIGHBORS = f"""
+SELECT point_id, generate_subscripts(nearest, 1)::INT AS rank,
+       unnest(nearest).id AS neighbor_id, sqrt(unnest(nearest).d2) AS distance
+FROM (
+    SELECT a.point_id, min({{'d2': {D2}, 'id': b.point_id}}, 5) AS nearest
+    FROM (FROM {POINTS} LEFT JOIN {_REACHES} USING (point_id, x, y)) a
+    JOIN {POINTS} b ON a.point_id != b.point_id AND coalesce({D2} <= a.d2, true)
+    GROUP BY ALL
+)
+"""
+
 KNN_OUTLIERS = f"""
 SELECT row_number() OVER (ORDER BY d2 DESC, point_id)::INT AS rank,
        point_id, x, y, sqrt(d2) AS reach

@@ -10,8 +10,8 @@ from tallygrid.sources.tables import read_points
 from tallygrid.streaming import cells, centers, outliers
 
 
-def _feed(spark: SparkSession, sf_dir: str, *order: str) -> DataFrame:
-    return stream_table(spark, sf_dir, "point_arrivals", order)
+def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return stream_table(spark, sf_dir, "point_arrivals")
 
 
 def stream_cell_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_hot_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_grid_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sure outliers and uncertain points among the arrivals so far, hour by hour."""
     job = cells.HourlyGridOutliers(spark, scratch_folder(spark), DISTANCE, MAX_NEIGHBORS)
-    return job.run(_feed(spark, sf_dir, "batch_time"))
+    return job.run(_feed(spark, sf_dir))
 
 
 def stream_point_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,13 +44,13 @@ def stream_window_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     job = outliers.WindowOutliers(
         spark, scratch_folder(spark), DISTANCE, MAX_NEIGHBORS, window_minutes=60
     )
-    return job.run(_feed(spark, sf_dir, "batch_time"))
+    return job.run(_feed(spark, sf_dir))
 
 
 def stream_outlier_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts for points that arrived as outliers, and when each was cleared."""
     job = outliers.OutlierAlerts(spark, scratch_folder(spark), DISTANCE, MAX_NEIGHBORS)
-    return job.run(_feed(spark, sf_dir, "batch_time"))
+    return job.run(_feed(spark, sf_dir))
 
 
 def stream_kcenter(spark: SparkSession, sf_dir: str) -> DataFrame:

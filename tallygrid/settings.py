@@ -42,7 +42,7 @@ LISTED_CENTERS = Setting("spark.tallygrid.listedCenters", 10_000)
 # Input bytes per core that a file stream admits to one micro-batch, unless it is far behind.
 BATCH_BYTES_PER_CORE = Setting("spark.tallygrid.batchBytesPerCore", 64 * 2**20)
 
-# A keyed table is compacted once a read would have to combine more parts than this.
+# A stored table is compacted once it has gained this many parts.
 OPEN_PARTS = Setting("spark.tallygrid.openParts", 16)
 
 

@@ -1,8 +1,7 @@
-"""Streaming sources: folders that receive files, and stored tables played back as a stream."""
+"""Streaming sources: folders that receive files, and stored tables played back in order."""
 
 import math
-import time
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +9,24 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallygrid.filesystem import Location
-from tallygrid.plans.scratch import scratch_folder
+from tallygrid.plans.ordering import range_bounds, with_range
 from tallygrid.settings import BATCH_BYTES_PER_CORE
+from tallygrid.sources.stores import Output
 from tallygrid.sources.tables import SCHEMAS, read_table, table_path
 
 # Columns of a text feed that give the order in which its lines were written.
 FILE_POSITION = ("file_time", "file_name", "file_offset")
 
-# Some jobs look at all their stored state in every micro-batch. Making the batches larger rather
-# than more numerous keeps the cost of working off a backlog linear in its size.
-_MOST_BACKLOG_BATCHES = 16
+# A micro-batch of files in no particular order can touch all of a job's state. Making such batches
+# larger rather than more numerous keeps the cost of working off a backlog linear in its size.
+_MOST_BACKLOG_BATCHES = 64
 
-# A replayed micro-batch has at least this many files, and more if they would exceed this size.
-_REPLAY_FILES = 8
-_REPLAY_FILE_BYTES = 512 * 2**20
+# By default Spark silently skips a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "365000d"
 
 
-def _batch_bytes(spark: SparkSession, backlog_bytes: int) -> int:
-    usual = BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
-    return max(usual, math.ceil(backlog_bytes / _MOST_BACKLOG_BATCHES))
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
 
 
 def _open_files(
@@ -41,9 +39,11 @@ def _open_files(
         # A file source refuses a plain file, but accepts a pattern that matches just that one.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    if files_per_batch is None:
-        return reader.load(path, maxBytesPerTrigger=_batch_bytes(spark, source.size()))
-    return reader.load(path, maxFilesPerTrigger=files_per_batch)
+    reader = reader.option("maxFileAge", _ANY_FILE_AGE)
+    if files_per_batch is not None:
+        return reader.load(path, maxFilesPerTrigger=files_per_batch)
+    n_bytes = max(_batch_bytes(spark), source.size() // _MOST_BACKLOG_BATCHES)
+    return reader.load(path, maxBytesPerTrigger=n_bytes)
 
 
 def open_feed(
@@ -55,8 +55,9 @@ def open_feed(
 
 
 def open_text_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream text files with one ``item`` per line, oldest first."""
-    return _open_files(spark, spark.readStream.format("text"), path, files_per_batch).selectExpr(
+    """Stream text files with one ``item`` per line, oldest first, from a folder and those in it."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
+    return _open_files(spark, reader, path, files_per_batch).selectExpr(
         "value AS item",
         "_metadata.file_modification_time AS file_time",
         "_metadata.file_path AS file_name",
@@ -64,44 +65,94 @@ def open_text_feed(spark: SparkSession, path: str, files_per_batch: int | None =
     )
 
 
-def replay(
-    rows: DataFrame, order: Sequence[str], n_batches: int, files_per_batch: int = _REPLAY_FILES
-) -> DataFrame:
-    """Stream stored rows in ``n_batches`` micro-batches that follow each other in ``order``.
+@dataclass(frozen=True)
+class Replay:
+    """Stored rows, for a job to receive in up to ``n_batches`` micro-batches.
 
-    The rows are cut into even ranges, one file each, and the files are dated in that order. Every
-    micro-batch spans many files and is read in parallel. Where files cannot be dated, the order
-    is kept by sending everything as one micro-batch.
+    The batches follow each other in the order of the number or timestamp ``order``, if given.
+    Nothing is sorted or shuffled: every task writes its rows to the slice of their range, and the
+    job has one slice at a time moved into the folder that it watches.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    n_files = n_batches * files_per_batch
-    # The last sort key lets a run of equal rows be cut like any other.
-    rows.repartitionByRange(n_files, *order, F.monotonically_increasing_id()).write.parquet(folder)
-    files = sorted(Location(spark, folder).find("part-*"), key=lambda path: (len(path), path))
-    dated = enumerate(files, start=int(time.time()) - len(files))
-    if order and not all(Location(spark, path).set_modified(1000 * at) for at, path in dated):
-        n_batches = 1
-    return open_feed(spark, folder, rows.schema, math.ceil(len(files) / n_batches))
-
-
-def stream_table(
+
+    rows: DataFrame
+    order: str | None
+    n_batches: int
+
+    def _sliced(self) -> DataFrame:
+        if self.order is not None:
+            bounds = range_bounds(self.rows, self.order, self.n_batches)
+            return with_range(self.rows, self.order, bounds)
+        own_or_next = F.spark_partition_id() + F.monotonically_increasing_id() % 2
+        return self.rows.withColumn("range", own_or_next % self.n_batches)
+
+    def open(self, folder: str) -> "Playback":
+        """Slice the rows into ``folder``, or continue with the slices that are there."""
+        playback = Playback(self.rows.sparkSession, folder, self.rows.schema)
+        if not playback.is_recorded():
+            playback.record(self._sliced())
+        playback.release(0)
+        return playback
+
+
+class Playback:
+    """The slices of a :class:`Replay`: those still waiting, and those released to the stream."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        self._spark, self._schema = spark, schema
+        self._slices = Output(spark, folder)
+        self._is_own = False
+
+    def is_recorded(self) -> bool:
+        return self._slices.edition() is not None
+
+    def record(self, sliced: DataFrame) -> None:
+        with self._slices.publish() as folder:
+            sliced.write.partitionBy("range").parquet(f"{folder}/waiting")
+            Location(self._spark, f"{folder}/released/_WATCHED").write_text("")
+        self._is_own = True
+
+    def stream(self) -> DataFrame:
+        reader = self._spark.readStream.schema(self._schema).option("maxFileAge", _ANY_FILE_AGE)
+        return reader.parquet(self._slices.path("released"), recursiveFileLookup=True)
+
+    def release(self, batch_id: int) -> None:
+        """Hand the stream the slice for that micro-batch, unless it has it or none is left."""
+        target = f"{self._slices.path('released')}/{batch_id}"
+        waiting = Location(self._spark, self._slices.path("waiting")).find("range=*")
+        if waiting and not Location(self._spark, target).exists():
+            first = min(waiting, key=lambda path: int(path.rpartition("=")[2]))
+            Location(self._spark, first).move_to(target)
+
+    def close(self) -> None:
+        """Free the slices once the job is through with them, if they were written here."""
+        if self._is_own:
+            for pattern in ("waiting/range=*", "released/[0-9]*"):
+                for path in Location(self._spark, self._slices.edition()).find(pattern):
+                    Location(self._spark, path).remove()
+
+
+# What a streaming job can run on.
+Feed = DataFrame | Replay
+
+
+def session_of(feed: Feed) -> SparkSession:
+    return (feed.rows if isinstance(feed, Replay) else feed).sparkSession
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream the files of a standard table where they lie, for a job that needs no order."""
+    return open_feed(spark, table_path(folder, name), SCHEMAS[name])
+
+
+def replay_table(
     spark: SparkSession,
     folder: str,
     name: str,
-    order: Sequence[str] = (),
+    columns: list[str],
+    order: str | None,
     min_batches: int = 1,
-    columns: Sequence[str] = ("*",),
-) -> DataFrame:
-    """Stream a standard table, in as many micro-batches as its size calls for.
-
-    Its files are streamed where they lie, unless several batches must come in a given ``order``
-    or a minimum number of batches is asked for.
-    """
-    path = table_path(folder, name)
-    size = Location(spark, path).size()
-    n_batches = max(min_batches, math.ceil(size / _batch_bytes(spark, size)))
-    if min_batches > 1 or (order and n_batches > 1):
-        files = max(_REPLAY_FILES, size // (n_batches * _REPLAY_FILE_BYTES))
-        return replay(read_table(spark, folder, name).select(*columns), order, n_batches, files)
-    return open_feed(spark, path, SCHEMAS[name]).select(*columns)
+) -> Replay:
+    """Play back columns of a standard table, in as many micro-batches as its size calls for."""
+    n_batches = math.ceil(Location(spark, table_path(folder, name)).size() / _batch_bytes(spark))
+    rows = read_table(spark, folder, name).select(*columns)
+    return Replay(rows, order, max(min_batches, n_batches))

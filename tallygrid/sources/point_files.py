@@ -10,6 +10,7 @@ from tallygrid.functions.geometry import is_usable
 from tallygrid.functions.parsing import decimal_value, is_blank
 from tallygrid.plans.ordering import number_rows, with_scan_order
 from tallygrid.plans.scratch import materialize
+from tallygrid.sources.stores import Output
 
 
 def parse_point_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -57,9 +58,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_text`` of a file or all files under a folder, with their split's offset."""
+    """``file_name, line_text`` of a file or all files under a folder, with their split's offset.
+
+    The output folder of an export stands for the points of its current edition.
+    """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"no such file or folder: {path}")
+    if (exported := Output(spark, path)).edition() is not None:
+        path = exported.path("points")
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS file_offset",

@@ -9,7 +9,8 @@ A table has one writer at a time. That writer removes superseded parts only if i
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -24,6 +25,13 @@ from tallygrid.plans.concurrency import together
 from tallygrid.settings import OPEN_PARTS
 
 _MARKER = "_COMMITTED"
+_RUN_START = "_FIRST_PART"
+
+# A part of this size gains nothing from being rewritten with its neighbors.
+_LARGE_PART_BYTES = 2**30
+
+# A page is the least that a filtered scan of a sorted file reads.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2_000}
 
 
 class _Parts:
@@ -37,7 +45,7 @@ class _Parts:
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """Folders by ascending number."""
-        markers = self._root.find(f"*_*/{_MARKER}")
+        markers = self._root.find(f"*[0-9]_*/{_MARKER}")
         folders = (marker.removesuffix(f"/{_MARKER}") for marker in markers)
         parts = sorted((int(folder.rsplit("/", 1)[1].split("_")[0]), folder) for folder in folders)
         return {number: folder for number, folder in parts if before is None or number < before}
@@ -59,28 +67,38 @@ class _Parts:
         Location(self._spark, f"{folder}/{_MARKER}").write_text("")
         self._written[number] = folder
 
-    def remove_own(self, before: int) -> None:
-        for number in [number for number in self._written if number < before]:
-            folder = self._written.pop(number)
-            Location(self._spark, f"{folder}/{_MARKER}").remove()
-            Location(self._spark, folder).remove()
+    def remove_own(self, keep: Collection[str]) -> None:
+        """Remove the parts that this object wrote, except those in the given committed folders."""
+        names = {folder.rsplit("/", 1)[1] for folder in keep}
+        for number, folder in list(self._written.items()):
+            if folder.rsplit("/", 1)[1] not in names:
+                del self._written[number]
+                Location(self._spark, f"{folder}/{_MARKER}").remove()
+                Location(self._spark, folder).remove()
 
+    def remove_superseded(self) -> None:
+        """Keep the last two parts: the current state, and the one that a replay starts from."""
+        if len(self._written) > 2:
+            self.remove_own(keep=list(self.committed().values())[-2:])
 
-def drain(rows: DataFrame) -> None:
-    """Compute ``rows`` and discard them. A micro-batch commits its state only if it is consumed."""
-    rows.write.format("noop").mode("append").save()
 
+class _Table:
+    """Parquet parts with one schema.
 
-class AppendTable:
-    """A table that holds the rows of all its parts."""
+    With ``sorted_by``, every file is in the order of that column, so that a filter on it skips
+    most of the table.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, sorted_by: str | None = None
+    ) -> None:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
+        self._sorted_by = sorted_by
         self._parts = _Parts(spark, path)
 
     def numbers(self, before: int | None = None) -> list[int]:
-        """The numbers of the committed parts, ascending."""
+        """The numbers of the committed parts, ascending. Superseded ones may be gone."""
         return list(self._parts.committed(before))
 
     def next_number(self) -> int:
@@ -88,44 +106,112 @@ class AppendTable:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Commit the table's columns of ``rows`` as part ``number``; missing ones are null."""
-        if self._parts.is_committed(number):
-            drain(rows)
-            return
-        with self._parts.attempt(number) as folder:
-            rows.to(self._schema).write.parquet(folder)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before part ``before`` was written."""
-        return self._scan(list(self._parts.committed(before).values()))
+        if not self._parts.is_committed(number):
+            with self._parts.attempt(number) as folder:
+                self._store(rows.to(self._schema), folder)
 
-    def read_from(self, first: int) -> DataFrame:
-        """The rows of part ``first`` and all later parts, as they were written."""
-        parts = self._parts.committed()
-        return self._scan([folder for number, folder in parts.items() if number >= first])
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        if self._sorted_by is None:
+            rows.write.parquet(folder)
+        else:
+            rows.sortWithinPartitions(self._sorted_by).write.options(**_SMALL_PAGES).parquet(folder)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._spark.range(1).select().to(self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
 
-class SnapshotTable(AppendTable):
+class SnapshotTable(_Table):
     """A table that each part replaces as a whole."""
 
     def write(self, rows: DataFrame, number: int) -> None:
         super().write(rows, number)
-        self._parts.remove_own(before=max(self.numbers(before=number), default=number))
+        self._parts.remove_superseded()
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before part ``before`` was written."""
         return self._scan(list(self._parts.committed(before).values())[-1:])
 
 
+class LogTable(_Table):
+    """A table that holds the rows of all its parts, and keeps every part as it was written."""
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before part ``before`` was written."""
+        return self._scan(self._folders(before))
+
+    def read_from(self, first: int) -> DataFrame:
+        """The rows of part ``first`` and all later parts."""
+        parts = self._parts.committed()
+        return self._scan([folder for number, folder in parts.items() if number >= first])
+
+    def _folders(self, before: int | None) -> list[str]:
+        return list(self._parts.committed(before).values())
+
+
+class AppendTable(LogTable):
+    """A :class:`LogTable` whose older parts are compacted, so only the last can be told apart.
+
+    Small parts are gathered into a *run* from time to time, together with earlier runs of up to
+    twice their size. So the rewrites of a row, and the folders of a read, grow logarithmically.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, sorted_by: str | None = None
+    ) -> None:
+        super().__init__(spark, path, schema, sorted_by)
+        self._runs = _Parts(spark, f"{path}/compacted")
+
+    def write(self, rows: DataFrame, number: int) -> None:
+        super().write(rows, number)
+        if number - self._runs.next_number() >= OPEN_PARTS.get(self._spark):
+            self._compact(before=number)
+
+    def _folders(self, before: int | None) -> list[str]:
+        return list(self._cover(before).values())
+
+    def _cover(self, before: int | None) -> dict[int, str]:
+        """Folders that hold each part once, by the first part in them, from the newest back."""
+        runs = self._runs.committed(before)
+        cover, reached = {}, math.inf
+        for last, folder in sorted((self._parts.committed(before) | runs).items(), reverse=True):
+            if last < reached:
+                start = Location(self._spark, f"{folder}/{_RUN_START}") if last in runs else None
+                reached = int(start.read_text()) if start else last
+                cover[reached] = folder
+        return cover
+
+    def _compact(self, before: int) -> None:
+        cover, first_open = self._cover(before), self._runs.next_number()
+        taken, n_bytes = {}, 0
+        for first, folder in cover.items():
+            size = Location(self._spark, folder).size()
+            if size > (_LARGE_PART_BYTES if first >= first_open else 2 * n_bytes):
+                break
+            taken[first] = folder
+            n_bytes += size
+        if len(taken) < 2:
+            return
+        rows = self._condense(self._scan(list(taken.values())), is_whole=taken == cover)
+        rows = rows.repartitionByRange(self._sorted_by) if self._sorted_by else rows
+        with self._runs.attempt(before - 1) as folder:
+            self._store(rows, folder)
+            Location(self._spark, f"{folder}/{_RUN_START}").write_text(str(min(taken)))
+        # What was current until now stays for one more turn, for the readers that are under way.
+        for parts in (self._parts, self._runs):
+            parts.remove_own(keep=[*cover.values(), parts.latest()])
+
+    def _condense(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        """What a run stores in place of the rows of its parts, which may be the whole table."""
+        return rows
+
+
 class MergeTable(AppendTable):
     """A table with one row per key, where ``merge`` says how each other column combines.
 
     A part holds only its own keys, once each, so a write costs as much as the change and not as
-    the table. Parts are combined on reading, and compacted from time to time. Their numbers must
-    ascend unless ``compact`` is off.
+    the table. Parts are combined on reading and when they are compacted.
     """
 
     def __init__(
@@ -134,50 +220,44 @@ class MergeTable(AppendTable):
         path: str,
         schema: str,
         merge: Mapping[str, Column],
-        compact: bool = True,
+        sorted_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, sorted_by)
         self.keys = [name for name in self._schema.names if name not in merge]
         self._merge = [column.alias(name) for name, column in merge.items()]
-        self._compact = compact
-        self._compacted = SnapshotTable(spark, f"{path}/compacted", schema)
-
-    def write(self, rows: DataFrame, number: int) -> None:
-        super().write(rows, number)
-        start = self._compacted.next_number()
-        if self._compact and number - start >= OPEN_PARTS.get(self._spark):
-            self._compacted.write(self._merged(before=number), number - 1)
-            self._parts.remove_own(before=start)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._merged(before)
+        folders = self._folders(before)
+        return self.combine(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
         """A plain scan, in which a key can have several rows, for readers that add them up."""
-        compacted = self._compacted.numbers(before)
-        parts = self._parts.committed(before).items()
-        if not compacted:
-            return self._scan([folder for _, folder in parts])
-        newer = self._scan([folder for number, folder in parts if number > compacted[-1]])
-        return self._compacted.read(before=compacted[-1] + 1).union(newer)
+        return super().read(before)
 
     def combine(self, rows: DataFrame) -> DataFrame:
         """Merge rows to one per key."""
         return rows.groupBy(*self.keys).agg(*self._merge).select(*self._schema.names)
 
-    def _merged(self, before: int | None) -> DataFrame:
-        rows = self.read_unmerged(before)
-        n_parts = len(self.numbers(before)) + len(self._compacted.numbers(before))
-        return self.combine(rows) if n_parts > 1 else rows
+    def _condense(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        return self.combine(rows)
 
 
 class UpsertTable(MergeTable):
     """A table in which the latest row of each key counts, and keys can be deleted."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+    _IS_LIVE = "version & 1 = 1"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        sorted_by: str | None = None,
+    ) -> None:
         values = [name for name in StructType.fromDDL(schema).names if name not in keys]
         merge = {name: F.max_by(name, "version") for name in [*values, "version"]}
-        super().__init__(spark, path, f"{schema}, version long", merge)
+        super().__init__(spark, path, f"{schema}, version long", merge, sorted_by)
 
     def write(self, rows: DataFrame, number: int, outdated: DataFrame | None = None) -> None:
         """Delete the keys of ``outdated``, then insert or replace ``rows``."""
@@ -189,10 +269,10 @@ class UpsertTable(MergeTable):
         super().write(changes, number)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._merged(before).drop("version")
+        return super().read(before).where(self._IS_LIVE).drop("version")
 
-    def _merged(self, before: int | None) -> DataFrame:
-        return super()._merged(before).where(F.col("version").bitwiseAND(1) == 1)
+    def _condense(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        return self.combine(rows).where(self._IS_LIVE) if is_whole else self.combine(rows)
 
 
 class Progress:
@@ -207,7 +287,7 @@ class Progress:
         if not self._parts.is_committed(number):
             with self._parts.attempt(number) as folder:
                 Location(self._spark, f"{folder}/values.json").write_text(json.dumps(values))
-            self._parts.remove_own(before=number - 1)
+            self._parts.remove_superseded()
 
     def read(self, before: int | None = None) -> dict[str, Any]:
         """The values last written, or last written before step ``before``, or the initial ones."""
@@ -241,9 +321,13 @@ class Output:
             writes = (partial(tables[name].write.parquet, f"{folder}/{name}") for name in tables)
             together(self._spark, *writes)
 
+    def edition(self) -> str | None:
+        """The folder of the current edition, if anything has been published."""
+        return self._parts.latest()
+
     def path(self, name: str) -> str:
         """Where the current edition keeps the named table."""
-        folder = self._parts.latest()
+        folder = self.edition()
         if folder is None:
             raise FileNotFoundError(f"nothing has been published to {self._path}")
         return f"{folder}/{name}"

@@ -140,6 +140,7 @@ class HourlyGridOutliers(StreamJob):
             f"{folder}/cells",
             "hour long, i long, j long, size long",
             {"size": F.sum("size")},
+            sorted_by="i",
         )
         self._changes = MergeTable(
             spark,

@@ -13,7 +13,7 @@ from tallygrid.operators.kcenter import coreset_centers
 from tallygrid.operators.proximity import LOCATION
 from tallygrid.operators.traversal import farthest_first_per_group
 from tallygrid.parameters import check_count
-from tallygrid.plans.joins import Lookup
+from tallygrid.plans.joins import Lookup, SmallLookup
 from tallygrid.plans.scratch import materialize_counted
 from tallygrid.sources.stores import MergeTable, Progress, SnapshotTable
 from tallygrid.streaming.cells import usable_points
@@ -122,7 +122,8 @@ class CenterDrift(StreamJob):
             assigned = fitted.assign(self._points)
             self.model.write(fitted.describe(assigned, F.max("d2").alias("max_d2")), 0)
         self._centers = Centers(self.model.read(), "center_rank")
-        self._radii = Lookup(self.model.read().select("center_rank", "max_d2"), ["center_rank"])
+        radii = self.model.read().select("center_rank", "max_d2")
+        self._radii = SmallLookup(radii, ["center_rank"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_points(stream)

@@ -3,7 +3,7 @@
 The results do not depend on the order in which lines arrive or on how they are batched.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.clock import (
@@ -19,33 +19,39 @@ from tallygrid.operators.frequent import (
     item_counts,
 )
 from tallygrid.parameters import check_count, check_share
-from tallygrid.plans.joins import Lookup
+from tallygrid.plans.concurrency import together
+from tallygrid.plans.joins import SmallLookup, in_ranges
 from tallygrid.plans.ordering import top_rows
-from tallygrid.sources.stores import AppendTable, MergeTable, SnapshotTable, UpsertTable
-from tallygrid.streaming.deliveries import drop_repeats
+from tallygrid.plans.scratch import materialize
+from tallygrid.sources.stores import AppendTable, MergeTable, Progress, SnapshotTable, UpsertTable
 from tallygrid.streaming.ingest import lines_with_items
 from tallygrid.streaming.job import StreamJob
 
+# A top list watches this many times as many items as it shows.
+_WATCHED_PER_PLACE = 10
 
-def count_table(spark: SparkSession, path: str, keys: str) -> MergeTable:
+
+def count_table(
+    spark: SparkSession, path: str, keys: str, sorted_by: str | None = None
+) -> MergeTable:
     """A table whose parts add to the ``freq`` of each key."""
-    return MergeTable(spark, path, f"{keys}, freq long", {"freq": F.sum("freq")})
+    return MergeTable(spark, path, f"{keys}, freq long", {"freq": F.sum("freq")}, sorted_by)
 
 
 class ItemCounts(StreamJob):
-    """The running ``freq`` of every item. Each micro-batch upserts the counts it changed."""
+    """The running ``freq`` of every item. Each micro-batch merges in the counts that it changes."""
 
-    output_mode = "update"
+    delivery_key = "seq"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._counts = UpsertTable(spark, f"{folder}/counts", "item string, freq long", ["item"])
+        self._counts = count_table(spark, f"{folder}/counts", "item string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return item_counts(drop_repeats(lines_with_items(stream), "seq"))
+        return lines_with_items(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.write(batch, batch_id)
+        self._counts.write(item_counts(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -54,35 +60,62 @@ class ItemCounts(StreamJob):
 class TopItems(StreamJob):
     """Each port's ``k`` most common items, with ``rank``, ``freq`` and ``share``.
 
-    Counts only grow, so the new list is drawn from the old one and the items that just changed.
+    The stored list watches some runners-up as well. One more row, with a null item, stands for all
+    unwatched items, none of which occurs more than ``at_most`` times. The full counts are read
+    again only when that bound would make the list.
     """
 
-    output_mode = "update"
+    delivery_key = "seq"
 
     def __init__(self, spark: SparkSession, folder: str, k: int) -> None:
         check_count("k", k)
         super().__init__(spark, folder, k=k)
         self._k = k
+        self._counts = count_table(spark, f"{folder}/counts", "port long, item string")
         self._top = SnapshotTable(
-            spark, f"{folder}/top", "port long, item string, freq long, rank int"
+            spark, f"{folder}/top", "port long, item string, freq long, at_most long, rank int"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        items = drop_repeats(lines_with_items(stream, "port"), "seq")
-        # A port's total is counted, and stored at rank 0, as if it were an item named null.
-        with_total = F.explode(F.array("item", F.lit(None)))
-        return item_counts(items.withColumn("item", with_total), ["port"])
+        return lines_with_items(stream, "port")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        known = self._top.read(before=batch_id).drop("rank").unionByName(batch)
-        latest = known.groupBy("port", "item").agg(F.max("freq").alias("freq"))
-        top = top_rows(latest, [F.desc("freq"), F.asc_nulls_first("item")], self._k + 1, ["port"])
-        self._top.write(top.withColumn("rank", F.col("rank") - 1), batch_id)
+        self._counts.write(item_counts(batch, ["port"]), batch_id)
+        earlier = self._top.read(before=batch_id).drop("rank")
+        if self._top.numbers(before=batch_id):
+            updated = materialize(self._ranked(self._counts.read_from(batch_id), earlier, earlier))
+            if updated.where(f"item IS NULL AND rank <= {self._k}").isEmpty():
+                self._top.write(updated, batch_id)
+                return
+        counts = self._counts.read()
+        watched = top_rows(counts, [F.desc("freq"), "item"], _WATCHED_PER_PLACE * self._k, ["port"])
+        self._top.write(self._ranked(counts, watched, earlier.limit(0)), batch_id)
+
+    @staticmethod
+    def _ranked(counts: DataFrame, watched: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Add ``counts`` to an ``earlier`` list, folding the items that are not ``watched``."""
+        keys = ["port", "item"]
+        marks = SmallLookup(watched.select(*keys, F.col("item").alias("watched")), keys)
+        order = Window.partitionBy("port").orderBy(F.desc("at_most"), F.asc_nulls_first("item"))
+        return (
+            marks.join(counts, "left")
+            .groupBy("port", F.col("watched").alias("item"))
+            .agg(F.sum("freq").alias("freq"), F.max("freq").alias("at_most"))
+            .unionByName(earlier)
+            .groupBy(*keys)
+            .agg(F.sum("freq").alias("freq"), F.sum("at_most").alias("at_most"))
+            .withColumn("rank", F.row_number().over(order))
+        )
 
     def result(self) -> DataFrame:
-        share = F.col("freq") / F.max("freq").over(Window.partitionBy("port"))
-        ranked = self._top.read().select("port", "rank", "item", "freq", share.alias("share"))
-        return ranked.where("rank > 0")
+        port = Window.partitionBy("port")
+        rank = F.row_number().over(port.orderBy(F.col("item").isNull(), "rank"))
+        share = F.col("freq") / F.sum("freq").over(port)
+        return (
+            self._top.read()
+            .select("port", rank.alias("rank"), "item", "freq", share.alias("share"))
+            .where(f"rank <= {self._k}")
+        )
 
 
 class HourlyFrequentItems(StreamJob):
@@ -109,7 +142,7 @@ class HourlyFrequentItems(StreamJob):
             f"{folder}/set_aside",
             "seq long, item string, sent_at timestamp, batch_time timestamp, reason string",
         )
-        self._counts = count_table(spark, f"{folder}/counts", "hour long, item string")
+        self._counts = count_table(spark, f"{folder}/counts", "hour long, item string", "hour")
         self._frequent = UpsertTable(
             spark,
             f"{folder}/frequent",
@@ -157,7 +190,9 @@ class SlidingFrequentItems(StreamJob):
         super().__init__(spark, folder, phi=phi, hours=hours)
         self._phi = phi
         self._hours = hours
-        self._counts = count_table(spark, f"{folder}/counts", "hour long, port long, item string")
+        self._counts = count_table(
+            spark, f"{folder}/counts", "hour long, port long, item string", "hour"
+        )
         self._frequent = UpsertTable(
             spark,
             f"{folder}/frequent",
@@ -192,7 +227,8 @@ class FrequentSetLog(StreamJob):
     """A log of the ``batch_time`` at which items enter and leave the frequent set.
 
     A micro-batch rewrites the log from its earliest ``batch_time`` on. For a feed that arrives in
-    order, that is just the new stretch.
+    order, that is just the new stretch. What came before is taken from running totals, which are
+    stored in the order of a hash so that those of a few items can be looked up.
     """
 
     delivery_key = "seq"
@@ -201,32 +237,53 @@ class FrequentSetLog(StreamJob):
         check_share("phi", phi)
         super().__init__(spark, folder, phi=phi)
         self._phi = phi
-        self._counts = count_table(spark, f"{folder}/counts", "batch_time timestamp, item string")
+        self._counts = count_table(spark, f"{folder}/counts", "micros long, item string", "micros")
+        self._totals = count_table(spark, f"{folder}/totals", "slot long, item string", "slot")
         self._log = UpsertTable(
             spark,
             f"{folder}/changes",
             "batch_time timestamp, item string, change string, freq long, n_items long",
             ["batch_time", "item"],
         )
+        self._progress = Progress(spark, f"{folder}/progress", n_items=0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return lines_with_items(stream, "batch_time")
+        return lines_with_items(stream.withColumn("micros", F.unix_micros("batch_time")), "micros")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.write(item_counts(batch, ["batch_time"]), batch_id)
-        since = self._counts.read_from(batch_id).agg(F.min(F.unix_micros("batch_time"))).first()[0]
-        if since is None:
+        size, since = batch.agg(F.count("*"), F.min("micros")).first()
+        if not size:
             return
-        is_touched = F.col("batch_time") >= F.timestamp_micros(F.lit(since))
-        counts, log = self._counts.read().where(is_touched), self._log.read(before=batch_id)
-        earlier = self._counts.read_unmerged(before=batch_id).where(~is_touched)
-        n_earlier = earlier.agg(F.sum("freq")).first()[0] or 0
-        opening = None
-        if n_earlier:
-            relevant = Lookup(counts.select("item").union(log.select("item")).distinct(), ["item"])
-            opening = relevant.join(earlier).groupBy("item").agg(F.sum("freq").alias("freq"))
-        changes = frequent_set_changes(counts, self._phi, opening, n_earlier)
-        self._log.write(changes, batch_id, outdated=log.where(is_touched))
+        slot = F.xxhash64("item").alias("slot")
+        together(
+            self.spark,
+            lambda: self._counts.write(item_counts(batch, ["micros"]), batch_id),
+            lambda: self._totals.write(item_counts(batch, [slot]), batch_id),
+        )
+        n_items = self._progress.read(before=batch_id)["n_items"] + size
+        counts, log = self._counts.read().where(F.col("micros") >= since), self._log.read(batch_id)
+        n_earlier = n_items - counts.agg(F.sum("freq")).first()[0]
+        changes = frequent_set_changes(
+            counts.select(F.timestamp_micros("micros").alias("batch_time"), "item", "freq"),
+            self._phi,
+            self._opening(counts, log, slot) if n_earlier else None,
+            n_earlier,
+        )
+        self._log.write(changes, batch_id, outdated=log.where(F.unix_micros("batch_time") >= since))
+        self._progress.write(batch_id, n_items=n_items)
+
+    def _opening(self, counts: DataFrame, log: DataFrame, slot: Column) -> DataFrame:
+        """How often the items in ``counts`` or in the log occurred before those counts."""
+        items = counts.select("item").union(log.select("item")).distinct()
+        relevant = SmallLookup(items.select(slot, "item"), ["slot", "item"])
+        totals = self._totals.read_unmerged().where(in_ranges("slot", relevant.ranges("slot")))
+        return (
+            relevant.join(totals)
+            .select("item", "freq")
+            .union(counts.select("item", -F.col("freq")))
+            .groupBy("item")
+            .agg(F.sum("freq").alias("freq"))
+        )
 
     def result(self) -> DataFrame:
         return self._log.read()

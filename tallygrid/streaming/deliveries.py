@@ -1,67 +1,32 @@
-"""Turning at-least-once delivery into exactly once. Rows that share a key are copies.
+"""Turning at-least-once delivery into exactly once. Rows that share a key are copies."""
 
-A repeat, or a first delivery, may come arbitrarily late, so no watermark can retire a key and
-every key has to be remembered. There are two ways to do that here.
-"""
-
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.plans.joins import Lookup, broadcast_if_small
+from tallygrid.plans.bitmaps import key_bitmaps, without_keys
 from tallygrid.plans.scratch import materialize
 from tallygrid.sources.stores import MergeTable
 
 
 class DeliveryLedger:
-    """The long keys seen so far, as a table of 64-bit bitmaps.
+    """The long keys seen so far, as a table of bitmaps.
 
-    Offsets come in runs, so this takes little more than a bit per row, and a fraction of the time
-    that one state-store entry per row would.
+    A repeat, or a first delivery, may come arbitrarily late, so no watermark can retire a key.
+    Bitmaps remember them all in a fraction of the space and time of one state-store entry per row.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str) -> None:
         self._spark = spark
-        self._word = F.shiftright(key, 6)
-        self._bit = F.expr(f"shiftleft(1L, int({key} & 63))")
-        self._seen = MergeTable(spark, path, "word long, bits long", {"bits": F.bit_or("bits")})
+        self._key = key
+        self._seen = MergeTable(
+            spark, path, "word long, bits long", {"bits": F.bit_or("bits")}, sorted_by="word"
+        )
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a micro-batch, and return its rows that no earlier one had, once each."""
         rows = materialize(batch.distinct(), self._spark)
-        marks = rows.select(self._word.alias("word"), self._bit.alias("bits"))
-        self._seen.write(self._seen.combine(marks), batch_id)
+        self._seen.write(key_bitmaps(rows, self._key), batch_id)
         if not self._seen.numbers(before=batch_id):
             return rows
-
-        arrived = self._seen.read_from(batch_id).withColumnRenamed("bits", "arrived")
-        n_words, first, last = arrived.agg(F.count("*"), F.min("word"), F.max("word")).first()
-        overlap = (
-            self._seen.read_unmerged(before=batch_id)
-            .where(F.col("word").between(first, last))
-            .join(broadcast_if_small(arrived, n_words), "word")
-            .where("bits & arrived != 0")
-        )
-        repeats = Lookup(self._seen.combine(overlap), ["word"])
-        if not repeats.n_rows:
-            return rows
-        is_new = F.col("bits").isNull() | (F.col("bits").bitwiseAND(self._bit) == 0)
-        marked = repeats.join(rows.withColumn("word", self._word), "left")
-        return marked.where(is_new).select(*rows.columns)
-
-
-def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """Drop repeats inside the streaming plan, for jobs that go on to a stateful aggregation.
-
-    The keys live in Spark's state store. Copies that arrive together are thinned before the
-    shuffle, so a storm of retries cannot pile up in one task.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+        arrived, earlier = self._seen.read_from(batch_id), self._seen.read_unmerged(batch_id)
+        return without_keys(rows, self._key, arrived, earlier)

@@ -3,7 +3,7 @@
 A *batch* here is the lines that share a ``batch_time``, whichever micro-batches bring them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.clock import utc_day
@@ -11,8 +11,8 @@ from tallygrid.operators.distinct import distinct_sketches, distinct_stats, esti
 from tallygrid.operators.lines import integer_lines, with_item_values
 from tallygrid.parameters import check_count
 from tallygrid.plans.concurrency import together
-from tallygrid.plans.ordering import keys_reaching, running_total
-from tallygrid.plans.scratch import materialize, materialize_measured
+from tallygrid.plans.ordering import keys_reaching, running_total, up_to_current
+from tallygrid.plans.scratch import materialize_measured
 from tallygrid.sources.stores import AppendTable, MergeTable, Progress, UpsertTable
 from tallygrid.streaming.job import StreamJob
 
@@ -21,6 +21,10 @@ def _batch_sizes(lines: DataFrame) -> DataFrame:
     return lines.groupBy("batch_time").agg(F.count("*").alias("batch_size"))
 
 
+def _up_to(rows: DataFrame, cutoff: int | None) -> DataFrame:
+    return rows if cutoff is None else rows.where(F.col("micros") <= cutoff)
+
+
 class BatchLedger(StreamJob):
     """Every batch's size, the running length, and whether it began below ``threshold``.
 
@@ -125,10 +129,13 @@ class DistinctStatistics(StreamJob):
     """``n_batches, n_items, n_distinct, largest_item`` of a feed in ``batch_time`` order.
 
     Batches are accepted whole while the earlier ones hold fewer than ``threshold`` integers, or
-    forever if it is ``None``. The job stops by itself once a later batch shows that the last
-    accepted one is complete. In a feed without ``batch_time`` every micro-batch is one whole
-    batch, and the job stops at once. Lines that are no integers go to :attr:`set_aside`, and the
-    size of every accepted batch to :attr:`batches`.
+    forever if it is ``None``. In a feed of text files a batch is the files that share a time. In a
+    feed with neither kind of time, every micro-batch is one batch.
+
+    The job is complete once the threshold is reached and, if lines bring their own ``batch_time``,
+    a later batch has been seen. Lines that turn up out of order can only move the end forward, so
+    they are folded in and the tables are read up to the current end. Any order and any cuts thus
+    give the same result. Lines that are no integers go to :attr:`set_aside`.
     """
 
     delivery_key = "seq"
@@ -138,67 +145,90 @@ class DistinctStatistics(StreamJob):
             check_count("threshold", threshold)
         super().__init__(spark, folder, threshold=threshold)
         self._threshold = threshold
-        self._batches_come_whole = False
         self.set_aside = AppendTable(
             spark,
             f"{folder}/set_aside",
             "seq long, batch_time timestamp, item string, status string",
         )
-        self.batches = MergeTable(
+        self._sizes = MergeTable(
             spark,
-            f"{folder}/batches",
-            "batch_time timestamp, batch_size long",
-            {"batch_size": F.sum("batch_size")},
+            f"{folder}/sizes",
+            "micros long, batch_size long, n_rejected long",
+            {"batch_size": F.sum("batch_size"), "n_rejected": F.sum("n_rejected")},
         )
         self._values = MergeTable(
-            spark,
-            f"{folder}/values",
-            "item_value long, batch_time timestamp",
-            {"batch_time": F.min("batch_time")},
+            spark, f"{folder}/values", "item_value long, micros long", {"micros": F.min("micros")}
         )
         self._progress = Progress(spark, f"{folder}/progress", n_items=0, cutoff=None, closed=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        self._batches_come_whole = "batch_time" not in stream.columns
-        if self._batches_come_whole:
-            stream = stream.withColumn("batch_time", F.current_timestamp())
-        columns = (name for name in ("seq", "batch_time", "item") if name in stream.columns)
-        return with_item_values(stream.select(*columns)).withColumns(
-            {
-                "item": F.when(F.col("item_value").isNull(), F.col("item")),
-                "micros": F.unix_micros("batch_time"),
-            }
+        times = [name for name in ("batch_time", "file_time") if name in stream.columns][:1]
+        micros = F.unix_micros(times[0] if times else F.current_timestamp()).alias("micros")
+        lines = stream.select(*{"seq"}.intersection(stream.columns), *times, micros, "item")
+        return with_item_values(lines).withColumn(
+            "item", F.when(F.col("item_value").isNull(), F.col("item"))
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        size, last = batch.agg(F.count("item_value"), F.max("micros")).first()
         is_integer = F.col("item_value").isNotNull()
+        sizes = batch.groupBy("micros").agg(
+            F.count_if(is_integer).alias("batch_size"), F.count_if(~is_integer).alias("n_rejected")
+        )
+        self._sizes.write(sizes, batch_id)
+        added = self._sizes.read_from(batch_id)
+        size, last = added.agg(F.sum("batch_size"), F.max("micros")).first()
+        if last is None:
+            return
         done = self._progress.read(before=batch_id)
-        n_items, cutoff = done["n_items"] + size, done["cutoff"]
-        if cutoff is None and self._threshold is not None and n_items >= self._threshold:
-            sizes = materialize(batch.where(is_integer).groupBy("micros").count())
-            room = self._threshold - done["n_items"]
-            (cutoff,) = keys_reaching(sizes, "micros", F.col("count"), [room])
-        lines = batch if cutoff is None else batch.where(F.col("micros") <= cutoff)
+        n_items, cutoff = done["n_items"] + size, None
+        if self._threshold is not None and n_items >= self._threshold:
+            sizes = self._sizes.read_unmerged()
+            (cutoff,) = keys_reaching(sizes, "micros", F.col("batch_size"), [self._threshold])
 
+        lines = _up_to(batch, cutoff).withColumn("batch_time", F.timestamp_micros("micros"))
         together(
             self.spark,
             lambda: self.set_aside.write(lines.where(~is_integer), batch_id),
-            lambda: self.batches.write(_batch_sizes(lines.where(is_integer)), batch_id),
             lambda: self._values.write(self._values.combine(lines.where(is_integer)), batch_id),
         )
-        is_passed = None not in (cutoff, last) and last > cutoff
-        closed = is_passed or (cutoff is not None and self._batches_come_whole)
+        is_whole = cutoff is not None and (last > cutoff or "batch_time" not in batch.columns)
+        closed = done["closed"] or is_whole
         self._progress.write(batch_id, n_items=n_items, cutoff=cutoff, closed=closed)
 
-    def is_complete(self) -> bool:
-        return self._progress.read()["closed"]
+    def is_complete(self, before: int | None = None) -> bool:
+        return self._progress.read(before)["closed"]
+
+    def overdue(self, prepared: DataFrame, before: int | None = None) -> Column | None:
+        if {"batch_time", "file_time"}.isdisjoint(prepared.columns):
+            return None
+        return F.col("micros") <= self._progress.read(before)["cutoff"]
+
+    def _accepted(self, table: MergeTable) -> DataFrame:
+        return _up_to(table.read(), self._progress.read()["cutoff"])
 
     def result(self) -> DataFrame:
-        batches = self.batches.read()
-        return distinct_stats(self._values.read()).select(
-            batches.agg(F.count("*")).scalar().alias("n_batches"),
-            batches.agg(F.coalesce(F.sum("batch_size"), F.lit(0))).scalar().alias("n_items"),
+        sizes = self._accepted(self._sizes).where("batch_size > 0")
+        return distinct_stats(self._accepted(self._values)).select(
+            sizes.agg(F.count("*")).scalar().alias("n_batches"),
+            sizes.agg(F.coalesce(F.sum("batch_size"), F.lit(0))).scalar().alias("n_items"),
             "n_distinct",
             "largest_item",
         )
+
+    def batches(self) -> DataFrame:
+        """Per accepted ``batch_time``: its ``batch_size`` in integers, its ``n_rejected`` other
+        lines, and ``n_items``, ``n_distinct`` and ``largest_item`` up to and including it."""
+        news = distinct_stats(self._accepted(self._values), ["micros"])
+        so_far = up_to_current(["micros"])
+        return (
+            self._accepted(self._sizes)
+            .join(news, "micros", "left")
+            .select(
+                F.timestamp_micros("micros").alias("batch_time"),
+                "batch_size",
+                "n_rejected",
+                F.sum("batch_size").over(so_far).alias("n_items"),
+                F.coalesce(F.sum("n_distinct").over(so_far), F.lit(0)).alias("n_distinct"),
+                F.max("largest_item").over(so_far).alias("largest_item"),
+            )
+        )

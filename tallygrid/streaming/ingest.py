@@ -3,7 +3,7 @@
 from abc import abstractmethod
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.lines import with_item_values
@@ -12,7 +12,7 @@ from tallygrid.plans.ordering import keys_reaching, number_rows, running_total,
 from tallygrid.plans.scratch import materialize_counted
 from tallygrid.sources.feeds import FILE_POSITION
 from tallygrid.sources.stores import AppendTable, Progress
-from tallygrid.streaming.job import StreamJob
+from tallygrid.streaming.job import OutOfOrderError, StreamJob
 
 
 def lines_with_items(stream: DataFrame, *columns: str) -> DataFrame:
@@ -88,8 +88,9 @@ class LineNumbering(StreamJob):
 class FirstItemsJob(StreamJob):
     """A job that consumes exactly the first ``n`` items of a feed and then stops by itself.
 
-    Items count in order of arrival: by micro-batch, and by ``seq`` within one. Lines that have no
-    ``seq`` get their position as one.
+    Items count in order of ``seq``, and lines that have none get their position as one. Within a
+    micro-batch any order will do. A first delivery whose ``seq`` lies below one that an earlier
+    micro-batch consumed raises :class:`OutOfOrderError`, also if the job is complete by then.
     """
 
     delivery_key = "seq"
@@ -98,7 +99,7 @@ class FirstItemsJob(StreamJob):
         check_count("n", n, minimum=0)
         super().__init__(spark, folder, n=n, **parameters)
         self.n = n
-        self._progress = Progress(spark, f"{folder}/progress", n_items=0)
+        self._progress = Progress(spark, f"{folder}/progress", n_items=0, last_seq=None)
 
     @abstractmethod
     def consume(self, items: DataFrame, n_earlier: int, batch_id: int) -> None:
@@ -108,20 +109,36 @@ class FirstItemsJob(StreamJob):
         return lines_with_items(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        n_earlier = self._progress.read(before=batch_id)["n_items"]
+        done = self._progress.read(before=batch_id)
+        n_earlier, consumed = done["n_items"], done["last_seq"]
         if "seq" in batch.columns:
-            items, size = batch, batch.count()
+            items = batch
+            size, first, last = batch.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
         else:
             items, size = _number_batch(self.spark, batch, "seq", n_earlier)
+            first, last = n_earlier, n_earlier + size - 1
+        if not size:
+            return
+        if consumed is not None and first < consumed:
+            raise OutOfOrderError(
+                f"seq {first} first arrived after seq {consumed} had been counted; deliver the "
+                "lines in order, or replay the stored table"
+            )
         room = self.n - n_earlier
         if size > room:
             (last,) = keys_reaching(items, "seq", F.lit(1), [room])
             items = items.where(F.col("seq") <= last)
         self.consume(items.select("seq", "item"), n_earlier, batch_id)
-        self._progress.write(batch_id, n_items=n_earlier + min(size, room))
+        self._progress.write(batch_id, n_items=n_earlier + min(size, room), last_seq=last)
+
+    def is_complete(self, before: int | None = None) -> bool:
+        return self._progress.read(before)["n_items"] >= self.n
 
-    def is_complete(self) -> bool:
-        return self._progress.read()["n_items"] >= self.n
+    def overdue(self, prepared: DataFrame, before: int | None = None) -> Column | None:
+        consumed = self._progress.read(before)["last_seq"]
+        if consumed is None or "seq" not in prepared.columns:
+            return None
+        return F.col("seq") < consumed
 
 
 class StreamPrefix(FirstItemsJob):

@@ -1,48 +1,43 @@
 """What all streaming jobs share: a folder, a checkpoint, and a way to start, stop and resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from threading import Event, Lock
+from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallygrid.parameters import ParameterError
 from tallygrid.plans.scratch import scratch_scope
 from tallygrid.settings import shuffle_partitions
-from tallygrid.sources.stores import Progress, drain
+from tallygrid.sources.feeds import Feed, Replay
+from tallygrid.sources.stores import Progress
 from tallygrid.streaming.deliveries import DeliveryLedger
 
-# Exact state grows with the stream, so by default it lives in RocksDB rather than on the heap.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.5
 
 _configuration_lock = Lock()
 
 
+class OutOfOrderError(ValueError):
+    """A row arrived after later ones had been consumed, so the job's result would be wrong."""
+
+
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset options while a query starts, which is when it copies the configuration."""
+def _default_partitions(spark: SparkSession) -> Iterator[None]:
+    """Set the partitions, if unset, while a query starts, which is when it copies the settings."""
     with _configuration_lock:
-        wanted = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}
-        unset = [key for key in wanted if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, wanted[key])
+        is_unset = spark.conf.get(_PARTITIONS, None) is None
+        spark.conf.set(_PARTITIONS, shuffle_partitions(spark))
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            if is_unset:
+                spark.conf.unset(_PARTITIONS)
 
 
 class StreamJob(ABC):
@@ -54,8 +49,6 @@ class StreamJob(ABC):
     state with ``before=batch_id``.
     """
 
-    output_mode = "append"
-
     # If the prepared stream has this column, each of its values reaches ``process`` only once.
     delivery_key: str | None = None
 
@@ -67,7 +60,7 @@ class StreamJob(ABC):
         self._recorded = Progress(spark, f"{folder}/parameters", **self._parameters)
         if (recorded := self._recorded.read()) != self._parameters:
             raise ParameterError(f"{folder} was started with {recorded}, not {self._parameters}")
-        self._completed = Event()
+        self._disorder: OutOfOrderError | None = None
         if self.delivery_key is not None:
             self._deliveries = DeliveryLedger(spark, f"{folder}/deliveries", self.delivery_key)
 
@@ -86,45 +79,80 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The answer for everything processed so far, read from the job's tables."""
 
-    def is_complete(self) -> bool:
-        """Whether the job has all the input it wants. Most jobs never do."""
+    def is_complete(self, before: int | None = None) -> bool:
+        """Whether the job has, or had before that batch, all the input it wants. Most never do."""
         return False
 
+    def overdue(self, prepared: DataFrame, before: int | None = None) -> Column | None:
+        """Which rows a complete job must still be shown, because they belong before its end."""
+        return None
+
     def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
         """Start in the background. Unless told to ``follow`` the source, it ends on catching up."""
-        self._recorded.write(0, **self._parameters)
-        self.set_up()
-        if self.is_complete():
-            self._completed.set()
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._handle)
-        )
-        with _state_defaults(self.spark):
-            return (writer if follow else writer.trigger(availableNow=True)).start()
-
-    def run(self, stream: DataFrame, follow: bool = False) -> DataFrame:
-        """Run until the stream ends or the job is complete, and return the result."""
-        if not self.is_complete():
-            query = self.start(stream, follow)
-            try:
+        return self._start(stream, follow, self._handle)
+
+    def run(self, feed: Feed, follow: bool = False) -> DataFrame:
+        """Run until the feed ends or the job is complete, and return the result.
+
+        A complete job waits for nothing more, but looks through what has arrived for overdue rows.
+        """
+        if isinstance(feed, Replay):
+            self._play(feed)
+            return self.result()
+        if follow and not self.is_complete():
+            with self._running(self.start(feed, follow)) as query:
                 # A complete job gets one more interval, in which Spark records its last batch.
                 was_complete = False
                 while not query.awaitTermination(_POLL_SECONDS) and not was_complete:
-                    was_complete = self._completed.is_set()
-            finally:
-                query.stop()
+                    was_complete = self.is_complete()
+        if not self.is_complete() or self.overdue(self.prepare(feed)) is not None:
+            with self._running(self.start(feed)) as query:
+                query.awaitTermination()
         return self.result()
 
+    def _play(self, replay: Replay) -> None:
+        playback = replay.open(f"{self.folder}/replay")
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self._handle(batch, batch_id)
+            if not self.is_complete():
+                playback.release(batch_id + 1)
+
+        with self._running(self._start(playback.stream(), True, handle)) as query:
+            query.processAllAvailable()
+        playback.close()
+
+    def _start(
+        self, stream: DataFrame, follow: bool, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        self._recorded.write(0, **self._parameters)
+        self.set_up()
+        writer = self.prepare(stream).writeStream.foreachBatch(handle)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        with _default_partitions(self.spark):
+            return (writer if follow else writer.trigger(availableNow=True)).start()
+
+    @contextmanager
+    def _running(self, query: StreamingQuery) -> Iterator[StreamingQuery]:
+        try:
+            yield query
+        except StreamingQueryException:
+            if self._disorder is not None:
+                raise self._disorder from None
+            raise
+        finally:
+            query.stop()
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        if self._completed.is_set():
-            drain(batch)
-            return
-        with scratch_scope(self.spark):
-            if self.delivery_key in batch.columns:
-                batch = self._deliveries.first_deliveries(batch, batch_id)
-            self.process(batch, batch_id)
-        if self.is_complete():
-            self._completed.set()
+        if self.is_complete(before=batch_id):
+            overdue = self.overdue(batch, before=batch_id)
+            if overdue is None or (batch := batch.where(overdue)).isEmpty():
+                return
+        try:
+            with scratch_scope(self.spark):
+                if self.delivery_key in batch.columns:
+                    batch = self._deliveries.first_deliveries(batch, batch_id)
+                self.process(batch, batch_id)
+        except OutOfOrderError as error:
+            self._disorder = error
+            raise

@@ -21,7 +21,7 @@ class PointScoring(StreamJob):
     """Whether each arrival would be an outlier if it alone were added to the stored ``points``.
 
     ``n_neighbors`` is given for outliers only. The stored points are folded to locations once, at
-    the first start, and a micro-batch shuffles only the locations around its own points.
+    the first start, and a micro-batch reads only the locations around its own points.
     """
 
     delivery_key = "point_id"
@@ -40,7 +40,7 @@ class PointScoring(StreamJob):
         self._distance = distance
         self._max_neighbors = max_neighbors
         self._stored = SnapshotTable(
-            spark, f"{folder}/locations", "x double, y double, weight long, point_id long"
+            spark, f"{folder}/locations", "x double, y double, weight long, point_id long", "x"
         )
         self._verdicts = AppendTable(
             spark, f"{folder}/verdicts", "arrival_id long, is_outlier boolean, n_neighbors long"
@@ -48,7 +48,7 @@ class PointScoring(StreamJob):
 
     def set_up(self) -> None:
         if not self._stored.numbers():
-            self._stored.write(locations(self._points), 0)
+            self._stored.write(locations(self._points).repartitionByRange(*LOCATION), 0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_points(stream)
@@ -65,7 +65,8 @@ class PointScoring(StreamJob):
 class _RevisedVerdicts(StreamJob):
     """A job whose verdict on a point can be changed by later points within ``distance`` of it.
 
-    It stores the points, and after each micro-batch judges again only those near the new ones.
+    It stores points and verdicts in sorted files, and after each micro-batch reads and judges
+    again only those near the new points.
     """
 
     delivery_key = "point_id"
@@ -131,12 +132,15 @@ class WindowOutliers(_RevisedVerdicts):
             f"{folder}/set_aside",
             f"arrival_id long, {seen}, batch_time timestamp, reason string",
         )
-        self.points = AppendTable(spark, f"{folder}/points", f"point_id long, {seen}, micros long")
+        self.points = AppendTable(
+            spark, f"{folder}/points", f"point_id long, {seen}, micros long", sorted_by="micros"
+        )
         self.verdicts = UpsertTable(
             spark,
             f"{folder}/outliers",
             f"arrival_id long, {seen}, n_neighbors long",
             ["arrival_id", *LOCATION, "seen_at"],
+            sorted_by="x",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -174,7 +178,10 @@ class OutlierAlerts(_RevisedVerdicts):
         self.distance = distance
         self._max_neighbors = max_neighbors
         self.points = AppendTable(
-            spark, f"{folder}/points", "point_id long, x double, y double, batch_time timestamp"
+            spark,
+            f"{folder}/points",
+            "point_id long, x double, y double, batch_time timestamp",
+            sorted_by="x",
         )
         self.verdicts = UpsertTable(
             spark,
@@ -182,6 +189,7 @@ class OutlierAlerts(_RevisedVerdicts):
             "arrival_id long, x double, y double, "
             "raised_at timestamp, n_at_raise long, cleared_at timestamp",
             ["arrival_id", *LOCATION],
+            sorted_by="x",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

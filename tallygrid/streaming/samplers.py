@@ -1,8 +1,9 @@
 """Small approximate pictures of an item feed: a reservoir, sticky counters and a sketch."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.draws import DEFAULT_SEED, draw
@@ -10,13 +11,16 @@ from tallygrid.operators.frequent import item_counts
 from tallygrid.operators.sampling import (
     RESERVOIR_DRAWS,
     STICKY_DRAWS,
-    grade_methods,
+    MethodStructures,
     reservoir,
+    reservoirs_per_group,
     sticky_counts,
 )
 from tallygrid.operators.summaries import CountMin
 from tallygrid.parameters import FrequencyGoal, check_count, reservoir_size
 from tallygrid.plans.concurrency import together
+from tallygrid.plans.joins import SmallLookup
+from tallygrid.plans.ordering import top_rows
 from tallygrid.sources.stores import SnapshotTable
 from tallygrid.streaming.counts import count_table
 from tallygrid.streaming.ingest import FirstItemsJob, lines_with_items
@@ -31,31 +35,72 @@ class _Reservoir:
         self._m = m
         self._seed = seed
 
-    def add(self, items: DataFrame, batch_id: int) -> None:
-        """Offer distinct rows, which may have been offered before."""
+    def add(self, items: DataFrame, batch_id: int, by: Sequence[str] = ()) -> None:
+        """Offer distinct rows that have not been offered before."""
+        drawn = items.withColumn("draw", draw("seq", RESERVOIR_DRAWS, self._seed))
+        candidates = self.table.read(before=batch_id).unionByName(drawn)
+        self.table.write(top_rows(candidates, ["draw", "seq"], self._m, by), batch_id)
+
+    def add_deliveries(self, items: DataFrame, batch_id: int) -> None:
+        """Offer rows that may repeat. Only those with a chance of staying are shuffled."""
         kept = self.table.read(before=batch_id)
         n_kept, largest = kept.agg(F.count("*"), F.max("draw")).first()
         drawn = items.withColumn("draw", draw("seq", RESERVOIR_DRAWS, self._seed))
         if n_kept == self._m:
             drawn = drawn.where(F.col("draw") <= largest)
-        candidates = kept.unionByName(reservoir(drawn, self._m)).distinct()
-        self.table.write(reservoir(candidates, self._m), batch_id)
+        else:
+            drawn = reservoirs_per_group(drawn, self._m)
+        self.table.write(reservoir(kept.unionByName(drawn).distinct(), self._m), batch_id)
 
 
 class _StickyCounters:
-    """The stored counters of the admitted items."""
+    """The stored counters of the admitted items, for every value of the long columns ``by``."""
 
-    def __init__(self, spark: SparkSession, path: str, rate: float, seed: int) -> None:
-        self.table = SnapshotTable(spark, path, "item string, est_freq long")
-        self._rate = rate
+    def __init__(self, spark: SparkSession, path: str, seed: int, by: Sequence[str] = ()) -> None:
+        self.table = SnapshotTable(spark, path, f"{_longs(by)}item string, est_freq long")
         self._seed = seed
+        self._by = by
 
-    def add(self, items: DataFrame, batch_id: int) -> None:
+    def add(self, items: DataFrame, rate: float | Column, batch_id: int) -> None:
         tracked = self.table.read(before=batch_id)
         drawn = items.withColumn("draw", draw("seq", STICKY_DRAWS, self._seed))
-        added = sticky_counts(drawn, self._rate, tracked=tracked).drop("freq")
-        counters = tracked.union(added).groupBy("item").agg(F.sum("est_freq").alias("est_freq"))
-        self.table.write(counters, batch_id)
+        added = sticky_counts(drawn, rate, self._by, tracked).drop("freq")
+        counters = tracked.union(added).groupBy(*self._by, "item")
+        self.table.write(counters.agg(F.sum("est_freq").alias("est_freq")), batch_id)
+
+
+class _ThreeMethods:
+    """Exact counts, a reservoir and sticky counters, which are all given the same items."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        goal: FrequencyGoal,
+        seed: int,
+        by: Sequence[str] = (),
+    ) -> None:
+        self._spark, self._goal, self._by = spark, goal, by
+        columns, m = f"{_longs(by)}item string", reservoir_size(goal.phi)
+        self._counts = count_table(spark, f"{folder}/counts", columns)
+        self._sample = _Reservoir(spark, f"{folder}/sample", f"seq long, {columns}", m, seed)
+        self._counters = _StickyCounters(spark, f"{folder}/counters", seed, by)
+
+    def add(self, items: DataFrame, n: int | Column, batch_id: int) -> None:
+        together(
+            self._spark,
+            lambda: self._counts.write(item_counts(items, self._by), batch_id),
+            lambda: self._sample.add(items, batch_id, self._by),
+            lambda: self._counters.add(items, self._goal.sticky_size / n, batch_id),
+        )
+
+    def structures(self) -> MethodStructures:
+        tables = (self._counts, self._sample.table, self._counters.table)
+        return MethodStructures(*(table.read() for table in tables), self._goal, self._by)
+
+
+def _longs(names: Sequence[str]) -> str:
+    return "".join(f"{name} long, " for name in names)
 
 
 class ReservoirSample(StreamJob):
@@ -74,7 +119,7 @@ class ReservoirSample(StreamJob):
         return lines_with_items(stream, "port")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._sample.add(batch.distinct(), batch_id)
+        self._sample.add_deliveries(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._sample.table.read().drop("draw")
@@ -93,10 +138,11 @@ class StickySample(FirstItemsJob):
     ) -> None:
         check_count("n", n)
         super().__init__(spark, folder, n, seed=seed, **asdict(goal))
-        self._counters = _StickyCounters(spark, f"{folder}/counters", goal.sticky_size / n, seed)
+        self._counters = _StickyCounters(spark, f"{folder}/counters", seed)
+        self._rate = goal.sticky_size / n
 
     def consume(self, items: DataFrame, n_earlier: int, batch_id: int) -> None:
-        self._counters.add(items, batch_id)
+        self._counters.add(items, self._rate, batch_id)
 
     def result(self) -> DataFrame:
         return self._counters.table.read()
@@ -115,23 +161,54 @@ class FrequentItemsComparison(FirstItemsJob):
     ) -> None:
         check_count("n", n)
         super().__init__(spark, folder, n, seed=seed, **asdict(goal))
-        self._goal = goal
-        m = reservoir_size(goal.phi)
-        self._counts = count_table(spark, f"{folder}/counts", "item string")
-        self._sample = _Reservoir(spark, f"{folder}/sample", "seq long, item string", m, seed)
-        self._counters = _StickyCounters(spark, f"{folder}/counters", goal.sticky_size / n, seed)
+        self._methods = _ThreeMethods(spark, folder, goal, seed)
 
     def consume(self, items: DataFrame, n_earlier: int, batch_id: int) -> None:
-        together(
-            self.spark,
-            lambda: self._counts.write(item_counts(items), batch_id),
-            lambda: self._sample.add(items, batch_id),
-            lambda: self._counters.add(items, batch_id),
-        )
+        self._methods.add(items, self.n, batch_id)
+
+    def result(self) -> DataFrame:
+        return self._methods.structures().graded(self.n)
+
+    def scorecard(self) -> DataFrame:
+        """A row per method, also for one that reports nothing."""
+        return self._methods.structures().scorecard(self.n)
+
+
+class FeedScorecard(StreamJob):
+    """How the three methods do on each port; see :meth:`MethodStructures.scorecard`.
+
+    ``lengths`` has a row ``port, n_items`` for every feed to follow, and is stored at the first
+    start. Thresholds and sampling rates refer to it, and lines of other ports are ignored.
+    """
+
+    delivery_key = "seq"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lengths: DataFrame,
+        goal: FrequencyGoal,
+        seed: int = DEFAULT_SEED,
+    ) -> None:
+        super().__init__(spark, folder, seed=seed, **asdict(goal))
+        self._given_lengths = lengths
+        self._lengths = SnapshotTable(spark, f"{folder}/lengths", "port long, n_items long")
+        self._methods = _ThreeMethods(spark, folder, goal, seed, by=["port", "n_items"])
+
+    def set_up(self) -> None:
+        self._lengths.write(self._given_lengths, 0)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return lines_with_items(stream, "port")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        items = SmallLookup(self._lengths.read(), ["port"]).join(batch)
+        self._methods.add(items, F.greatest("n_items", F.lit(1)), batch_id)
 
     def result(self) -> DataFrame:
-        structures = (self._counts, self._sample.table, self._counters.table)
-        return grade_methods(*(table.read() for table in structures), self._goal, self.n)
+        card = self._methods.structures().scorecard(F.col("n_items"), self._lengths.read())
+        return card.select("port", "method", *card.drop("port", "method").columns)
 
 
 class CountSketch(StreamJob):

@@ -1,12 +1,14 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallygrid import settings
+from tests.feeding import Inbox
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.comparison", "tests.guarantees")
@@ -59,14 +61,37 @@ def compacting(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Folders of the standard tables: ``sample`` data, built ``odd`` rows, and ``empty`` ones."""
+    """Folders of the standard tables: with built ``odd`` rows, and ``empty`` ones."""
     return {
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"),
         "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
         "empty": write_odd_tables(tmp_path_factory.mktemp("empty"), empty=True),
     }
 
 
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture
+def inbox(tmp_path: Path) -> Inbox:
+    return Inbox(tmp_path / "inbox")
+
+
+@pytest.fixture
+def folder(tmp_path: Path) -> str:
+    """A path for a job's state or output."""
+    return str(tmp_path / "job")
+
+
 @pytest.fixture(scope="session")
 def _started() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
     pool = ThreadPoolExecutor(max_workers=5)

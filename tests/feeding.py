@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 
 class Inbox:
-    """A folder that receives files with strictly increasing modification times."""
+    """A folder that receives files with increasing modification times."""
 
     def __init__(self, folder: Path) -> None:
         folder.mkdir(parents=True)
@@ -17,7 +17,7 @@ class Inbox:
         self._folder = folder
         self._clock = time.time() - 3600
 
-    def deliver(self, content: pa.Table | str) -> None:
+    def deliver(self, content: pa.Table | str, seconds_later: int = 1) -> None:
         # Names descend, so that only the time can put the files in order.
         file = self._folder / f"{999 - len(list(self._folder.iterdir()))}.data"
         hidden = file.with_name(f".{file.name}")
@@ -25,7 +25,7 @@ class Inbox:
             hidden.write_text(content)
         else:
             pq.write_table(content, hidden)
-        self._clock += 1
+        self._clock += seconds_later
         os.utime(hidden, (self._clock, self._clock))
         hidden.rename(file)
 

@@ -14,6 +14,8 @@ from tallygrid.queries import outliers_sql
 from tallygrid.queries import shared_sql as sql
 from tests.comparison import run_sql
 
+PERCENTILES = [0, 1, 5, 25, 50, 75, 95, 99, 100]
+
 
 def _table(query: str, folder: str) -> pd.DataFrame:
     return run_sql(f"FROM ({query})", folder).to_pandas()
@@ -183,9 +185,9 @@ def reservoir_merge(result, folder):
     _assert_uniform_sample(result, folder, 4000)
 
 
-def _assert_sticky_size(size, counts):
-    rate = min(1, 4606 / max(counts.sum(), 1))
-    assert abs(size - (1 - (1 - rate) ** counts).sum()) <= 6 * math.sqrt(4606)
+def _assert_sticky_size(size, counts, r=4606):
+    rate = min(1, r / max(counts.sum(), 1))
+    assert abs(size - (1 - (1 - rate) ** counts).sum()) <= 6 * math.sqrt(r)
 
 
 def sticky_sample(result, folder):
@@ -234,14 +236,46 @@ def frequent_items_report(result, folder):
 
 def frequent_items_summary(result, folder):
     counts = _item_counts(folder)
-    assert len(result) == (3 if len(counts) else 0)
-    if len(counts):
-        exact, reservoir, sticky = result.sort_values("method").itertuples()
-        n_frequent = (counts >= 0.01 * counts.sum()).sum()
-        assert exact.structure_size == len(counts)
-        assert (exact.n_reported, exact.n_false) == (n_frequent, 0)
-        assert reservoir.n_false <= reservoir.n_reported <= reservoir.structure_size == 100
-        assert sticky.n_reported - sticky.n_false == n_frequent
+    exact, reservoir, sticky = result.sort_values("method").itertuples()
+    n_frequent = (counts >= 0.01 * counts.sum()).sum()
+    assert exact.structure_size == len(counts)
+    assert (exact.n_reported, exact.n_false) == (n_frequent, 0)
+    assert reservoir.n_false <= reservoir.n_reported <= reservoir.structure_size == 100
+    assert sticky.n_reported - sticky.n_false == n_frequent
+
+
+def feed_method_scorecard(result, folder):
+    lines = _table(f"SELECT port, item FROM {sql.LINES}", folder)
+    place = dict(_ordered_items(folder)[["item", "numeric_place"]].to_numpy())
+    assert len(result) == 3 * lines.port.nunique()
+    for port, own in lines.groupby("port"):
+        counts = pd.Series(Counter(own["item"].dropna()), dtype="int64")
+        n, card = counts.sum(), list(result[result.port == port].sort_values("method").itertuples())
+        exact, reservoir, sticky = card
+        assert set(exact.items) == set(counts.index[counts >= 0.1 * n])
+        assert (exact.structure_size, reservoir.structure_size) == (len(counts), 10)
+        assert min(n, 1) <= reservoir.n_reported <= 10 and set(reservoir.items) <= set(counts.index)
+        _assert_frequent_within(sticky.items, counts, 0.1, 0.02, n)
+        _assert_sticky_size(sticky.structure_size, counts, r=806)
+        for row in card:
+            assert (row.n_items, row.n_reported) == (n, len(row.items))
+            assert list(row.items) == sorted(set(row.items), key=place.get)
+            assert row.n_false == len(set(row.items) - set(exact.items))
+
+
+def stream_item_quantiles(result, folder):
+    integers = _table(f"SELECT port, item_value FROM {sql.INTEGERS}", folder)
+    groups = [(result.port == port, own) for port, own in integers.groupby("port")]
+    groups += [(result.port.isna(), integers)] if groups else []
+    assert len(result) == len(PERCENTILES) * len(groups)
+    for is_own, own in groups:
+        values, found = np.sort(own.item_value), result[is_own].sort_values("percentile")
+        assert list(found.percentile) == PERCENTILES and set(found.n_items) == {len(values)}
+        assert found.item_value.is_monotonic_increasing and found.item_value.isin(values).all()
+        assert list(found.item_value.iloc[[0, -1]]) == list(values[[0, -1]])
+        below, up_to = (np.searchsorted(values, found.item_value, s) for s in ("left", "right"))
+        assert (below <= (found.percentile / 100 + 0.005) * len(values)).all()
+        assert (up_to >= (found.percentile / 100 - 0.005) * len(values)).all()
 
 
 def item_count_sketch(result, folder):

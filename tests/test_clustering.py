@@ -126,3 +126,12 @@ def test_a_cover_does_not_depend_on_layout_or_limits(spark, cramped):
         radius_cover(points(spark, positions), 0.3),
         radius_cover(points(cramped, positions).repartition(5, "x"), 0.3),
     )
+
+
+def test_thousands_of_strays_do_not_blur_tight_clusters(spark):
+    rng = np.random.default_rng(6)
+    blobs = [rng.uniform(-0.7, 0.7, (2000, 2)) + 300 * n for n in range(4)]
+    cloud = points(spark, np.vstack([*blobs, rng.uniform(-1e5, 1e5, (3000, 2))]))
+    clusters = kcenter_with_outliers(cloud, k=4, n_outliers=3000).collect()
+    assert [cluster.n_points for cluster in clusters] == [2000] * 4
+    assert max(cluster.radius for cluster in clusters) < 2

@@ -6,33 +6,21 @@ import numpy as np
 import pytest
 
 from tallygrid.cli import main
-from tallygrid.filesystem import Location
 from tallygrid.jobs.item_reports import run_distinct_items_report, run_frequent_items_report
 from tallygrid.jobs.item_rollups import DailyItemCounts, run_merged_frequent_items
 from tallygrid.operators.sampling import compare_methods
 from tallygrid.parameters import FrequencyGoal, ParameterError
 from tallygrid.queries.items_sql import ITEM_COUNTS_DAILY_MERGE
-from tallygrid.sources.feeds import open_feed, open_text_feed, replay, stream_table
+from tallygrid.sources.feeds import Replay, open_feed, open_text_feed, stream_table
 from tallygrid.sources.stores import Output
 from tallygrid.sources.tables import SCHEMAS, read_table
 from tallygrid.streaming import cells, centers, counts, distinct, ingest, outliers, samplers
 from tests.comparison import assert_same_table, frame, items, points, rows, run_sql
 from tests.examples import STREAM
-from tests.feeding import Inbox
 from tests.guarantees import farthest_first, squared_distances
 from tests.odd_tables import START, arrow_table
 
 
-@pytest.fixture
-def inbox(tmp_path) -> Inbox:
-    return Inbox(tmp_path / "inbox")
-
-
-@pytest.fixture
-def folder(tmp_path) -> str:
-    return str(tmp_path / "job")
-
-
 def deliver_in_sevens(inbox):
     for start in range(0, len(STREAM), 7):
         inbox.deliver("\n".join(STREAM[start : start + 7]))
@@ -53,6 +41,7 @@ def test_the_frequent_report_stops_inside_a_batch_of_an_endless_text_feed(spark,
     stored = compare_methods(items(spark, STREAM[:20]), FrequencyGoal(0.25, 0.15, 0.5))
     assert_same_table(report, stored)
     assert_same_table(Output(spark, folder).read("report"), report)
+    assert Output(spark, folder).read("methods").count() == 3
     assert not spark.streams.active
 
 
@@ -81,7 +70,7 @@ def test_a_batch_split_over_micro_batches_is_still_taken_whole(spark, inbox, fol
     inbox.deliver(arrow_table(schema, [(3, "5", START), (4, "9", later)]))
     job = distinct.DistinctStatistics(spark, folder, threshold=1)
     assert rows(job.run(open_feed(spark, inbox.path, schema, 1), follow=True)) == [(1, 3, 2, 5)]
-    assert rows(job.batches.read().select("batch_size")) == [(3,)]
+    assert rows(job.batches().select("batch_size")) == [(3,)]
     assert rows(job.set_aside.read().select("seq", "item")) == [(1, "junk")]
 
 
@@ -111,17 +100,11 @@ def test_bare_lines_keep_their_positions_across_restarts(spark, inbox, folder):
     assert rows(numbered) == [(0, 0, "a"), (1, 0, "b"), (2, 0, "c"), (3, 1, "d"), (4, 1, "a")]
 
 
-def test_a_replay_stays_in_order_where_files_cannot_be_dated(spark, folder, monkeypatch):
-    monkeypatch.setattr(Location, "set_modified", lambda *_: False)
-    prefix = ingest.StreamPrefix(spark, folder, 9).run(replay(items(spark, STREAM), ["seq"], 3))
-    assert rows(prefix) == [(n, n, item) for n, item in enumerate(STREAM[:9])]
-
-
 def test_a_reservoir_is_the_same_for_any_batching(spark, folders, folder):
     lines = read_table(spark, folders["odd"], "item_lines")
     at_once = stream_table(spark, folders["odd"], "item_lines")
     first = samplers.ReservoirSample(spark, f"{folder}/1", 50).run(at_once)
-    second = samplers.ReservoirSample(spark, f"{folder}/2", 50).run(replay(lines, [], 3))
+    second = samplers.ReservoirSample(spark, f"{folder}/2", 50).run(Replay(lines, None, 3))
     assert first.count() == 50
     assert_same_table(first, second)
 
@@ -129,8 +112,8 @@ def test_a_reservoir_is_the_same_for_any_batching(spark, folders, folder):
 def test_streaming_centers_come_from_a_bounded_summary(spark, folder):
     positions = np.random.default_rng(0).normal(0, 1, (6000, 2)) * np.arange(6000)[:, None]
     jobs = [centers.StreamingKCenter(spark, f"{folder}/{n}", k=2) for n in range(2)]
-    growing = jobs[0].run(replay(arrivals(spark, positions), ["arrival_id"], 3))
-    assert_same_table(growing, jobs[1].run(replay(arrivals(spark, positions), [], 1)))
+    growing = jobs[0].run(Replay(arrivals(spark, positions), "arrival_id", 3))
+    assert_same_table(growing, jobs[1].run(Replay(arrivals(spark, positions), None, 1)))
     assert 128 <= jobs[0].summary.read().count() <= 512
     ours, plain = (
         squared_distances(positions, chosen).min(1).max() ** 0.5
@@ -142,7 +125,7 @@ def test_streaming_centers_come_from_a_bounded_summary(spark, folder):
 def test_hot_cells_need_few_counters(spark, folder):
     positions = [(0, 0) if n % 3 == 0 else (n, n) for n in range(900)]
     job = cells.HotCells(spark, folder, distance=1.0, phi=0.3, epsilon=0.1)
-    ((i, j, size),) = rows(job.run(replay(arrivals(spark, positions), ["arrival_id"], 3)))
+    ((i, j, size),) = rows(job.run(Replay(arrivals(spark, positions), "arrival_id", 3)))
     assert (i, j) == (0, 0) and 210 <= size <= 300
     assert job.counters.read().count() <= 10
 
@@ -165,7 +148,7 @@ def test_rows_that_cannot_count_are_set_aside_once(spark, folder, table, job, ex
         delivered = [(key, 0, 0.0, 0.0, seen, START) for key, seen in times]
         delivered.append((4, 0, None, 0.0, START, START))
     running = job(spark, folder)
-    running.run(replay(frame(spark, SCHEMAS[table], delivered), [], 1))
+    running.run(Replay(frame(spark, SCHEMAS[table], delivered), None, 1))
     assert [row[0] for row in rows(running.set_aside.read())] == expected
 
 
@@ -178,6 +161,14 @@ def test_daily_loads_may_repeat_and_come_in_any_order(spark, folders, folder):
     assert_same_table(resumed.read(), run_sql(ITEM_COUNTS_DAILY_MERGE, folders["odd"]))
 
 
+def test_a_day_loaded_before_it_ended_is_completed_later(spark, folders, folder):
+    lines = read_table(spark, folders["odd"], "item_lines")
+    daily = DailyItemCounts(spark, folder)
+    daily.merge_all(lines.where(lines.batch_time < START + timedelta(hours=6)))
+    daily.merge_all(lines)
+    assert_same_table(daily.read(), run_sql(ITEM_COUNTS_DAILY_MERGE, folders["odd"]))
+
+
 def test_summaries_stay_small_and_still_bound_the_counts(spark, folder):
     values = [(1, "hot")] * 60 + [(2, "hot")] * 3 + [(n % 2 + 1, str(n)) for n in range(200)]
     numbered = ((seq, *value) for seq, value in enumerate(values))

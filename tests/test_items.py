@@ -77,3 +77,16 @@ def test_trimming_lowers_all_counters_by_the_first_one_dropped(spark):
     counters = frame(spark, "item string, n long", [("a", 9), ("b", 4), ("c", 4), ("d", 1)])
     assert rows(trim_counters(counters, "n", 2)) == [("a", 5)]
     assert rows(trim_counters(counters, "n", 4)) == rows(counters)
+
+
+def test_methods_that_report_nothing_keep_their_rows(spark):
+    evenly_spread = spark.range(20_000).selectExpr("id AS seq", "string(id) AS item")
+    exact, reservoir, sticky = rows(sampling.summarize_methods(evenly_spread, GOAL))
+    assert (exact, reservoir) == (("exact", 20_000, 0, 0), ("reservoir", 4, 4, 4))
+    assert sticky[0] == "sticky" and 0 < sticky[1] < 40 and sticky[2:] == (0, 0)
+
+
+def test_a_reservoir_fills_up_even_if_all_draws_are_unusually_high(spark):
+    unlucky = trials(spark, 2, 500).withColumn("draw", 0.9 + F.col("seq") / 5000)
+    sampled = sampling.reservoirs_per_group(unlucky.union(unlucky), 3, ["trial"])
+    assert rows(sampled.drop("draw")) == [(trial, seq) for trial in (0, 1) for seq in range(3)]

@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
-from tallygrid.operators import density, grid, isolation, outliers, regions
+from tallygrid.operators import calibration, density, grid, isolation, outliers, regions
 from tallygrid.operators.components import connected_components
 from tallygrid.operators.peeling import peel_outliers
 from tallygrid.operators.point_tree import PointTree
@@ -129,3 +130,42 @@ def test_a_vicinity_holds_all_near_points_and_no_far_ones(spark):
     apart = np.abs(positions[:, None] - changes).max(2).min(1)
     ids = {row.point_id for row in kept.collect()}
     assert set(np.flatnonzero(apart <= 1.5)) <= ids <= set(np.flatnonzero(apart <= 4.5))
+
+
+def test_a_sample_of_the_uncertain_points_estimates_the_outliers(spark):
+    positions = np.random.default_rng(4).uniform(0, 40, (3000, 2))
+    n_outliers = ((squared_distances(positions, positions) <= 1).sum(1) <= 5).sum()
+    cloud = points(spark, positions)
+    row = calibration.estimate_outlier_count(cloud, 1.0, 5, sample_size=400).first()
+    assert row.n_uncertain > 2000
+    assert abs(row.est_outliers - n_outliers) <= 3 * row.n_uncertain / (2 * 400**0.5)
+
+
+def test_a_pile_below_a_huge_threshold_is_not_joined_with_itself(spark):
+    n = 300_000
+    pile = spark.range(n).selectExpr("id AS point_id", "1L AS set_id", "0D AS x", "0D AS y")
+    runs = frame(spark, "set_id long, param_d double, param_m int", [(1, 1.0, n), (1, 2.0, n - 1)])
+    assert rows(calibration.outlier_counts(pile, runs, ["set_id"]).drop(*runs.columns)) == [
+        (n, 0, 0, 0),
+        (n, n, n, 0),
+    ]
+    assert rows(outliers.exact_outliers(pile, 1.0, n).groupBy("n_neighbors").count()) == [(n, n)]
+
+
+def test_exact_outliers_at_a_distance_far_below_the_rounding_slack(spark):
+    scale = 2.0**-40
+    shrunk = points(spark, np.array(TINY) * scale)
+    found = outliers.exact_outliers(shrunk, scale, 3).select("point_id", "n_neighbors")
+    assert rows(found) == [(6, 1), (7, 2), (8, 2), (9, 1), (10, 3), (11, 3), (12, 3)]
+    assert rows(grid.grid_summary(shrunk, scale, 3)) == [(13, 7, 6, 2)]
+    with pytest.raises(PySparkException, match="too small for x"):
+        grid.grid_summary(points(spark, [(1e6, 0)]), scale, 3).collect()
+
+
+def test_crowded_cells_are_linked_by_a_witness_that_is_not_outermost(cramped):
+    cloud = np.random.default_rng(5).uniform(0.05, 0.2, (60, 2))
+    corner = np.vstack([cloud, [(0.6, 0.05), (0.05, 0.6), (0.5, 0.5)]])
+    for mirror, n_clusters in [(1.7, 1), (1.72, 2)]:
+        positions = np.vstack([corner, mirror + 0.4 - corner[:-1], [mirror - corner[-1]]])
+        clusters = regions.density_clusters(points(cramped, positions), 1.0, 3)
+        assert clusters.select("cluster_id").distinct().count() == n_clusters

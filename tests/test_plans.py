@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrid.plans.joins import Lookup, salted_join
+from tallygrid.plans.joins import Lookup, SmallLookup, salted_join
 from tallygrid.plans.ordering import keys_reaching, running_total
 from tallygrid.plans.scratch import materialize, scratch_scope, shared_folder
 from tallygrid.queries import clusters, items, outliers
@@ -35,24 +35,35 @@ def test_salting_spreads_a_hot_key_over_all_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.tallygrid.hotKeyRows", 100)
+    session.conf.set("spark.tallygrid.broadcastBytes", 1000)
     joined = salted_join(a_third_on_one_key(session), session.range(30_000).toDF("key"), ["key"])
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 1.5 * 30_000 / 8
 
 
-def test_a_lookup_is_broadcast_only_if_its_bytes_allow(spark):
+@pytest.mark.parametrize("kind", [Lookup, SmallLookup])
+def test_a_lookup_is_broadcast_only_if_its_bytes_allow(spark, kind):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.tallygrid.broadcastBytes", 1000)
 
     def plan(text_length):
         table = session.range(3).selectExpr("id", f"repeat('x', {text_length}) AS text")
-        return final_plan(Lookup(table, ["id"]).join(session.range(10)))
+        return final_plan(kind(table, ["id"]).join(session.range(10)))
 
     assert "BroadcastHashJoin" in plan(10)
     assert "Broadcast" not in plan(1000)
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "text_length", "is_stored"), [(20, 9, False), (20, 9_000, True), (20_000, 9, True)]
+)
+def test_only_a_long_or_wide_small_lookup_goes_to_files(spark, n_rows, text_length, is_stored):
+    table = spark.range(n_rows).selectExpr("id", f"repeat('x', {text_length}) AS text")
+    lookup = SmallLookup(table, ["id"])
+    assert rows(lookup.table) == rows(table) and bool(lookup.table.inputFiles()) == is_stored
+
+
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_running_totals_over_keys_that_doubles_cannot_tell_apart(request, session):
     keys = request.getfixturevalue(session).range(2**62, 2**62 + 3000 * 7, 7)
@@ -74,15 +85,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_the_grid_scans_two_columns_once_and_aggregates_where_it_joins(spark, folders):
-    plan = final_plan(outliers.cell_classify(spark, folders["sample"]))
+def test_the_grid_scans_two_columns_once_and_aggregates_where_it_joins(spark, sample):
+    plan = final_plan(outliers.cell_classify(spark, sample))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<x:double,y:double>"]
     assert "PushedFilters: [IsNotNull(" in plan
     assert "Exchange" not in plan.split("SortMergeJoin")[0]
 
 
-def test_nearest_centers_need_no_shuffle(spark, folders):
-    assert "Exchange" not in final_plan(clusters.nearest_center(spark, folders["sample"]))
+def test_nearest_centers_need_no_shuffle(spark, sample):
+    assert "Exchange" not in final_plan(clusters.nearest_center(spark, sample))
 
 
 @pytest.mark.parametrize(
@@ -94,5 +105,5 @@ def test_nearest_centers_need_no_shuffle(spark, folders):
         items.port_overlap,
     ],
 )
-def test_pairs_come_from_equi_joins_in_the_jvm(spark, folders, query):
-    assert not re.search("Cartesian|NestedLoop|Python", final_plan(query(spark, folders["sample"])))
+def test_pairs_come_from_equi_joins_in_the_jvm(spark, sample, query):
+    assert not re.search("Cartesian|NestedLoop|Python", final_plan(query(spark, sample)))

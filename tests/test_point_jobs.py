@@ -65,6 +65,12 @@ def test_the_clustering_report_from_files(spark, point_files, output):
         run_kcenter_outliers(spark, point_files, output, max_neighbors=3, k=10)
 
 
+def test_a_tiny_clustering_radius_is_not_zero(spark, tmp_path, output):
+    (tmp_path / "close.txt").write_text("0,0\n5e-8,0\n9,9\n")
+    report = run_kcenter_outliers(spark, str(tmp_path / "close.txt"), output, max_neighbors=1, k=2)
+    assert rows(report) == [(3, pytest.approx(5e-8), 1, 2)]
+
+
 def test_reports_refuse_bad_requests_and_write_nothing(spark, point_files, output):
     with pytest.raises(ParameterError):
         run_outlier_report(spark, point_files, output, 0.0, 3, 1)
@@ -116,7 +122,7 @@ def test_an_export_reads_back_exactly_and_replaces_the_previous_one(spark, outpu
     export_clean_points(table, output, 1.0, max_neighbors=0)
     export_clean_points(table, output, 1.0, max_neighbors=1)
     published = Output(spark, output)
-    written = read_point_files(spark, published.path("points"))
+    written = read_point_files(spark, output)
     assert rows(written.select("x", "y")) == sorted(row[2:] for row in kept)
     assert read_point_files(spark, f"{published.path('points')}/set_id=5").count() == 3
     left_out = published.read("left_out").select("point_id", "reason")
@@ -169,9 +175,9 @@ def test_a_saved_kmeans_model_gives_the_same_clusters(spark, output):
     assert rows(sizes) == [(1, 1), (2, 7), (3, 2), (4, 3)]
 
 
-def test_the_saved_classifier_ignores_held_out_verdicts_and_reports_on_them(spark, folders, output):
-    stored = read_points(spark, folders["sample"])
-    verdicts = read_table(spark, folders["sample"], "point_reviews")
+def test_the_saved_classifier_ignores_held_out_verdicts_and_reports_on_them(spark, sample, output):
+    stored = read_points(spark, sample)
+    verdicts = read_table(spark, sample, "point_reviews")
     scores = models.run_anomaly_classifier(stored, verdicts, output, 1.0)
     held_out = scores.join(verdicts.dropna().where("point_id % 5 = 0"), "point_id").toPandas()
     quality = Output(spark, output).read("quality").first()

@@ -12,8 +12,8 @@ def check_on(session, folder):
 
 
 @every_query
-def test_on_sample_tables(spark, folders, side_by_side, name):
-    side_by_side(check_on(spark, folders["sample"]))
+def test_on_sample_tables(spark, sample, side_by_side, name):
+    side_by_side(check_on(spark, sample))
 
 
 @every_query

@@ -70,6 +70,18 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, open_parts):
         assert rows(table.read()) == expected
 
 
+def test_an_append_table_keeps_few_folders_and_every_row(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(OPEN_PARTS.key, 2)
+    for number in range(17):
+        if number in (0, 5):
+            table = stores.AppendTable(session, str(tmp_path), "id long")
+        table.write(spark.range(1000 * number, 1000 * (number + 1), 1, 1), number)
+    assert rows(table.read()) == rows(spark.range(17_000))
+    assert table.read(before=16).count() == 16_000
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 5
+
+
 def test_an_edition_replaces_the_last_one_only_when_complete(spark, tmp_path):
     output = stores.Output(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -6,20 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallygrid.operators.summaries import CountMin
+from tallygrid.parameters import FrequencyGoal
 from tallygrid.queries import shared_sql
 from tallygrid.queries.items import GOAL
 from tallygrid.sources.feeds import open_feed
 from tallygrid.sources.tables import SCHEMAS, read_points, read_table, table_path
 from tallygrid.streaming import cells, centers, counts, distinct, ingest, outliers, samplers
+from tallygrid.streaming.quantiles import ItemQuantiles
 from tests.catalog import QUERIES, assert_right
 from tests.comparison import run_sql
 from tests.feeding import Inbox, slices, undo_last_commit
+from tests.guarantees import PERCENTILES
 
-# Jobs that stop after a length need their feed in order. All others get it shuffled.
+# Jobs that stop at an exact length need their feed in order. All others get it shuffled.
 ORDERS = {
     "stream_prefix": "seq",
     "frequent_items_report": "seq",
-    "distinct_items_report": "batch_time",
+    "sticky_sample": "seq",
 }
 
 NAMES = [name for name, query in QUERIES.items() if query.__module__.endswith("_streams")]
@@ -32,7 +35,11 @@ def job_settings(spark, tables):
         for rows in (shared_sql.LINES, shared_sql.ITEMS, shared_sql.INTEGERS)
     )
     points = read_points(spark, tables)
+    lengths = f"SELECT port, count(item) AS n_items FROM {shared_sql.LINES} GROUP BY port"
+    lengths = spark.createDataFrame(run_sql(lengths, tables))
     return {
+        "feed_method_scorecard": (samplers.FeedScorecard, lengths, FrequencyGoal(0.1, 0.02, 1e-6)),
+        "stream_item_quantiles": (ItemQuantiles, PERCENTILES),
         "frequent_items_report": (samplers.FrequentItemsComparison, n_items * 9 // 10, GOAL),
         "distinct_items_report": (distinct.DistinctStatistics, -(-n_integers * 9 // 10)),
         "stream_distinct_stats": (distinct.DistinctStatistics, None),
