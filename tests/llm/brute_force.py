@@ -60,7 +60,8 @@ class NgramModel:
         return windows((*[" start"] * (self.order - 1), *lower_words(text), " end"), self.order)
 
     def probability(self, gram: tuple) -> float:
-        count, total, followers = self.counts[gram], self.totals[gram[:-1]], self.followers[gram[:-1]]
+        history = gram[:-1]
+        count, total, followers = self.counts[gram], self.totals[history], self.followers[history]
         if len(gram) == 1:
             return (count + 0.5) / (total + 0.5 * (followers + 1))
         shorter = self.probability(gram[1:])

@@ -52,7 +52,5 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def sample_folder() -> str:
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_folder(data_root: str) -> str:
+    return os.path.join(data_root, "sf0.01")

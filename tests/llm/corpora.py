@@ -30,7 +30,7 @@ def with_symbols(seed: int) -> str:
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """Documents numbered from 0 in the given order."""
-    texts = pa.array(texts, pa.string())
+    texts = pa.array(list(texts), pa.string())
     doc_ids = pa.array(range(len(texts)), pa.int64())
     return spark.createDataFrame(pa.table({"doc_id": doc_ids, "text": texts}))
 

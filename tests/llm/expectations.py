@@ -39,6 +39,10 @@ def _sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
+def _crc32(ids: tuple[int, ...]) -> int:
+    return zlib.crc32(brute_force.as_bytes(ids))
+
+
 def language_model_scores(result: pa.Table, folder: str) -> None:
     docs = [(doc_id, brute_force.fold(doc_id, 5) == 1, text) for doc_id, text in _documents(folder)]
     model = brute_force.NgramModel((text for _, held_out, text in docs if not held_out), order=3)
@@ -83,16 +87,16 @@ def quality_verdicts(result: pa.Table, folder: str) -> None:
         lines = [line for line in (text or "").split("\n") if brute_force.words(line)]
         n_repeats = sum(brute_force.covered_by_repeats([words], 3)[0])
         sizes = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text or ""))
-        has_failed = len(words) < 50 or 100 * n_repeats > 50 * len(words)
-        expected.append((doc_id, *sizes, len(lines) - len(set(lines)), n_repeats, has_failed))
+        failed = len(words) < 50 or 100 * n_repeats > 50 * len(words)
+        expected.append((doc_id, *sizes, len(lines) - len(set(lines)), n_repeats, failed))
     schema = (
         "doc_id int64, n_words int64, word_chars int64, n_symbols int64, n_dup_lines int64, "
         "n_repeat_words int64, base_failed bool"
     )
     _assert_rows(result, schema, expected)
     labels, verdicts = _labels(folder), tuples(result, "doc_id", "base_failed", "kept")
-    assert not any(has_failed and kept for _, has_failed, kept in verdicts)
-    agreed = [kept == labels[i] for i, has_failed, kept in verdicts if i in labels and not has_failed]
+    assert not any(failed and kept for _, failed, kept in verdicts)
+    agreed = [kept == labels[i] for i, failed, kept in verdicts if i in labels and not failed]
     assert sum(agreed) >= 0.98 * len(agreed)
 
 
@@ -130,7 +134,7 @@ def benchmark_contamination(result: pa.Table, folder: str) -> None:
 
 def token_file_contents(result: pa.Table, folder: str) -> None:
     encoded = [(doc_id, (*brute_force.token_ids(text), 1)) for doc_id, text in _documents(folder)]
-    expected = [(doc_id, len(ids), zlib.crc32(brute_force.as_bytes(ids))) for doc_id, ids in encoded]
+    expected = [(doc_id, len(ids), _crc32(ids)) for doc_id, ids in encoded]
     _assert_rows(result, "doc_id int64, n_tokens int64, ids_crc32 int64", expected)
     n_before, last_id = 0, -math.inf
     for start, doc_id, n_tokens in tuples(result.sort_by("start"), "start", "doc_id", "n_tokens"):
@@ -145,7 +149,7 @@ def assert_packed(result: pa.Table, docs: Iterable[tuple]) -> None:
         ids = (*brute_force.token_ids(text), 0)
         for piece, start in enumerate(range(0, len(ids), 2048)):
             own = ids[start : start + 2048]
-            expected.append((doc_id, piece, start, len(own), zlib.crc32(brute_force.as_bytes(own))))
+            expected.append((doc_id, piece, start, len(own), _crc32(own)))
     schema = "doc_id int64, piece int32, start int64, length int64, ids_crc32 int64"
     _assert_rows(result, schema, expected)
     filled = Counter()
@@ -160,7 +164,8 @@ def packed_pieces(result: pa.Table, folder: str) -> None:
 
 
 def archived_pages(result: pa.Table, folder: str) -> None:
-    pages = [(i, (html or "").encode()) for i, html in read_rows(folder, "pages", "page_id", "html")]
+    stored = read_rows(folder, "pages", "page_id", "html")
+    pages = [(page_id, (html or "").encode()) for page_id, html in stored]
     largest = {payload: i for i, payload in sorted(page for page in pages if page[0] is not None)}
     expected = []
     for page_id, payload in pages:
