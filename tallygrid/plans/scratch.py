@@ -81,13 +81,17 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return _written(frame, spark, scratch_folder(spark))
 
 
+def session_among(*arguments: object) -> SparkSession:
+    """The session of the first DataFrame among a function's arguments."""
+    return next(own for own in arguments if isinstance(own, DataFrame)).sparkSession
+
+
 def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame materialize its result and free its other intermediates."""
 
     @wraps(step)
     def run(*arguments, **options) -> DataFrame:
-        frames = (own for own in (*arguments, *options.values()) if isinstance(own, DataFrame))
-        spark = next(frames).sparkSession
+        spark = session_among(*arguments, *options.values())
         folder = scratch_folder(spark)
         with scratch_scope(spark):
             return _written(step(*arguments, **options), spark, folder)
