@@ -1,38 +1,39 @@
 """Storing intermediate results so that a long job holds little more disk than its largest step."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.plans.scratch import scratch_folder, scratch_scope
+from tallygrid.plans.scratch import materialize, self_contained, session_among
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _write(frame: DataFrame, folder: str) -> DataFrame:
-    spark = frame.sparkSession
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        frame.write.parquet(folder)
+        yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` to the shared folder and scan it. Spark then releases its shuffle files."""
-    return _write(frame, scratch_folder(frame.sparkSession))
+    """Write ``frame`` to the shared folder, free the shuffles that led to it, and scan it."""
+    with _releasing_shuffles(frame.sparkSession):
+        return materialize(frame)
 
 
 def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame store its result and free whatever else it stored."""
+    """Make a function of a DataFrame store its result, and free its shuffles and other tables."""
 
     @wraps(step)
-    def run(frame: DataFrame, *arguments, **options) -> DataFrame:
-        folder = scratch_folder(frame.sparkSession)
-        with scratch_scope(frame.sparkSession):
-            return _write(step(frame, *arguments, **options), folder)
+    def run(*arguments, **options) -> DataFrame:
+        with _releasing_shuffles(session_among(*arguments, *options.values())):
+            return self_contained(step)(*arguments, **options)
 
     return run

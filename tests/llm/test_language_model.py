@@ -17,7 +17,7 @@ def walks(n_texts: int) -> list[str]:
     for _ in range(n_texts):
         words = [draw.randrange(12)]
         for _ in range(draw.randrange(300)):
-            words.append((words[-1] * 5 + draw.choice([1] * 9 + [2] * 9 + [7])) % 12)
+            words.append((words[-1] + draw.choice([1] * 9 + [2] * 9 + [7])) % 12)
         texts.append(" ".join(f"w{word}" for word in words))
     return texts
 
