@@ -34,8 +34,11 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that repeats, and drop documents that lose all text."""
-    return without_spans(docs, repeated_byte_spans(docs, min_bytes=400))
+    """Cut out every string of 256 bytes that repeats, and drop documents that lose all text.
+
+    Fifty words of prose take about 300 bytes, so this catches passages of that length with ease.
+    """
+    return without_spans(docs, repeated_byte_spans(docs, min_bytes=256))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

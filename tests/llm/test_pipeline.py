@@ -60,7 +60,7 @@ def test_one_row_of_each_group_stays(tables):
 
 def test_repeated_passages_are_cut_out(tables):
     before, after = around(tables, 2)
-    flags = brute_force.covered_by_repeats([text.encode() for _, text in before], 400)
+    flags = brute_force.covered_by_repeats([text.encode() for _, text in before], 256)
     expected = []
     for (doc_id, text), covered in zip(before, flags):
         pieces = (text.encode()[slice(*run.span())] for run in re.finditer(b"\0+", covered))
