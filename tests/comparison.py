@@ -18,7 +18,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(table_path(folder, name))
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
+                files = path / "[!_.]*" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 

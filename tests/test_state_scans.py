@@ -26,7 +26,7 @@ def rows_read_by(spark: SparkSession, name: str, work) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
 
 
