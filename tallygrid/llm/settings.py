@@ -1,4 +1,7 @@
-"""Size limits of the text operators. They decide how work is divided, never what comes out."""
+"""Size limits that decide how the text operators divide their work.
+
+They affect which pieces share a packed sequence and where files are cut, and no other result.
+"""
 
 from tallygrid.settings import Setting
 
