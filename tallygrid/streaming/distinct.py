@@ -133,7 +133,7 @@ class DistinctStatistics(StreamJob):
     feed with neither kind of time, every micro-batch is one batch.
 
     The job is complete once the threshold is reached and, if lines bring their own ``batch_time``,
-    a later batch has been seen. Lines that turn up out of order can only move the end forward, so
+    a later batch has been seen. Lines that turn up out of order can only make the end earlier, so
     they are folded in and the tables are read up to the current end. Any order and any cuts thus
     give the same result. Lines that are no integers go to :attr:`set_aside`.
     """
