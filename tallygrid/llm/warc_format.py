@@ -176,6 +176,9 @@ def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
 
     After a failed check the reader tries each later gzip header and version line until one leads
     to a record that passes all checks. It holds one record in memory at a time.
+
+    A gzip member is the unit of damage. If one holds several records, those before the damage are
+    delivered, and the gap names the whole member.
     """
     size = file.seek(0, io.SEEK_END)
     offset, gap_start, damage = 0, 0, None

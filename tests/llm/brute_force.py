@@ -109,7 +109,7 @@ def _shingles(text: str | None, width: int) -> frozenset:
 
 @cache
 def _letter_runs(text: str | None) -> tuple[str, ...]:
-    return tuple(re.findall(r"(?:[^\W_]|[̀-ͯ])+", (text or "").lower()))
+    return tuple(re.findall(r"(?:[^\W_]|[\u0300-\u036f])+", (text or "").lower()))
 
 
 def containment(item: str | None, text: str | None) -> float:

@@ -47,7 +47,7 @@ def _labeled_texts() -> list[tuple[str | None, int | None]]:
         " \t\n\x0b\x0c\r",
         "one",
         "Two WORDS",
-        "no break wide \x1cseparator\x85 \x00 \x01 a\x01 é ́e İΣ ΑΣ 🙂🙂",
+        "no\u00a0break\u2003wide \x1cseparator\x85 \x00 \x01 a\x01 e\u0301 \u0301e İΣ ΑΣ 🙂🙂",
         "it's 'll 1234 <|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>",
         "same line\nsame line\r\n \n \nsame line",
         "a" * 399,

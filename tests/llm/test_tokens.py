@@ -19,7 +19,7 @@ from tests.comparison import frame, rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 
-TRICKY = [*" \t\n\x0b\x01\x1c\x85\xa0́'sAİΣ.,1🙂", "<|endoftext|>", "'ll"]
+TRICKY = [*" \t\n\x0b\x01\x1c\x85\xa0\u0301'sAİΣ.,1🙂", "<|endoftext|>", "'ll"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join), min_size=1)
 
 
