@@ -58,6 +58,13 @@ def squared_distances_to_box() -> tuple[Column, Column]:
     )
 
 
+def squared_distances_between_boxes() -> tuple[Column, Column]:
+    """The same bounds between the points of an extent and those of an ``other_`` extent."""
+    gap = "greatest(other_min_{0} - max_{0}, min_{0} - other_max_{0}, 0D)"
+    span = "greatest(max_{0} - other_min_{0}, other_max_{0} - min_{0})"
+    return _squared_length(*map(gap.format, "xy")), _squared_length(*map(span.format, "xy"))
+
+
 def cell_index(value: Column, side: Length) -> Column:
     """Floor of the exact quotient ``value / side``.
 

@@ -1,11 +1,12 @@
 """Exact local density of every point, including those in the densest spots."""
 
-from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.geometry import padded, with_clique_cells, with_home_bin
+from tallygrid.operators.crowds import SUM, Crowd, Total
 from tallygrid.operators.grid import CELL
 from tallygrid.operators.point_tree import PointTree
 from tallygrid.operators.proximity import (
@@ -27,19 +28,16 @@ _LEAF_SIZE = 32
 
 
 class NeighborIndex:
-    """Totals of ``weight`` within a fixed distance, over a stored table of locations.
+    """What lies within a fixed distance, over a stored table of locations with a ``weight``.
 
     Ordinary bins are joined location by location. That would be quadratic in a crowded bin, so
-    the locations of crowded bins go into a tree that counts whole patches at once. Only the probes
-    near those locations enter it.
+    the locations of those are searched patch by patch, and only by the probes near them.
     """
 
-    def __init__(
-        self, weighted: DataFrame, distance: float, combine: Callable[[str], Column] = F.sum
-    ) -> None:
+    def __init__(self, weighted: DataFrame, distance: float, total: Total = SUM) -> None:
         check_distance(distance)
         self._distance = distance
-        self._combine = combine
+        self._total = total
         self._ordinary = weighted
         binned = with_home_bin(weighted, bin_width(distance))
         is_crowded = F.col("count") > BIN_LOCATIONS.get(weighted.sparkSession)
@@ -47,8 +45,12 @@ class NeighborIndex:
         self.has_crowds = crowded.n_rows > 0
         if self.has_crowds:
             self._ordinary = crowded.join(binned, "anti").drop(*BIN)
-            self._tree = PointTree(crowded.join(binned, "semi").drop(*BIN), combine, _LEAF_SIZE)
-            self._near_crowds = Vicinity(self._tree.targets, padded(distance))
+            self._crowded = crowded.join(binned, "semi").drop(*BIN)
+            self._near_crowds = Vicinity(self._crowded, padded(distance))
+
+    @cached_property
+    def _crowd(self) -> Crowd:
+        return Crowd(self._crowded, self._distance, self._total)
 
     def totals(self, probes: DataFrame, name: str) -> DataFrame:
         """Add the total as ``name`` to distinct probes. Probes with nothing in range get no row."""
@@ -56,15 +58,15 @@ class NeighborIndex:
         totals = (
             pairs_within(probes, targets, self._distance, sparse="targets")
             .groupBy("bin", *probes.columns)
-            .agg(self._combine("other_weight").alias(name))
+            .agg(self._total.of_column("other_weight").alias(name))
             .drop("bin")
         )
         if not self.has_crowds:
             return totals
         totals, near = materialize(totals), self._near_crowds
-        from_tree = self._tree.totals_within(near.filter(probes), self._distance)
-        combined = near.filter(totals).union(from_tree).groupBy(*probes.columns)
-        return near.exclude(totals).union(combined.agg(self._combine(name)))
+        parts = near.filter(totals).union(self._crowd.partial_totals(near.filter(probes)))
+        combined = parts.groupBy(*probes.columns).agg(self._total.of_column(name))
+        return near.exclude(totals).union(combined)
 
     def pairs(self, probes: DataFrame) -> DataFrame:
         """Each probe with the ``other_point_id``, ``other_weight`` and ``d2`` of all in range."""
@@ -72,7 +74,8 @@ class NeighborIndex:
         pairs = pairs.select(*probes.columns, "other_point_id", "other_weight", "d2")
         if not self.has_crowds:
             return pairs
-        return pairs.union(self._tree.within(self._near_crowds.filter(probes), self._distance))
+        tree = PointTree(self._crowded, _LEAF_SIZE)
+        return pairs.union(tree.within(self._near_crowds.filter(probes), self._distance))
 
 
 def neighbor_counts(points: DataFrame, distance: float) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Searches that one fixed bin size cannot serve: nearest neighbors at any distance, and totals
-over very crowded spots.
+"""Searches that one fixed bin size cannot serve: nearest neighbors at any distance, and close
+pairs in very crowded spots.
 
 The targets are summarized on nested grids, each 4x4 times finer than the last, as a table of
 nodes with a weight and a bounding box. A search is one join per level. A probe opens a node only
@@ -9,13 +9,12 @@ search is stored, and the nodes that very many probes open are salted.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,17 +80,14 @@ def _promising_nodes(
 class PointTree:
     """An index over distinct locations ``x, y`` with a ``weight`` and a ``point_id``.
 
-    ``combine`` is the aggregate that merges weights, and no leaf holds more than ``leaf_size``
-    locations. Probes are distinct rows with ``x`` and ``y``. During a search, a *frontier* row is
-    a probe, a node to open, and the squared distance ``bound`` beyond which nothing matters to it.
+    No leaf holds more than ``leaf_size`` locations. Probes are distinct rows with ``x`` and ``y``.
+    During a search, a *frontier* row is a probe, a node to open, and the squared distance ``bound``
+    beyond which nothing matters to it.
     """
 
-    def __init__(
-        self, targets: DataFrame, combine: Callable[[str], Column] = F.sum, leaf_size: int = 512
-    ) -> None:
-        self._combine = combine
+    def __init__(self, targets: DataFrame, leaf_size: int = 512) -> None:
         self.targets, whole = materialize_measured(
-            targets, F.count("*").alias("rows"), combine("weight").alias("weight"), *extent()
+            targets, F.count("*").alias("rows"), F.sum("weight").alias("weight"), *extent()
         )
         self.total_weight: int = whole["weight"] or 0
         self._n_targets = whole["rows"]
@@ -121,35 +117,6 @@ class PointTree:
         by_level = dict(lonely.collect())
         return [by_level.get(level, 0) for level in range(len(self._level_rows))]
 
-    def totals_within(self, probes: DataFrame, radius: float) -> DataFrame:
-        """Add ``found``, the weight within ``radius``, to the probes that have any.
-
-        A node wholly in range counts as one row. Only nodes on the rim of the circle are opened.
-        """
-        frontier, start = self._enter_nearby(probes, radius)
-        total = self._combine("found").alias("found")
-        carried = [*probes.columns, "bound"]
-        # A settled row has no node to open. It rides along with the weight that it has ``found``.
-        rows, parts = frontier.select(*carried, *BIN, F.lit(None).cast("long").alias("found")), []
-        for level in range(start + 1, self._leaf_level + 2):
-            contents, n_rows = self._contents(level)
-            if fits_broadcast(contents, n_rows):
-                rows = rows.join(F.broadcast(contents), list(BIN), "left")
-            else:
-                rows = materialize(rows.groupBy(*carried, *BIN).agg(total))
-                parts.append(rows.where("found IS NOT NULL"))
-                rows = salted_join(rows.where("found IS NULL"), contents, BIN)
-            if level > self._leaf_level:
-                rows = rows.withColumns(self._target_as_node())
-            closest, farthest = squared_distances_to_box()
-            is_open = farthest > F.col("bound")
-            rows = rows.where(F.col("found").isNotNull() | (closest <= F.col("bound"))).select(
-                *carried,
-                *(F.when(is_open, F.col(f"child_{name}")).alias(name) for name in BIN),
-                F.coalesce("found", F.when(~is_open, F.col("weight"))).alias("found"),
-            )
-        return reduce(DataFrame.union, parts, rows).groupBy(probes.columns).agg(total)
-
     def within(self, probes: DataFrame, radius: float | None = None) -> DataFrame:
         """Pair probes with the ``other_point_id``, ``weight`` and ``d2`` of all targets in range.
 
@@ -184,7 +151,7 @@ class PointTree:
         return with_home_bin(rows.withColumns(self._corner), self.side(level), _FROM_CORNER)
 
     def _summarize(self, depth: int) -> DataFrame:
-        weight = self._combine("weight").alias("weight")
+        weight = F.sum("weight").alias("weight")
         leaves = (
             self._with_node(self.targets, depth)
             .groupBy(*BIN)
@@ -256,43 +223,37 @@ class PointTree:
             frontier = self._frontier(self._tighten(nodes, probes, k) if k else nodes, probes)
         return self._open_leaves(frontier).select(*probes.columns, "other_point_id", "weight", "d2")
 
-    def _contents(self, level: int) -> tuple[DataFrame, int]:
-        """A level's nodes or, below the leaves, the targets, by parent; and their number."""
-        if level > self._leaf_level:
-            members = self._with_node(self.targets, self._leaf_level).selectExpr(
-                *BIN, "weight", "x AS other_x", "y AS other_y", "point_id AS other_point_id"
-            )
-            return members, self._n_targets
-        children = self._nodes.where(f"level = {level}").selectExpr(
-            *(f"{name} >> {_LEVEL_BITS} AS {name}" for name in BIN),
-            *(f"{name} AS child_{name}" for name in BIN),
-            "weight",
-            *BOX,
-        )
-        return children, self._level_rows[level]
-
     @staticmethod
-    def _target_as_node() -> dict[str, Column]:
-        """A target is a box without size, and has nothing to open."""
-        box = {edge: F.col(f"other_{edge[-1]}") for edge in BOX}
-        return box | {f"child_{name}": F.lit(None).cast("long") for name in BIN}
-
-    def _open(self, frontier: DataFrame, level: int) -> DataFrame:
-        contents, n_rows = self._contents(level)
+    def _open(frontier: DataFrame, contents: DataFrame, n_rows: int) -> DataFrame:
         if fits_broadcast(contents, n_rows):
             return frontier.join(F.broadcast(contents), list(BIN))
         return salted_join(materialize(frontier), contents, BIN)
 
     def _open_nodes(self, frontier: DataFrame, level: int) -> DataFrame:
         """The children of the frontier's nodes that come within each probe's bound."""
+        children = self._nodes.where(f"level = {level}").selectExpr(
+            *(f"{name} >> {_LEVEL_BITS} AS {name}" for name in BIN),
+            *(f"{name} AS child_{name}" for name in BIN),
+            "weight",
+            *BOX,
+        )
         closest, farthest = squared_distances_to_box()
-        nodes = self._open(frontier, level).withColumns({"closest": closest, "farthest": farthest})
-        return nodes.where("closest <= bound")
+        return (
+            self._open(frontier, children, self._level_rows[level])
+            .withColumns({"closest": closest, "farthest": farthest})
+            .where("closest <= bound")
+        )
 
     def _open_leaves(self, frontier: DataFrame) -> DataFrame:
         """The targets in the frontier's leaves that are within each probe's bound."""
-        members = self._open(frontier, self._leaf_level + 1)
-        return members.withColumn("d2", squared_distance()).where("d2 <= bound")
+        members = self._with_node(self.targets, self._leaf_level).selectExpr(
+            *BIN, "weight", "x AS other_x", "y AS other_y", "point_id AS other_point_id"
+        )
+        return (
+            self._open(frontier, members, self._n_targets)
+            .withColumn("d2", squared_distance())
+            .where("d2 <= bound")
+        )
 
     @staticmethod
     def _tighten(nodes: DataFrame, probes: DataFrame, k: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.geometry import BOX, extent, squared_distances_to_box, with_clique_cells
 from tallygrid.operators.components import connected_components
+from tallygrid.operators.crowds import BIT_OR
 from tallygrid.operators.density import NeighborIndex
 from tallygrid.operators.grid import CELL, INNER_STEPS, cell_pairs, with_cells
 from tallygrid.operators.outliers import outlier_locations
@@ -120,7 +121,7 @@ def density_clusters(points: DataFrame, distance: float, max_neighbors: int) ->
     )
     cores = places.where("is_core").drop("is_core")
     targets = cores.select("point_id", *LOCATION, _cell_bit(*CELL).alias("weight"))
-    index = NeighborIndex(targets, distance, F.bit_or)
+    index = NeighborIndex(targets, distance, BIT_OR)
 
     cells = materialize(_core_cells(cores, index, distance))
     links = cell_pairs(cells, cells, _CLIQUE_STEPS).where(_reaches_other())

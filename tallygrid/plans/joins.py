@@ -134,8 +134,8 @@ class Lookup:
 class SmallLookup(Lookup):
     """A :class:`Lookup` that is usually short, and is then kept in the plan instead of in files.
 
-    What reaches the driver is bounded in rows and in bytes. A table that turns out to exceed that
-    is computed again, and stored like any other.
+    What is collected is bounded in rows and in bytes. A table that turns out to exceed that is
+    computed again, and stored like any other.
     """
 
     def _measured(self, table: DataFrame) -> tuple[DataFrame, int, int]:

@@ -33,7 +33,7 @@ TASK_ROWS = Setting("spark.tallygrid.taskRows", 1_000_000)
 # Running totals over more rows than this are computed range by range.
 WINDOW_ROWS = Setting("spark.tallygrid.windowRows", 20_000)
 
-# A spatial bin with more different locations than this is searched through a tree.
+# A spatial bin with more different locations than this is cut into patches of that size.
 BIN_LOCATIONS = Setting("spark.tallygrid.binLocations", 4_096)
 
 # A list with more centers than this is searched through a tree instead of being sent to every task.
