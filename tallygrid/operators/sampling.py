@@ -11,7 +11,7 @@ Both are usually stated as a loop over single items. Here every occurrence carri
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tallygrid.functions.draws import DEFAULT_SEED, auditable_draw, draw
 from tallygrid.operators.frequent import is_frequent, item_counts, rank_numerically
 from tallygrid.parameters import FrequencyGoal, check_count, reservoir_size
 from tallygrid.plans.bitmaps import count_keys
+from tallygrid.plans.concurrency import together
 from tallygrid.plans.joins import SmallLookup
 from tallygrid.plans.ordering import top_rows
 from tallygrid.plans.scratch import materialize, materialize_counted, self_contained
@@ -111,14 +112,17 @@ def audit_reservoirs(
     """
     keys = [*by, "item"]
     drawn = items.withColumn("draw", auditable_draw("seq", RESERVOIR_DRAWS, seed))
-    sampled = item_counts(reservoirs_per_group(drawn, reservoir_size(phi), by), by)
-    marks = SmallLookup(sampled.withColumnRenamed("freq", "n_sampled"), keys)
+    sample, lengths = together(
+        items.sparkSession,
+        partial(reservoirs_per_group, drawn, reservoir_size(phi), by),
+        partial(SmallLookup, count_keys(items, "seq", by), by),
+    )
+    marks = SmallLookup(item_counts(sample, by).withColumnRenamed("freq", "n_sampled"), keys)
     counts = marks.join(item_counts(items.distinct(), by), "left").fillna(0, "n_sampled")
     frequent = is_frequent(F.col("freq"), phi, F.col("n_keys"))
     verdict = F.when(F.col("n_sampled") > 0, _sign(frequent)).when(frequent, "missed")
     return (
-        SmallLookup(count_keys(items, "seq", by), by)
-        .join(counts)
+        lengths.join(counts)
         .select(*counts.columns, verdict.alias("verdict"))
         .where("verdict IS NOT NULL")
     )
