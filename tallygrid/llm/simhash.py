@@ -143,7 +143,8 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     firsts = by_component.agg(F.min("first").alias("first_linked"))
     groups = distinct.join(salted_join(linked, firsts, ["component"]), "fingerprint", "left")
     groups = groups.select("fingerprint", F.coalesce("first_linked", "first").alias("first"))
-    return salted_join(rows, groups, ["fingerprint"])
+    # Adaptive execution splits the lesser hot keys only if both sides are shuffled for the join.
+    return salted_join(rows, stored(groups), ["fingerprint"])
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
