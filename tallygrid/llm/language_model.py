@@ -25,8 +25,8 @@ from tallygrid.parameters import check_count, check_share
 from tallygrid.settings import shuffle_partitions
 
 _BLOCKS = (
-    "doc_ids array<long>, is_training array<boolean>, hash_gaps binary, tokens binary, "
-    "n_bytes long, train_tokens long"
+    "doc_ids array<long>, is_training array<boolean>, hash_gaps binary, rarities binary, "
+    "tokens binary, n_bytes long, train_tokens long"
 )
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -38,7 +38,10 @@ _PSEUDO_COUNT = 0.5
 
 
 def _encode(texts: pa.RecordBatch) -> pa.RecordBatch:
-    """One row for a block of documents: its vocabulary, and its tokens as numbers in that."""
+    """One row for a block of documents: its vocabulary, and its tokens as numbers in that.
+
+    The stored numbers ascend with a word's rarity, which makes them compress well.
+    """
     words, counts = split_words(pc.ascii_lower(texts["text"].cast(pa.binary()).view(pa.string())))
     hashes = np.append(hash_words(words.dictionary), np.array([START, END], np.uint64))
     vocabulary, numbers = np.unique(hashes, return_inverse=True)
@@ -46,13 +49,16 @@ def _encode(texts: pa.RecordBatch) -> pa.RecordBatch:
     tokens = np.full(offsets[-1], END, np.int32)
     tokens[offsets[:-1]] = START
     tokens[spanned(offsets[:-1] + 1, counts)] = numbers[words.indices.to_numpy()]
+    rarities = np.log2(len(tokens) / np.bincount(tokens)).astype(np.uint8)
+    stored_numbers = np.argsort(np.argsort(rarities, kind="stable"))
     is_training = texts["is_training"].to_numpy(zero_copy_only=False)
     return pa.record_batch(
         {
             "doc_ids": pa.ListArray.from_arrays([0, len(texts)], texts["doc_id"]),
             "is_training": [is_training],
             "hash_gaps": [pack(np.diff(vocabulary, prepend=np.uint64(0)))],
-            "tokens": [pack(tokens)],
+            "rarities": [pack(rarities)],
+            "tokens": [pack(stored_numbers[tokens])],
             "n_bytes": [texts.nbytes],
             "train_tokens": [int((counts + 1)[is_training].sum())],
         }
@@ -65,7 +71,8 @@ class _Block:
     def __init__(self, row: pa.StructScalar) -> None:
         self._row = row
         self.word_hashes = np.cumsum(unpack(row["hash_gaps"].as_py()), dtype=np.uint64)
-        self.tokens = unpack(row["tokens"].as_py()).astype(np.int32)
+        by_rarity = np.argsort(unpack(row["rarities"].as_py()), kind="stable").astype(np.int32)
+        self.tokens = by_rarity[unpack(row["tokens"].as_py())]
         self.starts = np.flatnonzero(self.tokens == START)
         self.sizes = np.diff(self.starts, append=len(self.tokens))
         self.is_training = row["is_training"].values.to_numpy(zero_copy_only=False)
@@ -74,9 +81,10 @@ class _Block:
         return unpack_answer(self._row[f"totals_{length}"])
 
     def statistics(self, length: int, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The block's n-grams of that length, with its share of their counts and followers.
+        """The block's n-grams of that length, with its share of their counts and surpluses.
 
-        Of all blocks that hold a longer n-gram, the first reports it as a follower of its history.
+        The surplus is the count less the number of different followers, and is mostly 0. Of all
+        blocks that hold a longer n-gram, the first takes it for a follower of its history.
         """
         levels = grams_by_length(self.word_hashes, self.tokens, min(length + 1, order))
         grams, *longer = list(levels)[length - 1 :]
@@ -86,7 +94,7 @@ class _Block:
             is_first, _ = self._answer(length + 1)
             places = longer[0].places()[is_first]
             histories = grams.at[places[self.tokens[places] != START] - 1]
-            columns.append(np.bincount(histories, minlength=len(grams.hashes)))
+            columns.append(columns[0] - np.bincount(histories, minlength=len(grams.hashes)))
         return grams.hashes, columns
 
     def _per_document(self, by_token: np.ndarray) -> np.ndarray:
@@ -94,7 +102,7 @@ class _Block:
 
     def scores(self, order: int, discount: float, n_tokens: int, n_words: int) -> pa.RecordBatch:
         totals = [self._answer(length)[1] for length in range(1, order + 1)]
-        counts, followers = [own[0] for own in totals], [own[1] for own in totals[:-1]]
+        counts, followers = [own[0] for own in totals], [own[0] - own[1] for own in totals[:-1]]
         at_root = (counts[0] + _PSEUDO_COUNT) / (n_tokens + _PSEUDO_COUNT * (n_words + 1))
         levels = grams_by_length(self.word_hashes, self.tokens, order)
         automaton = smoothed_automaton(levels, counts, followers, at_root, discount)
