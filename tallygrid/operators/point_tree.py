@@ -29,6 +29,7 @@ from tallygrid.functions.geometry import (
     with_bins_in_reach,
     with_home_bin,
 )
+from tallygrid.functions.sectors import Sector
 from tallygrid.operators.proximity import BIN
 from tallygrid.plans.joins import fits_broadcast, salted_join
 from tallygrid.plans.ordering import top_rows, up_to_current
@@ -46,7 +47,7 @@ _FRONTIER = "bound double, bin_i long, bin_j long"
 
 
 def _promising_nodes(
-    batch: pa.RecordBatch, levels: list[pa.Table], k: int | None
+    batch: pa.RecordBatch, levels: list[pa.Table], k: int | None, sector: Sector | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Descend levels held in memory: rows of a probe, a node on the last level, and its bound.
 
@@ -61,9 +62,17 @@ def _promising_nodes(
         probes = probes[opened]
         left, right = (level[edge].to_numpy()[nodes] - x[probes] for edge in ("min_x", "max_x"))
         below, above = (level[edge].to_numpy()[nodes] - y[probes] for edge in ("min_y", "max_y"))
+        if sector:
+            touching = np.flatnonzero(sector.is_touched_by(left, right, below, above))
+            probes, nodes, left, right, below, above = (
+                values[touching] for values in (probes, nodes, left, right, below, above)
+            )
         closest = squared_lengths(np.clip(0, left, right), np.clip(0, below, above))
         farthest = squared_lengths(np.maximum(-left, right), np.maximum(-below, above))
-        if k is not None:
+        if sector:
+            screens = sector.is_screened_by(left, right, below, above)
+            np.minimum.at(bounds, probes[screens], farthest[screens])
+        elif k is not None:
             # Each probe adds up its nodes by far corner; where they weigh k, its bound drops.
             order = np.flatnonzero(farthest < bounds[probes])
             order = order[np.lexsort((farthest[order], probes[order]))]
@@ -147,6 +156,29 @@ class PointTree:
             .drop("weight", "rank")
         )
 
+    def unscreened(self, probes: DataFrame, sector: Sector) -> DataFrame:
+        """Pair each probe with a few targets, among them all in the sector that none screens.
+
+        These are the nearest one there, with ties going to the smallest id, and any that are too
+        close to screen others. Adds ``d2``, ``other_point_id`` and its leaf ``bin_i, bin_j``.
+        """
+        unbounded = probes.withColumn("bound", F.lit(math.inf))
+        frontier, start = self._enter_from_top(unbounded, self._leaf_level, sector=sector)
+        box = [F.col(edge) - F.col(edge[-1]) for edge in BOX]
+        for level in range(start + 1, self._leaf_level + 1):
+            nodes = self._open_nodes(frontier, level).where(sector.is_touched_by(*box))
+            nodes = nodes.withColumn("weight", sector.is_screened_by(*box).cast("int"))
+            frontier = self._frontier(self._tighten(nodes, probes, 1), probes)
+        spot = [F.col(f"other_{axis}") - F.col(axis) for axis in "xxyy"]
+        too_close = F.when(~sector.is_screened_by(*spot), F.col("other_point_id"))
+        return (
+            self._open_leaves(frontier)
+            .where(sector.is_touched_by(*spot) & F.expr("x != other_x OR y != other_y"))
+            .groupBy(*probes.columns, too_close)
+            .agg(F.min(F.struct("d2", "other_point_id", *BIN)).alias("nearest"))
+            .select(*probes.columns, "nearest.*")
+        )
+
     def _with_node(self, rows: DataFrame, level: int) -> DataFrame:
         return with_home_bin(rows.withColumns(self._corner), self.side(level), _FROM_CORNER)
 
@@ -189,7 +221,7 @@ class PointTree:
         return with_bins_in_reach(shifted, self.side(wide[-1]), reach, _FROM_CORNER), wide[-1]
 
     def _enter_from_top(
-        self, bounded: DataFrame, deepest: int, k: int | None = None
+        self, bounded: DataFrame, deepest: int, k: int | None = None, sector: Sector | None = None
     ) -> tuple[DataFrame, int]:
         """A frontier below the top levels that fit into a task together, and its level.
 
@@ -207,7 +239,7 @@ class PointTree:
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             levels = [ordered[start:end] for start, end in zip([0, *ends], ends)]
             for batch in batches:
-                rows, nodes, bounds = _promising_nodes(batch, levels, k)
+                rows, nodes, bounds = _promising_nodes(batch, levels, k, sector)
                 found = [bounds, *(levels[-1][name].to_numpy()[nodes] for name in BIN)]
                 probes = batch.drop_columns("bound").take(rows)
                 yield pa.record_batch([*probes.columns, *found], names=schema.names)

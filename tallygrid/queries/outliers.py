@@ -6,7 +6,16 @@ from tallygrid.functions.geometry import is_usable
 from tallygrid.jobs.models import run_anomaly_classifier
 from tallygrid.jobs.point_reports import run_outlier_report
 from tallygrid.jobs.runs import run_outlier_requests
-from tallygrid.operators import calibration, density, grid, isolation, learning, outliers, regions
+from tallygrid.operators import (
+    calibration,
+    density,
+    grid,
+    isolation,
+    learning,
+    linkage,
+    outliers,
+    regions,
+)
 from tallygrid.operators.peeling import peel_outliers
 from tallygrid.plans.scratch import scratch_folder
 from tallygrid.sources.tables import read_points, read_table
@@ -139,6 +148,11 @@ def density_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return regions.density_clusters(read_points(spark, sf_dir), DISTANCE, MAX_NEIGHBORS)
 
 
+def single_linkage_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shortest links that connect all locations, which show the clusters at every distance."""
+    return linkage.single_linkage_tree(read_points(spark, sf_dir))
+
+
 def grid_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many points of each grid class really are outliers."""
     return calibration.grid_accuracy(read_points(spark, sf_dir), DISTANCE, MAX_NEIGHBORS)

@@ -51,6 +51,26 @@ def area_under_curve(scores, labels) -> float:
     return (ranks[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
 
 
+def spanning_links(points) -> list[tuple[int, int, float]]:
+    """Go through all pairs of locations in order, and keep those that are not yet connected."""
+    names = {(x, y): point_id for point_id, x, y in sorted(points, reverse=True)}
+    places = sorted(names, key=names.get)
+    firsts, seconds = np.triu_indices(len(places), 1)
+    lengths = squared_distances(places, places)[firsts, seconds] if places else np.zeros(0)
+    order = np.argsort(lengths, kind="stable")
+    groups, links = list(range(len(places))), []
+    for a, b, d2 in zip(*(values[order].tolist() for values in (firsts, seconds, lengths))):
+        if groups[a] != groups[b]:
+            groups = [groups[a] if group == groups[b] else group for group in groups]
+            links.append((names[places[a]], names[places[b]], math.sqrt(d2)))
+    return sorted(links)
+
+
+def single_linkage_tree(result, folder):
+    expected = spanning_links(_points(sql.POINTS, folder).itertuples())
+    assert sorted(result[["id_a", "id_b", "distance"]].itertuples(index=False)) == expected
+
+
 def outlier_count_estimate(result, folder):
     (row,) = result.itertuples()
     classes = _table(outliers_sql.GRID_ACCURACY, folder).set_index("cell_class")
