@@ -46,6 +46,7 @@ _SCANNED = pa.schema(
         "payload": pa.binary(),
         "length": pa.int64(),
         "damage": pa.string(),
+        "inflated_offset": pa.int64(),
     }
 )
 _HEADER_BYTES = 1024
@@ -168,7 +169,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     - A record has a ``record_type``, ``record_id``, ``url``, ``payload`` and all its ``headers``,
       and where it states them a ``page_id``, a bare ``payload_digest`` and a ``refers_to_id``.
-    - A gap has instead its ``gap_bytes``, and as ``damage`` the check that failed.
+    - A gap has instead its ``gap_bytes``, and as ``damage`` the check that failed. If it lies among
+      the records of one gzip member, it starts at ``inflated_offset`` in that member's content.
     """
     files = _list_archives(spark, folder)
     n_files, n_bytes = files.agg(F.count("*"), F.sum("length")).first()
@@ -197,5 +199,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             "headers",
             F.col("length").alias("gap_bytes"),
             "damage",
+            "inflated_offset",
         )
     )

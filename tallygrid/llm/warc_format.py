@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -19,6 +20,12 @@ _RECORD_END = b"\r\n\r\n"
 _READ_BYTES = 2**13
 _MOST_HEADER_BYTES = 2**24
 
+# A longer block is read only once a record is seen to end where its header says.
+_TRUSTED_BYTES = 2**20
+
+# Going back in a gzip member inflates at most about this many bytes again.
+_RESTART_BYTES = 2**20
+
 
 class DamageError(ValueError):
     """The bytes at hand fail a check, and are no record."""
@@ -35,11 +42,16 @@ class Record:
 
 @dataclass(frozen=True)
 class Gap:
-    """Bytes that were set aside, and the check that failed first in them."""
+    """Bytes that were set aside, and the check that failed first in them.
+
+    A gap between the records of one gzip member has that member's ``offset``. It starts at
+    ``inflated_offset`` in the member's content, and its ``length`` counts inflated bytes.
+    """
 
     offset: int
     length: int
     damage: str
+    inflated_offset: int | None = None
 
 
 def sha1_label(data: bytes) -> str:
@@ -54,16 +66,46 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
 
 
 class _Member(io.RawIOBase):
-    """The content of the gzip member at a file's position. At its end, the file stands after it."""
+    """The content of the gzip member at a file's position. At its end, the file stands after it.
+
+    Seeking back resumes from a saved state of the inflater, so no content is kept for it.
+    """
 
     def __init__(self, file: BinaryIO) -> None:
         self._file = file
         self._inflater = zlib.decompressobj(wbits=31)
+        self._position = 0
+        self._restarts = [(0, file.tell(), self._inflater.copy())]
 
     def readable(self) -> bool:
         return True
 
+    def seekable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def seek(self, position: int, whence: int = io.SEEK_SET) -> int:
+        """Go to a position counted from the start, or to the end if that comes first."""
+        if position < self._position:
+            while self._restarts[-1][0] > position:
+                self._restarts.pop()
+            self._position, in_file, inflater = self._restarts[-1]
+            self._file.seek(in_file)
+            self._inflater = inflater.copy()
+        while self._position < position and self.read(min(position - self._position, _READ_BYTES)):
+            pass
+        return self._position
+
+    def forget_before(self, position: int) -> None:
+        """Drop the saved states that only a seek to an earlier position would need."""
+        while len(self._restarts) > 1 and self._restarts[1][0] <= position:
+            del self._restarts[0]
+
     def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._restarts[-1][0] + _RESTART_BYTES:
+            self._restarts.append((self._position, self._file.tell(), self._inflater.copy()))
         data = b""
         while not data and not self._inflater.eof:
             compressed = self._inflater.unconsumed_tail or self._file.read(_READ_BYTES)
@@ -75,6 +117,7 @@ class _Member(io.RawIOBase):
                 raise DamageError("corrupt gzip member") from error
             self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
         buffer[: len(data)] = data
+        self._position += len(data)
         return len(data)
 
 
@@ -101,23 +144,21 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     return headers
 
 
-def _read_block(stream: BinaryIO, content_length: str) -> bytes:
+def _read_block(stream: BinaryIO, content_length: str, size: float) -> bytes:
     """Read as much as the header says, without trusting it for the memory to take."""
     if not re.fullmatch("[0-9]{1,12}", content_length):
         raise DamageError("wrong content length")
-    missing, chunks = int(content_length), []
-    if stream.seekable():
+    length = int(content_length)
+    if length > _TRUSTED_BYTES:
         start = stream.tell()
-        stream.seek(min(start + missing, stream.seek(0, io.SEEK_END)))
+        stream.seek(min(start + length, size))
         if stream.read(len(_RECORD_END)) != _RECORD_END:
             raise DamageError("wrong content length")
         stream.seek(start)
-    while chunk := stream.read(min(missing, 2**24)):
-        chunks.append(chunk)
-        missing -= len(chunk)
-    if missing or stream.read(len(_RECORD_END)) != _RECORD_END:
+    block = stream.read(length)
+    if stream.read(len(_RECORD_END)) != _RECORD_END:
         raise DamageError("wrong content length")
-    return b"".join(chunks)
+    return block
 
 
 def _matches(label: str | None, data: bytes) -> bool:
@@ -130,9 +171,9 @@ def _matches(label: str | None, data: bytes) -> bool:
     return value.rstrip("=") in (in_base_32.rstrip("="), digest.hex())
 
 
-def _read_record(stream: BinaryIO, offset: int) -> Record:
+def _read_record(stream: BinaryIO, offset: int, size: float = math.inf) -> Record:
     headers = _read_headers(stream)
-    block = _read_block(stream, headers.get("content-length", ""))
+    block = _read_block(stream, headers.get("content-length", ""), size)
     is_http = headers.get("content-type", "").startswith("application/http")
     payload = block.partition(_RECORD_END)[2] if is_http else block
     if "warc-block-digest" in headers or headers["warc-type"] == "revisit":
@@ -144,55 +185,78 @@ def _read_record(stream: BinaryIO, offset: int) -> Record:
     return Record(offset, headers, payload)
 
 
-def _records_at(file: BinaryIO, offset: int) -> Iterator[Record]:
-    """The plain record at an offset, or all records of the gzip member there."""
-    file.seek(offset)
-    is_member = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-    file.seek(offset)
-    if not is_member:
-        yield _read_record(file, offset)
-        return
-    member = io.BufferedReader(_Member(file))
-    has_more = member.peek(1)
-    while has_more:
-        record = _read_record(member, offset)
+def _next_start(stream: BinaryIO, offset: int, start: re.Pattern) -> int:
+    """The first offset from this one on where ``start`` matches, or that of the stream's end."""
+    offset, window = stream.seek(offset), b""
+    while more := stream.read1(_READ_BYTES):
+        offset += max(len(window) - _LONGEST_START, 0)
+        window = window[-_LONGEST_START:] + more
+        if found := start.search(window):
+            return offset + found.start()
+    return offset + len(window)
+
+
+def _salvage_member(file: BinaryIO, offset: int) -> Iterator[Record | Gap]:
+    """The records of a gzip member, and the gaps among them. One that is all gap is damage."""
+    member = _Member(file)
+    content = io.BufferedReader(member)
+    gap_start, damage = 0, None
+    while content.peek(1):
+        start = content.tell()
+        member.forget_before(start)
+        try:
+            record = _read_record(content, offset)
+        except DamageError as error:
+            if not damage:
+                gap_start, damage = start, str(error)
+            content.seek(_next_start(content, start + 1, _VERSION_LINE))
+            continue
         # Looking ahead verifies the member's checksum before its last record is let out.
-        has_more = member.peek(1)
+        content.peek(1)
+        if damage:
+            yield Gap(offset, start - gap_start, damage, gap_start)
+            damage = None
         yield record
+    if damage and not gap_start:
+        raise DamageError(damage)
+    if damage:
+        yield Gap(offset, content.tell() - gap_start, damage, gap_start)
 
 
-def _next_start(file: BinaryIO, offset: int, size: int) -> int:
-    """The first offset from this one on where a member or a record seems to start, or ``size``."""
-    for position in range(offset, size, _READ_BYTES):
-        file.seek(position)
-        found = _ANY_START.search(file.read(_READ_BYTES + _LONGEST_START))
-        if found:
-            return position + found.start()
-    return size
+def _found_at(file: BinaryIO, offset: int, size: int) -> Iterator[Record | Gap]:
+    """The plain record at an offset, or all that the gzip member there holds."""
+    file.seek(offset)
+    is_member = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    file.seek(offset)
+    if is_member:
+        yield from _salvage_member(file, offset)
+    else:
+        yield _read_record(file, offset, size)
 
 
 def salvage(file: BinaryIO) -> Iterator[Record | Gap]:
-    """All intact records of a seekable archive, compressed or not, and the gaps between them.
+    """All intact records of a buffered, seekable archive, compressed or not, and the gaps between.
 
     After a failed check the reader tries each later gzip header and version line until one leads
-    to a record that passes all checks. It holds one record in memory at a time.
+    to a record that passes all checks. It does the same inside a gzip member with several records,
+    and holds one record in memory at a time.
 
-    A gzip member is the unit of damage. If one holds several records, those before the damage are
-    delivered, and the gap names the whole member.
+    Nothing can be inflated past damage to a member's compressed bytes. The records before such
+    damage are delivered, and the gap names the whole member.
     """
     size = file.seek(0, io.SEEK_END)
     offset, gap_start, damage = 0, 0, None
     while offset < size:
         try:
-            for record in _records_at(file, offset):
+            for found in _found_at(file, offset, size):
                 if damage:
                     yield Gap(gap_start, offset - gap_start, damage)
                     damage = None
-                yield record
+                yield found
             offset = file.tell()
         except DamageError as error:
             if not damage:
                 gap_start, damage = offset, str(error)
-            offset = _next_start(file, offset + 1, size)
+            offset = _next_start(file, offset + 1, _ANY_START)
     if damage:
         yield Gap(gap_start, size - gap_start, damage)

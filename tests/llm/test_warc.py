@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+import tracemalloc
 from datetime import datetime, timezone
 from itertools import accumulate
 from pathlib import Path
@@ -76,6 +77,37 @@ def test_a_wrong_length_is_not_believed(length, wrap):
     assert salvaged(lying, RECORDS[4]) == ([PAYLOADS[4]], [gap])
 
 
+@settings(deadline=None)
+@given(data=st.data())
+def test_a_stump_inside_a_gzip_member_costs_no_other_record(data):
+    hit = data.draw(st.integers(0, len(RECORDS) - 1))
+    stump = RECORDS[hit][: data.draw(st.integers(1, len(RECORDS[hit]) - 10))]
+    member = gzip.compress(b"".join([*RECORDS[:hit], stump, *RECORDS[hit + 1 :]]))
+    payloads, (gap,) = salvaged(MEMBERS[0], member, MEMBERS[1])
+    assert payloads == [PAYLOADS[0], *PAYLOADS[:hit], *PAYLOADS[hit + 1 :], PAYLOADS[1]]
+    assert gap == Gap(len(MEMBERS[0]), len(stump), gap.damage, sum(map(len, RECORDS[:hit])))
+
+
+def test_a_wrong_length_in_a_long_member_takes_no_memory():
+    lying = RECORDS[0].replace(b"Content-Length: 5", b"Content-Length: 999999999")
+    archive = io.BytesIO(gzip.compress(RECORDS[4] * 30 + lying + RECORDS[4] * 400, 1))
+    tracemalloc.start()
+    gaps = [own if isinstance(own, Gap) else None for own in salvage(archive)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    gap = Gap(0, len(lying), "wrong content length", 30 * len(RECORDS[4]))
+    assert gaps == [*[None] * 30, gap, *[None] * 400]
+    assert peak < 400 * len(RECORDS[4]) / 8
+
+
+def test_a_member_that_breaks_off_gives_what_lies_before_the_break():
+    lying = RECORDS[0].replace(b"Content-Length: 5", b"Content-Length: 15000")
+    stump = gzip.compress(b"".join([lying, *RECORDS]))[:10_000]
+    payloads, gaps = salvaged(stump)
+    assert payloads == PAYLOADS[:3]
+    assert [(gap.length, gap.inflated_offset) for gap in gaps] == [(len(lying), 0), (10_000, None)]
+
+
 def test_written_archives_read_back_and_survive_damage(roomy, folder):
     pages = [(n, f"https://example.org/{n} x", f"<p>{n % 3}ü</p>") for n in range(5)]
     table = frame(roomy, "page_id long, url string, html string", pages).repartition(1)
