@@ -1,4 +1,4 @@
-"""Scoring documents with an n-gram model that is learned from part of them.
+"""Scoring documents with an n-gram model that is learned from part of them, or stored.
 
 The model is unpruned and grows with the corpus, so no machine ever holds it. The documents are
 encoded in blocks. One exchange per n-gram length gives each block the corpus-wide statistics of the
@@ -8,6 +8,7 @@ automaton that its documents can reach. Words and n-grams are told apart by 64-b
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,23 @@ from pyspark.sql import functions as F
 from tallygrid.llm.arrays import hash_words, offsets_of, spanned, split_words, text_blocks
 from tallygrid.llm.automaton import END, START, grams_by_length, smoothed_automaton
 from tallygrid.llm.corpus import document_id, text_bytes
-from tallygrid.llm.packed_totals import gathered, pack, total_by_key, unpack, unpack_answer
+from tallygrid.llm.packed_totals import (
+    Table,
+    TableOfRow,
+    gathered,
+    merge_by_key,
+    pack,
+    total_by_key,
+    unpack,
+    unpack_answer,
+    unpack_table,
+)
 from tallygrid.llm.settings import BLOCK_BYTES
 from tallygrid.llm.staging import stored, stored_step
 from tallygrid.parameters import check_count, check_share
+from tallygrid.plans.scratch import scratch_scope
 from tallygrid.settings import shuffle_partitions
+from tallygrid.sources.tables import literal_table
 
 _BLOCKS = (
     "doc_ids array<long>, is_training array<boolean>, hash_gaps binary, rarities binary, "
@@ -32,6 +45,7 @@ _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
 )
+_SUMMARY = "ngram_order int, n_tokens long, n_words long, n_tables long"
 
 # Added to the count of every word at the root, and of one more that stands for all unknown words.
 _PSEUDO_COUNT = 0.5
@@ -80,7 +94,7 @@ class _Block:
     def _answer(self, length: int) -> tuple[np.ndarray, list[np.ndarray]]:
         return unpack_answer(self._row[f"totals_{length}"])
 
-    def statistics(self, length: int, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    def statistics(self, length: int, order: int) -> Table:
         """The block's n-grams of that length, with its share of their counts and surpluses.
 
         The surplus is the count less the number of different followers, and is mostly 0. Of all
@@ -119,13 +133,50 @@ class _Block:
         )
 
 
-def _with_totals(
-    blocks: DataFrame, answers: dict[int, DataFrame], lengths: Sequence[int]
-) -> DataFrame:
-    for length in lengths:
-        totals = gathered(answers[length]).withColumnRenamed("parts", f"totals_{length}")
-        blocks = blocks.join(totals, "member")
-    return blocks
+class _Corpus:
+    """Documents as stored blocks, and for each n-gram length the ``answers`` to those blocks."""
+
+    def __init__(self, docs: DataFrame, is_training: Column) -> None:
+        self._n_partitions = shuffle_partitions(docs.sparkSession)
+        block_bytes = BLOCK_BYTES.get(docs.sparkSession)
+        is_training = F.coalesce(is_training, F.lit(False)).alias("is_training")
+        self.blocks = stored(
+            docs.select(document_id(), is_training, text_bytes().alias("text"))
+            .mapInArrow(lambda batches: map(_encode, text_blocks(batches, block_bytes)), _BLOCKS)
+            .withColumn("member", F.monotonically_increasing_id())
+        )
+        n_bytes, n_tokens = self.blocks.agg(F.sum("n_bytes"), F.sum("train_tokens")).first()
+        self.n_tokens = n_tokens or 0
+        self.n_tables = max(math.ceil((n_bytes or 0) / block_bytes), self._n_partitions)
+        self.answers: dict[int, DataFrame] = {}
+
+    def _with_totals(self, lengths: Sequence[int]) -> DataFrame:
+        blocks = self.blocks.repartition(self._n_partitions, "member")
+        for length in lengths:
+            totals = gathered(self.answers[length]).withColumnRenamed("parts", f"totals_{length}")
+            blocks = blocks.join(totals, "member")
+        return blocks
+
+    def statistics(self, length: int, order: int) -> tuple[DataFrame, TableOfRow, int]:
+        """The tables to sum for one length. The next longer one must have its answers."""
+        rows = self.blocks if length == order else self._with_totals([length + 1])
+        return rows, lambda row: _Block(row).statistics(length, order), self.n_tables
+
+    def learn(self, order: int) -> int:
+        """Answer all lengths from the training rows, and return their number of different words."""
+        for length in range(order, 0, -1):
+            self.answers[length] = stored(total_by_key(*self.statistics(length, order)))
+        # The start token is counted like a word, but is never predicted.
+        return (self.answers[1].agg(F.sum("n_first")).first()[0] or 1) - 1
+
+    def scores(self, order: int, discount: float, n_tokens: int, n_words: int) -> DataFrame:
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_struct_array():
+                    yield _Block(row).scores(order, float(discount), n_tokens, n_words)
+
+        scores = self._with_totals(list(self.answers)).mapInArrow(score, _SCORES)
+        return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
 @stored_step
@@ -134,7 +185,7 @@ def score_documents(
 ) -> DataFrame:
     """Learn an n-gram model from the rows where ``is_training`` is true, and score every row.
 
-    To learn from another corpus, union it in and mark its rows. A document's tokens are its words,
+    To use a model more than once, see :func:`save_model`. A document's tokens are its words,
     with A to Z in lower case, and one end token; a null or empty text has just the end token.
     Repeated rows are learned from as often as they occur. Returns per row:
 
@@ -147,31 +198,50 @@ def score_documents(
     """
     check_count("order", order)
     check_share("discount", discount)
-    spark = docs.sparkSession
-    block_bytes = BLOCK_BYTES.get(spark)
-    is_training = F.coalesce(is_training, F.lit(False)).alias("is_training")
-    blocks = stored(
-        docs.select(document_id(), is_training, text_bytes().alias("text"))
-        .mapInArrow(lambda batches: map(_encode, text_blocks(batches, block_bytes)), _BLOCKS)
-        .withColumn("member", F.monotonically_increasing_id())
-    )
-    n_bytes, n_tokens = blocks.agg(F.sum("n_bytes"), F.sum("train_tokens")).first()
-    n_tables = max(math.ceil((n_bytes or 0) / block_bytes), shuffle_partitions(spark))
-    spread = blocks.repartition(shuffle_partitions(spark), "member")
-
-    answers: dict[int, DataFrame] = {}
-    for length in range(order, 0, -1):
-        rows = blocks if length == order else _with_totals(spread, answers, [length + 1])
-        answers[length] = stored(
-            total_by_key(rows, lambda row, n=length: _Block(row).statistics(n, order), n_tables)
-        )
-    # The start token is counted like a word, but is never predicted.
-    n_words = (answers[1].agg(F.sum("n_first")).first()[0] or 1) - 1
+    corpus = _Corpus(docs, is_training)
+    n_words = corpus.learn(order)
+    return corpus.scores(order, discount, corpus.n_tokens, n_words)
+
+
+def save_model(docs: DataFrame, folder: str, order: int = 3) -> None:
+    """Learn the model of :func:`score_documents` from all rows, and store it in a new folder.
+
+    The folder holds the statistics of each n-gram length in packed ranges of hashes, and no text.
+    A summary is written last, so a model that was left unfinished cannot be read.
+    """
+    check_count("order", order)
+    with scratch_scope(docs.sparkSession):
+        corpus = _Corpus(docs, F.lit(True))
+        summary = (order, corpus.n_tokens, corpus.learn(order), corpus.n_tables)
+        for length in range(1, order + 1):
+            merge_by_key(*corpus.statistics(length, order)).write.parquet(f"{folder}/{length}grams")
+        literal_table(docs.sparkSession, _SUMMARY, [summary]).write.parquet(f"{folder}/summary")
+
+
+def _stored_or_asked(row: pa.StructScalar, length: int, order: int) -> Table:
+    """A range of a stored model, or else a block's n-grams with nothing to add to their totals."""
+    if row["columns"].is_valid:
+        return unpack_table(row["columns"])
+    hashes, (zeros,) = _Block(row).statistics(length, order=length)
+    return hashes, [zeros] if length == order else [zeros, zeros]
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                yield _Block(row).scores(order, float(discount), n_tokens, n_words)
+@stored_step
+def score_with_model(docs: DataFrame, folder: str, discount: float = 0.75) -> DataFrame:
+    """Score every row under the model that :func:`save_model` stored in ``folder``.
 
-    scores = _with_totals(spread, answers, list(answers)).mapInArrow(score, _SCORES)
-    return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    The result is that of :func:`score_documents` for held-out rows, odd ones included.
+    """
+    check_share("discount", discount)
+    spark = docs.sparkSession
+    order, n_tokens, n_words, n_tables = spark.read.parquet(f"{folder}/summary").first()
+    corpus = _Corpus(docs, F.lit(False))
+    for length in range(1, order + 1):
+        ranges = spark.read.parquet(f"{folder}/{length}grams")
+        rows = corpus.blocks.unionByName(
+            ranges.selectExpr("-1 - prefix AS member", "columns"), allowMissingColumns=True
+        )
+        table_of = partial(_stored_or_asked, length=length, order=order)
+        answers = total_by_key(rows, table_of, corpus.n_tables + n_tables)
+        corpus.answers[length] = stored(answers.where("member >= 0"))
+    return corpus.scores(order, discount, n_tokens, n_words)

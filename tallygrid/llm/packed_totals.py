@@ -27,6 +27,7 @@ from tallygrid.plans.grouping import grouped
 
 # Ascending, distinct keys, and columns of counts.
 Table = tuple[np.ndarray, list[np.ndarray]]
+TableOfRow = Callable[[pa.StructScalar], Table]
 
 _CUTS = "prefix long, member long, columns array<binary>"
 _ANSWERS = f"{_CUTS}, n_first long"
@@ -54,6 +55,12 @@ def _unpack_cuts(cuts: Sequence[Sequence[bytes]]) -> list[np.ndarray]:
     return [np.concatenate([unpack(cut) for cut in column]) for column in zip(*cuts)]
 
 
+def unpack_table(columns: pa.ListScalar) -> Table:
+    """The table in a row of :func:`merge_by_key`."""
+    gaps, *counts = map(unpack, columns.as_py())
+    return np.cumsum(gaps, dtype=np.uint64), counts
+
+
 def unpack_answer(parts: pa.ListScalar) -> tuple[np.ndarray, list[np.ndarray]]:
     """For each key of a table, whether it is the first table to count it, and all its totals.
 
@@ -118,18 +125,27 @@ def gathered(answers: DataFrame, by: Sequence[str] = ("member",)) -> DataFrame:
     return grouped(answers, by).agg(in_order["columns"].alias("parts"))
 
 
+def _in_teams(cuts: DataFrame, bits: int, finest_bits: int) -> DataFrame:
+    return cuts.withColumn("team", F.pmod(F.xxhash64("member"), F.lit(2 ** (finest_bits - bits))))
+
+
+def _merged(teams: DataFrame, bits: int) -> DataFrame:
+    """Each team's merged table, cut at ``bits``."""
+
+    def merge(own: pa.Table) -> pa.Table:
+        return pa.table(_cut(own["team"][0], _Team(own).merged, bits))
+
+    return grouped(teams, _TEAM).applyInArrow(merge, _CUTS)
+
+
 def _answers(cuts: DataFrame, bits: int, finer_bits: Sequence[int]) -> DataFrame:
     """Answer cuts made at ``bits``. Merged tables are cut at each of ``finer_bits`` in turn."""
-    n_teams = 2 ** (finer_bits[-1] - bits) if finer_bits else 1
-    cuts = cuts.withColumn("team", F.pmod(F.xxhash64("member"), F.lit(n_teams)))
+    cuts = _in_teams(cuts, bits, max(finer_bits, default=bits))
     if not finer_bits:
         return grouped(cuts, _TEAM).applyInArrow(lambda own: _Team(own).answers(), _ANSWERS)
 
-    def merge(own: pa.Table) -> pa.Table:
-        return pa.table(_cut(own["team"][0], _Team(own).merged, finer_bits[0]))
-
     cuts = stored(cuts)
-    above = _answers(grouped(cuts, _TEAM).applyInArrow(merge, _CUTS), finer_bits[0], finer_bits[1:])
+    above = _answers(_merged(cuts, finer_bits[0]), finer_bits[0], finer_bits[1:])
     above = above.withColumn("range", F.shiftright("prefix", finer_bits[0] - bits))
     above = stored(gathered(above, ["range", "member"]).toDF(*_TEAM, "parts"))
     return (
@@ -139,14 +155,10 @@ def _answers(cuts: DataFrame, bits: int, finer_bits: Sequence[int]) -> DataFrame
     )
 
 
-def total_by_key(
-    rows: DataFrame, table_of: Callable[[pa.StructScalar], Table], n_tables: int
-) -> DataFrame:
-    """Turn each row into a table, and return the answers in parts, for :func:`gathered`.
-
-    ``rows`` has a unique ``member``, and its tables hold as much as ``n_tables`` full ones. The sum
-    of ``n_first`` over the result is the number of keys with a positive total in the first column.
-    """
+def _first_cuts(
+    rows: DataFrame, table_of: TableOfRow, n_tables: int
+) -> tuple[DataFrame, int, list[int]]:
+    """The cuts of all tables, the bits at which they are made, and the bits of later cuts."""
     all_bits = max(1, math.ceil(math.log2(n_tables)))
     n_shuffles = math.ceil(all_bits / FAN_OUT_BITS.get(rows.sparkSession))
     bits, *finer_bits = (all_bits * done // n_shuffles for done in range(1, n_shuffles + 1))
@@ -156,4 +168,25 @@ def total_by_key(
             for row in batch.to_struct_array():
                 yield _cut(row["member"], table_of(row), bits)
 
-    return _answers(rows.mapInArrow(cut, _CUTS), bits, finer_bits)
+    return rows.mapInArrow(cut, _CUTS), bits, finer_bits
+
+
+def total_by_key(rows: DataFrame, table_of: TableOfRow, n_tables: int) -> DataFrame:
+    """Turn each row into a table, and return the answers in parts, for :func:`gathered`.
+
+    ``rows`` has a unique ``member``, and its tables hold as much as ``n_tables`` full ones. The sum
+    of ``n_first`` over the result is the number of keys with a positive total in the first column.
+    """
+    return _answers(*_first_cuts(rows, table_of, n_tables))
+
+
+def merge_by_key(rows: DataFrame, table_of: TableOfRow, n_tables: int) -> DataFrame:
+    """The totals of all keys, as a row per range: its ``prefix``, and its packed ``columns``.
+
+    The arguments are those of :func:`total_by_key`.
+    """
+    cuts, first_bits, finer_bits = _first_cuts(rows, table_of, n_tables)
+    finest_bits = max(finer_bits, default=first_bits)
+    for bits, next_bits in pairwise([first_bits, *finer_bits, finest_bits]):
+        cuts = _merged(_in_teams(cuts, bits, finest_bits), next_bits)
+    return cuts.drop("member")

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrid.llm.language_model import score_documents
+from tallygrid.llm.language_model import save_model, score_documents, score_with_model
 from tests.comparison import rows
 from tests.llm.brute_force import NgramModel
 from tests.llm.corpora import documents
@@ -41,6 +41,22 @@ def test_the_traversal_equals_the_recursive_definition(tight, side_by_side, orde
     side_by_side(check)
 
 
+@pytest.mark.parametrize(("order", "n_training"), [(1, 20), (3, 20), (2, 0)])
+def test_a_stored_model_scores_new_texts(tight, side_by_side, tmp_path_factory, order, n_training):
+    root = tmp_path_factory.mktemp("models")
+
+    def check(order, n_training):
+        folder, texts = str(root / f"order {order}"), [*walks(30), "w1 never w2 seen", "", None]
+        save_model(documents(tight, texts).where(F.col("doc_id") < n_training), folder, order)
+        scores = score_with_model(documents(tight, texts[15:]), folder, discount=0.5)
+        model = NgramModel(texts[:n_training], order, 0.5)
+        expected = [model.score(text, order) for text in texts[15:]]
+        assert [row.score for row in scores.orderBy("doc_id").collect()] == pytest.approx(expected)
+        assert score_with_model(documents(tight, texts).limit(0), folder).isEmpty()
+
+    side_by_side(check)
+
+
 def test_held_out_text_beats_the_unigram_model_and_its_own_reversal(roomy):
     *training, held_out = sorted(walks(21), key=len)
     texts = [held_out, " ".join(reversed(held_out.split())), *training]
