@@ -227,8 +227,8 @@ class FrequentSetLog(StreamJob):
     """A log of the ``batch_time`` at which items enter and leave the frequent set.
 
     A micro-batch rewrites the log from its earliest ``batch_time`` on. For a feed that arrives in
-    order, that is just the new stretch. What came before is taken from running totals, which are
-    stored in the order of a hash so that those of a few items can be looked up.
+    order, that is just the new stretch. What came before is taken from the set's current members and
+    from running totals, which are stored in the order of a hash so that a few can be looked up.
     """
 
     delivery_key = "seq"
@@ -242,9 +242,11 @@ class FrequentSetLog(StreamJob):
         self._log = UpsertTable(
             spark,
             f"{folder}/changes",
-            "batch_time timestamp, item string, change string, freq long, n_items long",
-            ["batch_time", "item"],
+            "micros long, item string, change string, freq long, n_items long",
+            ["micros", "item"],
+            sorted_by="micros",
         )
+        self._members = SnapshotTable(spark, f"{folder}/members", "item string")
         self._progress = Progress(spark, f"{folder}/progress", n_items=0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -261,20 +263,33 @@ class FrequentSetLog(StreamJob):
             lambda: self._totals.write(item_counts(batch, [slot]), batch_id),
         )
         n_items = self._progress.read(before=batch_id)["n_items"] + size
-        counts, log = self._counts.read().where(F.col("micros") >= since), self._log.read(batch_id)
+        is_recent = F.col("micros") >= since
+        counts = self._counts.read().where(is_recent)
+        outdated = self._log.read(before=batch_id).where(is_recent)
+        members = self._members.read(before=batch_id).withColumn("vote", F.lit(1))
+        earlier_votes = members.union(self._votes(outdated, entering=-1))
         n_earlier = n_items - counts.agg(F.sum("freq")).first()[0]
         changes = frequent_set_changes(
             counts.select(F.timestamp_micros("micros").alias("batch_time"), "item", "freq"),
             self._phi,
-            self._opening(counts, log, slot) if n_earlier else None,
+            self._opening(counts, earlier_votes, slot) if n_earlier else None,
             n_earlier,
         )
-        self._log.write(changes, batch_id, outdated=log.where(F.unix_micros("batch_time") >= since))
+        changes = changes.withColumn("micros", F.unix_micros("batch_time"))
+        self._log.write(changes, batch_id, outdated)
+        votes = earlier_votes.union(self._votes(self._log.read().where(is_recent), entering=1))
+        tallies = votes.groupBy("item").agg(F.sum("vote").alias("tally"))
+        self._members.write(tallies.where("tally > 0"), batch_id)
         self._progress.write(batch_id, n_items=n_items)
 
-    def _opening(self, counts: DataFrame, log: DataFrame, slot: Column) -> DataFrame:
-        """How often the items in ``counts`` or in the log occurred before those counts."""
-        items = counts.select("item").union(log.select("item")).distinct()
+    @staticmethod
+    def _votes(log: DataFrame, entering: int) -> DataFrame:
+        """What a stretch of the log adds to each item's membership, or with -1 what undoes it."""
+        return log.select("item", F.when(F.col("change") == "enter", entering).otherwise(-entering))
+
+    def _opening(self, counts: DataFrame, members: DataFrame, slot: Column) -> DataFrame:
+        """How often the items in ``counts`` or in ``members`` occurred before those counts."""
+        items = counts.select("item").union(members.select("item")).distinct()
         relevant = SmallLookup(items.select(slot, "item"), ["slot", "item"])
         totals = self._totals.read_unmerged().where(in_ranges("slot", relevant.ranges("slot")))
         return (
@@ -286,4 +301,5 @@ class FrequentSetLog(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self._log.read()
+        batch_time = F.timestamp_micros("micros").alias("batch_time")
+        return self._log.read().select(batch_time, "item", "change", "freq", "n_items")

@@ -72,3 +72,18 @@ def test_a_small_batch_leaves_a_long_history_unread(spark, tmp_path, name):
         job.process(job.prepare(history), 0)
     newest = job.prepare(batch(session, 1, 10))
     assert 0 < rows_read_by(session, name, lambda: job.process(newest, 1)) < 5 * BATCH_ROWS
+
+
+def test_a_small_batch_leaves_a_long_change_log_unread(spark, folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    job = counts.FrequentSetLog(session, folder, 0.5)
+    history, newest = (
+        job.prepare(batch(session, number, size).withColumn("item", F.expr("string(seq % 2)")))
+        for number, size in enumerate([50 * BATCH_ROWS, 10])
+    )
+    job.set_up()
+    job.process(history, 0)
+    assert 0 < rows_read_by(session, "log", lambda: job.process(newest, 1)) < 5 * BATCH_ROWS
+    # The second item enters with each of its lines, and leaves with the next.
+    assert job.result().count() == 50 * BATCH_ROWS + 10
