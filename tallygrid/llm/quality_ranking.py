@@ -6,6 +6,7 @@ logistic loss on the differences between preferred and other documents. Preferen
 differences, so the line between good and bad is then drawn at a quantile of all strengths.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,6 +65,18 @@ class Ranker:
     knots: np.ndarray
     gains: np.ndarray
 
+    def to_json(self) -> str:
+        """Each feature's knots and gains, for ranking later corpora on the same scale."""
+        columns = zip(FEATURES, self.knots.T.tolist(), self.gains.T.tolist())
+        curves = {name: {"knots": knots, "gains": gains} for name, knots, gains in columns}
+        return json.dumps(curves, indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Ranker":
+        curves = json.loads(text)
+        knots, gains = ([curves[name][part] for name in FEATURES] for part in ("knots", "gains"))
+        return cls(np.array(knots).T, np.array(gains).T)
+
     def strength(self, counts: Column) -> Column:
         """The strength of a text, from the struct of its counts."""
         total = F.lit(0.0)

@@ -5,9 +5,10 @@ Cohen, 1995). Each rule is a conjunction of thresholds on text statistics that r
 so a verdict can be read and argued with. The list is applied as one ``CASE`` expression.
 """
 
+import json
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
@@ -23,7 +24,7 @@ from tallygrid.llm.text_statistics import (
     quality_labels,
     text_counts,
 )
-from tallygrid.parameters import check_count, check_share
+from tallygrid.parameters import ParameterError, check_count, check_share
 
 # Every third example is kept out of growing a rule, to prune it with.
 _PRUNING_PERIOD = 3
@@ -42,6 +43,10 @@ class Condition:
     is_above: bool
     threshold: float
 
+    def __post_init__(self) -> None:
+        if self.feature not in FEATURES:
+            raise ParameterError(f"feature must be one of {FEATURES}, got {self.feature!r}")
+
     def holds(self, value: np.ndarray | Column) -> np.ndarray | Column:
         return value > self.threshold if self.is_above else value <= self.threshold
 
@@ -64,6 +69,16 @@ class DecisionList:
     min_words: int = 50
     max_repeat_percent: int = 50
 
+    def to_json(self) -> str:
+        """The list as text that can be reviewed, edited and kept under version control."""
+        return json.dumps(asdict(self), indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> "DecisionList":
+        fields = json.loads(text)
+        rules = tuple(tuple(Condition(**own) for own in rule) for rule in fields.pop("rules"))
+        return cls(rules, **fields)
+
     def _fixed_rules(self, counts: Column) -> dict[str, Column]:
         return {
             f"n_words < {self.min_words}": counts["n_words"] < self.min_words,
