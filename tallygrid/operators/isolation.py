@@ -9,17 +9,23 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.geometry import SMALLEST_DISTANCE
 from tallygrid.operators.outliers import flag_outliers, outlier_locations, possible_outliers
 from tallygrid.operators.point_tree import PointTree
 from tallygrid.operators.proximity import LOCATION, locations, positions
+from tallygrid.operators.tiles import Tiles
 from tallygrid.parameters import ParameterError, check_count
 from tallygrid.plans.joins import salted_join
 from tallygrid.plans.ordering import keys_reaching, top_rows
-from tallygrid.plans.scratch import materialize, materialize_measured, self_contained
+from tallygrid.plans.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    self_contained,
+)
 from tallygrid.sources.tables import literal_table
 
 # The first search for the k most isolated points examines about this many times k candidates.
@@ -125,26 +131,27 @@ def nearest_inliers(points: DataFrame, distance: float, max_neighbors: int) -> D
 def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
     """``point_id, rank, neighbor_id, distance`` for each point's ``k`` nearest other points.
 
-    Ties go to the smallest id. Coincident points are neighbors at distance 0 and share one search,
-    to which a location of any size contributes only its first ``k + 1`` ids.
+    Ties go to the smallest id. Coincident points are neighbors at distance 0. A pile of more than
+    ``k`` shares one search, and contributes only its first ``k + 1`` ids however large it is.
     """
     check_count("k", k)
     points = positions(points)
-    firsts = materialize(top_rows(points, ["point_id"], k + 1, LOCATION))
-    tree = PointTree(positions(firsts.where("rank = 1")).withColumn("weight", F.lit(1)))
-    first_id = F.min("point_id").alias("other_point_id")
-    members = firsts.groupBy(*LOCATION).agg(first_id, F.collect_list("point_id").alias("ids"))
-    found = materialize(tree.nearest(tree.targets.select(*LOCATION), k + 1).drop("covered"))
-    closest = (
-        salted_join(found, members.drop(*LOCATION), ["other_point_id"])
-        .select(*LOCATION, "d2", F.explode("ids").alias("neighbor_id"))
-        .groupBy(*LOCATION)
-        .agg(F.sort_array(F.collect_list(F.struct("d2", "neighbor_id"))).alias("closest"))
-        .withColumn("closest", F.slice("closest", 1, k + 1))
+    is_pile = F.count("*").over(Window.partitionBy(*LOCATION)) > k
+    firsts, n_firsts = materialize_counted(
+        top_rows(points, ["point_id"], k + 1, LOCATION).withColumn("is_pile", is_pile)
     )
-    others = F.filter("closest", lambda other: other["neighbor_id"] != F.col("point_id"))
+    tiles = Tiles(firsts.dropna().withColumn("weight", F.lit(1)), n_firsts)
+    found = tiles.nearest(firsts.where("rank = 1 OR NOT is_pile"), k + 1)
+    piles = found.where("is_pile").select(*LOCATION, "nearest")
+    listed = found.where("NOT is_pile").select("point_id", "nearest")
+    others = F.filter("nearest", lambda other: other["other_point_id"] != F.col("point_id"))
     return (
-        salted_join(points, closest, LOCATION)
+        listed.union(salted_join(points, piles, LOCATION).select(listed.columns))
         .select("point_id", F.posexplode(F.slice(others, 1, k)))
-        .selectExpr("point_id", "pos + 1 AS rank", "col.neighbor_id", "sqrt(col.d2) AS distance")
+        .selectExpr(
+            "point_id",
+            "pos + 1 AS rank",
+            "col.other_point_id AS neighbor_id",
+            "sqrt(col.d2) AS distance",
+        )
     )

@@ -27,7 +27,7 @@ _ORDER = ("d2", "id_a", "id_b")
 _CELL = ("i", "j")
 _GROUPS = ("node", "other_node")
 
-_TILE_BITS = 6
+_TILE_BITS = 4
 
 
 def _forest(links: pa.Table) -> pa.Table:
@@ -68,13 +68,13 @@ def _candidates(points: DataFrame) -> DataFrame:
     """Links that include all of the tree's, with every location as a group of its own."""
     tree = PointTree(locations(points))
     probes = tree.targets.select("point_id", *LOCATION)
-    found = reduce(DataFrame.union, (tree.unscreened(probes, own) for own in RIGHT_HALF_PLANE))
+    found = tree.unscreened(probes, RIGHT_HALF_PLANE)
     return found.selectExpr(
         "d2",
         "least(point_id, other_point_id) AS id_a",
         "greatest(point_id, other_point_id) AS id_b",
-        "bin_i AS i",
-        "bin_j AS j",
+        "tile AS i",
+        "0L AS j",
         "point_id AS node",
         "other_point_id AS other_node",
     ).where("node != other_node")

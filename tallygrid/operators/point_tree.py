@@ -1,20 +1,24 @@
 """Searches that one fixed bin size cannot serve: nearest neighbors at any distance, and close
 pairs in very crowded spots.
 
-The targets are summarized on nested grids, each 4x4 times finer than the last, as a table of
-nodes with a weight and a bounding box. A search is one join per level. A probe opens a node only
-if the box does not settle the question, so it meets a few nodes per level rather than every
-location in range. Levels are broadcast while their counted size allows. Before a larger one the
-search is stored, and the nodes that very many probes open are salted.
+Nearest neighbors are found tile by tile; see :mod:`tallygrid.operators.tiles`.
+
+For close pairs, the targets are summarized on nested grids, each 4x4 times finer than the last, as
+a table of nodes with a weight and a bounding box. A search is one join per level, in which a probe
+opens the nodes whose box is in range. Levels are broadcast while their counted size allows. Before
+a larger one the search is stored, and the nodes that very many probes open are salted.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextvars import copy_context
+from functools import cached_property
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,10 +33,11 @@ from tallygrid.functions.geometry import (
     with_bins_in_reach,
     with_home_bin,
 )
+from tallygrid.functions.halving import Goal
 from tallygrid.functions.sectors import Sector
 from tallygrid.operators.proximity import BIN
+from tallygrid.operators.tiles import Tiles
 from tallygrid.plans.joins import fits_broadcast, salted_join
-from tallygrid.plans.ordering import top_rows, up_to_current
 from tallygrid.plans.scratch import materialize, materialize_measured
 from tallygrid.settings import shuffle_partitions
 
@@ -47,47 +52,42 @@ _FRONTIER = "bound double, bin_i long, bin_j long"
 
 
 def _promising_nodes(
-    batch: pa.RecordBatch, levels: list[pa.Table], k: int | None, sector: Sector | None
+    batch: pa.RecordBatch, levels: list[pa.Table]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Descend levels held in memory: rows of a probe, a node on the last level, and its bound.
 
-    This is the pruning of :meth:`PointTree._tighten` without a sort stage per level. Each level
-    is sorted by ``parent``, the ``key`` of the node above.
+    Each level is sorted by ``parent``, the ``key`` of the node above.
     """
     x, y = coordinates(batch)
-    bounds = batch["bound"].to_numpy().copy()
+    bounds = batch["bound"].to_numpy()
     probes, keys = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
     for level in levels:
         opened, nodes = rows_between(level["parent"].to_numpy(), keys, keys)
         probes = probes[opened]
         left, right = (level[edge].to_numpy()[nodes] - x[probes] for edge in ("min_x", "max_x"))
         below, above = (level[edge].to_numpy()[nodes] - y[probes] for edge in ("min_y", "max_y"))
-        if sector:
-            touching = np.flatnonzero(sector.is_touched_by(left, right, below, above))
-            probes, nodes, left, right, below, above = (
-                values[touching] for values in (probes, nodes, left, right, below, above)
-            )
         closest = squared_lengths(np.clip(0, left, right), np.clip(0, below, above))
-        farthest = squared_lengths(np.maximum(-left, right), np.maximum(-below, above))
-        if sector:
-            screens = sector.is_screened_by(left, right, below, above)
-            np.minimum.at(bounds, probes[screens], farthest[screens])
-        elif k is not None:
-            # Each probe adds up its nodes by far corner; where they weigh k, its bound drops.
-            order = np.flatnonzero(farthest < bounds[probes])
-            order = order[np.lexsort((farthest[order], probes[order]))]
-            running = np.append(0, np.cumsum(level["weight"].to_numpy()[nodes[order]].clip(max=k)))
-            covered = running[1:] - running[np.searchsorted(probes[order], probes[order])]
-            sufficient = order[covered >= k]
-            np.minimum.at(bounds, probes[sufficient], farthest[sufficient])
         in_range = closest <= bounds[probes]
         probes, nodes = probes[in_range], nodes[in_range]
         keys = level["key"].to_numpy()[nodes]
     return probes, nodes, bounds[probes]
 
 
+def _running_sums(lists: pa.Array) -> pa.Array:
+    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    sums = np.append(0, np.cumsum(lists.flatten().to_numpy()))
+    before = np.repeat(sums[offsets[:-1]], np.diff(offsets))
+    return pa.ListArray.from_arrays(offsets, sums[1:] - before)
+
+
+class _Grids(NamedTuple):
+    nodes: DataFrame
+    level_rows: list[int]
+    leaf_level: int
+
+
 class PointTree:
-    """An index over distinct locations ``x, y`` with a ``weight`` and a ``point_id``.
+    """An index over distinct locations ``x, y`` with a positive ``weight`` and a ``point_id``.
 
     No leaf holds more than ``leaf_size`` locations. Probes are distinct rows with ``x`` and ``y``.
     During a search, a *frontier* row is a probe, a node to open, and the squared distance ``bound``
@@ -103,18 +103,27 @@ class PointTree:
         left, right, bottom, top = (whole[name] or 0.0 for name in BOX)
         self._corner = dict(zip(_FROM_CORNER, (F.col("x") - left, F.col("y") - bottom)))
         self._root_side = padded(max(right - left, top - bottom, SMALLEST_DISTANCE))
+        self._leaf_size = leaf_size
+        # What is built on first use is stored in this scratch scope, to last as long as the tree.
+        self._scope = copy_context()
 
+    @cached_property
+    def _grids(self) -> _Grids:
         # Evenly spread targets would need this depth. Go deeper until no leaf is crowded.
         depth = math.ceil(math.log(self._n_targets + 1, 4**_LEVEL_BITS))
         fine_enough: list[int] = []
         while not fine_enough and depth < _DEEPEST_LEVEL:
             depth = min(depth + 3, _DEEPEST_LEVEL)
-            self._nodes = materialize(self._summarize(depth))
-            levels = self._nodes.groupBy("level").agg(F.count("*"), F.max("n_locations")).collect()
-            crowded = {level for level, _, fullest in levels if fullest > leaf_size}
+            nodes = self._scope.run(materialize, self._summarize(depth))
+            levels = nodes.groupBy("level").agg(F.count("*"), F.max("n_locations")).collect()
+            crowded = {level for level, _, fullest in levels if fullest > self._leaf_size}
             fine_enough = [level for level in range(1, depth + 1) if level not in crowded]
-        self._level_rows = [n_nodes for _, n_nodes, _ in sorted(levels)] or [0, 0]
-        self._leaf_level = min(fine_enough, default=depth)
+        level_rows = [n_nodes for _, n_nodes, _ in sorted(levels)] or [0, 0]
+        return _Grids(nodes, level_rows, min(fine_enough, default=depth))
+
+    @cached_property
+    def _tiles(self) -> Tiles:
+        return self._scope.run(Tiles, self.targets, self._n_targets)
 
     def side(self, level: float) -> float:
         """Side of the nodes on a level; level 0 is one node around all targets."""
@@ -122,9 +131,9 @@ class PointTree:
 
     def lonely_weights(self, k: int) -> list[int]:
         """Per level, the weight lying in nodes that weigh less than ``k``. It never decreases."""
-        lonely = self._nodes.where(F.col("weight") < k).groupBy("level").sum("weight")
+        lonely = self._grids.nodes.where(F.col("weight") < k).groupBy("level").sum("weight")
         by_level = dict(lonely.collect())
-        return [by_level.get(level, 0) for level in range(len(self._level_rows))]
+        return [by_level.get(level, 0) for level in range(len(self._grids.level_rows))]
 
     def within(self, probes: DataFrame, radius: float | None = None) -> DataFrame:
         """Pair probes with the ``other_point_id``, ``weight`` and ``d2`` of all targets in range.
@@ -132,10 +141,10 @@ class PointTree:
         Without a ``radius``, each probe brings its own squared radius in a column ``bound``.
         """
         if radius is None:
-            frontier, start = self._enter_from_top(probes, self._leaf_level)
+            frontier, start = self._enter_from_top(probes, self._grids.leaf_level)
         else:
             frontier, start = self._enter_nearby(probes, radius)
-        return self._descend(frontier, start, probes, k=None)
+        return self._descend(frontier, start, probes)
 
     def nearest(self, probes: DataFrame, k: int, radius: float | None = None) -> DataFrame:
         """Pair each probe with its nearest targets, until their weight reaches ``k``.
@@ -143,40 +152,26 @@ class PointTree:
         Adds ``other_point_id``, ``d2`` and ``covered``, the weight up to and including that
         target. Ties go to the smallest id. Targets beyond ``radius`` are left out.
         """
-        if radius is None:
-            unbounded = probes.withColumn("bound", F.lit(math.inf))
-            frontier, start = self._enter_from_top(unbounded, self._leaf_level, k)
-        else:
-            frontier, start = self._enter_nearby(probes, radius)
-        order = ["d2", "other_point_id"]
+        lists = self._tiles.nearest(probes, k, math.inf if radius is None else radius * radius)
+        covered = F.arrow_udf(_running_sums, "array<long>")("nearest.weight")
         return (
-            top_rows(self._descend(frontier, start, probes, k), order, k, probes.columns)
-            .withColumn("covered", F.sum("weight").over(up_to_current(order, probes.columns)))
-            .where(F.col("covered") - F.col("weight") < k)
-            .drop("weight", "rank")
+            lists.withColumn("covered", covered)
+            .select(*probes.columns, F.inline(F.arrays_zip("nearest", "covered")))
+            .where(F.col("covered") - F.col("nearest.weight") < k)
+            .select(*probes.columns, "nearest.other_point_id", "nearest.d2", "covered")
         )
 
-    def unscreened(self, probes: DataFrame, sector: Sector) -> DataFrame:
-        """Pair each probe with a few targets, among them all in the sector that none screens.
+    def unscreened(self, probes: DataFrame, sectors: Sequence[Sector]) -> DataFrame:
+        """Pair each probe with a few targets, among them all in the sectors that none screens.
 
-        These are the nearest one there, with ties going to the smallest id, and any that are too
-        close to screen others. Adds ``d2``, ``other_point_id`` and its leaf ``bin_i, bin_j``.
+        These are the nearest ones in each, and any that are too close to screen others. Adds
+        ``d2``, ``other_point_id``, and the ``tile`` and ``other_tile`` in which the two lie.
         """
-        unbounded = probes.withColumn("bound", F.lit(math.inf))
-        frontier, start = self._enter_from_top(unbounded, self._leaf_level, sector=sector)
-        box = [F.col(edge) - F.col(edge[-1]) for edge in BOX]
-        for level in range(start + 1, self._leaf_level + 1):
-            nodes = self._open_nodes(frontier, level).where(sector.is_touched_by(*box))
-            nodes = nodes.withColumn("weight", sector.is_screened_by(*box).cast("int"))
-            frontier = self._frontier(self._tighten(nodes, probes, 1), probes)
-        spot = [F.col(f"other_{axis}") - F.col(axis) for axis in "xxyy"]
-        too_close = F.when(~sector.is_screened_by(*spot), F.col("other_point_id"))
+        whole, parts = self._tiles.search(probes, [Goal(sector=own) for own in sectors])
         return (
-            self._open_leaves(frontier)
-            .where(sector.is_touched_by(*spot) & F.expr("x != other_x OR y != other_y"))
-            .groupBy(*probes.columns, too_close)
-            .agg(F.min(F.struct("d2", "other_point_id", *BIN)).alias("nearest"))
-            .select(*probes.columns, "nearest.*")
+            whole.union(parts)
+            .selectExpr("probe.*", "home AS tile", "tile AS other_tile", "inline(found)")
+            .drop("weight")
         )
 
     def _with_node(self, rows: DataFrame, level: int) -> DataFrame:
@@ -209,27 +204,27 @@ class PointTree:
         """Deal probes over all tasks, ordered so that consecutive ones open the same nodes."""
         identity = probes.drop("bound").columns
         dealt = probes.repartition(shuffle_partitions(probes.sparkSession), *identity)
-        return dealt.sortWithinPartitions(F.floor(F.col("x") / self.side(self._leaf_level)), "y")
+        strip = F.floor(F.col("x") / self.side(self._grids.leaf_level))
+        return dealt.sortWithinPartitions(strip, "y")
 
     def _enter_nearby(self, probes: DataFrame, radius: float) -> tuple[DataFrame, int]:
         """A frontier on the lowest level whose nodes are as wide as the radius, and that level."""
         bounded, reach = probes.withColumn("bound", F.lit(radius * radius)), padded(radius)
-        wide = [level for level in range(self._leaf_level + 1) if self.side(level) >= reach]
+        wide = [level for level in range(self._grids.leaf_level + 1) if self.side(level) >= reach]
         if not wide:
             return self._enter_from_top(bounded, deepest=1)
         shifted = self._spread(bounded).withColumns(self._corner)
         return with_bins_in_reach(shifted, self.side(wide[-1]), reach, _FROM_CORNER), wide[-1]
 
-    def _enter_from_top(
-        self, bounded: DataFrame, deepest: int, k: int | None = None, sector: Sector | None = None
-    ) -> tuple[DataFrame, int]:
+    def _enter_from_top(self, bounded: DataFrame, deepest: int) -> tuple[DataFrame, int]:
         """A frontier below the top levels that fit into a task together, and its level.
 
         The first level, with its sixteen nodes, always fits.
         """
-        first, *later = accumulate(self._level_rows[1 : min(deepest, _DEEPEST_PACKED_LEVEL) + 1])
-        ends = [first, *(end for end in later if fits_broadcast(self._nodes, end))]
-        top = self._nodes.where(f"level BETWEEN 1 AND {len(ends)}").selectExpr(
+        sizes = self._grids.level_rows[1 : min(deepest, _DEEPEST_PACKED_LEVEL) + 1]
+        first, *later = accumulate(sizes)
+        ends = [first, *(end for end in later if fits_broadcast(self._grids.nodes, end))]
+        top = self._grids.nodes.where(f"level BETWEEN 1 AND {len(ends)}").selectExpr(
             "*",
             "(bin_i << 32) + bin_j AS key",
             f"(bin_i >> {_LEVEL_BITS} << 32) + (bin_j >> {_LEVEL_BITS}) AS parent",
@@ -239,7 +234,7 @@ class PointTree:
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             levels = [ordered[start:end] for start, end in zip([0, *ends], ends)]
             for batch in batches:
-                rows, nodes, bounds = _promising_nodes(batch, levels, k, sector)
+                rows, nodes, bounds = _promising_nodes(batch, levels)
                 found = [bounds, *(levels[-1][name].to_numpy()[nodes] for name in BIN)]
                 probes = batch.drop_columns("bound").take(rows)
                 yield pa.record_batch([*probes.columns, *found], names=schema.names)
@@ -247,12 +242,9 @@ class PointTree:
         schema = StructType([*bounded.drop("bound").schema, *StructType.fromDDL(_FRONTIER)])
         return self._spread(bounded).mapInArrow(descend, schema), len(ends)
 
-    def _descend(
-        self, frontier: DataFrame, start: int, probes: DataFrame, k: int | None
-    ) -> DataFrame:
-        for level in range(start + 1, self._leaf_level + 1):
-            nodes = self._open_nodes(frontier, level)
-            frontier = self._frontier(self._tighten(nodes, probes, k) if k else nodes, probes)
+    def _descend(self, frontier: DataFrame, start: int, probes: DataFrame) -> DataFrame:
+        for level in range(start + 1, self._grids.leaf_level + 1):
+            frontier = self._frontier(self._open_nodes(frontier, level), probes)
         return self._open_leaves(frontier).select(*probes.columns, "other_point_id", "weight", "d2")
 
     @staticmethod
@@ -263,22 +255,19 @@ class PointTree:
 
     def _open_nodes(self, frontier: DataFrame, level: int) -> DataFrame:
         """The children of the frontier's nodes that come within each probe's bound."""
-        children = self._nodes.where(f"level = {level}").selectExpr(
+        children = self._grids.nodes.where(f"level = {level}").selectExpr(
             *(f"{name} >> {_LEVEL_BITS} AS {name}" for name in BIN),
             *(f"{name} AS child_{name}" for name in BIN),
             "weight",
             *BOX,
         )
-        closest, farthest = squared_distances_to_box()
-        return (
-            self._open(frontier, children, self._level_rows[level])
-            .withColumns({"closest": closest, "farthest": farthest})
-            .where("closest <= bound")
-        )
+        closest, _ = squared_distances_to_box()
+        opened = self._open(frontier, children, self._grids.level_rows[level])
+        return opened.where(closest <= F.col("bound"))
 
     def _open_leaves(self, frontier: DataFrame) -> DataFrame:
         """The targets in the frontier's leaves that are within each probe's bound."""
-        members = self._with_node(self.targets, self._leaf_level).selectExpr(
+        members = self._with_node(self.targets, self._grids.leaf_level).selectExpr(
             *BIN, "weight", "x AS other_x", "y AS other_y", "point_id AS other_point_id"
         )
         return (
@@ -287,15 +276,6 @@ class PointTree:
             .where("d2 <= bound")
         )
 
-    @staticmethod
-    def _tighten(nodes: DataFrame, probes: DataFrame, k: int) -> DataFrame:
-        """The ``k``-th target is no farther than the far corners of any nodes weighing ``k``."""
-        covered = F.sum("weight").over(up_to_current(["farthest"], probes.columns))
-        sufficient = F.expr(f"min(if(covered >= {k}, farthest, NULL))")
-        bound = F.least("bound", sufficient.over(Window.partitionBy(*probes.columns)))
-        tightened = nodes.withColumn("covered", covered).withColumn("bound", bound)
-        return tightened.where("closest <= bound")
-
     @staticmethod
     def _frontier(nodes: DataFrame, probes: DataFrame) -> DataFrame:
         carried = dict.fromkeys([*probes.columns, "bound"])
