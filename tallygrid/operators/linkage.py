@@ -1,8 +1,9 @@
 """The single-linkage tree: the shortest links that connect all locations.
 
 No link of the tree is screened by a nearer location, so each is among the four or so that lead from
-a location to the nearest one in each sector on its right. Those candidates are then contracted by
-Borůvka's rule, which at least halves the number of groups in every pass.
+a location to the nearest one in each sector on its right. Most of those candidates are settled
+inside their tile. The rest are then contracted by Borůvka's rule, which at least halves the number
+of groups in every pass.
 """
 
 from collections.abc import Iterator
@@ -13,39 +14,95 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.arrays import blocks, smallest_linked
+from tallygrid.functions.arrays import blocks, smallest_linked, with_columns
 from tallygrid.functions.sectors import RIGHT_HALF_PLANE
 from tallygrid.operators.components import connected_components
 from tallygrid.operators.point_tree import PointTree
 from tallygrid.operators.proximity import LOCATION, locations
 from tallygrid.plans.joins import Lookup
 from tallygrid.plans.scratch import materialize, materialize_counted, self_contained
-from tallygrid.settings import TASK_ROWS, shuffle_partitions
+from tallygrid.settings import TASK_ROWS, partitions_for, shuffle_partitions
 
 # A link's place in the order of all pairs, a cell at one of its ends, and the groups that it joins.
 _ORDER = ("d2", "id_a", "id_b")
 _CELL = ("i", "j")
 _GROUPS = ("node", "other_node")
 
+_PAIR = ("tile", "other_tile", "point_id", "other_point_id", "d2")
+
 _TILE_BITS = 4
 
 
-def _forest(links: pa.Table) -> pa.Table:
-    """The links of a block whose groups no chain of earlier links in that block connects."""
-    links = links.sort_by([(name, "ascending") for name in _ORDER])
-    names, numbers = np.unique([links[end].to_numpy() for end in _GROUPS], return_inverse=True)
-    ends, rows = numbers.reshape(2, -1), np.arange(links.num_rows)
-    is_kept = np.zeros(links.num_rows, bool)
-    while len(rows):
-        earliest = np.full(len(names), len(rows))
+def _is_spanning(n_groups: int, ends: np.ndarray) -> np.ndarray:
+    """For links in order, between groups numbered from 0: whether no earlier chain joins them."""
+    rows = np.arange(ends.shape[1])
+    is_kept = np.zeros(len(rows), bool)
+    while (is_open := ends[0] != ends[1]).any():
+        ends, rows = ends[:, is_open], rows[is_open]
+        earliest = np.full(n_groups, len(rows))
         for end in ends:
             np.minimum.at(earliest, end, np.arange(len(rows)))
         chosen = earliest[earliest < len(rows)]
         is_kept[rows[chosen]] = True
-        ends = smallest_linked(len(names), *ends[:, chosen])[ends]
-        is_open = ends[0] != ends[1]
-        ends, rows = ends[:, is_open], rows[is_open]
-    return links.filter(is_kept)
+        ends = smallest_linked(n_groups, *ends[:, chosen])[ends]
+    return is_kept
+
+
+def _numbered(links: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The names of the groups, and both ends of each link as numbers among those."""
+    names, numbers = np.unique([links[end].to_numpy() for end in _GROUPS], return_inverse=True)
+    return names, numbers.reshape(2, -1)
+
+
+def _forest(links: pa.Table) -> pa.Table:
+    """The links of a block whose groups no chain of earlier links in that block connects."""
+    links = links.sort_by([(name, "ascending") for name in _ORDER])
+    names, ends = _numbered(links)
+    return links.filter(_is_spanning(len(names), ends))
+
+
+def _with_verdicts(forest: pa.Table, gates: np.ndarray) -> pa.Table:
+    """Mark the links of a tile's forest that are in the tree whatever lies outside the tile.
+
+    Chains leave the tile only at its ``gates``, so a link is final if it is needed even with all of
+    them connected. Final links tie each location to at most one gate, which then names its group.
+    """
+    names, ends = _numbered(forest)
+    is_gate = np.isin(names, gates)
+    is_final = _is_spanning(len(names) + 1, np.where(is_gate[ends], len(names), ends))
+    groups = smallest_linked(len(names), *ends[:, is_final])
+    names[groups[is_gate]] = names[is_gate]
+    renamed = dict(zip(_GROUPS, names[groups[ends]]))
+    return with_columns(forest.drop_columns(_GROUPS), **renamed, is_final=is_final)
+
+
+def _settled_by_tile(pairs: DataFrame, n_pairs: int) -> DataFrame:
+    """The links that ``is_final`` puts into the tree, and those that remain between its pieces."""
+    spark = pairs.sparkSession
+    block_rows = TASK_ROWS.get(spark)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest, gates = [], np.zeros(0, np.int64)
+        for block in blocks(batches, block_rows):
+            tile, other_tile, own, other, d2 = (block[name].to_numpy() for name in _PAIR)
+            order = [d2, np.minimum(own, other), np.maximum(own, other)]
+            links = pa.table([*order, tile, 0 * tile, own, other], [*_ORDER, *_CELL, *_GROUPS])
+            leaving = links.filter(tile < other_tile)
+            yield from with_columns(leaving, is_final=np.zeros(len(leaving), bool)).to_batches()
+            gates = np.union1d(gates, own[tile != other_tile])
+            forest = [_forest(pa.concat_tables([*forest, links.filter(tile == other_tile)]))]
+        yield from _with_verdicts(forest[0], gates).to_batches()
+
+    seen_from_other = zip(("other_tile", "tile", "other_point_id", "point_id", "d2"), _PAIR)
+    there, back = F.struct(*_PAIR), F.struct(*(F.col(a).alias(b) for a, b in seen_from_other))
+    sides = F.when(F.expr("tile = other_tile"), F.array(there)).otherwise(F.array(there, back))
+    numbers = ", ".join(f"{name} long" for name in (*_ORDER[1:], *_CELL, *_GROUPS))
+    return (
+        pairs.select(F.inline(sides))
+        .repartition(partitions_for(spark, n_pairs), "tile")
+        .groupBy("tile")
+        .applyInArrow(settle, f"d2 double, {numbers}, is_final boolean")
+    )
 
 
 def _without_local_cycles(links: DataFrame) -> DataFrame:
@@ -64,20 +121,13 @@ def _by_tile(links: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions(*tile, *_CELL)
 
 
+@self_contained
 def _candidates(points: DataFrame) -> DataFrame:
-    """Links that include all of the tree's, with every location as a group of its own."""
-    tree = PointTree(locations(points))
-    probes = tree.targets.select("point_id", *LOCATION)
-    found = tree.unscreened(probes, RIGHT_HALF_PLANE)
-    return found.selectExpr(
-        "d2",
-        "least(point_id, other_point_id) AS id_a",
-        "greatest(point_id, other_point_id) AS id_b",
-        "tile AS i",
-        "0L AS j",
-        "point_id AS node",
-        "other_point_id AS other_node",
-    ).where("node != other_node")
+    """Links that include all of the tree's, and whether each ``is_final`` already."""
+    tree = PointTree(locations(points).withColumn("point_id", F.col("point_id").cast("long")))
+    pairs = tree.unscreened(tree.targets.select("point_id", *LOCATION), RIGHT_HALF_PLANE)
+    n_pairs = len(RIGHT_HALF_PLANE) * tree.total_weight
+    return _settled_by_tile(pairs.where("point_id != other_point_id"), n_pairs)
 
 
 def _earliest_per_group(links: DataFrame) -> DataFrame:
@@ -104,7 +154,9 @@ def single_linkage_tree(points: DataFrame) -> DataFrame:
     Without the links longer than some distance, it falls into exactly the groups that steps of at
     most that distance connect. Fewer than two locations give no row.
     """
-    links, settled = _candidates(points), []
+    candidates = _candidates(points)
+    settled = [candidates.where("is_final").drop("is_final")]
+    links = candidates.where("NOT is_final").drop("is_final")
     while True:
         links, n_links = materialize_counted(_without_local_cycles(_by_tile(links)))
         if n_links <= TASK_ROWS.get(points.sparkSession):
@@ -112,4 +164,5 @@ def single_linkage_tree(points: DataFrame) -> DataFrame:
         settled.append(materialize(_earliest_per_group(links)))
         links = _contracted(links, settled[-1])
     tree = reduce(DataFrame.union, settled, _without_local_cycles(links.repartition(1)))
-    return tree.select("id_a", "id_b", F.sqrt("d2").alias("distance"))
+    ends = (F.col(end).cast(points.schema["point_id"].dataType) for end in ("id_a", "id_b"))
+    return tree.select(*ends, F.sqrt("d2").alias("distance"))

@@ -8,6 +8,7 @@ import pytest
 from tallygrid.operators.linkage import single_linkage_tree
 from tests.comparison import frame, rows
 from tests.guarantees import spanning_links
+from tests.loads import measured, outgrown
 
 POINTS = "point_id long, x double, y double"
 
@@ -48,3 +49,12 @@ def test_awkward_shapes_with_the_plans_for_huge_tables(cramped, side_by_side, sh
         assert sorted(map(tuple, tree.collect())) == spanning_links(points)
 
     side_by_side(check)
+
+
+def test_most_links_are_settled_without_leaving_their_tile(spark):
+    session, spread = outgrown(spark, task_rows=1_000), random.Random(2)
+    points = [(n, spread.gauss(0, 1), spread.gauss(0, 1)) for n in range(1_200)]
+    with measured(session) as load:
+        tree = rows(single_linkage_tree(frame(session, POINTS, points)))
+    assert tree == spanning_links(points)
+    assert load.rows_moved < 25 * len(points)
