@@ -8,12 +8,11 @@ can be narrowed down by a cheap outlier test at some floor, before any of them i
 import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.geometry import SMALLEST_DISTANCE
-from tallygrid.operators.outliers import flag_outliers, outlier_locations, possible_outliers
+from tallygrid.operators.outliers import flag_outliers, possible_outliers
 from tallygrid.operators.point_tree import PointTree
 from tallygrid.operators.proximity import LOCATION, locations, positions
 from tallygrid.operators.tiles import Tiles
@@ -31,9 +30,6 @@ from tallygrid.sources.tables import literal_table
 # The first search for the k most isolated points examines about this many times k candidates.
 _CANDIDATES_PER_RESULT = 16
 
-# Floors tried for an outlier rate, as shares of the cell side at which that many points are lonely.
-_FLOORS = (1 / 3, 1 / 6, 1 / 24)
-
 
 def _with_squared_reach(probes: DataFrame, tree: PointTree, max_neighbors: int) -> DataFrame:
     """Add the squared reach ``d2`` to probes that are themselves among the tree's targets."""
@@ -74,19 +70,6 @@ def knn_outliers(points: DataFrame, max_neighbors: int, k: int) -> DataFrame:
     return first if safe_floor >= floor else most_isolated(safe_floor)
 
 
-def _loneliest_locations(tree: PointTree, max_neighbors: int, n_points: int) -> DataFrame:
-    """All locations whose reach exceeds some floor that leaves at least ``n_points`` points."""
-    lonely = tree.lonely_weights(max_neighbors + 1)
-    side = tree.side(float(np.interp(n_points, lonely, range(len(lonely)))))
-    for floor in (share * side for share in _FLOORS if share * side >= SMALLEST_DISTANCE):
-        outliers, found = materialize_measured(
-            outlier_locations(tree.targets, floor, max_neighbors), F.sum("weight").alias("points")
-        )
-        if (found["points"] or 0) >= n_points:
-            return outliers
-    return tree.targets
-
-
 @self_contained
 def distances_for_outlier_rates(
     points: DataFrame, max_neighbors: int, percents: Sequence[int]
@@ -100,9 +83,9 @@ def distances_for_outlier_rates(
         raise ParameterError(f"percents must lie in [0, 100), got {percents!r}")
     tree = PointTree(locations(points))
     ranks = [tree.total_weight * percent // 100 + 1 for percent in percents]
-    probes = _loneliest_locations(tree, max_neighbors, max(ranks))
+    probes = tree.targets.selectExpr(*LOCATION, "weight AS n")
     histogram = materialize(
-        _with_squared_reach(probes.selectExpr(*LOCATION, "weight AS n"), tree, max_neighbors)
+        _with_squared_reach(probes, tree, max_neighbors)
         .groupBy((-F.sqrt("d2")).alias("descending"))
         .agg(F.sum("n").alias("n"))
     )
