@@ -67,17 +67,23 @@ def cell_counts(points: DataFrame, distance: Length, by: Sequence[str] = ()) ->
 
 
 def cell_pairs(
-    cells: DataFrame, others: DataFrame, steps: int, by: Sequence[str] = ()
+    cells: DataFrame,
+    others: DataFrame,
+    steps: int,
+    by: Sequence[str] = (),
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Pair each cell with the rows of ``others`` that are at most ``steps`` cells away.
 
     The result has the cell's columns, those of ``others`` prefixed with ``other_``, the ``steps``
     between the two, and the ``tile`` by which it is partitioned: group by it to avoid a second
-    shuffle. A tile has a fixed number of cells, so no join key can be hot.
+    shuffle. A tile has a fixed number of cells, so no join key can be hot. Spark sizes tasks by
+    what they read, so a caller that holds on to most of the pairs should give ``n_partitions``.
     """
 
     def keyed(binned: DataFrame) -> DataFrame:
-        return binned.withColumn("tile", bin_key()).drop("bin_i", "bin_j")
+        tiled = binned.withColumn("tile", bin_key()).drop("bin_i", "bin_j")
+        return tiled.repartition(n_partitions, *keys) if n_partitions else tiled
 
     keys = ["tile", *by]
     homes = keyed(with_home_bin(cells, _TILE_CELLS, CELL))

@@ -9,6 +9,7 @@ from tallygrid.operators import grid
 from tallygrid.operators.outliers import possible_outliers
 from tallygrid.operators.proximity import LOCATION, pairs_within
 from tallygrid.plans.ordering import top_rows, up_to_current
+from tallygrid.settings import partitions_for
 
 GRID_TOTALS = ("n_points", "n_cells", "n_sure", "n_uncertain")
 
@@ -64,13 +65,17 @@ def outlier_alerts(points: DataFrame, distance: float, max_neighbors: int) -> Da
 def hourly_grid_changes(cell_hours: DataFrame, max_neighbors: int) -> DataFrame:
     """By how much each ``hour`` changes :data:`GRID_TOTALS`, from new points per ``i, j, hour``.
 
-    A cell is examined only in the hours in which its 7x7 block grows, not once per hour.
+    A cell is examined only in the hours in which its 7x7 block grows, not once per hour. Each
+    stored row makes up to 49 blocks grow, and the tasks are sized for that.
     """
     cell = ["tile", *grid.CELL]
     blocks = {"size": 0, "n3": grid.INNER_STEPS, "n7": grid.OUTER_STEPS}
     so_far = up_to_current(["hour"], cell)
+    most_pairs = cell_hours.count() * (2 * grid.OUTER_STEPS + 1) ** 2
+    n_partitions = partitions_for(cell_hours.sparkSession, most_pairs)
+    cells = cell_hours.select(*grid.CELL).repartition(n_partitions, *grid.CELL).distinct()
     growth = (
-        grid.cell_pairs(cell_hours.select(*grid.CELL).distinct(), cell_hours, grid.OUTER_STEPS)
+        grid.cell_pairs(cells, cell_hours, grid.OUTER_STEPS, n_partitions=n_partitions)
         .groupBy(*cell, F.col("other_hour").alias("hour"))
         .agg(*(grid.block_sum("size", steps).alias(name) for name, steps in blocks.items()))
         .withColumns({f"{name}_after": F.sum(name).over(so_far) for name in blocks})
