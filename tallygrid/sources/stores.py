@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallygrid.filesystem import Location
 from tallygrid.plans.concurrency import together
-from tallygrid.settings import OPEN_PARTS
+from tallygrid.settings import OPEN_PARTS, partitions_for, shuffle_partitions
 
 _MARKER = "_COMMITTED"
 _RUN_START = "_FIRST_PART"
@@ -193,7 +193,7 @@ class AppendTable(LogTable):
             n_bytes += size
         if len(taken) < 2:
             return
-        rows = self._condense(self._scan(list(taken.values())), is_whole=taken == cover)
+        rows = self._condense(list(taken.values()), is_whole=taken == cover)
         rows = rows.repartitionByRange(self._sorted_by) if self._sorted_by else rows
         with self._runs.attempt(before - 1) as folder:
             self._store(rows, folder)
@@ -202,9 +202,9 @@ class AppendTable(LogTable):
         for parts in (self._parts, self._runs):
             parts.remove_own(keep=[*cover.values(), parts.latest()])
 
-    def _condense(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+    def _condense(self, folders: Sequence[str], is_whole: bool) -> DataFrame:
         """What a run stores in place of the rows of its parts, which may be the whole table."""
-        return rows
+        return self._scan(folders)
 
 
 class MergeTable(AppendTable):
@@ -228,7 +228,7 @@ class MergeTable(AppendTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         folders = self._folders(before)
-        return self.combine(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
+        return self._merged(folders) if len(folders) > 1 else self._scan(folders)
 
     def read_unmerged(self, before: int | None = None) -> DataFrame:
         """A plain scan, in which a key can have several rows, for readers that add them up."""
@@ -238,8 +238,18 @@ class MergeTable(AppendTable):
         """Merge rows to one per key."""
         return rows.groupBy(*self.keys).agg(*self._merge).select(*self._schema.names)
 
-    def _condense(self, rows: DataFrame, is_whole: bool) -> DataFrame:
-        return self.combine(rows)
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        """Combine parts in tasks of bounded size. No key is hot, as a part holds it only once."""
+        spark, rows = self._spark, self._scan(folders)
+        usual = shuffle_partitions(spark)
+        # Counting takes a job, which is spared where even a row per byte would fit the usual tasks.
+        n_bytes = sum(Location(spark, folder).size() for folder in folders)
+        n_rows = rows.count() if partitions_for(spark, n_bytes) > usual else 0
+        needed = partitions_for(spark, n_rows)
+        return self.combine(rows.repartition(needed, *self.keys) if needed > usual else rows)
+
+    def _condense(self, folders: Sequence[str], is_whole: bool) -> DataFrame:
+        return self._merged(folders)
 
 
 class UpsertTable(MergeTable):
@@ -271,8 +281,9 @@ class UpsertTable(MergeTable):
     def read(self, before: int | None = None) -> DataFrame:
         return super().read(before).where(self._IS_LIVE).drop("version")
 
-    def _condense(self, rows: DataFrame, is_whole: bool) -> DataFrame:
-        return self.combine(rows).where(self._IS_LIVE) if is_whole else self.combine(rows)
+    def _condense(self, folders: Sequence[str], is_whole: bool) -> DataFrame:
+        rows = self._merged(folders)
+        return rows.where(self._IS_LIVE) if is_whole else rows
 
 
 class Progress:
