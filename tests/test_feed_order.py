@@ -14,6 +14,7 @@ from tallygrid.jobs.item_reports import (
     run_frequent_items_report,
     run_text_feed_report,
 )
+from tallygrid.plans.ordering import range_bounds, with_range
 from tallygrid.settings import BATCH_BYTES_PER_CORE
 from tallygrid.sources.feeds import Replay, open_feed, open_text_feed
 from tallygrid.sources.stores import Output
@@ -103,6 +104,17 @@ def test_a_replay_resumes_where_it_broke_off(spark, folder, monkeypatch):
     assert rows(prefix) == [(n, n, item) for n, item in enumerate(STREAM[:15])]
 
 
+def test_the_same_rows_are_always_sliced_at_the_same_bounds(spark):
+    lines = spark.range(100_000).toDF("seq")
+    assert range_bounds(lines, "seq", 4) == range_bounds(lines, "seq", 4)
+
+
+def test_a_crowded_first_key_gets_a_slice_of_its_own(spark):
+    lines = spark.range(90).selectExpr("timestamp_seconds(1e9 + greatest(id, 39)) AS batch_time")
+    sliced = with_range(lines, "batch_time", range_bounds(lines, "batch_time", 3))
+    assert rows(sliced.groupBy("range").count()) == [(0, 40), (1, 20), (2, 30)]
+
+
 @pytest.fixture(scope="module")
 def split_tables(folders, tmp_path_factory) -> str:
     """The odd feeds in three files each."""
