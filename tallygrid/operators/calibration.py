Search each location once in outlier_parameter_sweep

Symptom: outlier_parameter_sweep shuffled 980 MB to sweep 1.5 million points, a table of about 30 MB.
Evidence: The exact counts made 682 MB of that: every location was joined to its clique cell, copied to its bins and searched again for each of the four distances.
Fix: One table of the finest clique cells tells how far a location needs to be searched, and that one search counts its neighbors at all smaller distances too. Distances within a factor of two share their bins. The grid counts are computed as before.
Effect: at 1 GB of input CPU 1435 -> 1083 s, shuffle 10.31 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 9000 -> 6250 s, shuffle 58.70 -> 32.64 GB, spill 4.33 -> 2.31 GB, read 9.55 -> 9.55 GB, longest task 102 -> 99 s, peak JVM execution memory of a task 1443 -> 885 MB; with hot keys, at 1 GB of input CPU 1370 -> 1087 s, shuffle 10.31 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.60 GB, longest task 8 -> 16 s, peak JVM execution memory of a task 571 -> 571 MB.

@@ -1,9 +1,10 @@
 """Choosing outlier parameters: profiles, sweeps, and how well the grid tracks the exact answer."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.draws import draw
@@ -18,6 +19,12 @@ from tallygrid.sources.tables import literal_table
 
 OUTLIER_COUNTS = ("n_points", "n_outliers", "n_sure", "n_uncertain")
 
+# Distances up to this factor apart share a search. The pairs that it tests grow with the square.
+_SEARCH_SPREAD = 2
+
+# Distances up to this factor apart share their clique cells. A block of cells holds the square.
+_CELL_SPREAD = 128
+
 
 def profile_point_sets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: all rows, usable points, different locations, the largest pile and the extent."""
@@ -37,26 +44,72 @@ def profile_point_sets(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_passes(copies: DataFrame, settings: DataFrame) -> DataFrame:
+def _neighbors_by_pass(copies: DataFrame) -> DataFrame:
+    """Add ``n_neighbors`` to the copies that may be outliers, searching in each pass separately."""
+    group, distance = ["pass_id"], F.col("param_d")
+    cell, celled = [*group, *grid.CELL], with_clique_cells(copies, distance)
+    sparse = celled.groupBy(*cell, "limit").agg(F.sum("weight").alias("n")).where("n <= limit")
+    candidates = salted_join(celled, sparse.select(*cell), cell, "semi").select(*copies.columns)
+    return count_neighbors(candidates, copies, distance, group)
+
+
+def _bands(distances: Sequence[float], spread: int) -> list[list[float]]:
+    """Ascending distances, cut into bands whose ends are at most the factor ``spread`` apart."""
+    bands: list[list[float]] = []
+    for distance in distances:
+        if not bands or distance > spread * bands[-1][0]:
+            bands.append([])
+        bands[-1].append(distance)
+    return bands
+
+
+def _neighbors_at_once(places: DataFrame, distances: Sequence[float], limit: int) -> DataFrame:
+    """``param_d, weight, n_neighbors`` of the locations that may have at most ``limit`` neighbors.
+
+    Each location is searched once, as far as the last band of the ascending ``distances`` in which
+    it may be an outlier, and that search gives its counts at all smaller distances too. A block of
+    n x n clique cells is a clique at n times their distance, so the finest cells serve all bands.
+    """
+    bands = _bands(distances, _SEARCH_SPREAD)
+    radius = F.when(F.col("n") <= limit, bands[0][-1])
+    for band in bands[1:]:
+        block_cells = band[0] // distances[0]
+        block = Window.partitionBy(*(F.floor(F.col(name) / block_cells) for name in grid.CELL))
+        radius = F.when(F.sum("n").over(block) <= limit, band[-1]).otherwise(radius)
+    celled = with_clique_cells(places, distances[0])
+    sparse = (
+        celled.groupBy(*grid.CELL)
+        .agg(F.sum("weight").alias("n"))
+        .select(*grid.CELL, radius.alias("radius"))
+        .where("radius IS NOT NULL")
+    )
+    candidates = salted_join(celled, sparse, grid.CELL).drop(*grid.CELL)
+    targets = places.withColumn("radius", F.explode(F.lit([band[-1] for band in bands])))
+    return (
+        count_neighbors(candidates, targets, F.col("radius"), ["radius"], also_within=distances)
+        .select("radius", "weight", F.posexplode("n_within").alias("index", "n_neighbors"))
+        .withColumn("param_d", F.get(F.lit(distances), "index"))
+        .where("param_d <= radius")
+        .select("param_d", "weight", "n_neighbors")
+    )
+
+
+def _count_passes(copies: DataFrame, counted: DataFrame, settings: DataFrame) -> DataFrame:
     """Add :data:`OUTLIER_COUNTS` to the ``settings``, rows with ``pass_id`` and ``param_m``.
 
     ``copies`` has the locations of every pass, with its distance ``param_d`` and largest threshold
-    ``limit``. Each pass yields histograms of its counts, from which all its thresholds are read.
+    ``limit``, and ``counted`` has the ``n_neighbors`` of those that may be outliers. Each pass
+    yields histograms of its counts, from which all its thresholds are read.
     """
     group, distance, limit = ["pass_id"], F.col("param_d"), F.col("limit")
 
     def capped(name: str) -> Column:
         return F.when(F.col(name) <= limit, F.col(name)).alias(name)
 
-    cell, celled = [*group, *grid.CELL], with_clique_cells(copies, distance)
-    sparse = celled.groupBy(*cell, "limit").agg(F.sum("weight").alias("n")).where("n <= limit")
-    candidates = salted_join(celled, sparse.select(*cell), cell, "semi").select(*copies.columns)
-    exact = (
-        count_neighbors(candidates, copies, distance, group)
-        .groupBy(*group, capped("n_neighbors"))
-        .agg(F.sum("weight").alias("n_candidates"))
+    exact = counted.groupBy(*group, capped("n_neighbors")).agg(
+        F.sum("weight").alias("n_candidates")
     )
-    cells = grid.with_cells(copies, distance).groupBy(*cell, "limit")
+    cells = grid.with_cells(copies, distance).groupBy(*group, *grid.CELL, "limit")
     blocks = (
         grid.block_counts(cells.agg(F.sum("weight").alias("size")), group)
         .groupBy(*group, capped("n3"), capped("n7"))
@@ -96,8 +149,10 @@ def outlier_counts(points: DataFrame, settings: DataFrame, by: Sequence[str]) ->
         by,
     )
     distinct = settings.select(*by, "param_d", "param_m").distinct()
+    copies = passes.join(materialize(locations(points, by))).drop(*by)
     return _count_passes(
-        passes.join(materialize(locations(points, by))).drop(*by),
+        copies,
+        _neighbors_by_pass(copies),
         distinct.join(passes.table.drop("limit"), [*by, "param_d"]),
     )
 
@@ -118,12 +173,15 @@ def sweep_outlier_parameters(
 ) -> DataFrame:
     """``n_outliers, n_sure, n_uncertain`` of the points for every ``param_d`` and ``param_m``."""
     settings = parameter_grid(points.sparkSession, distances, thresholds)
-    passes = F.lit(sorted(set(map(float, distances))))
-    copies = materialize(locations(points)).select(
-        "*", F.posexplode(passes).alias("pass_id", "param_d"), F.lit(max(thresholds)).alias("limit")
+    distances, limit = sorted(set(map(float, distances))), max(thresholds)
+    places, passes = materialize(locations(points)), F.lit(distances)
+    copies = places.select(
+        "*", F.posexplode(passes).alias("pass_id", "param_d"), F.lit(limit).alias("limit")
     )
-    numbered = settings.withColumn("pass_id", F.array_position(passes, F.col("param_d")) - 1)
-    return _count_passes(copies, numbered).drop("n_points")
+    pass_id = (F.array_position(passes, F.col("param_d")) - 1).alias("pass_id")
+    parts = (_neighbors_at_once(places, band, limit) for band in _bands(distances, _CELL_SPREAD))
+    counted = reduce(DataFrame.union, parts).select("*", pass_id, F.lit(limit).alias("limit"))
+    return _count_passes(copies, counted, settings.select("*", pass_id)).drop("n_points")
 
 
 def grid_accuracy(points: DataFrame, distance: float, max_neighbors: int) -> DataFrame:

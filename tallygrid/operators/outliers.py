@@ -43,16 +43,27 @@ def possible_outliers(
 
 
 def count_neighbors(
-    probes: DataFrame, points: DataFrame, distance: Length, by: Sequence[str] = ()
+    probes: DataFrame,
+    points: DataFrame,
+    distance: Length,
+    by: Sequence[str] = (),
+    also_within: Sequence[float] = (),
 ) -> DataFrame:
-    """Add ``n_neighbors`` to sparse probes taken from ``points``, which may have a ``weight``."""
+    """Add ``n_neighbors`` to sparse probes taken from ``points``, which may have a ``weight``.
+
+    With ``also_within``, ``n_within`` lists how many of the neighbors lie within each of those.
+    """
     weight = F.col("other_weight") if "weight" in points.columns else F.lit(1)
     keys = [*by, "point_id"]
     carried = (F.first(name).alias(name) for name in probes.columns if name not in keys)
+    counts = [F.sum(weight).alias("n_neighbors")]
+    if also_within:
+        inner = (F.when(F.col("d2") <= own * own, weight).otherwise(0) for own in also_within)
+        counts.append(F.array(*map(F.sum, inner)).alias("n_within"))
     return (
         pairs_within(probes, points, distance, by, sparse="probes")
         .groupBy(*keys)
-        .agg(*carried, F.sum(weight).alias("n_neighbors"))
+        .agg(*carried, *counts)
     )
 
 
