@@ -111,26 +111,32 @@ def nearest_inliers(points: DataFrame, distance: float, max_neighbors: int) -> D
 
 
 @self_contained
-def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
-    """``point_id, rank, neighbor_id, distance`` for each point's ``k`` nearest other points.
-
-    Ties go to the smallest id. Coincident points are neighbors at distance 0. A pile of more than
-    ``k`` shares one search, and contributes only its first ``k + 1`` ids however large it is.
-    """
-    check_count("k", k)
+def _neighbor_lists(points: DataFrame, k: int) -> DataFrame:
+    """Each ``point_id`` with its ``k`` nearest ``others``, stored as one row rather than ``k``."""
     points = positions(points)
     is_pile = F.count("*").over(Window.partitionBy(*LOCATION)) > k
     firsts, n_firsts = materialize_counted(
         top_rows(points, ["point_id"], k + 1, LOCATION).withColumn("is_pile", is_pile)
     )
-    tiles = Tiles(firsts.dropna().withColumn("weight", F.lit(1)), n_firsts)
-    found = tiles.nearest(firsts.where("rank = 1 OR NOT is_pile"), k + 1)
+    tiles = Tiles(firsts.withColumn("weight", F.when(F.col("point_id").isNotNull(), 1)), n_firsts)
+    found = tiles.nearest(F.expr("rank = 1 OR NOT is_pile"), k + 1)
     piles = found.where("is_pile").select(*LOCATION, "nearest")
     listed = found.where("NOT is_pile").select("point_id", "nearest")
+    piled = salted_join(points, piles, LOCATION).select(listed.columns)
     others = F.filter("nearest", lambda other: other["other_point_id"] != F.col("point_id"))
+    return listed.union(piled).select("point_id", F.slice(others, 1, k).alias("others"))
+
+
+def nearest_neighbors(points: DataFrame, k: int) -> DataFrame:
+    """``point_id, rank, neighbor_id, distance`` for each point's ``k`` nearest other points.
+
+    Ties go to the smallest id. Coincident points are neighbors at distance 0. A pile of more than
+    ``k`` shares one search, and contributes only its first ``k + 1`` ids however large it is.
+    """
+    check_count("k", k)
     return (
-        listed.union(salted_join(points, piles, LOCATION).select(listed.columns))
-        .select("point_id", F.posexplode(F.slice(others, 1, k)))
+        _neighbor_lists(points, k)
+        .select("point_id", F.posexplode("others"))
         .selectExpr(
             "point_id",
             "pos + 1 AS rank",

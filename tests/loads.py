@@ -1,4 +1,4 @@
-"""How many rows the Spark jobs of some work moved, in all and per task."""
+"""How many rows the Spark jobs of some work read and moved, in all and per task."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,8 +12,9 @@ from tallygrid.settings import BROADCAST_BYTES, TASK_ROWS
 
 @dataclass
 class Load:
-    """The rows shuffled or stored, and the most that a stage's tasks received on average."""
+    """The rows scanned, those shuffled or stored, and the most a stage's tasks got on average."""
 
+    rows_read: int = 0
     rows_moved: int = 0
     rows_per_task: float = 0
 
@@ -41,5 +42,6 @@ def measured(spark: SparkSession) -> Iterator[Load]:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
     numbers = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     stages = [store.lastStageAttempt(number) for number in numbers]
+    load.rows_read = sum(own.inputRecords() for own in stages)
     load.rows_moved = sum(own.shuffleWriteRecords() + own.outputRecords() for own in stages)
     load.rows_per_task = max(own.shuffleReadRecords() / max(own.numTasks(), 1) for own in stages)

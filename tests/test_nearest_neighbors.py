@@ -5,7 +5,7 @@ import numpy as np
 from tallygrid.operators.isolation import nearest_neighbors
 from tallygrid.operators.point_tree import PointTree
 from tallygrid.operators.proximity import locations
-from tests.comparison import points, rows
+from tests.comparison import frame, points, rows
 from tests.guarantees import squared_distances
 from tests.loads import measured, outgrown
 
@@ -29,6 +29,29 @@ def test_only_findings_leave_the_tasks(spark):
     assert load.rows_moved < 25 * len(positions)
 
 
+def test_each_point_is_read_only_a_few_times(spark):
+    positions, session = np.random.default_rng(2).uniform(0, 1, (20_000, 2)), outgrown(spark, 6000)
+    cloud = points(session, positions)
+    with measured(session) as load:
+        assert nearest_neighbors(cloud, k=5).toArrow().num_rows == 5 * len(positions)
+    assert load.rows_read < 13 * len(positions)
+
+
+def test_repeated_rows_and_rows_without_an_id_or_a_position(cramped):
+    repeated, alone = [(1, 0.0, 0.0)] * 2, [(2, 3.0, 0.0), (3, 7.0, 0.0)]
+    nameless = [(None, 3.0, 1.0), *[(None, 7.0, 9.0)] * 3]
+    odd = [(4, 7.0, 9.0), (5, None, 0.0), (6, float("nan"), 0.0)]
+    schema = "point_id long, x double, y double"
+    found = nearest_neighbors(frame(cramped, schema, repeated + alone + nameless + odd), k=2)
+    assert rows(found.drop("distance")) == [
+        *[(1, 1, 2)] * 2,
+        *[(2, 1, 1), (2, 2, 1)],
+        *[(3, 1, 2), (3, 2, 1)],
+        *[(4, 1, 3), (4, 2, 2)],
+    ]
+    assert rows(nearest_neighbors(frame(cramped, schema, odd[1:]), k=2)) == []
+
+
 def test_a_tile_with_very_many_probes_is_shared_out(spark):
     rng, session = np.random.default_rng(1), outgrown(spark, task_rows=500)
     targets, probes = rng.normal(0, 1, (600, 2)), rng.normal(50, 1, (2500, 2))
