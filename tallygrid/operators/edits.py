@@ -102,6 +102,23 @@ def cell_changes(
     )
 
 
+def _on_both_sides(points: DataFrame, placed: DataFrame, latest: Lookup) -> DataFrame:
+    """``is_after, point_id, x, y`` before and after the edits; all null where a point is absent.
+
+    ``points`` is read once, and an untouched point is stored as one row for both sides.
+    """
+    before, after = (
+        F.struct(F.lit(is_after).alias("is_after"), "point_id", *LOCATION)
+        for is_after in (False, True)
+    )
+    names = latest.table.select("point_id", F.lit(True).alias("is_edited"))
+    marked = points.join(F.broadcast(names) if latest.is_small else names, "point_id", "left")
+    old = marked.select(before.alias("before"), F.when(F.isnull("is_edited"), after).alias("after"))
+    new = placed.select(after.alias("after"))
+    stored = materialize(old.unionByName(new, allowMissingColumns=True))
+    return stored.select(F.inline(F.array("before", "after")))
+
+
 def outlier_changes(
     points: DataFrame, edits: DataFrame, distance: float, max_neighbors: int
 ) -> DataFrame:
@@ -114,30 +131,30 @@ def outlier_changes(
     check_outlier_rule(distance, max_neighbors)
     points = points.select("point_id", *LOCATION)
     latest = Lookup(latest_edits(edits), ["point_id"])
-    edited = latest.table.select("point_id", F.lit(True).alias("was_edited"))
-    moves = point_moves(latest.join(points, "semi"), latest.table)
-    before = Vicinity(moves, 2 * padded(distance)).filter(points)
-    after = latest.join(before, "anti").unionByName(_placed(latest.table).drop("set_id"))
-    both = materialize(
-        before.withColumn("is_after", F.lit(False)).unionByName(
-            after.withColumn("is_after", F.lit(True))
-        )
-    )
+    edited, placed = materialize(latest.join(points, "semi")), _placed(latest.table)
+    vicinity = Vicinity(point_moves(edited, latest.table), 2 * padded(distance))
+    both = _on_both_sides(vicinity.filter(points), placed, latest)
     outliers = exact_outliers(both, distance, max_neighbors, by=["is_after"])
 
+    # An untouched point exists on both sides, so only the edited ones need rows to say where.
+    left = vicinity.filter(edited).select("point_id", F.lit(False).alias("is_after"))
+    moved = left.union(placed.select("point_id", F.lit(True)))
+    is_after, has_moved = F.col("is_after"), F.bool_or(F.col("n_neighbors").isNull())
+
     def status(side: Column) -> Column:
         return (
             F.when(F.bool_or(side & F.col("n_neighbors").isNotNull()), "outlier")
-            .when(F.bool_or(side), "inlier")
+            .when(F.bool_or(side) | ~has_moved, "inlier")
             .otherwise("absent")
         )
 
-    is_after = F.col("is_after")
     return (
-        both.unionByName(outliers, allowMissingColumns=True)
+        moved.unionByName(outliers, allowMissingColumns=True)
         .groupBy("point_id")
-        .agg(status(~is_after).alias("status_before"), status(is_after).alias("status_after"))
+        .agg(
+            status(~is_after).alias("status_before"),
+            status(is_after).alias("status_after"),
+            (has_moved & F.col("point_id").isNotNull()).alias("was_edited"),
+        )
         .where("(status_before = 'outlier') != (status_after = 'outlier')")
-        .join(edited, "point_id", "left")
-        .fillna(False, "was_edited")
     )
